@@ -1,0 +1,43 @@
+"""Options and fixtures for all tests."""
+
+import pytest
+
+from rowkeeper import Warehouse
+from tests.awkward_tables import write_awkward_tables, write_empty_tables
+from tests.support import sample_dir, start_session
+
+
+def pytest_addoption(parser):
+    parser.addoption(
+        "--tables",
+        default="sf0.01,awkward-1,empty",
+        help="the sets of tables on which the ready-made queries are tested, separated by commas",
+    )
+
+
+def pytest_generate_tests(metafunc):
+    if "data_dir" in metafunc.fixturenames:
+        names = metafunc.config.getoption("--tables").split(",")
+        metafunc.parametrize("data_dir", names, indirect=True, scope="session")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    return start_session(tmp_path_factory.mktemp("checkpoints"))
+
+
+@pytest.fixture(scope="session")
+def data_dir(request, tmp_path_factory):
+    """A folder with all tables: 'empty', 'awkward-SEED', or a subfolder of TEST_DATA_DIR."""
+    kind, _, seed = request.param.partition("-")
+    if kind == "empty":
+        return write_empty_tables(tmp_path_factory.mktemp(kind))
+    if kind == "awkward":
+        return write_awkward_tables(tmp_path_factory.mktemp(kind), int(seed))
+    return sample_dir(request.param)
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    """An empty warehouse that treats every table as large, so that patches pick their files."""
+    return Warehouse(spark, str(tmp_path / "ware house"), small_table_bytes=0)
