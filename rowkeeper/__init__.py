@@ -2,6 +2,6 @@
 
 from rowkeeper.schema import Dataset, Field, Table, UniqueRule
 from rowkeeper.sources.folder import TableFolder
-from rowkeeper.sources.warehouse import Warehouse
+from rowkeeper.sources.warehouse import Warehouse, open_tables
 
-__all__ = ["Dataset", "Field", "Table", "TableFolder", "UniqueRule", "Warehouse"]
+__all__ = ["Dataset", "Field", "Table", "TableFolder", "UniqueRule", "Warehouse", "open_tables"]

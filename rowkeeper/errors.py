@@ -17,7 +17,8 @@ class RejectedFetch(RowkeeperError):
     """A fetch holds input that cannot be loaded, so none of it was."""
 
     def __init__(self, unsound_responses: int, invalid_records: int):
-        super().__init__(f"{unsound_responses} unsound responses, {invalid_records} invalid records")
+        faults = f"{unsound_responses} unsound responses, {invalid_records} invalid records"
+        super().__init__(faults)
         self.counts = {"unsound_responses": unsound_responses, "invalid_records": invalid_records}
 
 

@@ -8,6 +8,8 @@ from rowkeeper.functions.literals import quoted
 from rowkeeper.functions.times import iso_utc
 from rowkeeper.schema import Field
 
+NULL_DIGEST = "xxhash64(NULL)"
+
 # The control characters that have no two-character JSON escape and a letter in their hex code.
 _HEX_LETTER_CONTROLS = (0x0B, 0x0E, 0x0F, 0x1A, 0x1B, 0x1C, 0x1D, 0x1E, 0x1F)
 
@@ -22,13 +24,13 @@ def row_hash(columns: Iterable[str]) -> str:
     return f"sha2(concat_ws('||', {values}), 256)"
 
 
-def row_digest(columns: Iterable[str], salt: int = 0) -> str:
+def row_digest(columns: Iterable[str]) -> str:
     """A 64-bit digest that reacts to any change of a value, or of the column that holds it.
 
     `xxhash64` skips nulls, so each value is followed by whether it is one.
     """
     values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in columns)
-    return f"xxhash64({salt}, {values})"
+    return f"xxhash64({values})"
 
 
 def cell_digest(column: str) -> str:
@@ -36,6 +38,11 @@ def cell_digest(column: str) -> str:
     return f"if(`{column}` IS NULL, NULL, xxhash64(`{column}`))"
 
 
+def cell_digests(columns: Iterable[str]) -> str:
+    """An array with a 64-bit digest of each value, and `NULL_DIGEST` for each null."""
+    return f"array({', '.join(f'xxhash64(`{name}`)' for name in columns)})"
+
+
 def sorted_json(fields: Iterable[Field]) -> str:
     """A row as compact JSON with sorted names, explicit nulls and ISO times in UTC."""
     members = []

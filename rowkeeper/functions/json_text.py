@@ -16,10 +16,10 @@ from collections.abc import Iterable
 
 from rowkeeper.functions.literals import quoted
 
-# The closing quote is optional and all repeats are possessive, so cut-off text is scanned once.
-_STRING = r'"((?:[^"\\]++|\\.)*+)"?'
+# The closing quote is optional, so a match never fails and even cut-off text is scanned only once.
+_STRING = r'"([^"\\]*(?:\\.[^"\\]*)*+)"?'
 # A number in the place of a key stays as it is, so that marking cannot make it legal.
-_NUMBER = r"(-?(?>0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)"
+_NUMBER = r"(?=[-\d])(-?(?>0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)"
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
     "'maxStringLen', '2147483647')"
@@ -67,6 +67,16 @@ def members(marked: str, keys: Iterable[str]) -> str:
     return f"from_json(if({is_object(marked)}, {marked}, NULL), {quoted(ddl)}, {_STRICT})"
 
 
+def member(parsed: str, key: str) -> str:
+    """One marked value from the result of `members`."""
+    return f"{parsed}.`~{key}`"
+
+
+def has_key(marked: str, key: str) -> str:
+    """Whether an object has a key, even with a null value; null for any other value."""
+    return f"array_contains({key_names(marked)}, {quoted(key)})"
+
+
 def member_types(marked: str) -> str:
     """An object's keys with the types of their values, as written: in order and with repeats."""
     entries = f"map_entries(from_json({marked}, 'map<string, string>', {_STRICT}))"
@@ -96,7 +106,15 @@ def type_of(marked: str) -> str:
 
 def text_of(marked: str) -> str:
     """A string's decoded content, or the JSON text of any other value; null stays null."""
+    # The lambda keeps a record's many values out of whole-stage code generation, which would put
+    # them all into one method that is too long for the JVM to compile.
     return f"""CASE
         WHEN startswith({marked}, '~') THEN substr({marked}, 2)
         WHEN endswith({marked}, '~') THEN replace({marked}, '~')
-        ELSE {unmark(marked)} END"""
+        ELSE transform(array({marked}), other -> {unmark("other")})[0] END"""
+
+
+def integer_of(marked: str) -> str:
+    """Plain digits with an optional minus, quoted or not, as a bigint; null for anything else."""
+    is_digits = rf"{marked} RLIKE r'\A(?:-?\d+~|~-?\d+)\z'"
+    return f"if({is_digits}, try_cast(replace({marked}, '~') AS bigint), NULL)"

@@ -73,7 +73,9 @@ def _repeated(rows: DataFrame, table: Table, rule: UniqueRule) -> DataFrame:
 def unique_violations(reader: TableReader, tables: Sequence[Table]) -> DataFrame:
     """Each value of a primary or unique key that several rows hold."""
     return union_all(
-        _repeated(reader.read(table), table, rule) for table in tables for rule in table.unique_rules
+        _repeated(reader.read(table), table, rule)
+        for table in tables
+        for rule in table.unique_rules
     )
 
 

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from rowkeeper.functions.literals import literal_array
 from rowkeeper.operators.keyed import Patch, last_per_key
 from rowkeeper.operators.ordering import KeyOrder, count_at_or_below
-from rowkeeper.operators.stacked import of_tables, stack_rows, unstack
+from rowkeeper.operators.stacked import KEY, of_tables, stack_rows, unstack
 from rowkeeper.schema import Table, feed_table, shared_fields
 
-KEY = ["table_name", "row_key"]
 MAX_INLINED_TRUNCATES = 10_000
 
 # The log position of a stored row: before every change.
@@ -41,7 +40,7 @@ def last_truncates(changes: DataFrame) -> DataFrame:
 
 
 def net_changes(changes: DataFrame) -> DataFrame:
-    """The changes that decide the outcome: a table's last truncate, and each key's last after it."""
+    """The changes that decide the outcome: a table's last truncate, then each key's last change."""
     effective = (
         changes.join(last_truncates(changes), "table_name", "left")
         .where("truncate_seq IS NULL OR seq >= truncate_seq")
@@ -64,7 +63,7 @@ def compact(changes: DataFrame) -> DataFrame:
 
 
 def table_patch(net: DataFrame, table: Table, *extra: str) -> Patch:
-    """One table's inserts, updates and deletes among net changes; truncating is up to the caller."""
+    """One table's inserts, updates and deletes among net changes, leaving out its truncate."""
     keyed = of_tables(net, [table]).where("op != 'T'")
     return Patch(
         drop=keyed.selectExpr(f"row_key AS `{table.key}`"),
@@ -72,10 +71,22 @@ def table_patch(net: DataFrame, table: Table, *extra: str) -> Patch:
     )
 
 
+def with_changed_flag(stacked: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add `is_changed`: whether any change names the row's key.
+
+    An outer join is used because Spark would repeat a semi or anti join for every stacked table.
+    """
+    keys = changes.selectExpr(*KEY, "true AS is_changed").distinct()
+    return stacked.join(keys, KEY, "left").fillna({"is_changed": False})
+
+
 def apply_changes(stacked: DataFrame, changes: DataFrame) -> DataFrame:
     """Stacked tables after their changes. `last_seq` is the change that wrote a row, if any did."""
-    untouched = stacked.join(last_truncates(changes), "table_name", "left_anti").join(
-        changes.select(*KEY).distinct(), KEY, "left_anti"
+    untouched = (
+        with_changed_flag(stacked, changes)
+        .join(last_truncates(changes), "table_name", "left")
+        .where("NOT is_changed AND truncate_seq IS NULL")
+        .select(*stacked.columns)
     )
     written = net_changes(changes).where("op IN ('I', 'U')")
     return written.select(*stacked.columns, F.col("seq").alias("last_seq")).unionByName(
@@ -98,13 +109,18 @@ def with_truncates(
         marks = truncates.selectExpr("*", "seq AS _truncate")
         merged = rows.unionByName(marks, allowMissingColumns=True)
         scanned = KeyOrder.of(merged, ["table_name"], ["seq"]).scan(
-            merged, previous={"truncate_before": "_truncate"}, following={"truncate_after": "_truncate"}
+            merged,
+            previous={"truncate_before": "_truncate"},
+            following={"truncate_after": "_truncate"},
         )
         return scanned.where("_truncate IS NULL").drop("_truncate")
 
     points = literal_array([row.asDict() for row in found], "struct<table_name string, seq bigint>")
     passed = count_at_or_below(points, len(found), place)
-    nearest = {"truncate_before": F.get(points, passed - 1), "truncate_after": F.get(points, passed)}
+    nearest = {
+        "truncate_before": F.get(points, passed - 1),
+        "truncate_after": F.get(points, passed),
+    }
     return rows.withColumns(
         {
             name: F.when(point["table_name"] == F.col("table_name"), point["seq"])
@@ -129,11 +145,12 @@ def conflicts(stored_keys: DataFrame, changes: DataFrame) -> DataFrame:
         WHEN earlier IS NULL THEN truncate_before IS NULL AND is_stored IS NOT NULL
         WHEN truncate_before > earlier.seq THEN false
         ELSE earlier.op != 'D' END"""
-    problem = "CASE op WHEN 'I' THEN 'insert_exists' WHEN 'U' THEN 'update_missing' ELSE 'delete_missing' END"
+    problem = """CASE op
+        WHEN 'I' THEN 'insert_exists' WHEN 'U' THEN 'update_missing' ELSE 'delete_missing' END"""
     return (
         asking.join(stored, [*KEY, "spread"], "left")
         .where(f"(op = 'I') = {key_exists}")
-        .selectExpr("seq", *KEY, f"{problem} AS problem")
+        .selectExpr("seq", "table_name", "row_key", f"{problem} AS problem")
     )
 
 

@@ -12,16 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowkeeper.functions.hashing import cell_digest
+from rowkeeper.functions.hashing import NULL_DIGEST, cell_digests
 from rowkeeper.functions.literals import quoted_list
 from rowkeeper.functions.times import floor_to
-from rowkeeper.operators.fingerprints import stacked_digest
-from rowkeeper.operators.stacked import (
-    by_table,
-    column_names,
-    of_tables,
-    with_empty_tables,
-)
+from rowkeeper.operators.fingerprints import row_digests
+from rowkeeper.operators.stacked import KEY, by_table, column_names, of_tables, with_empty_tables
 from rowkeeper.schema import Table
 
 RANGE_WIDTHS = (2**32, 2**24, 2**16, 2**8)
@@ -35,11 +30,9 @@ _DIFFERENCE = """CASE
 
 def _side_digests(source: DataFrame, target: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """One row per row of either side, with its digest as `in_source` or as `in_target`."""
-    digest = stacked_digest(tables)
-    keys = ("table_name", "row_key")
-    ours = of_tables(source, tables).selectExpr(*keys, f"{digest} in_source", "NULL in_target")
-    theirs = of_tables(target, tables).selectExpr(*keys, "NULL in_source", f"{digest} in_target")
-    return ours.union(theirs)
+    ours = row_digests(source, tables).withColumnRenamed("digest", "in_source")
+    theirs = row_digests(target, tables).withColumnRenamed("digest", "in_target")
+    return ours.unionByName(theirs, allowMissingColumns=True)
 
 
 def _pair_by_key(digests: DataFrame, *aggregates: str) -> DataFrame:
@@ -56,17 +49,16 @@ def drifted_keys(source: DataFrame, target: DataFrame, tables: Sequence[Table])
 
 def _paired_cells(source: DataFrame, target: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """Every key of either side with its `difference`, and in `damage` the columns that differ."""
-    digests = by_table(tables, lambda t: f"array({', '.join(map(cell_digest, t.data_columns))})")
+    digests = by_table(tables, lambda table: cell_digests(table.data_columns))
     names = by_table(tables, lambda t: f"array({quoted_list(t.data_columns)})")
-    keys = ["table_name", "row_key"]
-    ours = of_tables(source, tables).selectExpr(*keys, f"{digests} AS in_source")
-    theirs = of_tables(target, tables).selectExpr(*keys, f"{digests} AS in_target")
+    ours = of_tables(source, tables).selectExpr(*KEY, f"{digests} AS in_source")
+    theirs = of_tables(target, tables).selectExpr(*KEY, f"{digests} AS in_target")
     damage = f"""filter(
         transform({names}, (name, n) -> struct(
             name AS column_name, in_source[n] AS source_cell, in_target[n] AS target_cell)),
-        cell -> cell.source_cell IS DISTINCT FROM cell.target_cell)"""
-    return ours.join(theirs, keys, "full").selectExpr(
-        *keys, f"{_DIFFERENCE} AS difference", f"if(in_source != in_target, {damage}, NULL) AS damage"
+        cell -> cell.source_cell != cell.target_cell)"""
+    return ours.join(theirs, KEY, "full").selectExpr(
+        *KEY, f"{_DIFFERENCE} AS difference", f"if(in_source != in_target, {damage}, NULL) damage"
     )
 
 
@@ -95,8 +87,8 @@ def column_drift(source: DataFrame, target: DataFrame, tables: Sequence[Table])
         .agg(
             F.expr("count_if(coalesce(n, 0) = 0) AS compared"),
             F.expr("count(*) AS differing_rows"),
-            F.expr("count_if(cell.target_cell IS NULL) AS null_in_target"),
-            F.expr("count_if(cell.source_cell IS NULL) AS null_in_source"),
+            F.expr(f"count_if(cell.target_cell = {NULL_DIGEST}) AS null_in_target"),
+            F.expr(f"count_if(cell.source_cell = {NULL_DIGEST}) AS null_in_source"),
         )
     )
     own_counts = [
@@ -137,7 +129,8 @@ def drift_ranges(
     )
     return (
         leaves.selectExpr("*", f"explode(array({', '.join(f'{w}L' for w in widths)})) range_width")
-        .groupBy("table_name", "range_width", F.expr(f"{floor_to('leaf', 'range_width')} range_start"))
+        .withColumn("range_start", F.expr(floor_to("leaf", "range_width")))
+        .groupBy("table_name", "range_width", "range_start")
         .agg(
             F.expr("sum(source_count) AS source_count"),
             F.expr("sum(target_count) AS target_count"),
@@ -200,9 +193,7 @@ def drift_after_changes(
 
 def repair_changes(source: DataFrame, drifted: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that remove the `drifted_keys`, with the source's values."""
-    keys = ["table_name", "row_key"]
-    ops = drifted.selectExpr(
-        *keys, "CASE difference WHEN 'missing' THEN 'I' WHEN 'extra' THEN 'D' ELSE 'U' END AS op"
-    )
-    writes = ops.where("op != 'D'").join(source, keys)
-    return writes.unionByName(ops.where("op = 'D'"), allowMissingColumns=True)
+    op = "CASE difference WHEN 'missing' THEN 'I' WHEN 'extra' THEN 'D' ELSE 'U' END"
+    ops = drifted.selectExpr("table_name", "row_key", f"{op} AS op")
+    writes = ops.where("op != 'D'").join(source, KEY)
+    return ops.where("op = 'D'").unionByName(writes, allowMissingColumns=True)

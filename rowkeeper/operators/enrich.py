@@ -41,10 +41,13 @@ def comment_counts(comments: DataFrame) -> DataFrame:
 
 def enrich_posts(posts: DataFrame, users: DataFrame, counts: DataFrame, *extra: str) -> DataFrame:
     """The business values and row hash of every post that has a user, plus `extra` SQL columns."""
-    authors = users.withColumnsRenamed({"id": "user_id", "name": "user_name", "email": "user_email"})
+    authors = users.withColumnsRenamed(
+        {"id": "user_id", "name": "user_name", "email": "user_email"}
+    )
     keyed = posts.withColumnRenamed("id", "post_id")
+    counted = attach_counts(keyed, counts, "post_id", "comment_count")
     # The join on the author comes last: nothing depends on its partitioning, so Spark may split it.
-    joined = lookup_join(attach_counts(keyed, counts, "post_id", "comment_count"), authors, "user_id")
+    joined = lookup_join(counted, authors, "user_id")
     typed = joined.withColumn("comment_count", F.expr("CAST(comment_count AS int)"))
     return typed.selectExpr(*BUSINESS_COLUMNS, f"{row_hash(BUSINESS_COLUMNS)} AS row_hash", *extra)
 

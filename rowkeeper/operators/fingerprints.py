@@ -10,40 +10,39 @@ from pyspark.sql import functions as F
 from rowkeeper.functions.hashing import lower_case_escapes, row_digest, sorted_json
 from rowkeeper.functions.literals import quoted
 from rowkeeper.functions.times import floor_to
+from rowkeeper.operators.keyed import union_all
 from rowkeeper.operators.stacked import by_table, of_tables, with_empty_tables
 from rowkeeper.schema import Table
 
 
-def stacked_digest(tables: Sequence[Table], salt: int = 0) -> str:
-    """SQL for the digest of a stacked row's key and of the columns that its table has."""
-    return by_table(tables, lambda table: row_digest(["row_key", *table.data_columns], salt))
+def row_digests(stacked: DataFrame, tables: Sequence[Table], *extra: str) -> DataFrame:
+    """Stacked rows reduced to table, key, a `digest` of the whole row, and `extra` columns."""
+    digest = by_table(tables, lambda table: row_digest(["row_key", *table.data_columns]))
+    columns = ("table_name", "row_key", f"{digest} AS digest", *extra)
+    return of_tables(stacked, tables).selectExpr(*columns)
 
 
-def table_fingerprints(stacked: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """Each table's `row_count` and a `fingerprint` of 64 hex digits.
+def table_fingerprints(digests: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """Each table's `row_count` and a `fingerprint` of 64 hex digits, from its `row_digests`.
 
-    Row digests are added up, which needs no sort and gives the same sum for any order or file
-    layout; unlike XOR, it does not cancel repeated rows. Two salts give 128 bits per row. This
-    detects accidental drift. It is no defence against someone who crafts rows to collide.
+    Digests are added up, which needs no sort and gives the same sum for any order or file layout;
+    unlike XOR, it does not cancel repeated rows. Accidental drift goes unnoticed with a chance of
+    2**-64. This is no defence against someone who crafts rows to collide.
     """
-    lanes = [f"sum(CAST({stacked_digest(tables, n)} AS decimal(28))) AS sum_{n}" for n in (1, 2)]
-    totals = (
-        of_tables(stacked, tables)
-        .groupBy("table_name")
-        .agg(F.expr("count(*) AS row_count"), *map(F.expr, lanes))
+    totals = digests.groupBy("table_name").agg(
+        F.expr("count(*) AS row_count"), F.expr("sum(CAST(digest AS decimal(28))) AS total")
     )
     return with_empty_tables(totals, tables).selectExpr(
-        "table_name", "row_count", "sha2(concat_ws(':', row_count, sum_1, sum_2), 256) AS fingerprint"
+        "table_name", "row_count", "sha2(concat_ws(':', row_count, total), 256) AS fingerprint"
     )
 
 
 def side_fingerprints(source: DataFrame, target: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """The fingerprints of both sides, told apart by `side`."""
-    sides = [
-        table_fingerprints(rows, tables).selectExpr(f"'{side}' AS side", "*")
-        for side, rows in (("source", source), ("target", target))
-    ]
-    return sides[0].union(sides[1])
+    """The fingerprints of both sides' `row_digests`, told apart by `side`."""
+    return union_all(
+        table_fingerprints(digests, tables).selectExpr(f"'{side}' AS side", "*")
+        for side, digests in (("source", source), ("target", target))
+    )
 
 
 def compare_fingerprints(fingerprints: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reading and repairing a version history, whose rows store when they began but not when they ended."""
+"""Reading and repairing a version history, whose rows store their start but not their end."""
 
 from __future__ import annotations
 
@@ -104,7 +104,9 @@ def snapshot_disagreements(
             F.expr(f"max({stored_hash}) AS history_hash"),
         )
     )
-    stored = snapshot.selectExpr(key, f"{values} AS snapshot_values", f"{stored_hash} AS snapshot_hash")
+    stored = snapshot.selectExpr(
+        key, f"{values} AS snapshot_values", f"{stored_hash} AS snapshot_hash"
+    )
     problem = """CASE
         WHEN snapshot_values IS NULL THEN 'not_in_snapshot'
         WHEN versions IS NULL THEN 'no_current_version'

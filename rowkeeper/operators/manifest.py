@@ -45,7 +45,7 @@ def schema_drift(manifest: DataFrame) -> DataFrame:
             "table_name",
             "column_name",
             f"{verdict} AS verdict",
-            f"if(source IS NULL OR target IS NULL, NULL, concat_ws(',', {differing})) AS differences",
+            f"if(source IS NULL OR target IS NULL, NULL, concat_ws(',', {differing})) differences",
         )
         .selectExpr(
             "*",

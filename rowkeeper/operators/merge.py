@@ -8,111 +8,128 @@ A batch has `row_hash`, `load_run_id` and `load_at_epoch_ms`. Rows with the same
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowkeeper.operators.keyed import Patch
-from rowkeeper.operators.ordering import number_rows
+from rowkeeper.operators.keyed import Patch, union_all
+from rowkeeper.operators.ordering import row_numbers
 
 CHANGES_SNAPSHOT = "snapshot_action != 'keep'"
 CHANGES_HISTORY = "(version_added OR versions_closed > 0)"
 
 # What a merge did, as aggregates over its actions.
-MERGE_METRICS = {
+SNAPSHOT_METRICS = {
     "snapshot_inserts": "count_if(snapshot_action = 'insert')",
     "snapshot_updates": "count_if(snapshot_action = 'update')",
     "snapshot_rows": f"count_if({CHANGES_SNAPSHOT})",
+}
+HISTORY_METRICS = {
     "closed_rows": "coalesce(sum(versions_closed), 0)",
     "history_rows": "count_if(version_added)",
 }
 
 
-def staged_hashes(batch: DataFrame, key: str) -> DataFrame:
-    return batch.select(key, "row_hash").distinct()
-
-
-def with_snapshot_action(hashes: DataFrame, snapshot: DataFrame, key: str) -> DataFrame:
-    """Add `snapshot_action`: 'insert', 'keep', or 'update' if the stored hash differs or is null."""
-    stored = snapshot.selectExpr(key, "row_hash AS stored_hash", "true AS is_stored")
-    return hashes.join(stored, key, "left").selectExpr(
-        *hashes.columns,
-        """CASE WHEN is_stored IS NULL THEN 'insert' WHEN stored_hash = row_hash THEN 'keep'
-           ELSE 'update' END AS snapshot_action""",
-    )
-
+def merge_actions(
+    batch: DataFrame, key: str, snapshot: DataFrame | None = None, history: DataFrame | None = None
+) -> DataFrame:
+    """What a merge does to each staged key, decided on the tables as they are.
 
-def with_history_actions(hashes: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """Add `versions_closed`, the current rows with another hash, and `version_added`.
+    - `snapshot_action` is 'insert', 'keep', or 'update' if the stored hash differs or is null.
+    - `versions_closed` counts the current history rows with another hash.
+    - `version_added` is true unless a current row has the staged hash.
+    - `copies` counts the key's staged rows.
 
-    A version is added unless a current row has the staged hash. The history is counted before it
-    is joined, so both joins are one to one even where a key has very many current rows.
+    A table that is left out counts as empty. Two aggregations take the place of joins, so a key
+    with very many current rows is reduced before it reaches any one task.
     """
-    current = history.where("is_current")
-    per_key = current.groupBy(key).agg(F.expr("count(*) AS current_rows"))
-    per_hash = current.groupBy(key, "row_hash").agg(F.expr("count(*) AS equal_rows"))
-    return (
-        hashes.join(per_hash, [key, "row_hash"], "left")
-        .join(per_key, key, "left")
-        .selectExpr(
-            *hashes.columns,
-            "coalesce(current_rows, 0) - coalesce(equal_rows, 0) AS versions_closed",
-            "equal_rows IS NULL AS version_added",
-        )
+    parts = {"batch": batch, "snapshot": snapshot}
+    if history is not None:
+        parts["history"] = history.where("is_current")
+    hashes = union_all(
+        rows.selectExpr(key, "row_hash", f"'{name}' AS part")
+        for name, rows in parts.items()
+        if rows is not None
     )
+    per_hash = hashes.groupBy(key, "row_hash").agg(
+        F.expr("count_if(part = 'batch') AS staged"),
+        F.expr("count_if(part = 'snapshot') AS stored"),
+        F.expr("count_if(part = 'history') AS current_rows"),
+    )
+    snapshot_action = """CASE WHEN sum(stored) = 0 THEN 'insert'
+        WHEN bool_or(staged > 0 AND stored > 0) THEN 'keep' ELSE 'update' END"""
+    per_key = per_hash.groupBy(key).agg(
+        F.expr("max(if(staged > 0, row_hash, NULL)) AS row_hash"),
+        F.expr(f"{snapshot_action} AS snapshot_action"),
+        F.expr("sum(if(staged > 0, 0, current_rows)) AS versions_closed"),
+        F.expr("bool_or(staged > 0 AND current_rows = 0) AS version_added"),
+        F.expr("sum(staged) AS copies"),
+    )
+    return per_key.where("copies > 0")
 
 
-def merge_actions(batch: DataFrame, snapshot: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """What a merge does to each staged key in both tables, decided on the tables as they are."""
-    hashes = staged_hashes(batch, key)
-    return with_snapshot_action(with_history_actions(hashes, history, key), snapshot, key)
-
-
-def _staged_rows(batch: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    return batch.join(wanted.select(key), key, "left_semi").dropDuplicates([key, "row_hash"])
+def _staged_rows(batch: DataFrame, actions: DataFrame, key: str, has_copies: bool) -> DataFrame:
+    """One staged row per action. Only keys that were staged repeatedly are shuffled for that."""
+    single = batch.join(actions.where("copies = 1"), key, "left_semi")
+    if not has_copies:
+        return single
+    repeated = batch.join(actions.where("copies > 1"), key, "left_semi")
+    return single.union(repeated.distinct())
 
 
-def snapshot_patch(batch: DataFrame, actions: DataFrame, key: str) -> Patch:
+def snapshot_patch(
+    batch: DataFrame, actions: DataFrame, key: str, has_copies: bool = True
+) -> Patch:
     """New and changed keys take the staged row; all others keep theirs, lineage included."""
-    changed = actions.where(CHANGES_SNAPSHOT).select(key)
+    changed = actions.where(CHANGES_SNAPSHOT)
     lineage = {"load_run_id": "loaded_run_id", "load_at_epoch_ms": "loaded_at_epoch_ms"}
-    return Patch(drop=changed, add=_staged_rows(batch, changed, key).withColumnsRenamed(lineage))
-
-
-def close_versions(history: DataFrame, actions: DataFrame, key: str) -> DataFrame:
-    """The current rows whose key is staged with another hash, now marked as not current."""
-    staged = actions.where("versions_closed > 0").selectExpr(key, "row_hash AS staged_hash")
-    outdated = history.where("is_current").join(staged, key).where("row_hash != staged_hash")
-    return outdated.withColumn("is_current", F.lit(False)).select(*history.columns)
-
-
-def assign_version_ids(actions: DataFrame, key: str, first_id: int) -> DataFrame:
-    """The key, hash and `id` of each version to add. Ids follow the key order, without gaps."""
-    return number_rows(actions.where("version_added").select(key, "row_hash"), [key], "id", first_id)
+    rows = _staged_rows(batch, changed, key, has_copies).withColumnsRenamed(lineage)
+    return Patch(drop=changed.select(key), add=rows)
+
+
+def close_versions(history: DataFrame, actions: DataFrame, key: str) -> Patch:
+    """Current rows whose key is staged with another hash stop being current."""
+    closing = actions.where("versions_closed > 0")
+    staged = closing.selectExpr(key, "row_hash AS staged_hash")
+    reflagged = (
+        history.where("is_current")
+        .join(staged, key)
+        .withColumn("is_current", F.expr("row_hash = staged_hash"))
+    )
+    return Patch(closing.selectExpr(key, "true AS is_current"), reflagged.select(*history.columns))
 
 
 def history_patch(
-    history: DataFrame, batch: DataFrame, actions: DataFrame, key: str, first_id: int
+    history: DataFrame,
+    batch: DataFrame,
+    actions: DataFrame,
+    key: str,
+    ids: Column,
+    has_copies: bool = True,
 ) -> Patch:
-    """Close the outdated current rows and add the new versions, with ids from `first_id`."""
+    """Close the outdated current rows, and add the new versions under their `version_ids`."""
     closed = close_versions(history, actions, key)
-    ids = assign_version_ids(actions, key, first_id)
     lineage = {"load_run_id": "valid_from_run_id", "load_at_epoch_ms": "valid_from_epoch_ms"}
     added = (
-        _staged_rows(batch, actions.where("version_added"), key)
-        .join(ids, [key, "row_hash"])
+        _staged_rows(batch, actions.where("version_added"), key, has_copies)
         .withColumnsRenamed(lineage)
-        .withColumn("is_current", F.lit(True))
+        .withColumns({"id": ids, "is_current": F.lit(True)})
     )
-    return Patch(drop=closed.select("id"), add=closed.unionByName(added))
+    return Patch(closed.drop, closed.add.unionByName(added))
+
+
+def version_ids(actions: DataFrame, key: str, first_id: int, count: int | None = None) -> Column:
+    """The ids of the `count` versions to add: from `first_id` in key order, without gaps."""
+    return row_numbers(actions.where("version_added"), [key], first_id, count)
 
 
-def revert_conflicts(hashes: DataFrame, history: DataFrame, key: str) -> DataFrame:
+def revert_conflicts(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
     """The staged keys whose hash only closed versions have, with the latest of those versions."""
     versions = history.groupBy(key, "row_hash").agg(
         F.expr("count(*) AS earlier_versions"),
         F.expr("bool_or(is_current) AS is_current"),
         F.expr("max(struct(valid_from_epoch_ms, id)) AS latest"),
     )
+    hashes = batch.select(key, "row_hash").distinct()
     return hashes.join(versions.where("NOT is_current"), [key, "row_hash"]).selectExpr(
         key,
         "row_hash",

@@ -65,7 +65,11 @@ def replication_status(sync_state: DataFrame, changes: DataFrame, target: DataFr
 def hourly_lag(changes: DataFrame, allowed_lag_us: int = ALLOWED_LAG_US) -> DataFrame:
     """Volume and delay per table and UTC hour of commit. Works on batches and on streams."""
     lags = changes.selectExpr(
-        "seq", "table_name", "op", f"{utc_hour('committed_at')} AS hour_start", f"{_LAG_US} AS lag_us"
+        "seq",
+        "table_name",
+        "op",
+        f"{utc_hour('committed_at')} AS hour_start",
+        f"{_LAG_US} AS lag_us",
     )
     return (
         lags.dropDuplicates(["seq"])

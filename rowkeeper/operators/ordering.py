@@ -9,18 +9,20 @@ Cuts are taken from a sample. They only spread the work: any cuts give the same
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, groupby
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from rowkeeper.functions.literals import literal_array
 
 MAX_SLICES = 8192
 SAMPLES_PER_SLICE = 8
-HOT_KEY_ROWS = 50_000
+# Fewer rows than this are not worth cutting.
+MIN_SLICE_ROWS = 20_000
 
 
 def count_at_or_below(points: Column, size: int, columns: Sequence[str]) -> Column:
@@ -54,20 +56,24 @@ def _sample(rows: DataFrame, columns: Sequence[str]) -> tuple[list[Row], int]:
     return sorted(row.point for row in picked), sum(row.size for row in picked)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
-    """Number all rows from `first` without gaps, by non-null integer or text `order` columns.
+def row_numbers(
+    rows: DataFrame, order: Sequence[str], first: int = 1, row_count: int | None = None
+) -> Column:
+    """A column that numbers `rows` from `first` without gaps, by non-null integer or text columns.
 
-    `rows` is evaluated three times, so it should be cheap to read and must be deterministic.
+    It fits any DataFrame with the same `order` values. `rows` is read twice to cut and count the
+    slices, unless a known `row_count` shows that one slice is enough.
     """
-    sample, total = _sample(rows, order)
-    slices = max(2, min(len(sample) // SAMPLES_PER_SLICE, total // 10_000))
-    cuts = [sample[len(sample) * n // slices] for n in range(1, slices)] if sample else []
-    sliced = rows.withColumn("_slice", _slice_of(rows, order, cuts))
-    sizes = dict(sliced.groupBy("_slice").count().collect())
+    cuts = []
+    if row_count is None or row_count > MIN_SLICE_ROWS:
+        sample, total = _sample(rows, order)
+        slices = min(len(sample) // SAMPLES_PER_SLICE, math.ceil(total / MIN_SLICE_ROWS))
+        cuts = [sample[len(sample) * n // slices] for n in range(1, slices)]
+    place = _slice_of(rows, order, cuts)
+    sizes = dict(rows.groupBy(place).count().collect()) if cuts else {}
     starts = accumulate((sizes.get(n, 0) for n in range(len(cuts))), initial=first - 1)
-    within = F.expr(f"row_number() OVER (PARTITION BY _slice ORDER BY {', '.join(order)})")
-    number = literal_array(list(starts), "bigint")[F.col("_slice")] + within
-    return sliced.withColumn(name, number).drop("_slice")
+    within = F.row_number().over(Window.partitionBy(place).orderBy(*order))
+    return literal_array(list(starts), "bigint")[place] + within
 
 
 @dataclass(frozen=True)
@@ -82,19 +88,13 @@ class KeyOrder:
     cuts: tuple[Row, ...] = ()
 
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        hot_key_rows: int = HOT_KEY_ROWS,
-    ) -> KeyOrder:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> KeyOrder:
         """Find the keys that hold more than a task's share of `rows`, and cut them evenly."""
         sample, total = _sample(rows, [*keys, *order])
         cuts: list[Row] = []
         for _, group in groupby(sample, key=lambda point: point[: len(keys)]):
             points = list(group)
-            if len(points) * total >= hot_key_rows * len(sample):
+            if len(points) * total > MIN_SLICE_ROWS * len(sample):
                 cuts += points[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
         return cls(tuple(keys), tuple(order), tuple(cuts))
 

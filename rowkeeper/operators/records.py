@@ -7,7 +7,8 @@ unknown ones are ignored. Where text is due, any other value stands for its JSON
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +17,7 @@ from rowkeeper.functions.literals import quoted, quoted_list
 from rowkeeper.operators.keyed import last_per_key
 from rowkeeper.operators.responses import (
     RECORD_ORDER,
+    evaluated_once,
     explode_records,
     of_datasets,
     required_keys,
@@ -24,71 +26,67 @@ from rowkeeper.operators.responses import (
 from rowkeeper.schema import Dataset, Field
 
 
-def _value(path: str) -> str:
-    """The column that holds the marked value at a path."""
-    return f"`_at_{path.replace('.', '/')}`" if path else "record"
+def _members(path: str) -> str:
+    """The column that holds the parsed members of the object at a path."""
+    return f"`_in_{path.replace('.', '/')}`"
 
 
-def _parent(path: str) -> str:
-    return path.rpartition(".")[0]
+def _value(path: str) -> str:
+    """SQL for the marked value at a path."""
+    parent, _, key = path.rpartition(".")
+    return json_text.member(_members(parent), key) if path else "record"
 
 
-def _key(path: str) -> str:
-    return path.rpartition(".")[2]
+def _is_present(path: str) -> str:
+    parent, _, key = path.rpartition(".")
+    return json_text.has_key(_value(parent), key)
 
 
-def _with_values(records: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
-    """Add a column for every declared path, parsing each object of a record once."""
-    objects: dict[str, dict[str, None]] = {}
+def _with_members(records: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    """Parse each declared object of a record once, level by level."""
+    levels: dict[int, dict[str, list[str]]] = defaultdict(lambda: defaultdict(list))
     for dataset in datasets:
         for path, keys in dataset.objects.items():
-            objects.setdefault(path, {}).update(dict.fromkeys(keys))
-    for path, keys in objects.items():
-        names = ", ".join(_value(f"{path}.{key}" if path else key) for key in keys)
-        parsed = json_text.members(_value(path), keys)
-        records = records.selectExpr("*", f"inline(array({parsed})) AS ({names})")
+            levels[len(path.split(".")) if path else 0][path] += keys
+    for _, objects in sorted(levels.items()):
+        parsed = (
+            f"{json_text.members(_value(path), dict.fromkeys(keys))} AS {_members(path)}"
+            for path, keys in objects.items()
+        )
+        records = records.selectExpr("*", *parsed)
     return records
 
 
-def _per_field(datasets: Sequence[Dataset], item: Callable[[str, Field], str]) -> str:
-    """SQL for an array with one item per declared field of the row's dataset."""
-    cases = []
-    for dataset in datasets:
-        items = ", ".join(item(path, field) for path, field in dataset.fields.items())
-        cases.append(f"WHEN {quoted(dataset.name)} THEN array({items})")
-    return f"CASE dataset {' '.join(cases)} END"
+def _typed(path: str, field: Field) -> str:
+    readers = {"string": json_text.text_of, "bigint": json_text.integer_of}
+    if field.type not in readers:
+        raise ValueError(f"{field.name}: JSON values can only fill string and bigint columns")
+    return readers[field.type](_value(path))
 
 
-def _rule(path: str, field: Field) -> str:
-    if field.type not in ("string", "bigint"):
-        raise ValueError(f"{field.name}: JSON values can only fill string and bigint columns")
-    return (
-        f"struct({quoted(field.name)} AS column_name, {quoted(_key(path))} AS json_key, "
-        f"{field.type == 'bigint'} AS is_id, CAST({field.max_length or 'NULL'} AS int) AS room)"
-    )
+def _problem(path: str, field: Field) -> str:
+    """SQL for what is wrong with one value of a record; null if nothing is."""
+    cases = [f"WHEN {_value(path)} IS NULL THEN if({_is_present(path)}, 'null', 'missing')"]
+    if field.type == "bigint":
+        cases.append(f"WHEN {_typed(path, field)} IS NULL THEN 'not_an_integer'")
+    if limit := field.max_length:
+        # Counting bytes is free and clears nearly every value; counting code points is not.
+        cases.append(f"WHEN octet_length({_value(path)}) <= {limit} THEN NULL")
+        cases.append(f"WHEN length({_typed(path, field)}) > {limit} THEN 'too_long'")
+    return f"CASE {' '.join(cases)} END"
 
 
 def _with_faults(records: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
-    """Add `texts`, the values of the declared fields, and `faults`, what is wrong with them."""
-    values = _per_field(datasets, lambda path, _: _value(path))
-    parents = _per_field(datasets, lambda path, _: _value(_parent(path)))
-    is_present = f"array_contains({json_text.key_names(f'({parents})[n]')}, rule.json_key)"
-    problem = rf"""CASE
-        WHEN texts[n] IS NULL THEN if({is_present}, 'null', 'missing')
-        WHEN rule.is_id THEN if(
-            texts[n] RLIKE r'\A-?[0-9]+\z' AND try_cast(texts[n] AS bigint) IS NOT NULL,
-            NULL, 'not_an_integer')
-        WHEN length(texts[n]) > rule.room THEN 'too_long' END"""
-    faults = f"""filter(
-        transform({_per_field(datasets, _rule)},
-            (rule, n) -> struct(rule.column_name AS column_name, {problem} AS problem)),
-        fault -> fault.problem IS NOT NULL)"""
-    texts = f"transform({values}, v -> {json_text.text_of('v')})"
-    return (
-        _with_values(records, datasets)
-        .selectExpr("*", f"explode(array({texts})) AS texts")
-        .selectExpr("*", f"explode(array({faults})) AS faults")
-    )
+    """Add `faults`, a list like 'id:not_an_integer,title:null' that is empty for a valid record."""
+    cases = []
+    for dataset in datasets:
+        faults = ", ".join(
+            f"concat({quoted(field.name + ':')}, {_problem(path, field)})"
+            for path, field in dataset.fields.items()
+        )
+        cases.append(f"WHEN {quoted(dataset.name)} THEN concat_ws(',', {faults})")
+    listed = evaluated_once(f"CASE dataset {' '.join(cases)} END")
+    return _with_members(records, datasets).selectExpr("*", f"{listed} AS faults")
 
 
 def parse_records(responses: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
@@ -103,19 +101,14 @@ def parse_records(responses: DataFrame, datasets: Sequence[Dataset]) -> DataFram
     checked = _with_faults(records.where(f"pos IS NULL OR dataset IN ({names})"), datasets)
     typed = []
     for dataset in datasets:
-        values = ", ".join(
-            f"try_cast(texts[{n}] AS {field.type}) AS `{field.name}`"
-            for n, field in enumerate(dataset.fields.values())
-        )
-        is_valid = f"dataset = {quoted(dataset.name)} AND size(faults) = 0"
+        values = ", ".join(f"{_typed(path, f)} AS `{f.name}`" for path, f in dataset.fields.items())
+        is_valid = f"dataset = {quoted(dataset.name)} AND faults = ''"
         typed.append(f"if({is_valid}, struct({values}), NULL) AS `{dataset.name}`")
-    fault_list = "array_join(transform(faults, f -> concat(f.column_name, ':', f.problem)), ',')"
     return checked.selectExpr(
         *(f"`{name}`" for name in responses.columns if name != "body"),
         "pos",
-        f"if(pos IS NULL, verdict, if(size(faults) > 0, {fault_list}, NULL)) AS reason",
-        f"if(pos IS NULL, unsound_body, if(size(faults) > 0, {json_text.unmark('record')}, NULL))"
-        " AS text",
+        "if(pos IS NULL, verdict, nullif(faults, '')) AS reason",
+        f"if(pos IS NULL OR faults = '', unsound_body, {json_text.unmark('record')}) AS text",
         *typed,
     )
 
@@ -154,16 +147,15 @@ def check_nested_objects(responses: DataFrame, dataset: Dataset) -> DataFrame:
     findings = []
     for path, keys in dataset.objects.items():
         if path:
-            parent_keys = json_text.key_names(_value(_parent(path)))
             missing = _missing_keys(f"array({quoted_list(keys)})", _value(path))
             findings.append(
                 f"struct({quoted(path)} AS object_path, {missing} AS missing_keys, "
-                f"array_contains({parent_keys}, {quoted(_key(path))}) AS is_present)"
+                f"{_is_present(path)} AS is_present)"
             )
     if not findings:
         raise ValueError(f"dataset {dataset.name} declares no nested objects")
     return (
-        _with_values(explode_records(of_datasets(responses, [dataset])), [dataset])
+        _with_members(explode_records(of_datasets(responses, [dataset])), [dataset])
         .selectExpr("response_id", "pos", f"inline(array({', '.join(findings)}))")
         .where("is_present AND missing_keys IS DISTINCT FROM ''")
         .selectExpr(
@@ -181,7 +173,10 @@ def check_values(responses: DataFrame, datasets: Sequence[Dataset]) -> DataFrame
     """The values that are present but unusable: nulls, malformed ids and overlong text."""
     return (
         _with_faults(explode_records(of_datasets(responses, datasets)), datasets)
-        .selectExpr("response_id", "pos", "dataset", "inline(faults)")
+        .where("faults != ''")
+        .selectExpr(
+            "response_id", "pos", "dataset", "explode(str_to_map(faults)) AS (column_name, problem)"
+        )
         .where("problem != 'missing'")
         .distinct()
     )

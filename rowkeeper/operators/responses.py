@@ -66,7 +66,7 @@ def with_fetch_time(responses: DataFrame, max_broadcast: int = MAX_BROADCAST_FET
     spark, times = responses.sparkSession, fetch_times(responses)
     found = times.take(max_broadcast + 1)
     if len(found) <= max_broadcast:
-        known = literal_rows(spark, [row.asDict() for row in found], "run_id string, time_us bigint")
+        known = literal_rows(spark, [row.asDict() for row in found], times.schema.toDDL())
         return responses.join(F.broadcast(known), "run_id")
     # A whole fetch shares one run id, so its responses are spread over copies of its time.
     copies = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -75,13 +75,15 @@ def with_fetch_time(responses: DataFrame, max_broadcast: int = MAX_BROADCAST_FET
     return salted.join(copied, ["run_id", "salt"]).drop("salt")
 
 
+def evaluated_once(expression: str) -> str:
+    """SQL for a costly value. Spark would copy a plain column's expression into later filters."""
+    return f"explode(array({expression}))"
+
+
 def with_verdict(responses: DataFrame) -> DataFrame:
     """Add `elements`, the marked elements of a body that is an array, and a `verdict`."""
-    elements = json_text.array_elements("body")
-    # A generator is evaluated once. A plain column would be parsed again by every later filter.
-    parsed = responses.selectExpr(
-        "*", f"explode(array(if(http_status < 400, {elements}, NULL))) AS elements"
-    )
+    elements = evaluated_once(f"if(http_status < 400, {json_text.array_elements('body')}, NULL)")
+    parsed = responses.selectExpr("*", f"{elements} AS elements")
     return parsed.selectExpr("*", f"{_VERDICT} AS verdict")
 
 

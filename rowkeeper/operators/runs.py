@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rowkeeper.functions.literals import literal_rows
 from rowkeeper.operators.keyed import Patch, overwrite
-from rowkeeper.operators.ordering import number_rows
+from rowkeeper.operators.ordering import row_numbers
 
 STARTED, SUCCESS, FAILED = "STARTED", "SUCCESS", "FAILED"
 
@@ -33,7 +33,7 @@ def start_runs(log: DataFrame, starts: DataFrame) -> Patch:
 
     A run that is logged already is being restarted: it keeps its id and gets no second row.
     """
-    logged = log.groupBy("run_id").agg(F.expr("min(id) AS logged_id"))
+    logged = log.selectExpr("run_id", "id AS logged_id")
     rows = starts.join(logged, "run_id", "left").selectExpr(
         "coalesce(logged_id, id) AS id",
         "run_id",
@@ -60,7 +60,7 @@ def recent_runs(log: DataFrame, count: int = 10) -> DataFrame:
 
 
 def incomplete_runs(log: DataFrame) -> DataFrame:
-    """The runs with a status other than exactly SUCCESS or FAILED, with their `place`, newest first.
+    """The runs whose status is not exactly SUCCESS or FAILED, with their `place`, newest first.
 
     A damaged copy of the log may lack start times or run ids; such runs come last.
     """
@@ -69,9 +69,8 @@ def incomplete_runs(log: DataFrame) -> DataFrame:
         f"coalesce(-unix_micros(started_at), {2**63 - 1}) AS _age",
         "coalesce(run_id, '') AS _run",
     )
-    return number_rows(unfinished, ["_age", "_run", "id"], "place").selectExpr(
-        "CAST(place AS int) AS place", "run_id", "status", "started_at", "finished_at", "message"
-    )
+    place = row_numbers(unfinished, ["_age", "_run", "id"]).cast("int").alias("place")
+    return unfinished.select(place, "run_id", "status", "started_at", "finished_at", "message")
 
 
 def last_success_epoch_ms(log: DataFrame) -> int | None:

@@ -1,4 +1,4 @@
-"""Estimates from fixed-size sketches: one pass over the data, and only the sketches are shuffled."""
+"""Estimates from fixed-size sketches: one pass over the data, and only sketches are shuffled."""
 
 from __future__ import annotations
 
@@ -31,7 +31,8 @@ def quantiles(rows: DataFrame, group: str, column: str, fractions: Sequence[floa
     ranks = ", ".join(f"{fraction!r}D" for fraction in fractions)
     return sketches.selectExpr(
         group,
-        f"posexplode(kll_sketch_get_quantile_bigint(sketch, array({ranks}))) (quantile_no, quantile)",
+        f"posexplode(kll_sketch_get_quantile_bigint(sketch, array({ranks})))"
+        " AS (quantile_no, quantile)",
         "row_count",
     )
 

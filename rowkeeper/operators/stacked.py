@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rowkeeper.functions.literals import literal_rows, quoted, quoted_list
 from rowkeeper.schema import Field, Table, TableReader, shared_fields
 
+# What identifies a stacked row. The number leads, because sorts are fastest on their first column.
+KEY = ["row_key", "table_name"]
+
 
 def stack_rows(rows: DataFrame, table: Table, fields: Sequence[Field]) -> DataFrame:
     """One table's rows in the stacked layout with the given shared `fields`."""

@@ -80,12 +80,15 @@ def _write_raw(draft: Draft, parsed: DataFrame, dataset: Dataset, run: Run | Non
         )
     draft.create(table)
     if dataset.keep == "first":
-        return draft.patch(table, insert_if_absent(draft.read(table), rows, [table.key], RECORD_ORDER))
-    return draft.patch(table, upsert(rows, [table.key], RECORD_ORDER))
+        patch = insert_if_absent(draft.read(table), rows, [table.key], RECORD_ORDER)
+    else:
+        patch = upsert(rows, [table.key], RECORD_ORDER)
+    return draft.patch(table, patch)
 
 
 def set_aside(draft: Draft, parsed: DataFrame) -> int:
     """Quarantine the rejected rows of `parse_records`, unless their response is there already."""
     draft.create(QUARANTINE)
     known = draft.read(QUARANTINE).select("response_id").distinct()
-    return draft.patch(QUARANTINE, Patch(add=rejected_rows(parsed).join(known, "response_id", "left_anti")))
+    new = rejected_rows(parsed).join(known, "response_id", "left_anti")
+    return draft.patch(QUARANTINE, Patch(add=new))

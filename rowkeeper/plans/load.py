@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 
 from pyspark.sql import DataFrame
@@ -17,8 +17,9 @@ from rowkeeper.plans.publish import Merge, OnRevert
 from rowkeeper.plans.run_log import log_finish, log_start, record_counts, summary
 from rowkeeper.plans.stage import purge_stage, stage_run
 from rowkeeper.runtime import Scratch, concurrently
+from rowkeeper.schema import Dataset
 from rowkeeper.sources.warehouse import Warehouse
-from rowkeeper.tables import LOAD_TABLES, RUN_COUNTS
+from rowkeeper.tables import DATASETS, LOAD_TABLES, RUN_COUNTS
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +33,7 @@ def run_load(
     responses: DataFrame,
     run: Run,
     *,
+    datasets: Sequence[Dataset] = DATASETS,
     quarantine: bool = False,
     on_revert: OnRevert = "version",
     on_step: Callable[[str], None] = _log_step,
@@ -58,7 +60,7 @@ def run_load(
         _, counts = concurrently(
             spark,
             lambda: purge_stage(warehouse, run.id),
-            lambda: extract(warehouse, responses, run, quarantine=quarantine),
+            lambda: extract(warehouse, responses, run, datasets=datasets, quarantine=quarantine),
         )
         on_step("extracted")
         counts["staged_rows"] = stage_run(warehouse, run)
@@ -81,6 +83,7 @@ def run_load(
 
 def _log_failure(warehouse: Warehouse, run: Run, error: Exception, time_us: int) -> None:
     message = f"{type(error).__name__}: {str(error).strip()}"
+    log.warning("run %s failed: %s", run.id, message)
     try:
         with warehouse.commit() as draft:
             steps = [lambda: log_finish(draft, run.id, FAILED, message, time_us)]

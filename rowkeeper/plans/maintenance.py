@@ -52,6 +52,7 @@ def recover_runs(warehouse: Warehouse) -> list[Run]:
                 partial(log_finish, draft, run.id, SUCCESS, message, finished_us),
                 partial(record_counts, draft, run.id, merge.counts),
             )
+        log.info("run %s %s", run.id, message)
     return runs
 
 
@@ -68,12 +69,13 @@ def undo_published_run(warehouse: Warehouse) -> str | None:
             lambda: next_id(draft, HISTORY),
         )
         reopened_ids = effects.selectExpr("reopened_id AS id").dropna()
-        reopened = history.join(reopened_ids, "id", "left_semi").withColumn("is_current", F.lit(True))
+        reopened = history.join(reopened_ids, "id").withColumn("is_current", F.lit(True))
+        restored = Patch(effects.select(KEY), versions.as_snapshot_rows(reopened))
         removed_ids = select_run(history, HISTORY.run_column, run_id).select("id")
         concurrently(
             warehouse.spark,
             lambda: draft.patch(HISTORY, Patch(removed_ids.union(reopened_ids), reopened)),
-            lambda: draft.patch(SNAPSHOT, Patch(effects.select(KEY), versions.as_snapshot_rows(reopened))),
+            lambda: draft.patch(SNAPSHOT, restored),
             lambda: record_last_id(draft, HISTORY, first_free_id - 1),
         )
     log.info("undid the merge of run %s", run_id)

@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowkeeper.functions.literals import literal_rows
-from rowkeeper.operators.changes import KEY, apply_changes, changes_of
+from rowkeeper.operators.changes import apply_changes, changes_of, with_changed_flag
+from rowkeeper.operators.fingerprints import compare_fingerprints, row_digests, side_fingerprints
 from rowkeeper.operators.manifest import schema_drift
-from rowkeeper.operators.stacked import of_tables, stack, table_names
+from rowkeeper.operators.stacked import KEY, of_tables, stack, table_names
 from rowkeeper.plans.ids import sync_sequences
-from rowkeeper.plans.reconciliation import reconcile, require_pass
+from rowkeeper.plans.reconciliation import require_pass
 from rowkeeper.plans.replication import catch_up, copied_rows, copy_tables
 from rowkeeper.runtime import concurrently
-from rowkeeper.schema import Table
-from rowkeeper.sources.folder import TableFolder
-from rowkeeper.sources.warehouse import Version, Warehouse
+from rowkeeper.schema import Table, TableReader
+from rowkeeper.sources.warehouse import StoredTables, Version, Warehouse
 from rowkeeper.tables import CHANGE_FEED, HISTORY, PUBLISHED, RUN_LOG, SCHEMA_MANIFEST, SYNC_STATE
 
 log = logging.getLogger(__name__)
@@ -37,43 +37,60 @@ def compatible_tables(manifest: DataFrame, tables: Sequence[Table]) -> list[Tabl
 
 
 def migrate(
-    source: TableFolder, destination: Warehouse, tables: Sequence[Table] = PUBLISHED
+    source: StoredTables,
+    destination: Warehouse,
+    tables: Sequence[Table] = PUBLISHED,
+    control: TableReader | None = None,
 ) -> DataFrame:
     """Move tables to a destination, and return one row of figures for each.
 
-    Besides the tables, `source` holds their change feed, the schema manifest and the sync state.
+    `control`, by default the source, holds the change feed, the schema manifest and the sync state.
     A table whose schemas are incompatible stays behind. A destination that does not end up equal
     to the changed source raises `VerificationFailed`. After a stop, call this again: tables that
     were copied are not copied twice, and the other steps can be repeated.
     """
-    moved = compatible_tables(source.read(SCHEMA_MANIFEST), tables)
+    control = control or source
+    moved = compatible_tables(control.read(SCHEMA_MANIFEST), tables)
     for table in tables:
         if table not in moved:
             log.warning("%s is not migrated: its schemas are incompatible", table.name)
-    feed = source.read(CHANGE_FEED)
+    feed = control.read(CHANGE_FEED)
     if moved:
         copy_tables(source, destination, moved, origin=source.root)
         catch_up(destination, feed, moved)
-        expected = apply_changes(stack(source, moved), changes_of(feed, moved))
-        arrived = stack(destination.current(), moved)
         concurrently(
             destination.spark,
-            lambda: require_pass(reconcile(expected, arrived, moved)),
-            lambda: _secure_sequences(source, destination, moved),
+            lambda: verify(source, feed, destination.current(), moved),
+            lambda: _secure_sequences(source, control, destination, moved),
         )
     return _report(destination.current(), feed, tables, moved)
 
 
-def _secure_sequences(source: TableFolder, destination: Warehouse, moved: Sequence[Table]) -> None:
+def verify(
+    source: TableReader, feed: DataFrame, destination: Version, tables: Sequence[Table]
+) -> None:
+    """Raise `VerificationFailed` unless the destination equals the source after its changes.
+
+    What to expect is worked out afresh from the source, on digests rather than whole rows.
+    """
+    changes = row_digests(changes_of(feed, tables), tables, "seq", "op")
+    expected = apply_changes(row_digests(stack(source, tables), tables), changes)
+    arrived = row_digests(stack(destination, tables), tables)
+    require_pass(compare_fingerprints(side_fingerprints(expected, arrived, tables)))
+
+
+def _secure_sequences(
+    source: TableReader, control: TableReader, destination: Warehouse, moved: Sequence[Table]
+) -> None:
     numbered = [table for table in moved if table in SELF_NUMBERED]
     if not numbered:
         return
     sequences = table_names(destination.spark, numbered).join(
-        source.read(SYNC_STATE), "table_name", "left"
+        control.read(SYNC_STATE), "table_name", "left"
     )
     # An id counts as used even if a change has deleted its row since.
     used = stack(source, numbered).select(*KEY)
-    used = used.union(changes_of(source.read(CHANGE_FEED), numbered).select(*KEY))
+    used = used.union(changes_of(control.read(CHANGE_FEED), numbered).select(*KEY))
     sync_sequences(destination, sequences, used, stack(destination.current(), numbered), numbered)
 
 
@@ -91,14 +108,12 @@ def _report(
 
     changes = changes_of(feed, moved)
     applied = changes.groupBy("table_name").agg(F.expr("count(DISTINCT seq) AS changes_applied"))
-    changed_keys = changes.select(*KEY).distinct().selectExpr("*", "true AS is_changed")
     arrived = (
-        stack(destination, moved)
-        .join(changed_keys, KEY, "left")
+        with_changed_flag(stack(destination, moved), changes)
         .groupBy("table_name")
         .agg(
             F.expr("count(*) AS final_rows"),
-            F.expr("count(is_changed) AS rows_from_feed"),
+            F.expr("count_if(is_changed) AS rows_from_feed"),
             F.expr("max(row_key) AS max_key"),
         )
     )

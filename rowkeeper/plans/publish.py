@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -16,12 +16,17 @@ from rowkeeper.plans.ids import next_id
 from rowkeeper.plans.run_log import summary
 from rowkeeper.plans.stage import staged_batch
 from rowkeeper.runtime import Scratch, concurrently
+from rowkeeper.schema import Table
 from rowkeeper.sources.warehouse import Draft, Warehouse
 from rowkeeper.tables import HISTORY, SNAPSHOT
 
 log = logging.getLogger(__name__)
 
 KEY = SNAPSHOT.key
+BOTH = (SNAPSHOT, HISTORY)
+
+_CHANGES = {SNAPSHOT: merge.CHANGES_SNAPSHOT, HISTORY: merge.CHANGES_HISTORY}
+_METRICS = {SNAPSHOT: merge.SNAPSHOT_METRICS, HISTORY: merge.HISTORY_METRICS}
 
 # What to do with a post that returns to an earlier state: record a new version, or fail the merge.
 OnRevert = Literal["version", "error"]
@@ -34,52 +39,62 @@ class Merge:
     draft: Draft
     batch: DataFrame
     actions: DataFrame
-    first_id: int
+    has_copies: bool
     counts: dict[str, int]
 
     @classmethod
     def decide(
-        cls, draft: Draft, scratch: Scratch, run_id: str | None, on_revert: OnRevert = "version"
+        cls,
+        draft: Draft,
+        scratch: Scratch,
+        run_id: str | None,
+        on_revert: OnRevert = "version",
+        tables: Sequence[Table] = BOTH,
     ) -> Merge:
-        batch, history = staged_batch(draft, run_id), draft.read(HISTORY)
-        changing = merge.merge_actions(batch, draft.read(SNAPSHOT), history, KEY).where(
-            f"{merge.CHANGES_SNAPSHOT} OR {merge.CHANGES_HISTORY}"
-        )
-        actions, first_id = concurrently(
-            draft.spark,
-            lambda: scratch.save(changing, merge.MERGE_METRICS),
-            lambda: next_id(draft, HISTORY),
+        """Compare a run's staged batch with the snapshot, the history or both."""
+        batch, stored = staged_batch(draft, run_id), {table: draft.read(table) for table in tables}
+        actions = merge.merge_actions(batch, KEY, stored.get(SNAPSHOT), stored.get(HISTORY))
+        metrics = {name: sql for table in tables for name, sql in _METRICS[table].items()}
+        changing = scratch.save(
+            actions.where(" OR ".join(_CHANGES[table] for table in tables)),
+            metrics | {"has_copies": "count_if(copies > 1) > 0"},
         )
-        if on_revert == "error":
-            if reverted := merge.revert_conflicts(actions.rows, history, KEY).first():
+        if on_revert == "error" and HISTORY in tables:
+            if reverted := merge.revert_conflicts(changing.rows, stored[HISTORY], KEY).first():
                 raise RevertConflict(f"post {reverted[KEY]} returns to an earlier version")
-        return cls(draft, batch, actions.rows, first_id, actions.metrics)
-
-    def write_snapshot(self) -> None:
-        if self.counts["snapshot_rows"]:
-            self.draft.patch(SNAPSHOT, merge.snapshot_patch(self.batch, self.actions, KEY))
-
-    def history_patch(self) -> Patch | None:
-        if not self.counts["history_rows"] and not self.counts["closed_rows"]:
-            return None
-        history = self.draft.read(HISTORY)
-        return merge.history_patch(history, self.batch, self.actions, KEY, self.first_id)
+        counts = {name: changing.metrics[name] for name in metrics}
+        return cls(draft, batch, changing.rows, changing.metrics["has_copies"], counts)
 
     def write(self, after_snapshot: Callable[[], None] | None = None) -> None:
         """Write the snapshot, then the history. New versions are numbered during the first."""
-        _, patch = concurrently(self.draft.spark, self.write_snapshot, self.history_patch)
+        _, patch = concurrently(self.draft.spark, self._write_snapshot, self._history_patch)
         if after_snapshot:
             after_snapshot()
         if patch:
             self.draft.patch(HISTORY, patch)
 
+    def _write_snapshot(self) -> None:
+        if self.counts.get("snapshot_rows"):
+            patch = merge.snapshot_patch(self.batch, self.actions, KEY, self.has_copies)
+            self.draft.patch(SNAPSHOT, patch)
+
+    def _history_patch(self) -> Patch | None:
+        if not self.counts.get("history_rows") and not self.counts.get("closed_rows"):
+            return None
+        history, first_id = self.draft.read(HISTORY), next_id(self.draft, HISTORY)
+        ids = merge.version_ids(self.actions, KEY, first_id, self.counts["history_rows"])
+        return merge.history_patch(history, self.batch, self.actions, KEY, ids, self.has_copies)
+
 
 def publish_run(
-    warehouse: Warehouse, run_id: str | None, on_revert: OnRevert = "version"
+    warehouse: Warehouse,
+    run_id: str | None,
+    on_revert: OnRevert = "version",
+    tables: Sequence[Table] = BOTH,
 ) -> dict[str, int]:
-    """Merge a run's staged batch into both tables and return how many rows that affected."""
+    """Merge a run's staged batch in one commit, and return how many rows that affected."""
     with Scratch(warehouse.spark) as scratch, warehouse.commit() as draft:
-        decided = Merge.decide(draft, scratch, run_id, on_revert)
+        decided = Merge.decide(draft, scratch, run_id, on_revert, tables)
         decided.write()
     log.info("published run %s: %s", run_id, summary(decided.counts))
     return decided.counts

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from rowkeeper.errors import VerificationFailed
 from rowkeeper.operators.changes import table_patch
 from rowkeeper.operators.drift import drifted_keys, repair_changes
-from rowkeeper.operators.fingerprints import compare_fingerprints, side_fingerprints
+from rowkeeper.operators.fingerprints import compare_fingerprints, row_digests, side_fingerprints
 from rowkeeper.operators.stacked import stack
 from rowkeeper.runtime import Scratch, concurrently, write_table
 from rowkeeper.schema import Table
@@ -21,7 +21,8 @@ def reconcile(
     source: DataFrame, target: DataFrame, tables: Sequence[Table], report_path: str | None = None
 ) -> DataFrame:
     """Compare stacked tables by count and fingerprint. With `report_path`, keep the report."""
-    report = compare_fingerprints(side_fingerprints(source, target, tables))
+    digests = row_digests(source, tables), row_digests(target, tables)
+    report = compare_fingerprints(side_fingerprints(*digests, tables))
     return write_table(report, report_path).rows if report_path else report
 
 

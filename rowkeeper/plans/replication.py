@@ -55,7 +55,7 @@ def copy_tables(
             draft.notes |= {f"origin/{table.name}": origin, f"copied_rows/{table.name}": rows}
         log.info("copied %d rows of %s", rows, table.name)
 
-    concurrently(destination.spark, *(partial(copy, table) for table in tables))
+    concurrently(destination.spark, *(partial(copy, table) for table in waiting))
 
 
 def copy_report(source: TableReader, destination: Version, tables: Sequence[Table]) -> DataFrame:

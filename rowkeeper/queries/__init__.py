@@ -1,8 +1,9 @@
-"""Ready-made jobs and reports over a folder of tables: `function(spark, data_dir) -> DataFrame`.
+"""Ready-made jobs and reports over stored tables: `function(spark, data_dir) -> DataFrame`.
 
-The folder is never changed. A job that writes works on a warehouse of its own below
-`spark.checkpoint.dir`, which starts from the folder's files, and returns what it wrote there. To
-run the same job on a lasting warehouse, call it from `rowkeeper.plans` or `rowkeeper.streaming`.
+`data_dir` is a folder of Parquet tables or a warehouse, and is never changed. A job that writes
+works on a warehouse of its own below `spark.checkpoint.dir`, which starts from the stored files,
+and returns what it wrote there. To change a lasting warehouse, call the same job from
+`rowkeeper.plans` or `rowkeeper.streaming`.
 
 Beside each module, NAME_sql.py states in DuckDB SQL what its functions must return.
 """

@@ -4,52 +4,65 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowkeeper import TableFolder
+from rowkeeper import open_tables
 from rowkeeper.operators import audits, manifest, runs, sequences
 from rowkeeper.operators.keyed import union_all
 from rowkeeper.operators.stacked import stack
-from rowkeeper.tables import BUSINESS_COLUMNS, COMMENTS, HISTORY, LOAD_TABLES, POSTS, PUBLISHED, RUN_LOG, SCHEMA_MANIFEST, SNAPSHOT, STAGE, TARGET_ROWS, USERS
+from rowkeeper.tables import (
+    BUSINESS_COLUMNS,
+    COMMENTS,
+    HISTORY,
+    LOAD_TABLES,
+    POSTS,
+    PUBLISHED,
+    RUN_LOG,
+    SCHEMA_MANIFEST,
+    SNAPSHOT,
+    STAGE,
+    TARGET_ROWS,
+    USERS,
+)
 
 
 def table_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of snapshot, history and stage in one row."""
-    return audits.table_totals(*map(TableFolder(spark, data_dir).read, (SNAPSHOT, HISTORY, STAGE)))
+    return audits.table_totals(*map(open_tables(spark, data_dir).read, (SNAPSHOT, HISTORY, STAGE)))
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each published table, by name."""
-    stacked = stack(TableFolder(spark, data_dir), PUBLISHED)
+    stacked = stack(open_tables(spark, data_dir), PUBLISHED)
     return audits.row_counts(stacked, PUBLISHED).orderBy("table_name")
 
 
 def max_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The greatest primary key of each published table, which its sequence has to stay above."""
-    return sequences.max_ids(stack(TableFolder(spark, data_dir), PUBLISHED), PUBLISHED)
+    return sequences.max_ids(stack(open_tables(spark, data_dir), PUBLISHED), PUBLISHED)
 
 
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns, bytes and primary key of each table. One without a key cannot replicate."""
-    folder = TableFolder(spark, data_dir)
+    stored = open_tables(spark, data_dir)
     return (
-        audits.table_sizes(folder, LOAD_TABLES)
-        .join(manifest.primary_keys(folder.read(SCHEMA_MANIFEST)), "table_name", "left")
+        audits.table_sizes(stored, LOAD_TABLES)
+        .join(manifest.primary_keys(stored.read(SCHEMA_MANIFEST)), "table_name", "left")
         .selectExpr("*", "primary_key IS NULL AS lacks_primary_key")
     )
 
 
 def recent_runs(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The newest runs with their outcome."""
-    return runs.recent_runs(TableFolder(spark, data_dir).read(RUN_LOG), count)
+    return runs.recent_runs(open_tables(spark, data_dir).read(RUN_LOG), count)
 
 
 def incomplete_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs that never reached a final status, newest first."""
-    return runs.incomplete_runs(TableFolder(spark, data_dir).read(RUN_LOG)).orderBy("place")
+    return runs.incomplete_runs(open_tables(spark, data_dir).read(RUN_LOG)).orderBy("place")
 
 
 def run_lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each run left in each table, flagging runs that did so without succeeding."""
-    folder = TableFolder(spark, data_dir)
+    stored = open_tables(spark, data_dir)
     counted = {
         "post_rows": POSTS,
         "user_rows": USERS,
@@ -58,27 +71,32 @@ def run_lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "snapshot_rows": SNAPSHOT,
         "history_rows": HISTORY,
     }
-    return audits.rows_per_run(folder, folder.read(RUN_LOG), counted)
+    return audits.rows_per_run(stored, stored.read(RUN_LOG), counted)
 
 
 def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that break a primary, composite or conditional unique key."""
-    return audits.unique_violations(TableFolder(spark, data_dir), LOAD_TABLES)
+    return audits.unique_violations(open_tables(spark, data_dir), LOAD_TABLES)
 
 
 def row_hash_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot and history rows whose stored hash is missing or does not fit their values."""
-    folder = TableFolder(spark, data_dir)
+    stored = open_tables(spark, data_dir)
     return union_all(
-        audits.stale_hashes(folder.read(table), table, BUSINESS_COLUMNS)
+        audits.stale_hashes(stored.read(table), table, BUSINESS_COLUMNS)
         for table in (SNAPSHOT, HISTORY)
     )
 
 
 def check_declared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per declared column of source and target: the nulls and overlong texts it must not hold."""
-    folder = TableFolder(spark, data_dir)
-    declared = folder.read(SCHEMA_MANIFEST)
-    source = manifest.declared_violations(stack(folder, LOAD_TABLES), LOAD_TABLES, declared, "source")
-    target = manifest.declared_violations(folder.read(TARGET_ROWS), PUBLISHED, declared, "target")
-    return source.union(target)
+    stored = open_tables(spark, data_dir)
+    declared = stored.read(SCHEMA_MANIFEST)
+    sides = {
+        "source": (stack(stored, LOAD_TABLES), LOAD_TABLES),
+        "target": (stored.read(TARGET_ROWS), PUBLISHED),
+    }
+    return union_all(
+        manifest.declared_violations(rows, tables, declared, side)
+        for side, (rows, tables) in sides.items()
+    )

@@ -15,7 +15,7 @@ TABLE_TOTALS = """
 
 ROW_COUNTS = per_table("SELECT '{table}' AS table_name, count(*) AS row_count FROM {table}")
 
-MAX_IDS = per_table("SELECT '{table}' AS table_name, coalesce(max({key}), 0) AS max_id FROM {table}")
+MAX_IDS = per_table("SELECT '{table}' AS table_name, coalesce(max({key}), 0) max_id FROM {table}")
 
 _SHAPES = " UNION ALL ".join(
     f"SELECT '{table}', count(*), {len(columns)} FROM {table}" for table, columns in _STORED.items()
@@ -52,7 +52,8 @@ RUN_LINEAGE_AUDIT = """
         count(*) FILTER (kind = 'history') AS history_rows,
         count(kind) > 0 AND status IS DISTINCT FROM 'SUCCESS' AS needs_review
     FROM lineage FULL JOIN (
-        SELECT run_id, arg_max(status, id) AS status FROM etl_run_log GROUP BY run_id) USING (run_id)
+        SELECT run_id, arg_max(status, id) AS status FROM etl_run_log GROUP BY run_id
+    ) USING (run_id)
     GROUP BY run_id, status"""
 
 _PRIMARY = per_table(
@@ -92,7 +93,12 @@ def _checked(side: str, table: str, column: str, rows: str) -> str:
 
 
 _SIDES = [("source", table, table) for table in _STORED] + [
-    ("target", table, f"(SELECT row_key AS {key}, {', '.join(TABLE_COLUMNS[table])} FROM target_rows WHERE table_name = '{table}')")
+    (
+        "target",
+        table,
+        f"""(SELECT row_key AS {key}, {", ".join(TABLE_COLUMNS[table])}
+            FROM target_rows WHERE table_name = '{table}')""",
+    )
     for table, key in TABLE_KEYS.items()
 ]
 CHECK_DECLARED_COLUMNS = " UNION ALL ".join(

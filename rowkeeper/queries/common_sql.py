@@ -90,7 +90,9 @@ NEWEST_BATCH = """batch AS (
         ORDER BY load_at_epoch_ms DESC, load_run_id DESC LIMIT 1))"""
 
 
-def merges(snapshot: str = "posts_enriched_snapshot", history: str = "posts_enriched_history") -> str:
+def merges(
+    snapshot: str = "posts_enriched_snapshot", history: str = "posts_enriched_history"
+) -> str:
     """`merged_snapshot` and `merged_history` after the stage rows `batches`, in order of `step`.
 
     `steps` says what each staged row did. Versions that were added have a null id.

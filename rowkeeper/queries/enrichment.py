@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowkeeper import TableFolder, Warehouse
+from rowkeeper import Warehouse, open_tables
 from rowkeeper.operators import enrich
 from rowkeeper.operators.runs import Run, last_success_epoch_ms
 from rowkeeper.plans.stage import report_overlong, stage_run, staged_batch
@@ -15,7 +15,7 @@ MANUAL_RUN = Run("manual-stage", 1_750_000_000_000_000)
 
 def enrich_stage_load(spark: SparkSession, data_dir: str, run: Run = MANUAL_RUN) -> DataFrame:
     """Stage every post that has a user, with author, comment count and hash. Returns the batch."""
-    warehouse = Warehouse.working_copy(TableFolder(spark, data_dir), [*RAW_TABLES, STAGE])
+    warehouse = Warehouse.working_copy(open_tables(spark, data_dir), [*RAW_TABLES, STAGE])
     stage_run(warehouse, run)
     report_overlong(warehouse, run.id)
     return staged_batch(warehouse, run.id)
@@ -23,16 +23,16 @@ def enrich_stage_load(spark: SparkSession, data_dir: str, run: Run = MANUAL_RUN)
 
 def enrich_changed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the enriched posts that raw writes since the last successful run can have affected."""
-    folder = TableFolder(spark, data_dir)
-    since = last_success_epoch_ms(folder.read(RUN_LOG))
-    return enrich.enrich_fresh_posts(*map(folder.read, RAW_TABLES), since)
+    stored = open_tables(spark, data_dir)
+    since = last_success_epoch_ms(stored.read(RUN_LOG))
+    return enrich.enrich_fresh_posts(*map(stored.read, RAW_TABLES), since)
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts and comments that enrichment drops because their parent is missing."""
-    return enrich.orphans(*map(TableFolder(spark, data_dir).read, RAW_TABLES))
+    return enrich.orphans(*map(open_tables(spark, data_dir).read, RAW_TABLES))
 
 
 def child_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of comments per post id, whether or not that post exists."""
-    return enrich.comment_counts(TableFolder(spark, data_dir).read(COMMENTS))
+    return enrich.comment_counts(open_tables(spark, data_dir).read(COMMENTS))

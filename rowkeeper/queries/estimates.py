@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowkeeper import TableFolder
+from rowkeeper import open_tables
 from rowkeeper.operators import sketches
 from rowkeeper.operators.changes import changes_of
 from rowkeeper.operators.drift import sampled_drift
@@ -17,8 +17,8 @@ from rowkeeper.tables import CHANGE_FEED, COMMENTS, HISTORY, POSTS, PUBLISHED, T
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls and estimated distinct values of every column on both sides of the migration."""
-    folder = TableFolder(spark, data_dir)
-    sides = {"source": stack(folder, PUBLISHED), "target": folder.read(TARGET_ROWS)}
+    stored = open_tables(spark, data_dir)
+    sides = {"source": stack(stored, PUBLISHED), "target": stored.read(TARGET_ROWS)}
     return union_all(
         sketches.column_profile(rows, PUBLISHED).selectExpr(f"'{side}' AS side", "*")
         for side, rows in sides.items()
@@ -27,29 +27,31 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_key_split_points(spark: SparkSession, data_dir: str, pieces: int = 16) -> DataFrame:
     """The keys that cut each published table into even pieces, for parallel reads and copies."""
-    return sketches.key_split_points(stack(TableFolder(spark, data_dir), PUBLISHED), pieces)
+    return sketches.key_split_points(stack(open_tables(spark, data_dir), PUBLISHED), pieces)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts and users that hold a hundredth or more of the enrichment's input."""
-    folder = TableFolder(spark, data_dir)
+    stored = open_tables(spark, data_dir)
     return union_all(
-        sketches.hot_keys(folder.read(table), column).selectExpr(f"'{table.name}.{column}' AS key_column", "*")
+        sketches.hot_keys(stored.read(table), column).selectExpr(
+            f"'{table.name}.{column}' AS key_column", "*"
+        )
         for table, column in ((COMMENTS, "post_id"), (POSTS, "user_id"))
     )
 
 
 def approx_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and worst replication delay per table, to judge how long a cutover freeze must be."""
-    return lag_percentiles(changes_of(TableFolder(spark, data_dir).read(CHANGE_FEED), PUBLISHED))
+    return lag_percentiles(changes_of(open_tables(spark, data_dir).read(CHANGE_FEED), PUBLISHED))
 
 
 def sampled_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many keys of each table have drifted, estimated from a repeatable tenth of them."""
-    folder = TableFolder(spark, data_dir)
-    return sampled_drift(stack(folder, PUBLISHED), folder.read(TARGET_ROWS), PUBLISHED)
+    stored = open_tables(spark, data_dir)
+    return sampled_drift(stack(stored, PUBLISHED), stored.read(TARGET_ROWS), PUBLISHED)
 
 
 def post_change_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's learned chance of changing in the history's last 14 days, and whether it did."""
-    return backtest(TableFolder(spark, data_dir).read(HISTORY), "post_id").scores
+    return backtest(open_tables(spark, data_dir).read(HISTORY), "post_id").scores

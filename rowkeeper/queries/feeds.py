@@ -7,23 +7,24 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowkeeper import Field, Table, TableFolder, Warehouse
+from rowkeeper import Field, Table, Warehouse, open_tables
 from rowkeeper.operators import changes, monitoring
 from rowkeeper.operators.stacked import stack, unstack
 from rowkeeper.plans.replication import catch_up, record_position
 from rowkeeper.runtime import work_folder, write_result
+from rowkeeper.schema import TableReader
 from rowkeeper.tables import CHANGE_FEED, COMMENTS, PUBLISHED, SNAPSHOT, SYNC_STATE, TARGET_ROWS
 
 
-def _changes(folder: TableFolder) -> DataFrame:
-    return changes.changes_of(folder.read(CHANGE_FEED), PUBLISHED)
+def _changes(stored: TableReader) -> DataFrame:
+    return changes.changes_of(stored.read(CHANGE_FEED), PUBLISHED)
 
 
 def apply_change_feed(spark: SparkSession, data_dir: str, table: Table = SNAPSHOT) -> DataFrame:
     """A table, by default the snapshot, as written after all its changes in log order."""
-    folder = TableFolder(spark, data_dir)
-    warehouse = Warehouse.working_copy(folder, [table])
-    catch_up(warehouse, folder.read(CHANGE_FEED), [table])
+    stored = open_tables(spark, data_dir)
+    warehouse = Warehouse.working_copy(stored, [table])
+    catch_up(warehouse, stored.read(CHANGE_FEED), [table])
     return warehouse.read(table)
 
 
@@ -32,11 +33,12 @@ def replica_at_position(spark: SparkSession, data_dir: str, table: Table = COMME
 
     The table is committed together with the position. `last_seq` is the change that wrote a row.
     """
-    folder = TableFolder(spark, data_dir)
-    state = folder.read(SYNC_STATE).where(F.col("table_name") == table.name).first()
+    stored = open_tables(spark, data_dir)
+    state = stored.read(SYNC_STATE).where(F.col("table_name") == table.name).first()
     position = state.applied_seq if state else None
-    applied = changes.changes_of(folder.read(CHANGE_FEED), [table]).where(F.col("seq") <= F.lit(position))
-    rows = unstack(changes.apply_changes(stack(folder, [table]), applied), table, "last_seq")
+    reached = stored.read(CHANGE_FEED).where(F.col("seq") <= F.lit(position))
+    applied = changes.changes_of(reached, [table])
+    rows = unstack(changes.apply_changes(stack(stored, [table]), applied), table, "last_seq")
 
     traced = replace(table, fields=(*table.fields, Field("last_seq", "bigint")))
     replica = Warehouse(spark, work_folder(spark, "replica"))
@@ -49,23 +51,23 @@ def replica_at_position(spark: SparkSession, data_dir: str, table: Table = COMME
 
 def compact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feed's net effect as a shorter feed. Returns what each kept change stands for."""
-    kept = write_result(changes.compact(_changes(TableFolder(spark, data_dir))), "compacted-feed")
+    kept = write_result(changes.compact(_changes(open_tables(spark, data_dir))), "compacted-feed")
     return kept.select("seq", "table_name", "op", "row_key", "superseded")
 
 
 def change_feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes that a strict replica would stumble over, starting from the stored tables."""
-    folder = TableFolder(spark, data_dir)
-    return changes.conflicts(stack(folder, PUBLISHED), _changes(folder))
+    stored = open_tables(spark, data_dir)
+    return changes.conflicts(stack(stored, PUBLISHED), _changes(stored))
 
 
 def replication_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table: how far replication has come, what is pending, and how many rows arrived."""
-    folder = TableFolder(spark, data_dir)
-    sync_state, target = folder.read(SYNC_STATE), folder.read(TARGET_ROWS)
-    return monitoring.replication_status(sync_state, _changes(folder), target)
+    stored = open_tables(spark, data_dir)
+    sync_state, target = stored.read(SYNC_STATE), stored.read(TARGET_ROWS)
+    return monitoring.replication_status(sync_state, _changes(stored), target)
 
 
 def canary_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each marker row's insert and delete were both delivered within three seconds."""
-    return monitoring.canary_deliveries(TableFolder(spark, data_dir).read(CHANGE_FEED))
+    return monitoring.canary_deliveries(open_tables(spark, data_dir).read(CHANGE_FEED))

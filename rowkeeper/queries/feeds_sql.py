@@ -31,12 +31,14 @@ CHANGE_FEED_CONFLICTS = f"""WITH {SOURCE}, {CHANGES},
             max(seq) FILTER (op = 'T') OVER (PARTITION BY table_name ORDER BY seq) AS truncated
         FROM changes WINDOW w AS (PARTITION BY table_name, row_key ORDER BY seq))
     SELECT seq, table_name, row_key, CASE op
-        WHEN 'I' THEN 'insert_exists' WHEN 'U' THEN 'update_missing' ELSE 'delete_missing' END problem
+        WHEN 'I' THEN 'insert_exists' WHEN 'U' THEN 'update_missing'
+        ELSE 'delete_missing' END AS problem
     FROM placed p
     WHERE op <> 'T' AND (op = 'I') = CASE
         WHEN truncated IS NOT NULL AND (last_seq IS NULL OR last_seq < truncated) THEN false
         WHEN last_op IS NOT NULL THEN last_op <> 'D'
-        ELSE EXISTS (FROM source s WHERE s.table_name = p.table_name AND s.row_key = p.row_key) END"""
+        ELSE EXISTS (FROM source s WHERE s.table_name = p.table_name AND s.row_key = p.row_key)
+    END"""
 
 REPLICATION_STATUS = f"""WITH {CHANGES}
     SELECT table_name,

@@ -4,14 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowkeeper import Dataset, TableFolder, Warehouse
+from rowkeeper import Dataset, Warehouse, open_tables
 from rowkeeper.operators import records, responses
 from rowkeeper.plans.extract import extract
-from rowkeeper.tables import API_RESPONSES, COMMENT_RECORDS, DATASETS, POST_RECORDS, POSTS, USER_RECORDS
+from rowkeeper.tables import (
+    API_RESPONSES,
+    COMMENT_RECORDS,
+    DATASETS,
+    POST_RECORDS,
+    POSTS,
+    USER_RECORDS,
+)
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TableFolder(spark, data_dir).read(API_RESPONSES)
+    return open_tables(spark, data_dir).read(API_RESPONSES)
 
 
 def check_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +58,8 @@ def check_record_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ignored_post_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edits to stored posts that never reach the raw table, because its first write wins."""
-    folder = TableFolder(spark, data_dir)
-    return records.ignored_edits(folder.read(API_RESPONSES), folder.read(POSTS), POST_RECORDS)
+    stored = open_tables(spark, data_dir)
+    return records.ignored_edits(stored.read(API_RESPONSES), stored.read(POSTS), POST_RECORDS)
 
 
 def _typed_records(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
@@ -77,9 +84,9 @@ def map_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _extract_dataset(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    folder = TableFolder(spark, data_dir)
-    warehouse = Warehouse.working_copy(folder, [dataset.table])
-    own = responses.of_datasets(responses.with_fetch_time(folder.read(API_RESPONSES)), [dataset])
+    stored = open_tables(spark, data_dir)
+    warehouse = Warehouse.working_copy(stored, [dataset.table])
+    own = responses.of_datasets(responses.with_fetch_time(stored.read(API_RESPONSES)), [dataset])
     extract(warehouse, own, datasets=[dataset], quarantine=True)
     return warehouse.read(dataset.table)
 
@@ -95,5 +102,5 @@ def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw comments after storing the last valid record of every received id, over all fetches."""
+    """The raw comments after storing each received id's last valid record, over all fetches."""
     return _extract_dataset(spark, data_dir, COMMENT_RECORDS)

@@ -29,7 +29,8 @@ _PLACE = "response_id, pos, run_id, fetched_at, fetch_no, fetch_ms"
 RECORDS = f"""{_FIELDS},
     required AS (SELECT DISTINCT dataset, split_part(path, '.', 1) AS key_name FROM fields),
     fetches AS (
-        SELECT run_id, min(fetched_at) AS fetch_at, floor(epoch_us(fetch_at) / 1000)::BIGINT fetch_ms,
+        SELECT run_id, min(fetched_at) AS fetch_at,
+            floor(epoch_us(fetch_at) / 1000)::BIGINT AS fetch_ms,
             row_number() OVER (ORDER BY min(fetched_at), run_id) AS fetch_no
         FROM api_responses GROUP BY run_id),
     parsed AS (
@@ -92,7 +93,8 @@ def raw_table(
     SELECT * EXCLUDE ({_PLACE}) FROM (
         FROM {dataset}_raw UNION ALL BY NAME
         SELECT *, run_id AS ingested_run_id, {epoch_ms} AS ingested_at_epoch_ms FROM new_{dataset})
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY (pos IS NOT NULL, {order}) {direction}) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY (pos IS NOT NULL, {order}) {direction}) = 1"""
 
 
 CHECK_RESPONSES = f"""WITH {RECORDS}
@@ -150,7 +152,8 @@ CHECK_NESTED_OBJECTS = f"""WITH {RECORDS},
     FROM compared WHERE kind <> 'OBJECT' OR (kind = 'OBJECT' AND len(absent) > 0)"""
 
 CHECK_RECORD_VALUES = f"""WITH {RECORDS}
-    SELECT response_id, pos, dataset, column_name, problem FROM problems WHERE problem <> 'missing'"""
+    SELECT response_id, pos, dataset, column_name, problem
+    FROM problems WHERE problem <> 'missing'"""
 
 IGNORED_POST_EDITS = f"""WITH {RECORDS},
     latest AS (

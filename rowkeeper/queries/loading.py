@@ -7,7 +7,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowkeeper import TableFolder, Warehouse
+from rowkeeper import Warehouse, open_tables
 from rowkeeper.errors import RejectedFetch
 from rowkeeper.functions.literals import literal_rows, quoted
 from rowkeeper.functions.times import MICROS_PER_HOUR
@@ -19,12 +19,20 @@ from rowkeeper.plans import load
 from rowkeeper.plans.extract import extract
 from rowkeeper.runtime import write_result
 from rowkeeper.sources.warehouse import Version
-from rowkeeper.tables import API_RESPONSES, HISTORY, LOAD_TABLES, RAW_TABLES, RUN_COUNTS, RUN_LOG, SNAPSHOT
+from rowkeeper.tables import (
+    API_RESPONSES,
+    HISTORY,
+    LOAD_TABLES,
+    RAW_TABLES,
+    RUN_COUNTS,
+    RUN_LOG,
+    SNAPSHOT,
+)
 
 
 def _open(spark: SparkSession, data_dir: str, tables=LOAD_TABLES) -> tuple[Warehouse, DataFrame]:
-    folder = TableFolder(spark, data_dir)
-    return Warehouse.working_copy(folder, tables), folder.read(API_RESPONSES)
+    stored = open_tables(spark, data_dir)
+    return Warehouse.working_copy(stored, tables), stored.read(API_RESPONSES)
 
 
 def _load_earliest_fetch(warehouse: Warehouse, responses: DataFrame) -> None:
@@ -34,7 +42,7 @@ def _load_earliest_fetch(warehouse: Warehouse, responses: DataFrame) -> None:
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the earliest fetch onto the stored tables. Returns the snapshot, also after a refusal."""
+    """Load the earliest fetch onto the stored tables. Returns the snapshot, even if refused."""
     warehouse, responses = _open(spark, data_dir)
     _load_earliest_fetch(warehouse, responses)
     return warehouse.read(SNAPSHOT)
@@ -59,10 +67,11 @@ def load_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every fetch as a run of its own. Returns those runs' log rows with their counts."""
     warehouse, responses = _open(spark, data_dir)
     load.load_backlog(warehouse, responses)
+    counts = ("staged_rows", "snapshot_rows", "history_rows")
     return (
         warehouse.read(RUN_LOG)
         .join(warehouse.read(RUN_COUNTS), "run_id")
-        .select("run_id", "status", "started_at", "finished_at", "staged_rows", "snapshot_rows", "history_rows", "message")
+        .select("run_id", "status", "started_at", "finished_at", *counts, "message")
     )
 
 
@@ -123,13 +132,14 @@ def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     for moment, options in (("stopped", {"on_step": _kill_between_merges}), ("restarted", {})):
         for fetch in fetches:
             with suppress(RejectedFetch, _Killed):
-                load.run_load(Warehouse(spark, warehouse.root), of_fetch(responses, fetch), fetch, **options)
+                reopened = Warehouse(spark, warehouse.root)
+                load.run_load(reopened, of_fetch(responses, fetch), fetch, **options)
         seen.append(_posts_as_seen(Warehouse(spark, warehouse.root).current(), moment))
     return union_all(seen)
 
 
 def load_rerun_unchanged(spark: SparkSession, data_dir: str, rerun_id: str = "rerun") -> DataFrame:
-    """Load the earliest fetch, and again an hour later. Returns whose stamp each table's rows bear."""
+    """Load the earliest fetch, and again an hour later. Returns whose stamp the rows bear."""
     warehouse, responses = _open(spark, data_dir)
     first_id = None
     for fetch in list_fetches(responses)[:1]:
@@ -143,7 +153,8 @@ def load_rerun_unchanged(spark: SparkSession, data_dir: str, rerun_id: str = "re
     for table in stamped:
         rows = final.read(table)
         rows = rows if table.key else rows.select(*table.unique[0].columns).distinct()
-        stamps.append(rows.selectExpr(f"{quoted(table.name)} table_name", f"{table.run_column} run"))
+        stamp = (f"{quoted(table.name)} AS table_name", f"{table.run_column} AS run")
+        stamps.append(rows.selectExpr(*stamp))
     counts = union_all(stamps).groupBy("table_name").agg(
         F.count("*").alias("total_rows"),
         F.count_if(F.col("run") == F.lit(first_id)).alias("first_run_rows"),

@@ -1,6 +1,6 @@
 """What the functions in `loading` return, in DuckDB SQL. New history rows have a null id here."""
 
-from rowkeeper.queries.common_sql import enriched, merges
+from rowkeeper.queries.common_sql import TABLE_KEYS, enriched, merges
 from rowkeeper.queries.ingestion_sql import RECORDS, raw_table
 
 _FAULTS = """faults AS (
@@ -20,7 +20,8 @@ def _raw_at_each_step(dataset: str) -> str:
             FROM new_{dataset} WHERE fetch_no IN (SELECT step FROM loads)
         ) versions ON coalesce(fetch_no, 0) <= step
         QUALIFY row_number() OVER (
-            PARTITION BY step, id ORDER BY (coalesce(fetch_no, 0), response_id, pos) {direction}) = 1)"""
+            PARTITION BY step, id ORDER BY (coalesce(fetch_no, 0), response_id, pos) {direction}
+        ) = 1)"""
 
 
 def _loads(which: str) -> str:
@@ -40,10 +41,7 @@ _ALL = f"{_loads('true')}, {merges()}"
 
 INCREMENTAL_LOAD = f"WITH {_FIRST} FROM merged_snapshot"
 
-_EMPTIED = ", ".join(
-    f"{table} AS (FROM main.{table} LIMIT 0)"
-    for table in "posts_raw users_raw comments_raw posts_enriched_snapshot posts_enriched_history".split()
-)
+_EMPTIED = ", ".join(f"{table} AS (FROM main.{table} LIMIT 0)" for table in TABLE_KEYS)
 FIRST_LOAD_VERSIONS = f"WITH {_EMPTIED}, {_FIRST} FROM merged_history"
 
 BACKLOG_VERSIONS = f"WITH {_ALL} FROM merged_history"
@@ -101,7 +99,8 @@ LOAD_RERUN_UNCHANGED = f"""WITH {_FIRST},
     stamps(table_name, run) AS (
         SELECT 'posts_raw', ingested_run_id FROM posts_raw
         UNION ALL SELECT 'posts_raw', run_id FROM posts_then WHERE run_id IS NOT NULL
-        UNION ALL SELECT 'users_raw', CASE WHEN run_id IS NULL THEN u.ingested_run_id ELSE 'rerun' END
+        UNION ALL SELECT 'users_raw',
+                CASE WHEN run_id IS NULL THEN u.ingested_run_id ELSE 'rerun' END
             FROM users_raw u FULL JOIN users_then USING (id)
         UNION ALL SELECT 'comments_raw',
                 CASE WHEN run_id IS NULL THEN c.ingested_run_id ELSE 'rerun' END

@@ -5,102 +5,88 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowkeeper import TableFolder, Warehouse
+from rowkeeper import Table, Warehouse, open_tables
 from rowkeeper.operators import merge
-from rowkeeper.plans.ids import next_id, record_last_id
-from rowkeeper.plans.publish import KEY, publish_run
+from rowkeeper.plans.ids import record_last_id
+from rowkeeper.plans.publish import KEY, Merge, publish_run
 from rowkeeper.plans.stage import newest_staged_run, staged_batch
-from rowkeeper.runtime import Scratch, concurrently, work_folder, write_table
+from rowkeeper.runtime import Scratch, write_result
+from rowkeeper.schema import TableReader
 from rowkeeper.tables import HISTORY, SNAPSHOT, STAGE, SYNC_STATE
 
 
 def select_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch that the next merge would take: the rows of the newest staged run, as stored."""
-    folder = TableFolder(spark, data_dir)
-    return staged_batch(folder, newest_staged_run(folder))
+    stored = open_tables(spark, data_dir)
+    return staged_batch(stored, newest_staged_run(stored))
 
 
-def _history_actions(batch: DataFrame, history: DataFrame) -> DataFrame:
-    actions = merge.with_history_actions(merge.staged_hashes(batch, KEY), history, KEY)
-    return actions.where(merge.CHANGES_HISTORY)
+def _actions(stored: TableReader, run_id: str | None) -> DataFrame:
+    batch = staged_batch(stored, run_id)
+    return merge.merge_actions(batch, KEY, stored.read(SNAPSHOT), stored.read(HISTORY))
+
+
+def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run: how many rows publishing the batch would insert, update and close."""
+    stored, metrics = open_tables(spark, data_dir), merge.SNAPSHOT_METRICS | merge.HISTORY_METRICS
+    return _actions(stored, newest_staged_run(stored)).selectExpr(
+        "count(*) AS staged_rows", *(f"{sql} AS {name}" for name, sql in metrics.items())
+    )
 
 
 def publish_staged_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the batch into both tables as one commit. Returns what happened to each post."""
-    folder = TableFolder(spark, data_dir)
-    run_id = newest_staged_run(folder)
-    publish_run(Warehouse.working_copy(folder, [STAGE, SNAPSHOT, HISTORY]), run_id)
-    batch = staged_batch(folder, run_id)
+    stored = open_tables(spark, data_dir)
+    run_id = newest_staged_run(stored)
+    publish_run(Warehouse.working_copy(stored, [STAGE, SNAPSHOT, HISTORY]), run_id)
     return (
-        merge.merge_actions(batch, folder.read(SNAPSHOT), folder.read(HISTORY), KEY)
+        _actions(stored, run_id)
         .withColumn("load_run_id", F.lit(run_id).cast("string"))
         .select(KEY, "load_run_id", "snapshot_action", "versions_closed", "version_added")
     )
 
 
-def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run: one row with how many rows publishing the batch would insert, update and close."""
-    folder, batch = TableFolder(spark, data_dir), select_run(spark, data_dir)
-    actions = merge.merge_actions(batch, folder.read(SNAPSHOT), folder.read(HISTORY), KEY)
-    metrics = (f"{sql} AS {name}" for name, sql in merge.MERGE_METRICS.items())
-    return actions.selectExpr("count(*) AS staged_rows", *metrics)
+def _merge_into(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    warehouse = Warehouse.working_copy(open_tables(spark, data_dir), [STAGE, table])
+    publish_run(warehouse, newest_staged_run(warehouse), tables=[table])
+    return warehouse.read(table)
 
 
 def merge_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot after taking over the batch's new posts and those whose hash changed."""
-    warehouse = Warehouse.working_copy(TableFolder(spark, data_dir), [SNAPSHOT])
-    batch = select_run(spark, data_dir)
-    with Scratch(spark) as scratch, warehouse.commit() as draft:
-        actions = merge.with_snapshot_action(merge.staged_hashes(batch, KEY), draft.read(SNAPSHOT), KEY)
-        changing = scratch.save(actions.where(merge.CHANGES_SNAPSHOT)).rows
-        draft.patch(SNAPSHOT, merge.snapshot_patch(batch, changing, KEY))
-    return warehouse.read(SNAPSHOT)
+    return _merge_into(spark, data_dir, SNAPSHOT)
 
 
 def merge_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after closing the versions that the batch outdates and adding its new ones."""
-    warehouse = Warehouse.working_copy(TableFolder(spark, data_dir), [HISTORY])
-    batch = select_run(spark, data_dir)
-    with Scratch(spark) as scratch, warehouse.commit() as draft:
-        history = draft.read(HISTORY)
-        actions, first_id = concurrently(
-            spark,
-            lambda: scratch.save(_history_actions(batch, history)).rows,
-            lambda: next_id(draft, HISTORY),
-        )
-        draft.patch(HISTORY, merge.history_patch(history, batch, actions, KEY, first_id))
-    return warehouse.read(HISTORY)
+    return _merge_into(spark, data_dir, HISTORY)
 
 
 def close_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current history rows that the batch outdates, as they will be stored once closed."""
-    history = TableFolder(spark, data_dir).read(HISTORY)
-    with Scratch(spark) as scratch:
-        actions = scratch.save(_history_actions(select_run(spark, data_dir), history)).rows
-        closed = merge.close_versions(history, actions, KEY)
-        return write_table(closed, work_folder(spark, "closed-versions")).rows
+    history = open_tables(spark, data_dir).read(HISTORY)
+    actions = merge.merge_actions(select_run(spark, data_dir), KEY, history=history)
+    closing = write_result(actions.where("versions_closed > 0"), "merge-actions")
+    return merge.close_versions(history, closing, KEY).add.where("NOT is_current")
 
 
 def assign_history_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids for the batch's new versions, in post order, continuing the history and its sequence."""
-    folder = TableFolder(spark, data_dir)
-    warehouse = Warehouse.working_copy(folder, [HISTORY])
-    batch, history = select_run(spark, data_dir), folder.read(HISTORY)
-    sequence = folder.read(SYNC_STATE).where(F.col("table_name") == HISTORY.name)
-    used = history.select("id").union(sequence.select("sequence_last"))
+    stored = open_tables(spark, data_dir)
+    warehouse = Warehouse.working_copy(stored, [STAGE, HISTORY])
+    sequence = stored.read(SYNC_STATE).where(F.col("table_name") == HISTORY.name)
+    used = stored.read(HISTORY).select("id").union(sequence.select("sequence_last"))
+    last_id = used.selectExpr("greatest(max(id), 0)").first()[0]
     with Scratch(spark) as scratch, warehouse.commit() as draft:
-        actions, last_id = concurrently(
-            spark,
-            lambda: scratch.save(_history_actions(batch, history)).rows,
-            lambda: used.selectExpr("greatest(max(id), 0)").first()[0],
-        )
-        numbered = merge.assign_version_ids(actions, KEY, last_id + 1)
-        ids = write_table(numbered, work_folder(spark, "history-ids"), {"rows": "count(*)"})
-        record_last_id(draft, HISTORY, last_id + ids.metrics["rows"])
-    return ids.rows
+        decided = Merge.decide(draft, scratch, newest_staged_run(draft), tables=[HISTORY])
+        count = decided.counts["history_rows"]
+        ids = merge.version_ids(decided.actions, KEY, last_id + 1, count)
+        versions = decided.actions.where("version_added").select(KEY, "row_hash", ids.alias("id"))
+        record_last_id(draft, HISTORY, last_id + count)
+        return write_result(versions, "history-ids")
 
 
 def revert_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch's posts that return to an earlier version, which a strict history would refuse."""
-    hashes = merge.staged_hashes(select_run(spark, data_dir), KEY)
-    return merge.revert_conflicts(hashes, TableFolder(spark, data_dir).read(HISTORY), KEY)
+    history = open_tables(spark, data_dir).read(HISTORY)
+    return merge.revert_conflicts(select_run(spark, data_dir), history, KEY)

@@ -12,7 +12,7 @@ PUBLISH_STAGED_RUN = f"""WITH {_MERGED}
         CASE WHEN post_id NOT IN (SELECT post_id FROM posts_enriched_snapshot) THEN 'insert'
             WHEN rewrites THEN 'update' ELSE 'keep' END AS snapshot_action,
         (SELECT count(*) FROM posts_enriched_history h
-         WHERE is_current AND h.post_id = s.post_id AND h.row_hash <> s.row_hash) AS versions_closed,
+         WHERE is_current AND h.post_id = s.post_id AND h.row_hash <> s.row_hash) versions_closed,
         adds AS version_added
     FROM steps s"""
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowkeeper import TableFolder, Warehouse
+from rowkeeper import Warehouse, open_tables
 from rowkeeper.operators import manifest
 from rowkeeper.operators.monitoring import canary_outcomes
 from rowkeeper.operators.stacked import StackedTables, stack, unstack
@@ -22,38 +22,39 @@ def _new_destination(spark: SparkSession) -> Warehouse:
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the declared columns of source and target differ, and whether that blocks replication."""
-    return manifest.schema_drift(TableFolder(spark, data_dir).read(SCHEMA_MANIFEST))
+    return manifest.schema_drift(open_tables(spark, data_dir).read(SCHEMA_MANIFEST))
 
 
 def initial_table_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the published tables to an empty destination. Returns what arrived there."""
-    folder, destination = TableFolder(spark, data_dir), _new_destination(spark)
-    copy_tables(folder, destination, PUBLISHED)
-    return copy_report(folder, destination.current(), PUBLISHED)
+    stored, destination = open_tables(spark, data_dir), _new_destination(spark)
+    copy_tables(stored, destination, PUBLISHED)
+    return copy_report(stored, destination.current(), PUBLISHED)
 
 
 def migrate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check, copy, catch up and verify the published tables. Returns the figures of each."""
-    return migrate(TableFolder(spark, data_dir), _new_destination(spark))
+    return migrate(open_tables(spark, data_dir), _new_destination(spark))
 
 
 def sync_id_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each id sequence so that new ids collide with neither side. Returns the new states."""
-    folder = TableFolder(spark, data_dir)
-    sequences = folder.read(SYNC_STATE).where("sequence_name IS NOT NULL")
-    source, target = stack(folder, PUBLISHED), folder.read(TARGET_ROWS)
+    stored = open_tables(spark, data_dir)
+    sequences = stored.read(SYNC_STATE).where("sequence_name IS NOT NULL")
+    source, target = stack(stored, PUBLISHED), stored.read(TARGET_ROWS)
     return sync_sequences(_new_destination(spark), sequences, source, target, PUBLISHED)
 
 
 def canary_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the marker rows of the source's run log are in the target, and no others."""
-    folder = TableFolder(spark, data_dir)
-    return canary_outcomes(folder.read(RUN_LOG), unstack(folder.read(TARGET_ROWS), RUN_LOG))
+    stored = open_tables(spark, data_dir)
+    return canary_outcomes(stored.read(RUN_LOG), unstack(stored.read(TARGET_ROWS), RUN_LOG))
 
 
 def post_cutover_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try a write on a copy of the target's run log, then count the target's rows and open runs."""
-    folder, log_copy = TableFolder(spark, data_dir), _new_destination(spark)
-    target = StackedTables(folder.read(TARGET_ROWS))
+    stored, log_copy = open_tables(spark, data_dir), _new_destination(spark)
+    target = StackedTables(stored.read(TARGET_ROWS))
     copy_tables(target, log_copy, [RUN_LOG])
-    return validate_cutover(folder, log_copy, work_folder(spark, "open-runs"), target.stacked).checks
+    report = validate_cutover(stored, log_copy, work_folder(spark, "open-runs"), target.stacked)
+    return report.checks

@@ -5,7 +5,9 @@ from rowkeeper.queries.reconciliation_sql import PAIRS
 
 _BLOCKING = ["data_type", "is_nullable", "key_type", "max_length", "ordinal_position"]
 _ATTRIBUTES = sorted([*_BLOCKING, "column_default", "constraint_name", "is_identity"])
-_DIFFERING = ", ".join(f"CASE WHEN s.{a} IS DISTINCT FROM t.{a} THEN '{a}' END" for a in _ATTRIBUTES)
+_DIFFERING = ", ".join(
+    f"CASE WHEN s.{name} IS DISTINCT FROM t.{name} THEN '{name}' END" for name in _ATTRIBUTES
+)
 
 SCHEMA_DRIFT = f"""
     SELECT table_name, column_name, verdict, differences,
@@ -39,8 +41,8 @@ MIGRATE_TABLES = f"""WITH {PUBLISHED}, {SOURCE}, {CHANGES}, arrived AS ({applied
 SYNC_ID_SEQUENCES = f"""WITH {SOURCE}, {TARGET},
     known AS (
         SELECT *,
-            coalesce((SELECT max(row_key) FROM source WHERE table_name = q.table_name), 0) source_max,
-            coalesce((SELECT max(row_key) FROM target WHERE table_name = q.table_name), 0) target_max
+            (SELECT ifnull(max(row_key), 0) FROM source WHERE table_name = q.table_name) source_max,
+            (SELECT ifnull(max(row_key), 0) FROM target WHERE table_name = q.table_name) target_max
         FROM sync_state q WHERE sequence_name IS NOT NULL)
     SELECT table_name, sequence_name, source_max, target_max,
         greatest(coalesce(sequence_last, 0), source_max, target_max, 1) AS safe_value,

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowkeeper import TableFolder, Warehouse
+from rowkeeper import Warehouse, open_tables
 from rowkeeper.operators import drift, fingerprints
-from rowkeeper.operators.changes import KEY, changes_of, net_changes
+from rowkeeper.operators.changes import changes_of, net_changes
 from rowkeeper.operators.keyed import union_all
-from rowkeeper.operators.stacked import StackedTables, stack
+from rowkeeper.operators.stacked import KEY, StackedTables, stack
 from rowkeeper.plans.reconciliation import reconcile, repair
 from rowkeeper.plans.replication import copy_tables
 from rowkeeper.runtime import work_folder, write_result
@@ -16,14 +16,14 @@ from rowkeeper.tables import CHANGE_FEED, PUBLISHED, TARGET_ROWS
 
 
 def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    folder = TableFolder(spark, data_dir)
-    return stack(folder, PUBLISHED), folder.read(TARGET_ROWS)
+    stored = open_tables(spark, data_dir)
+    return stack(stored, PUBLISHED), stored.read(TARGET_ROWS)
 
 
 def table_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row count and content fingerprint of each table on each side, written as evidence."""
-    found = fingerprints.side_fingerprints(*_sides(spark, data_dir), PUBLISHED)
-    return write_result(found, "fingerprints")
+    digests = (fingerprints.row_digests(side, PUBLISHED) for side in _sides(spark, data_dir))
+    return write_result(fingerprints.side_fingerprints(*digests, PUBLISHED), "fingerprints")
 
 
 def reconcile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +33,8 @@ def reconcile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_range_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A SHA-256 digest per thousand keys of the source, which any other system can recompute."""
-    folder = TableFolder(spark, data_dir)
-    return union_all(fingerprints.range_digests(folder.read(table), table) for table in PUBLISHED)
+    stored = open_tables(spark, data_dir)
+    return union_all(fingerprints.range_digests(stored.read(table), table) for table in PUBLISHED)
 
 
 def locate_drift_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def column_drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_after_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which differences heal and which remain once both sides have applied the change feed."""
-    changes = changes_of(TableFolder(spark, data_dir).read(CHANGE_FEED), PUBLISHED)
+    changes = changes_of(open_tables(spark, data_dir).read(CHANGE_FEED), PUBLISHED)
     net = net_changes(changes.select("seq", "op", *KEY))
     return drift.drift_after_changes(*_sides(spark, data_dir), net, PUBLISHED)
 

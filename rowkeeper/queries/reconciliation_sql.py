@@ -1,4 +1,4 @@
-"""What the functions in `reconciliation` return, in DuckDB SQL. Values are compared, not digests."""
+"""What the functions in `reconciliation` return, in DuckDB SQL on values rather than digests."""
 
 from rowkeeper.queries.common_sql import (
     CHANGES,
@@ -43,7 +43,8 @@ LOCATE_DRIFT_RANGES = f"""WITH {PAIRS}
     GROUP BY ALL HAVING count(difference) > 0"""
 
 ROW_LEVEL_DIFF = f"""WITH {PAIRS}
-    SELECT table_name, row_key, difference, changed_columns FROM pairs WHERE difference IS NOT NULL"""
+    SELECT table_name, row_key, difference, changed_columns
+    FROM pairs WHERE difference IS NOT NULL"""
 
 COLUMN_DRIFT_SUMMARY = f"WITH {SOURCE}, {TARGET} " + " UNION ALL ".join(
     f"""

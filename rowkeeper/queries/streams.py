@@ -1,4 +1,4 @@
-"""The streaming jobs, run over a stored table that is replayed in deliveries with restarts between."""
+"""The streaming jobs, run over a stored table that is replayed in parts with restarts between."""
 
 from __future__ import annotations
 
@@ -8,74 +8,85 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from rowkeeper import TableFolder, Warehouse
+from rowkeeper import Warehouse, open_tables
 from rowkeeper.operators.keyed import union_all
 from rowkeeper.operators.stacked import stack
 from rowkeeper.plans.replication import copy_tables
 from rowkeeper.runtime import work_folder
+from rowkeeper.schema import TableReader
 from rowkeeper.streaming import enrichment, lag, raw_ingest, replica, snapshot, user_history
 from rowkeeper.streaming.replay import replay
-from rowkeeper.tables import API_RESPONSES, CHANGE_FEED, COMMENTS, POSTS, PUBLISHED, RAW_TABLES, SNAPSHOT, STAGE, USERS
+from rowkeeper.tables import (
+    API_RESPONSES,
+    CHANGE_FEED,
+    COMMENTS,
+    POSTS,
+    PUBLISHED,
+    RAW_TABLES,
+    SNAPSHOT,
+    STAGE,
+    USERS,
+)
 
 
-def _replay_feed(folder: TableFolder, job: Callable[[DataFrame], DataStreamWriter]) -> None:
-    replay(folder.read(CHANGE_FEED), CHANGE_FEED, "unix_millis(received_at)", job)
+def _replay_feed(stored: TableReader, job: Callable[[DataFrame], DataStreamWriter]) -> None:
+    replay(stored.read(CHANGE_FEED), CHANGE_FEED, "unix_millis(received_at)", job)
 
 
 def replicate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the published tables and keep them in step with the feed. Returns all rows, stacked."""
-    folder, copies = TableFolder(spark, data_dir), Warehouse(spark, work_folder(spark, "replica"))
-    copy_tables(folder, copies, PUBLISHED)
-    _replay_feed(folder, partial(replica.replicate, warehouse=copies, tables=PUBLISHED))
+    stored, copies = open_tables(spark, data_dir), Warehouse(spark, work_folder(spark, "replica"))
+    copy_tables(stored, copies, PUBLISHED)
+    _replay_feed(stored, partial(replica.replicate, warehouse=copies, tables=PUBLISHED))
     return stack(copies.current(), PUBLISHED)
 
 
 def stream_comment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's comment count after following the feed."""
-    folder = TableFolder(spark, data_dir)
-    warehouse = Warehouse.working_copy(folder, [COMMENTS])
-    _replay_feed(folder, partial(enrichment.maintain_comment_counts, warehouse=warehouse))
+    stored = open_tables(spark, data_dir)
+    warehouse = Warehouse.working_copy(stored, [COMMENTS])
+    _replay_feed(stored, partial(enrichment.maintain_comment_counts, warehouse=warehouse))
     return warehouse.read(enrichment.COMMENT_COUNTS)
 
 
 def stream_enriched_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched posts after following the feed's changes to posts, users and comments."""
-    folder = TableFolder(spark, data_dir)
-    warehouse = Warehouse.working_copy(folder, RAW_TABLES)
-    _replay_feed(folder, partial(enrichment.maintain_enriched_posts, warehouse=warehouse))
+    stored = open_tables(spark, data_dir)
+    warehouse = Warehouse.working_copy(stored, RAW_TABLES)
+    _replay_feed(stored, partial(enrichment.maintain_enriched_posts, warehouse=warehouse))
     return warehouse.read(enrichment.ENRICHED_POSTS)
 
 
 def stream_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each user's name and email after following the feed."""
-    folder = TableFolder(spark, data_dir)
-    warehouse = Warehouse.working_copy(folder, [USERS])
-    _replay_feed(folder, partial(user_history.maintain_user_history, warehouse=warehouse))
+    stored = open_tables(spark, data_dir)
+    warehouse = Warehouse.working_copy(stored, [USERS])
+    _replay_feed(stored, partial(user_history.maintain_user_history, warehouse=warehouse))
     return warehouse.read(user_history.USER_HISTORY)
 
 
 def stream_replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replication volume and delay per table and hour after following the feed."""
-    folder, warehouse = TableFolder(spark, data_dir), Warehouse(spark, work_folder(spark, "lag"))
-    _replay_feed(folder, partial(lag.monitor_lag, warehouse=warehouse, tables=PUBLISHED))
+    stored, warehouse = open_tables(spark, data_dir), Warehouse(spark, work_folder(spark, "lag"))
+    _replay_feed(stored, partial(lag.monitor_lag, warehouse=warehouse, tables=PUBLISHED))
     return warehouse.read(lag.REPLICATION_LAG)
 
 
 def stream_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot after merging all staged rows as a stream, in the order in which they lie."""
-    folder = TableFolder(spark, data_dir)
-    warehouse = Warehouse.working_copy(folder, [SNAPSHOT])
+    stored = open_tables(spark, data_dir)
+    warehouse = Warehouse.working_copy(stored, [SNAPSHOT])
     job = partial(snapshot.maintain_snapshot, warehouse=warehouse)
-    replay(folder.read(STAGE), STAGE, "_metadata.row_index", job)
+    replay(stored.read(STAGE), STAGE, "_metadata.row_index", job)
     return warehouse.read(SNAPSHOT)
 
 
 def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest all responses as a stream. Returns an overview of every row in the three raw tables."""
-    folder = TableFolder(spark, data_dir)
-    warehouse = Warehouse.working_copy(folder, RAW_TABLES)
+    """Ingest all responses as a stream. Returns an overview of every row of the raw tables."""
+    stored = open_tables(spark, data_dir)
+    warehouse = Warehouse.working_copy(stored, RAW_TABLES)
     job = partial(raw_ingest.ingest_responses, warehouse=warehouse)
-    replay(folder.read(API_RESPONSES), API_RESPONSES, "unix_millis(fetched_at)", job)
+    replay(stored.read(API_RESPONSES), API_RESPONSES, "unix_millis(fetched_at)", job)
 
     lineage = ("ingested_run_id", "ingested_at_epoch_ms")
     overview = {

@@ -38,7 +38,8 @@ STREAM_USER_HISTORY = f"""WITH {CHANGES},
     FROM turns QUALIFY is_open"""
 
 STREAM_REPLICATION_LAG = f"""WITH {CHANGES}
-    SELECT table_name, to_timestamp(floor(epoch_us(committed_at) / 3600000000) * 3600) AS hour_start,
+    SELECT table_name,
+        to_timestamp(floor(epoch_us(committed_at) / 3600000000) * 3600) AS hour_start,
         count(*) FILTER (op = 'I') AS inserts, count(*) FILTER (op = 'U') AS updates,
         count(*) FILTER (op = 'D') AS deletes, count(*) FILTER (op = 'T') AS truncates,
         max(lag_us) AS max_lag_us, count(*) FILTER (lag_us > 3000000) AS slow_changes
@@ -61,7 +62,9 @@ def _ingested(dataset: str) -> str:
 
 _LINEAGE = "ingested_run_id, ingested_at_epoch_ms"
 STREAM_RAW_INGEST = f"""WITH {RECORDS}
-    SELECT 'posts' AS dataset, id, user_id AS parent_id, title AS heading, body AS detail, {_LINEAGE}
+    SELECT 'posts' AS dataset, id, user_id AS parent_id, title AS heading, body AS detail,
+        {_LINEAGE}
     FROM ({_ingested("posts")})
     UNION ALL SELECT 'users', id, NULL, name, email, {_LINEAGE} FROM ({_ingested("users")})
-    UNION ALL SELECT 'comments', id, post_id, name, body, {_LINEAGE} FROM ({_ingested("comments")})"""
+    UNION ALL SELECT 'comments', id, post_id, name, body, {_LINEAGE}
+    FROM ({_ingested("comments")})"""

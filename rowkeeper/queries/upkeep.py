@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowkeeper import TableFolder, Warehouse
+from rowkeeper import Warehouse, open_tables
 from rowkeeper.operators.stacked import of_tables
 from rowkeeper.plans import maintenance
 from rowkeeper.plans.stage import newest_staged_run, purge_stage
@@ -18,26 +18,26 @@ log = logging.getLogger(__name__)
 
 def purge_completed_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stage without the batches of successful runs. The newest batch stays in any case."""
-    folder = TableFolder(spark, data_dir)
-    warehouse = Warehouse.working_copy(folder, [STAGE, RUN_LOG])
-    purge_stage(warehouse, newest_staged_run(folder))
-    before, after = concurrently(spark, folder.read(STAGE).count, warehouse.read(STAGE).count)
+    stored = open_tables(spark, data_dir)
+    warehouse = Warehouse.working_copy(stored, [STAGE, RUN_LOG])
+    purge_stage(warehouse, newest_staged_run(stored))
+    before, after = concurrently(spark, stored.read(STAGE).count, warehouse.read(STAGE).count)
     log.info("purged %d staged rows", before - after)
     return warehouse.read(STAGE)
 
 
 def rollback_last_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw posts without those that the latest ingestion wrote."""
-    warehouse = Warehouse.working_copy(TableFolder(spark, data_dir), [POSTS])
+    warehouse = Warehouse.working_copy(open_tables(spark, data_dir), [POSTS])
     maintenance.rollback_ingestion(warehouse, POSTS)
     return warehouse.read(POSTS)
 
 
 def delete_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw comments without any whose key the change feed ever deletes."""
-    folder = TableFolder(spark, data_dir)
-    warehouse = Warehouse.working_copy(folder, [COMMENTS])
-    keys = of_tables(folder.read(CHANGE_FEED), [COMMENTS]).where("op = 'D'").select("row_key")
+    stored = open_tables(spark, data_dir)
+    warehouse = Warehouse.working_copy(stored, [COMMENTS])
+    keys = of_tables(stored.read(CHANGE_FEED), [COMMENTS]).where("op = 'D'").select("row_key")
     maintenance.delete_rows(warehouse, COMMENTS, keys)
     return warehouse.read(COMMENTS)
 
@@ -45,20 +45,20 @@ def delete_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_unmerged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after merging the batches of runs that stopped since the last success."""
     tables = [STAGE, SNAPSHOT, HISTORY, RUN_LOG]
-    warehouse = Warehouse.working_copy(TableFolder(spark, data_dir), tables)
+    warehouse = Warehouse.working_copy(open_tables(spark, data_dir), tables)
     maintenance.recover_runs(warehouse)
     return warehouse.read(HISTORY)
 
 
 def undo_published_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history without its latest run, and with the versions before it current again."""
-    warehouse = Warehouse.working_copy(TableFolder(spark, data_dir), [SNAPSHOT, HISTORY])
+    warehouse = Warehouse.working_copy(open_tables(spark, data_dir), [SNAPSHOT, HISTORY])
     maintenance.undo_published_run(warehouse)
     return warehouse.read(HISTORY)
 
 
 def rebuild_snapshot_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A snapshot restored from the history alone, even where its current flags are faulty."""
-    warehouse = Warehouse.working_copy(TableFolder(spark, data_dir), [HISTORY])
+    warehouse = Warehouse.working_copy(open_tables(spark, data_dir), [HISTORY])
     maintenance.rebuild_snapshot(warehouse)
     return warehouse.read(SNAPSHOT)

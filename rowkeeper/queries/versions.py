@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowkeeper import TableFolder
+from rowkeeper import open_tables
 from rowkeeper.operators import history
 from rowkeeper.tables import BUSINESS_COLUMNS, HISTORY, SNAPSHOT
 
@@ -14,7 +14,7 @@ MARCH_2025_EPOCH_MS = 1_740_787_200_000
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TableFolder(spark, data_dir).read(HISTORY)
+    return open_tables(spark, data_dir).read(HISTORY)
 
 
 def history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,9 @@ def history_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.column_changes(_history(spark, data_dir), KEY, VALUE_COLUMNS)
 
 
-def snapshot_as_of(spark: SparkSession, data_dir: str, epoch_ms: int = MARCH_2025_EPOCH_MS) -> DataFrame:
+def snapshot_as_of(
+    spark: SparkSession, data_dir: str, epoch_ms: int = MARCH_2025_EPOCH_MS
+) -> DataFrame:
     """What every post looked like at a past instant."""
     return history.as_of(_history(spark, data_dir), KEY, epoch_ms)
 
@@ -39,5 +41,5 @@ def current_version_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_history_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts on which the snapshot and the current history disagree."""
-    snapshot = TableFolder(spark, data_dir).read(SNAPSHOT)
+    snapshot = open_tables(spark, data_dir).read(SNAPSHOT)
     return history.snapshot_disagreements(snapshot, _history(spark, data_dir), KEY, VALUE_COLUMNS)

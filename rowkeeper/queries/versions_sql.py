@@ -19,7 +19,8 @@ HISTORY_COLUMN_CHANGES = " UNION ALL ".join(
 
 SNAPSHOT_AS_OF = """
     SELECT DISTINCT ON (post_id) * EXCLUDE (is_current) FROM posts_enriched_history
-    WHERE valid_from_epoch_ms <= 1740787200000 ORDER BY post_id, valid_from_epoch_ms DESC, id DESC"""
+    WHERE valid_from_epoch_ms <= 1740787200000
+    ORDER BY post_id, valid_from_epoch_ms DESC, id DESC"""
 
 CURRENT_VERSION_VIOLATIONS = """
     SELECT post_id, count(*) FILTER (is_current) AS current_versions, count(*) AS total_versions

@@ -120,7 +120,8 @@ def dataset_addresses(
         }
         for n, dataset in enumerate(datasets)
     ]
-    return literal_rows(spark, rows, "response_id bigint, run_id string, dataset string, url string")
+    ddl = "response_id bigint, run_id string, dataset string, url string"
+    return literal_rows(spark, rows, ddl)
 
 
 def fetch_payloads(
@@ -135,13 +136,18 @@ def fetch_payloads(
     if FileSystem(spark, landing).exists(f"{landing}/_SUCCESS"):
         return spark.read.parquet(landing)
     kept = [*keep, "url"]
-    schema = f"{addresses.select(*kept).schema.toDDL()}, http_status int, fetched_us bigint, body string"
+    kept_ddl = addresses.select(*kept).schema.toDDL()
+    schema = f"{kept_ddl}, http_status int, fetched_us bigint, body string"
     answers = (
         addresses.dropDuplicates(["url"])
         .repartition(client.tasks or spark.sparkContext.defaultParallelism, "url")
         .mapInArrow(partial(_request_batches, client, kept), schema)
     )
     landed = answers.selectExpr(
-        *kept, "http_status", "timestamp_micros(fetched_us) AS fetched_at", "body", f"{_OUTCOME} AS outcome"
+        *kept,
+        "http_status",
+        "timestamp_micros(fetched_us) AS fetched_at",
+        "body",
+        f"{_OUTCOME} AS outcome",
     )
     return write_table(landed, landing).rows

@@ -16,9 +16,9 @@ class TableFolder:
     spark: SparkSession
     root: str
 
-    def path(self, table: Table) -> str:
-        return f"{self.root}/{table.name}.parquet"
+    def paths(self, table: Table) -> list[str]:
+        return [f"{self.root}/{table.name}.parquet"]
 
     def read(self, table: Table) -> DataFrame:
         """The table with its declared schema, so that no job is spent on inferring one."""
-        return self.spark.read.schema(table.ddl).parquet(self.path(table))
+        return self.spark.read.schema(table.ddl).parquet(*self.paths(table))

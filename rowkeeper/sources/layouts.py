@@ -44,6 +44,7 @@ def upgrade_table(
         spark.read.schema(schema).parquet(*files)
         for schema, files in find_layouts(spark, root, table).items()
     ]
-    rows = union_all(evolve(part, table, renames) for part in parts or [literal_rows(spark, [], table.ddl)])
+    parts = parts or [literal_rows(spark, [], table.ddl)]
+    rows = union_all(evolve(part, table, renames) for part in parts)
     rows.write.mode("errorifexists").partitionBy("upgraded").parquet(destination)
     return spark.read.schema(rows.schema).parquet(destination)

@@ -13,8 +13,9 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from itertools import accumulate
 from typing import Any
 from urllib.parse import unquote, urlsplit
@@ -33,32 +34,41 @@ from rowkeeper.sources.folder import TableFolder
 SMALL_TABLE_BYTES = 16 * 1024 * 1024
 
 
+@dataclass
 class Version:
     """All tables as one commit left them, with the notes in which jobs record their progress."""
 
-    def __init__(
-        self, spark: SparkSession, number: int, tables: dict[str, dict], notes: dict[str, Any]
-    ):
-        self.spark = spark
-        self.number = number
-        self.tables = tables
-        self.notes = notes
+    spark: SparkSession
+    root: str
+    number: int
+    tables: dict[str, dict]
+    notes: dict[str, Any]
 
     def has(self, table: Table) -> bool:
         return table.name in self.tables
 
     def paths(self, table: Table) -> list[str]:
-        if not self.has(table):
-            raise MissingTable(table.name)
-        return self.tables[table.name]["paths"]
+        return self._entry(table.name)["paths"]
 
     def read(self, table: Table) -> DataFrame:
-        return self._read(table, self.paths(table))
+        return self._read(table.ddl, self.paths(table))
+
+    def read_named(self, name: str) -> DataFrame:
+        """A table with the schema it was written with, for readers that lack its declaration."""
+        return self._read(**self._entry(name))
+
+    def _entry(self, name: str) -> dict:
+        if name not in self.tables:
+            raise MissingTable(f"{self.root} has no table {name}")
+        return self.tables[name]
 
-    def _read(self, table: Table, paths: list[str]) -> DataFrame:
+    def _read(self, schema: str, paths: Sequence[str]) -> DataFrame:
         if not paths:
-            return literal_rows(self.spark, [], table.ddl)
-        return self.spark.read.schema(table.ddl).parquet(*paths)
+            return literal_rows(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+
+StoredTables = TableFolder | Version
 
 
 class Draft(Version):
@@ -68,7 +78,7 @@ class Draft(Version):
     """
 
     def __init__(self, warehouse: Warehouse, base: Version):
-        super().__init__(base.spark, base.number + 1, dict(base.tables), dict(base.notes))
+        super().__init__(base.spark, base.root, base.number, dict(base.tables), dict(base.notes))
         self.base = base
         self._warehouse = warehouse
 
@@ -77,14 +87,13 @@ class Draft(Version):
         if not self.has(table):
             self._point(table, [])
 
-    def attach(self, table: Table, path: str) -> None:
+    def attach(self, table: Table, *paths: str) -> None:
         """Start a table from existing Parquet files, which stay where and as they are."""
-        files = FileSystem(self.spark, path)
-        if files.last_match(f"{path}/*=*"):
+        if any(FileSystem(self.spark, path).last_match(f"{path}/*=*") for path in paths):
             # Values kept in partition folder names would be lost when files are read one by one.
-            self.replace(table, self._read(table, [path]))
+            self.replace(table, self._read(table.ddl, paths))
         else:
-            self._point(table, [files.qualified(path)])
+            self._point(table, [FileSystem(self.spark, path).qualified(path) for path in paths])
 
     def freeze(self, table: Table, copy: Table) -> None:
         """Keep a table's present rows under a second name. Both share the same files."""
@@ -108,7 +117,7 @@ class Draft(Version):
         else:
             kept, stale = _divide_files(self.read(table), patch.drop)
         added = None if patch.add is None else patch.add.selectExpr("*", "true AS _added")
-        stored = self._read(table, stale).selectExpr("*", "false AS _added")
+        stored = self._read(table.ddl, stale).selectExpr("*", "false AS _added")
         return self._write(table, Patch(patch.drop, added).apply(stored), kept, counted="_added")
 
     def _is_small(self, paths: list[str]) -> bool:
@@ -159,18 +168,18 @@ class Warehouse:
         self._publishing = threading.Lock()
 
     @classmethod
-    def working_copy(cls, folder: TableFolder, tables: Iterable[Table]) -> Warehouse:
-        """A new warehouse in the work folder that starts from a folder's tables."""
-        warehouse = cls(folder.spark, work_folder(folder.spark, "warehouse"))
-        warehouse.attach(folder, tables)
+    def working_copy(cls, stored: StoredTables, tables: Iterable[Table]) -> Warehouse:
+        """A new warehouse in the work folder that starts from stored tables."""
+        warehouse = cls(stored.spark, work_folder(stored.spark, "warehouse"))
+        warehouse.attach(stored, tables)
         return warehouse
 
     def current(self) -> Version:
         """The newest version. Tables read from one version always belong together."""
         newest = self._files.last_match(f"{self.root}/versions/*.json")
         if newest is None:
-            return Version(self.spark, 0, {}, {})
-        return Version(self.spark, **json.loads(self._files.read_text(newest)))
+            return Version(self.spark, self.root, 0, {}, {})
+        return Version(self.spark, self.root, **json.loads(self._files.read_text(newest)))
 
     def read(self, table: Table) -> DataFrame:
         return self.current().read(table)
@@ -187,13 +196,13 @@ class Warehouse:
             for table in tables:
                 draft.create(table)
 
-    def attach(self, folder: TableFolder, tables: Iterable[Table]) -> None:
-        """Take over a folder's tables without copying them. None of them may exist here yet."""
+    def attach(self, stored: StoredTables, tables: Iterable[Table]) -> None:
+        """Take over stored tables without copying them. None of them may exist here yet."""
         with self.commit() as draft:
             for table in tables:
                 if draft.has(table):
                     raise WriteConflict(f"{table.name} already exists")
-                draft.attach(table, folder.path(table))
+                draft.attach(table, *stored.paths(table))
 
     def foreign_paths(self) -> list[str]:
         """Whatever lies in the warehouse's folder without belonging to it."""
@@ -228,5 +237,11 @@ class Warehouse:
             self._files.rename(pending, f"{self.root}/versions/{content['number']:012d}.json")
 
 
+def open_tables(spark: SparkSession, location: str) -> StoredTables:
+    """The tables at a location: the newest version of a warehouse, or else a plain folder."""
+    version = Warehouse(spark, location).current()
+    return version if version.number else TableFolder(spark, version.root)
+
+
 def _changed(before: dict[str, Any], after: dict[str, Any]) -> dict[str, Any]:
     return {name: value for name, value in after.items() if before.get(name) != value}

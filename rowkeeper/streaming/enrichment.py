@@ -1,7 +1,7 @@
 """Comment counts and enriched posts that follow a change feed, instead of being reloaded.
 
-Each job keeps the raw tables it reads current too, and so must be the only replica job of its
-warehouse. A batch costs what it changes; only a truncate makes a job start over.
+Each job starts from the warehouse's raw tables and from then on keeps its own replica of just the
+columns it needs. A batch recomputes only the posts it affects; a truncate makes a job start over.
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ from rowkeeper.operators.keyed import Patch, union_all
 from rowkeeper.runtime import Scratch, concurrently
 from rowkeeper.schema import Field, Table
 from rowkeeper.sources.warehouse import Draft, Warehouse
-from rowkeeper.streaming.replica import ReplicaBatch
+from rowkeeper.streaming.replica import Delivery, Replica
 from rowkeeper.streaming.sink import into_warehouse
-from rowkeeper.tables import BUSINESS_COLUMNS, COMMENTS, POSTS, RAW_TABLES, STAGE, USERS
+from rowkeeper.tables import BUSINESS_COLUMNS, COMMENTS, POSTS, STAGE, USERS
 
 COMMENT_COUNTS = Table(
     "comment_counts", (Field("post_id", "bigint"), Field("comment_count", "bigint")), key="post_id"
@@ -26,21 +26,33 @@ ENRICHED_POSTS = Table(
     "posts_enriched", STAGE.narrowed(*BUSINESS_COLUMNS, "row_hash").fields, key="post_id"
 )
 
+_POSTS = POSTS.narrowed("id", "user_id", "title", "body")
+_USERS = USERS.narrowed("id", "name", "email")
+_COMMENTS = COMMENTS.narrowed("id", "post_id")
+_COUNTING = Replica([_COMMENTS], "counting_")
+_ENRICHING = Replica([_POSTS, _USERS, _COMMENTS], "enriching_")
+_ENRICHING_COUNTS = _ENRICHING.stored(COMMENT_COUNTS)
 
-def _recount(draft: Draft) -> None:
-    draft.replace(COMMENT_COUNTS, comment_counts(draft.read(COMMENTS)))
+
+def _start(draft: Draft, replica: Replica) -> None:
+    for table in replica.tables:
+        draft.freeze(table, replica.stored(table))
+
+
+def _count_all(draft: Draft) -> None:
+    draft.replace(COMMENT_COUNTS, comment_counts(draft.read(_COUNTING.stored(_COMMENTS))))
 
 
 def _enrich_all(draft: Draft) -> None:
-    _recount(draft)
-    enriched = enrich_posts(draft.read(POSTS), draft.read(USERS), draft.read(COMMENT_COUNTS))
-    draft.replace(ENRICHED_POSTS, enriched)
+    posts, users, comments = (draft.read(_ENRICHING.stored(table)) for table in _ENRICHING.tables)
+    draft.replace(_ENRICHING_COUNTS, comment_counts(comments))
+    draft.replace(ENRICHED_POSTS, enrich_posts(posts, users, draft.read(_ENRICHING_COUNTS)))
 
 
-def _count_shifts(batch: ReplicaBatch) -> DataFrame:
+def _count_shifts(batch: Delivery) -> DataFrame:
     """By how much each post's `comment_count` moves: down for old rows, and up for new ones."""
-    patch = batch.patch(COMMENTS)
-    old = batch.draft.base.read(COMMENTS).join(patch.drop, COMMENTS.key, "left_semi")
+    patch = batch.patch(_COMMENTS)
+    old = batch.before(_COMMENTS).join(patch.drop, COMMENTS.key, "left_semi")
     return (
         old.selectExpr("post_id", "-1 AS step")
         .union(patch.add.selectExpr("post_id", "1 AS step"))
@@ -50,19 +62,19 @@ def _count_shifts(batch: ReplicaBatch) -> DataFrame:
     )
 
 
-def _shifted_counts(draft: Draft, shifts: DataFrame) -> Patch:
-    stored = draft.base.read(COMMENT_COUNTS).join(shifts, "post_id", "left_semi")
+def _shifted(counts: DataFrame, shifts: DataFrame) -> Patch:
+    stored = counts.join(shifts, "post_id", "left_semi")
     totals = stored.union(shifts).groupBy("post_id").agg(F.expr("sum(comment_count) comment_count"))
     return Patch(drop=shifts.select("post_id"), add=totals.where("comment_count > 0"))
 
 
-def _affected_posts(batch: ReplicaBatch) -> DataFrame:
-    """The count shifts, and a shift of 0 for each post that changed itself or through its author."""
-    authors = batch.patch(USERS).drop.toDF("user_id")
-    by_author = batch.draft.base.read(POSTS).join(authors, "user_id", "left_semi")
+def _affected_posts(batch: Delivery) -> DataFrame:
+    """The count shifts, and a shift of 0 for each post that changed or whose author did."""
+    authors = batch.patch(_USERS).drop.toDF("user_id")
+    by_author = batch.before(_POSTS).join(authors, "user_id", "left_semi")
     others = (
         rows.selectExpr("id AS post_id", "0L AS comment_count")
-        for rows in (batch.patch(POSTS).drop, by_author)
+        for rows in (batch.patch(_POSTS).drop, by_author)
     )
     return (
         union_all([_count_shifts(batch), *others])
@@ -72,21 +84,21 @@ def _affected_posts(batch: ReplicaBatch) -> DataFrame:
 
 
 def _fold_counts(draft: Draft, scratch: Scratch, feed: DataFrame) -> None:
-    batch = ReplicaBatch.of(draft, scratch, feed, [COMMENTS])
+    batch = _COUNTING.receive(draft, scratch, feed)
 
     def shift_counts() -> None:
         shifts = scratch.save(_count_shifts(batch)).rows
-        draft.patch(COMMENT_COUNTS, _shifted_counts(draft, shifts))
+        draft.patch(COMMENT_COUNTS, _shifted(draft.read(COMMENT_COUNTS), shifts))
 
     if batch.truncated:
         concurrently(draft.spark, *batch.writes())
-        _recount(draft)
+        _count_all(draft)
     elif batch.touched:
         concurrently(draft.spark, shift_counts, *batch.writes())
 
 
 def _fold_enriched(draft: Draft, scratch: Scratch, feed: DataFrame) -> None:
-    batch = ReplicaBatch.of(draft, scratch, feed, RAW_TABLES)
+    batch = _ENRICHING.receive(draft, scratch, feed)
     if batch.truncated:
         concurrently(draft.spark, *batch.writes())
         _enrich_all(draft)
@@ -94,12 +106,13 @@ def _fold_enriched(draft: Draft, scratch: Scratch, feed: DataFrame) -> None:
         affected, *_ = concurrently(
             draft.spark, lambda: scratch.save(_affected_posts(batch)).rows, *batch.writes()
         )
-        counts = _shifted_counts(draft, affected)
-        posts = draft.read(POSTS).join(counts.drop.toDF("id"), "id", "left_semi")
-        enriched = Patch(counts.drop, enrich_posts(posts, draft.read(USERS), counts.add))
+        counts = _shifted(draft.read(_ENRICHING_COUNTS), affected)
+        posts, users = (draft.read(_ENRICHING.stored(table)) for table in (_POSTS, _USERS))
+        posts = posts.join(counts.drop.toDF("id"), "id", "left_semi")
+        enriched = Patch(counts.drop, enrich_posts(posts, users, counts.add))
         concurrently(
             draft.spark,
-            lambda: draft.patch(COMMENT_COUNTS, counts),
+            lambda: draft.patch(_ENRICHING_COUNTS, counts),
             lambda: draft.patch(ENRICHED_POSTS, enriched),
         )
 
@@ -108,7 +121,8 @@ def maintain_comment_counts(feed: DataFrame, warehouse: Warehouse) -> DataStream
     """Keep `COMMENT_COUNTS` current while comments are added, moved and deleted."""
     with warehouse.commit() as draft:
         if not draft.has(COMMENT_COUNTS):
-            _recount(draft)
+            _start(draft, _COUNTING)
+            _count_all(draft)
     return into_warehouse(feed, warehouse, _fold_counts)
 
 
@@ -116,5 +130,6 @@ def maintain_enriched_posts(feed: DataFrame, warehouse: Warehouse) -> DataStream
     """Keep `ENRICHED_POSTS` current, enriching only the posts that a batch can have affected."""
     with warehouse.commit() as draft:
         if not draft.has(ENRICHED_POSTS):
+            _start(draft, _ENRICHING)
             _enrich_all(draft)
     return into_warehouse(feed, warehouse, _fold_enriched)

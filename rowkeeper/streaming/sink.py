@@ -27,10 +27,19 @@ def into_warehouse(stream: DataFrame, warehouse: Warehouse, fold: Fold) -> DataS
     return stream.writeStream.foreachBatch(commit_batch)
 
 
-def drain(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Go on from the checkpoint, process everything that has arrived, and stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(writer: DataStreamWriter, checkpoint: str) -> None:
+    query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def drain(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Go on from the checkpoint, process everything that has arrived, and stop."""
+    _run(writer.trigger(availableNow=True), checkpoint)
+
+
+def follow(writer: DataStreamWriter, checkpoint: str, interval: str) -> None:
+    """Go on from the checkpoint with a batch per `interval`, such as '5 minutes', until stopped."""
+    _run(writer.trigger(processingTime=interval), checkpoint)

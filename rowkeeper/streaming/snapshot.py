@@ -29,7 +29,8 @@ _LOAD_ORDER = ["loaded_at_epoch_ms", "loaded_run_id"]
 def _deciding_rows(candidates: DataFrame) -> DataFrame:
     """Per post, the last candidate that changed the hash. Only keys and hashes are sorted."""
     hashes = candidates.select(_KEY, *_LOAD_ORDER, "row_hash")
-    compared = KeyOrder.of(hashes, [_KEY], _LOAD_ORDER).scan(hashes, previous={"earlier": "row_hash"})
+    order = KeyOrder.of(hashes, [_KEY], _LOAD_ORDER)
+    compared = order.scan(hashes, previous={"earlier": "row_hash"})
     turning = compared.where("earlier IS NULL OR earlier != row_hash").select(_KEY, *_LOAD_ORDER)
     return candidates.join(last_per_key(turning, [_KEY], _LOAD_ORDER), turning.columns, "left_semi")
 

@@ -71,5 +71,6 @@ def maintain_user_history(feed: DataFrame, warehouse: Warehouse) -> DataStreamWr
             draft.freeze(USERS, ORIGINAL_USERS)
             draft.create(USER_CHANGES)
             first = ("NULL AS from_seq", "NULL AS to_seq", "true AS is_current")
-            draft.replace(USER_HISTORY, draft.read(TRACKED).selectExpr("*", "id AS user_id", *first))
+            users = draft.read(TRACKED).withColumnRenamed("id", "user_id")
+            draft.replace(USER_HISTORY, users.selectExpr("*", *first))
     return into_warehouse(feed, warehouse, _fold)

@@ -14,6 +14,7 @@ from pathlib import Path
 
 from rowkeeper import Dataset, Field, Table
 from rowkeeper import tables as model
+from rowkeeper.operators.monitoring import CANARY_PREFIX
 from tests.support import save
 
 ALL_TABLES = (
@@ -26,9 +27,9 @@ ALL_TABLES = (
 )
 
 KEYS = [*range(-3, 14), -1001, 255, 256, 999, 1000, 2**32, 2**53 + 1, 2**53 + 2, -(2**62)]
-TEXTS = ["", " ", "a", "A", "a ", "a||b", "null", "é", "é", "\U0001f600", "~1~", "{}"]
+TEXTS = ["", " ", "a", "A", "a ", "a||b", "null", "é", "e\u0301", "\U0001f600", "~1~", "{}"]
 TEXTS += ['q"\\', "\\u001F", "\x1f\x0b\n\t\x7f", "x" * 257, "\U0001f600" * 256]
-RUNS = ["r1", "r2", "r3", "R3", "r4", "it's", "\U0001f600", "～"]
+RUNS = ["r1", "r2", "r3", "R3", "r4", "it's", "\U0001f600", "\uff5e"]
 STATUSES = ["SUCCESS", "FAILED", "STARTED", "success", "SUCCESS "]
 EPOCH_MS = [1_740_787_200_000 + days * 86_400_000 for days in (-40, -28, -14, -1, 0, 1, 14)]
 START = datetime(2025, 3, 1, tzinfo=UTC)
@@ -83,7 +84,7 @@ class _Maker(random.Random):
         }
 
     def run_log(self) -> list[dict]:
-        runs = RUNS[1:] + [f"region-migration-canary-{n}" for n in range(7)]
+        runs = RUNS[1:] + [f"{CANARY_PREFIX}{n}" for n in range(7)]
         rows = [
             self.row(model.RUN_LOG, id=key, run_id=run, message=self.choice([None, "done"]))
             for key, run in zip(self.sample(KEYS, len(runs)), runs)
@@ -115,10 +116,11 @@ class _Maker(random.Random):
             may_truncate = table in truncating and seq < 2000
             committed = self.instant()
             lag_us = self.choice([-5, 0, 3_000_000, 3_000_001, self.randrange(10**10)])
-            row = self.row(model.CHANGE_FEED, 0.1, seq=seq, table_name=table, committed_at=committed)
+            row = self.row(model.CHANGE_FEED, 0.1, seq=seq, table_name=table)
+            row["committed_at"] = committed
             row["op"] = self.choice("IIIIUUUUUDDDiM" + "T" * may_truncate)
             row["received_at"] = committed + timedelta(microseconds=lag_us)
-            row["run_id"] = self.choice(["region-migration-canary-x", "Region-migration-canary-", None])
+            row["run_id"] = self.choice([CANARY_PREFIX + "x", CANARY_PREFIX.title(), None])
             row["name"], row["email"] = self.choice(["n", "N", None]), self.choice(["e", "e", ""])
             rows.append(row)
         return self.with_copies(rows)
@@ -135,7 +137,8 @@ class _Maker(random.Random):
             else:
                 holder[key] = self.choice([t for t in TEXTS if len(t) <= 256] + [404, 1.5, False])
         for _ in range(self.randrange(3) if faulty else 0):
-            holder = self.choice([record, *(v for v in record.values() if isinstance(v, dict) and v)])
+            nested = [value for value in record.values() if isinstance(value, dict) and value]
+            holder = self.choice([record, *nested])
             key = self.choice(list(holder))
             holder[key] = self.choice([None, "x" * 513, 1.5, "+1", str(2**63), {}, '{"lat": 1}'])
             if self.random() < 0.3:
@@ -155,7 +158,7 @@ class _Maker(random.Random):
                     "url": f"https://api.example.test/{self.randrange(20)}",
                     "http_status": self.choice([200, 399]),
                     "fetched_at": self.instant() + timedelta(days=min(number, 3)),
-                    "body": json.dumps(records, ensure_ascii=number == 0, indent=number % 2 or None),
+                    "body": json.dumps(records, ensure_ascii=not number, indent=number % 2 or None),
                 }
                 if number == 2 and self.random() < 0.7:
                     row["http_status"] = self.choice([200, 200, 200, 200, 400, None])

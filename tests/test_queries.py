@@ -72,7 +72,8 @@ def test_first_load_numbers_its_versions_from_one(spark, data_dir):
 
 def test_run_log_has_each_fetch_with_its_counts(spark, data_dir):
     runs = loading.load_run_log(spark, data_dir)
-    assert_matches_sql(runs.drop("finished_at", "message"), loading_sql.BACKLOG_RUN_COUNTS, data_dir)
+    fixed = runs.drop("finished_at", "message")
+    assert_matches_sql(fixed, loading_sql.BACKLOG_RUN_COUNTS, data_dir)
     assert runs.where("message IS NULL OR (finished_at >= started_at) IS NOT TRUE").isEmpty()
 
 
@@ -102,7 +103,8 @@ def test_fetch_profile_shows_the_first_sound_record(spark, data_dir):
 
 def test_inventory_reports_sizes_and_keys(spark, data_dir):
     inventory = auditing.table_inventory(spark, data_dir)
-    assert_matches_sql(inventory.drop("size_bytes"), auditing_sql.INVENTORY_COUNTS_AND_KEYS, data_dir)
+    fixed = inventory.drop("size_bytes")
+    assert_matches_sql(fixed, auditing_sql.INVENTORY_COUNTS_AND_KEYS, data_dir)
     assert inventory.where("row_count > 0 AND size_bytes <= 0").isEmpty()
 
 
@@ -192,7 +194,8 @@ def test_forecast_beats_counting_recent_versions_on_held_out_days(spark):
     changed, unchanged = scores.changed.sum(), (~scores.changed).sum()
 
     def quality(score):
-        return (score.rank()[scores.changed].sum() - changed * (changed + 1) / 2) / changed / unchanged
+        wins = score.rank()[scores.changed].sum() - changed * (changed + 1) / 2
+        return wins / changed / unchanged
 
     assert min(changed, unchanged) >= 200
     assert quality(scores.probability) > quality(scores.recent_versions)
