@@ -169,6 +169,11 @@ def _rebuild_snapshot(spark: SparkSession, args: Namespace) -> None:
     maintenance.rebuild_snapshot(Warehouse(spark, args.warehouse))
 
 
+def _recluster(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite tables in key order, merging the small files that many runs leave behind."""
+    maintenance.recluster(Warehouse(spark, args.warehouse), args.tables)
+
+
 def _migrate(spark: SparkSession, args: Namespace) -> None:
     """Check, copy, catch up and verify tables in a new warehouse. Repeat it after a stop."""
     source = open_tables(spark, args.source)
@@ -234,6 +239,7 @@ def _parser() -> ArgumentParser:
     command(_publish, "warehouse", revert).add_argument("--run-id")
     for action in (_recover, _undo, _rollback, _rebuild_snapshot):
         command(action, "warehouse")
+    command(_recluster, "warehouse", tables)
     migrate = command(_migrate, "source destination", tables)
     migrate.add_argument("--control", help="where feed, manifest and sync state lie, if elsewhere")
     reconcile = command(_reconcile, "source target", tables)

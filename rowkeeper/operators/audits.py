@@ -11,7 +11,7 @@ from rowkeeper.functions.hashing import row_hash
 from rowkeeper.functions.literals import quoted
 from rowkeeper.operators.keyed import union_all
 from rowkeeper.operators.runs import SUCCESS
-from rowkeeper.operators.stacked import by_table, with_empty_tables
+from rowkeeper.operators.stacked import with_empty_tables
 from rowkeeper.schema import Table, TableReader, UniqueRule
 
 
@@ -46,7 +46,7 @@ def table_totals(snapshot: DataFrame, history: DataFrame, stage: DataFrame) -> D
 
 
 def table_sizes(reader: TableReader, tables: Sequence[Table]) -> DataFrame:
-    """Each file-backed table's rows, columns and bytes in storage."""
+    """Each file-backed table's `row_count` and its `size_bytes` in storage."""
     files = _labelled(reader, tables, "_metadata.file_path", "_metadata.file_size")
     sizes = (
         files.groupBy(*files.columns)
@@ -54,10 +54,7 @@ def table_sizes(reader: TableReader, tables: Sequence[Table]) -> DataFrame:
         .groupBy("table_name")
         .agg(F.expr("sum(count) AS row_count"), F.expr("sum(file_size) AS size_bytes"))
     )
-    column_count = by_table(tables, lambda table: str(len(table.fields)))
-    return with_empty_tables(sizes, tables).selectExpr(
-        "table_name", "row_count", f"{column_count} AS column_count", "size_bytes"
-    )
+    return with_empty_tables(sizes, tables)
 
 
 def _repeated(rows: DataFrame, table: Table, rule: UniqueRule) -> DataFrame:

@@ -13,6 +13,9 @@ from rowkeeper.runtime import concurrently, work_folder, write_table
 
 log = logging.getLogger(__name__)
 
+# With fewer changed or unchanged keys than this, a fit is mostly noise and the prior does better.
+MIN_EXAMPLES = 10
+
 
 @dataclass(frozen=True)
 class Backtest:
@@ -38,18 +41,18 @@ def backtest(history: DataFrame, key: str, days: int = 14) -> Backtest:
         forecast.observations(history, key, [cutoff - period_ms, cutoff], period_ms),
         work_folder(spark, "forecast"),
         metrics={
-            name: f"bool_or({part} AND changed) AND bool_or({part} AND NOT changed)"
-            for name, part in (("can_train", is_training), ("can_test", is_test))
+            name: f"least(count_if({part} AND changed), count_if({part} AND NOT changed))"
+            for name, part in (("rarer_in_training", is_training), ("rarer_in_test", is_test))
         },
     )
     probability = forecast.PRIOR_PROBABILITY
-    if observed.metrics["can_train"]:
+    if observed.metrics["rarer_in_training"] >= MIN_EXAMPLES:
         probability = forecast.fit_probability(observed.rows.where(is_training))
     scores = observed.rows.where(is_test).selectExpr(
         key, "recent_versions", "changed", f"{probability} AS probability"
     )
     qualities = [None, None]
-    if observed.metrics["can_test"]:
+    if observed.metrics["rarer_in_test"]:
         qualities = concurrently(
             spark,
             lambda: forecast.quality(scores, "probability"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -123,3 +124,10 @@ def rebuild_snapshot(warehouse: Warehouse) -> int:
     """Replace the snapshot with what the history says is current, and return its size."""
     with warehouse.commit() as draft:
         return draft.replace(SNAPSHOT, versions.rebuild_snapshot(draft.read(HISTORY), KEY))
+
+
+def recluster(warehouse: Warehouse, tables: Sequence[Table]) -> None:
+    """Rewrite tables in key order, which merges small files and lets patches touch fewer."""
+    with warehouse.commit() as draft:
+        for table in tables:
+            draft.replace(table, draft.read(table).orderBy(table.key))

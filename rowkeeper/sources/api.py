@@ -18,7 +18,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from rowkeeper.functions.literals import literal_rows
-from rowkeeper.runtime import write_table
 from rowkeeper.schema import Dataset
 from rowkeeper.sources.filesystem import FileSystem
 
@@ -129,12 +128,14 @@ def fetch_payloads(
 ) -> DataFrame:
     """Request each distinct `url` and return the answers as written to the folder `landing`.
 
-    The address columns in `keep` are landed too. A landing that is complete is only read, so
-    neither later steps nor a second call make another request.
+    The address columns in `keep` are landed too. An address that has landed already is not
+    requested again, so a second call only completes the first. The exception is a task that dies
+    before it has written its answers: Spark repeats it, requests included.
     """
     spark = addresses.sparkSession
-    if FileSystem(spark, landing).exists(f"{landing}/_SUCCESS"):
-        return spark.read.parquet(landing)
+    if FileSystem(spark, landing).exists(landing):
+        done = spark.read.schema("url string").parquet(landing)
+        addresses = addresses.join(done, "url", "left_anti")
     kept = [*keep, "url"]
     kept_ddl = addresses.select(*kept).schema.toDDL()
     schema = f"{kept_ddl}, http_status int, fetched_us bigint, body string"
@@ -150,4 +151,5 @@ def fetch_payloads(
         "body",
         f"{_OUTCOME} AS outcome",
     )
-    return write_table(landed, landing).rows
+    landed.write.mode("append").parquet(landing)
+    return spark.read.schema(landed.schema).parquet(landing)

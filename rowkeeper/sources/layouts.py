@@ -1,8 +1,8 @@
-"""Parquet tables whose subfolders were written under different versions of a schema."""
+"""The schemas that Parquet files really have, and upgrading files of older layouts."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from urllib.parse import unquote
 
@@ -13,6 +13,17 @@ from rowkeeper.operators.evolve import evolve
 from rowkeeper.operators.keyed import union_all
 from rowkeeper.runtime import concurrently
 from rowkeeper.schema import Table
+from rowkeeper.sources.warehouse import StoredTables
+
+
+def stored_columns(stored: StoredTables, tables: Sequence[Table]) -> dict[Table, list[str]]:
+    """The columns in each table's files, or the declared ones if it has no files yet."""
+
+    def columns(table: Table) -> list[str]:
+        paths = stored.paths(table)
+        return stored.spark.read.parquet(*paths).columns if paths else table.columns
+
+    return dict(zip(tables, concurrently(stored.spark, *(partial(columns, t) for t in tables))))
 
 
 def find_layouts(spark: SparkSession, root: str, table: Table) -> dict[str, list[str]]:

@@ -31,7 +31,7 @@ from rowkeeper.schema import Table
 from rowkeeper.sources.filesystem import FileSystem
 from rowkeeper.sources.folder import TableFolder
 
-SMALL_TABLE_BYTES = 16 * 1024 * 1024
+SMALL_TABLE_BYTES = 4 * 1024 * 1024
 
 
 @dataclass

@@ -58,7 +58,8 @@ def _fold(draft: Draft, scratch: Scratch, feed: DataFrame) -> None:
             return
         keys = arrived.rows.select("row_key").distinct()
         relevant = changes.join(keys, "row_key", "left_semi").unionByName(changes.where("op = 'T'"))
-        versions = _versions(users.join(keys.toDF("id"), "id", "left_semi"), relevant)
+        affected = users.join(keys.toDF("id"), "id", "left_semi")
+        versions = _versions(affected, scratch.save(relevant).rows)
         draft.patch(USER_HISTORY, Patch(keys.toDF("user_id"), versions))
 
     concurrently(draft.spark, write_history, lambda: draft.patch(USER_CHANGES, keeping))

@@ -8,6 +8,7 @@ import urllib.response
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowkeeper import Field, Table
 from rowkeeper.operators.runs import Run
@@ -22,6 +23,7 @@ from tests.support import frame, save, values
 
 TOKEN = "made-up-token"
 ADDRESSES = Table("addresses", (Field("url"),))
+NUMBERS = Table("numbers", (Field("id", "bigint"), Field("label")), key="id")
 
 
 def test_each_address_is_requested_once_and_failures_are_landed_too(spark, tmp_path):
@@ -106,13 +108,31 @@ def database_url(spark, tmp_path):
 
 
 def test_no_row_is_lost_or_read_twice_however_a_table_is_cut(spark, database_url):
-    table = Table("numbers", (Field("id", "bigint"), Field("label")), key="id")
     rows = [(key, " \U0001f600 ") for key in (None, -(2**63), -1, 0, 0, 1, 2, 2**53 + 1, 2**63 - 1)]
-    Database(spark, database_url).append(table, frame(spark, table, rows))
-    for cut in ({"connections": 1}, {"connections": 5}, {"split_points": {"numbers": [1, 0, 0]}}):
-        read = Database(spark, database_url, **cut).read(table)
-        assert values(read) == rows
-        assert read.rdd.getNumPartitions() == cut.get("connections", 3)
+    Database(spark, database_url).append(NUMBERS, frame(spark, NUMBERS, rows))
+    for connections in (1, 3, 20):
+        assert values(Database(spark, database_url, connections=connections).read(NUMBERS)) == rows
+
+
+def test_pieces_are_even_although_one_id_lies_far_out(spark, database_url):
+    database = Database(spark, database_url, connections=4)
+    database.append(NUMBERS, frame(spark, NUMBERS, [(key, "") for key in (*range(399), 2**62)]))
+    sizes = values(database.read(NUMBERS).groupBy(F.spark_partition_id()).count(), "count")
+    assert len(sizes) == 4 and all(90 <= size <= 110 for (size,) in sizes)
+
+
+def test_an_append_that_fails_halfway_is_completed(spark, database_url):
+    class FailsOnce(Database):
+        def append(self, table, rows):
+            if rows.count() == 3:
+                super().append(table, rows.limit(1))
+                table = Table("no such/table", table.fields)
+            super().append(table, rows)
+
+    rows, database = frame(spark, NUMBERS, [(1,), (2,), (3,)]), FailsOnce(spark, database_url)
+    database.append(NUMBERS, rows.limit(0))
+    assert database.append_missing(NUMBERS, rows, database.read(NUMBERS), ["id"]) == 3
+    assert values(database.read(NUMBERS)) == values(rows)
 
 
 def test_repeating_a_database_run_completes_it(spark, database_url):

@@ -8,6 +8,7 @@ import pytest
 from rowkeeper import Field, Table, Warehouse, open_tables
 from rowkeeper.errors import MissingTable, WriteConflict
 from rowkeeper.operators.keyed import Patch, delete_keys, insert_if_absent, overwrite, upsert
+from rowkeeper.plans.maintenance import recluster
 from rowkeeper.runtime import Scratch, concurrently, work_folder
 from tests.support import frame, save, values
 
@@ -67,6 +68,10 @@ def test_a_patch_rewrites_only_the_files_it_touches(spark, warehouse, tmp_path):
     assert [Path(path).name for path in originals] == ["kept.parquet"]
     assert len(list(folder.iterdir())) == 3
 
+    before = values(warehouse.read(ITEMS))
+    recluster(warehouse, [ITEMS])
+    assert values(warehouse.read(ITEMS)) == before and len(warehouse.read(ITEMS).inputFiles()) == 1
+
 
 def test_a_partitioned_folder_keeps_its_partition_values(spark, warehouse, tmp_path):
     path = str(tmp_path / "partitioned")
