@@ -22,6 +22,7 @@ from rowkeeper.runtime import work_folder, write_table
 from rowkeeper.session import build_session
 from rowkeeper.sources.api import ApiClient, dataset_addresses, fetch_payloads
 from rowkeeper.sources.database import Database
+from rowkeeper.sources.layouts import require_declared_schemas
 from rowkeeper.streaming import enrichment, lag, raw_ingest, replica, snapshot, user_history
 from rowkeeper.streaming.replay import read_landing
 from rowkeeper.streaming.sink import drain, follow
@@ -97,7 +98,9 @@ def _show(spark: SparkSession, args: Namespace) -> None:
 
 def _attach(spark: SparkSession, args: Namespace) -> None:
     """Start a warehouse from a folder of existing tables, without copying them."""
-    Warehouse(spark, args.warehouse).attach(open_tables(spark, args.location), LOAD_TABLES)
+    stored = open_tables(spark, args.location)
+    require_declared_schemas(stored, LOAD_TABLES)
+    Warehouse(spark, args.warehouse).attach(stored, LOAD_TABLES)
 
 
 def _fetch(spark: SparkSession, args: Namespace) -> None:
@@ -178,6 +181,7 @@ def _migrate(spark: SparkSession, args: Namespace) -> None:
     """Check, copy, catch up and verify tables in a new warehouse. Repeat it after a stop."""
     source = open_tables(spark, args.source)
     control = open_tables(spark, args.control) if args.control else source
+    require_declared_schemas(source, args.tables)
     report = migration.migrate(source, Warehouse(spark, args.destination), args.tables, control)
     report.show(truncate=False)
 

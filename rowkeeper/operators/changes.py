@@ -71,21 +71,13 @@ def table_patch(net: DataFrame, table: Table, *extra: str) -> Patch:
     )
 
 
-def with_changed_flag(stacked: DataFrame, changes: DataFrame) -> DataFrame:
-    """Add `is_changed`: whether any change names the row's key.
-
-    An outer join is used because Spark would repeat a semi or anti join for every stacked table.
-    """
-    keys = changes.selectExpr(*KEY, "true AS is_changed").distinct()
-    return stacked.join(keys, KEY, "left").fillna({"is_changed": False})
-
-
 def apply_changes(stacked: DataFrame, changes: DataFrame) -> DataFrame:
     """Stacked tables after their changes. `last_seq` is the change that wrote a row, if any did."""
+    # Outer joins are used because Spark would repeat an anti join for every stacked table.
     untouched = (
-        with_changed_flag(stacked, changes)
+        stacked.join(changes.selectExpr(*KEY, "true AS is_changed").distinct(), KEY, "left")
         .join(last_truncates(changes), "table_name", "left")
-        .where("NOT is_changed AND truncate_seq IS NULL")
+        .where("is_changed IS NULL AND truncate_seq IS NULL")
         .select(*stacked.columns)
     )
     written = net_changes(changes).where("op IN ('I', 'U')")

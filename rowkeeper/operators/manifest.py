@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rowkeeper.functions.literals import quoted
+from rowkeeper.functions.literals import literal_rows, quoted
 from rowkeeper.operators.stacked import cells, column_names
 from rowkeeper.schema import Field, Table
+from rowkeeper.tables import SCHEMA_MANIFEST
 
 # Rows cannot be replicated between columns that differ in one of these.
 BLOCKING_ATTRIBUTES = ("ordinal_position", "data_type", "max_length", "is_nullable", "key_type")
@@ -19,6 +21,24 @@ APPROVED_ATTRIBUTES = ("column_default", "is_identity", "constraint_name")
 _NOT_TEXT = -1
 
 
+def manifest_of(spark: SparkSession, **sides: Mapping[Table, StructType]) -> DataFrame:
+    """A manifest of the names, order and types in Spark schemas, for tables that export none."""
+    rows = [
+        {
+            "side": side,
+            "table_name": table.name,
+            "column_name": field.name,
+            "ordinal_position": place,
+            "data_type": field.dataType.simpleString(),
+            "key_type": "p" if field.name == table.key else None,
+        }
+        for side, schemas in sides.items()
+        for table, schema in schemas.items()
+        for place, field in enumerate(schema.fields, 1)
+    ]
+    return literal_rows(spark, rows, SCHEMA_MANIFEST.ddl)
+
+
 def _differs(attributes: Sequence[str]) -> str:
     return " OR ".join(f"source.{name} IS DISTINCT FROM target.{name}" for name in attributes)
 

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowkeeper.functions.literals import literal_rows
-from rowkeeper.operators.changes import apply_changes, changes_of, with_changed_flag
+from rowkeeper.operators.changes import apply_changes, changes_of
 from rowkeeper.operators.fingerprints import compare_fingerprints, row_digests, side_fingerprints
 from rowkeeper.operators.manifest import schema_drift
 from rowkeeper.operators.stacked import KEY, of_tables, stack, table_names
 from rowkeeper.plans.ids import sync_sequences
+from rowkeeper.plans.initial_copy import copied_rows, copy_tables
 from rowkeeper.plans.reconciliation import require_pass
-from rowkeeper.plans.replication import catch_up, copied_rows, copy_tables
+from rowkeeper.plans.replication import KEY_POSITIONS, catch_up
 from rowkeeper.runtime import concurrently
 from rowkeeper.schema import Table, TableReader
 from rowkeeper.sources.warehouse import StoredTables, Version, Warehouse
@@ -109,11 +110,12 @@ def _report(
     changes = changes_of(feed, moved)
     applied = changes.groupBy("table_name").agg(F.expr("count(DISTINCT seq) AS changes_applied"))
     arrived = (
-        with_changed_flag(stack(destination, moved), changes)
+        stack(destination, moved)
+        .join(destination.read(KEY_POSITIONS), KEY, "left")
         .groupBy("table_name")
         .agg(
             F.expr("count(*) AS final_rows"),
-            F.expr("count_if(is_changed) AS rows_from_feed"),
+            F.expr("count(seq) AS rows_from_feed"),
             F.expr("max(row_key) AS max_key"),
         )
     )

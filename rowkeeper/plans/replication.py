@@ -1,33 +1,34 @@
-"""Copying tables to a destination, and catching the copies up on a batch of changes."""
+"""Tables that follow a change feed, whatever the order in which its changes arrive.
+
+Beside the tables, a replica remembers the last `seq` of every key that was ever changed, deleted
+keys included, and the last truncate of every table. A change counts only if it is newer than both.
+So a late or repeated change neither overwrites a newer row nor revives a removed one.
+"""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rowkeeper.errors import DestinationNotEmpty
 from rowkeeper.functions.literals import quoted
-from rowkeeper.operators.changes import changes_of, net_changes, table_patch
-from rowkeeper.operators.stacked import stack, table_names
+from rowkeeper.operators.changes import changes_of, table_patch
+from rowkeeper.operators.keyed import Patch, last_per_key, overwrite
+from rowkeeper.operators.stacked import KEY, by_table, of_tables
 from rowkeeper.runtime import Scratch, concurrently
-from rowkeeper.schema import Table, TableReader
+from rowkeeper.schema import Field, Table
 from rowkeeper.sources.warehouse import Draft, Version, Warehouse
 
-log = logging.getLogger(__name__)
-
-
-def copied_rows(destination: Version, table: Table) -> int | None:
-    """How many rows the initial copy of a table brought; None if it has not finished."""
-    return destination.notes.get(f"copied_rows/{table.name}")
+KEY_POSITIONS = Table(
+    "key_positions", (Field("table_name"), Field("row_key", "bigint"), Field("seq", "bigint"))
+)
 
 
-def applied_seq(destination: Version, table: Table) -> int | None:
+def applied_seq(version: Version, table: Table) -> int | None:
     """The greatest log position applied to a table; None before its first change."""
-    return destination.notes.get(f"applied_seq/{table.name}")
+    return version.notes.get(f"applied_seq/{table.name}")
 
 
 def record_position(draft: Draft, table: Table, seq: int) -> None:
@@ -35,47 +36,7 @@ def record_position(draft: Draft, table: Table, seq: int) -> None:
     draft.notes[f"applied_seq/{table.name}"] = seq if earlier is None else max(earlier, seq)
 
 
-def copy_tables(
-    source: TableReader, destination: Warehouse, tables: Sequence[Table], origin: str | None = None
-) -> None:
-    """Copy tables into a destination that holds none of their rows yet.
-
-    Each table is committed once all of it is written, so an unfinished copy is never visible. If
-    `origin` names the source, tables that an earlier call finished from there are skipped.
-    """
-    stored = destination.current()
-    waiting = [t for t in tables if not origin or stored.notes.get(f"origin/{t.name}") != origin]
-    occupied = [t.name for t in waiting if stored.has(t) and not stored.read(t).isEmpty()]
-    if occupied := occupied + destination.foreign_paths():
-        raise DestinationNotEmpty(f"the destination already holds {', '.join(occupied)}")
-
-    def copy(table: Table) -> None:
-        with destination.commit() as draft:
-            rows = draft.replace(table, source.read(table))
-            draft.notes |= {f"origin/{table.name}": origin, f"copied_rows/{table.name}": rows}
-        log.info("copied %d rows of %s", rows, table.name)
-
-    concurrently(destination.spark, *(partial(copy, table) for table in waiting))
-
-
-def copy_report(source: TableReader, destination: Version, tables: Sequence[Table]) -> DataFrame:
-    """Per table: its rows at the source, and the rows and key range found at the destination."""
-    ours = stack(source, tables).groupBy("table_name").agg(F.expr("count(*) AS source_rows"))
-    theirs = (
-        stack(destination, tables)
-        .groupBy("table_name")
-        .agg(*map(F.expr, ("count(*) copied_rows", "min(row_key) min_key", "max(row_key) max_key")))
-    )
-    return (
-        table_names(destination.spark, tables)
-        .join(ours, "table_name", "left")
-        .join(theirs, "table_name", "left")
-        .fillna(0, ["source_rows", "copied_rows"])
-    )
-
-
-def position_metrics(tables: Sequence[Table]) -> dict[str, str]:
-    """Write metrics that give, per table, its `last_seq` and `truncate_seq` among changes."""
+def _position_metrics(tables: Sequence[Table]) -> dict[str, str]:
     metrics = {}
     for table in tables:
         is_own = f"table_name = {quoted(table.name)}"
@@ -84,22 +45,99 @@ def position_metrics(tables: Sequence[Table]) -> dict[str, str]:
     return metrics
 
 
-def catch_up(warehouse: Warehouse, feed: DataFrame, tables: Sequence[Table]) -> None:
-    """Apply a feed to the tables in log order, as one commit that also records their positions.
+@dataclass(frozen=True)
+class Replica:
+    """Copies of a feed's tables. With a `prefix` for their names, several can share a warehouse."""
+
+    tables: Sequence[Table]
+    prefix: str = ""
+
+    def stored(self, table: Table) -> Table:
+        """The warehouse table that holds the copy."""
+        return replace(table, name=self.prefix + table.name)
+
+    def after_truncate(self, version: Version, table: Table) -> str:
+        """SQL for whether a `seq` lies after the table's last known truncate."""
+        seq = version.notes.get(f"truncated_at/{self.stored(table).name}")
+        return "true" if seq is None else f"seq > {seq:d}"
+
+    def apply(self, draft: Draft, scratch: Scratch, feed: DataFrame) -> None:
+        """Bring the copies in a draft up to date with a batch of the feed."""
+        concurrently(draft.spark, *self.receive(draft, scratch, feed).writes())
+
+    def receive(self, draft: Draft, scratch: Scratch, feed: DataFrame) -> Delivery:
+        """Sort out a batch, and note the new positions of its tables in the draft."""
+        changes = changes_of(feed, self.tables).drop("committed_at", "received_at")
+        latest = scratch.save(last_per_key(changes, KEY, ["seq"]), _position_metrics(self.tables))
+        touched = [t for t in self.tables if latest.metrics[f"last_seq/{t.name}"] is not None]
+        truncated = []
+        for table in touched:
+            record_position(draft, self.stored(table), latest.metrics[f"last_seq/{table.name}"])
+            note = f"truncated_at/{self.stored(table).name}"
+            seq = latest.metrics[f"truncate_seq/{table.name}"]
+            if seq is not None and (note not in draft.notes or seq > draft.notes[note]):
+                draft.notes[note] = seq
+                truncated.append(table)
+
+        survives = by_table(self.tables, partial(self.after_truncate, draft))
+        fresh = latest.rows.where(f"op != 'T' AND {survives}")
+        positions = self.stored(KEY_POSITIONS)
+        draft.create(positions)
+        if touched and draft.paths(positions):
+            # The batch is the small side of both joins, so the positions need not be shuffled.
+            known = draft.read(positions).withColumnRenamed("seq", "known_seq")
+            outdated = known.join(fresh, KEY).where("seq <= known_seq").select("seq")
+            skipped = scratch.save(outdated, {"rows": "count(*)"})
+            if skipped.metrics["rows"]:
+                fresh = fresh.join(skipped.rows, "seq", "left_anti")
+        return Delivery(self, draft, fresh, touched, truncated)
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """What one batch really changes, after late and repeated changes are taken out."""
+
+    replica: Replica
+    draft: Draft
+    fresh: DataFrame
+    touched: list[Table]
+    truncated: list[Table]
+
+    def before(self, table: Table) -> DataFrame:
+        """A table's copy as it was before this batch."""
+        return self.draft.base.read(self.replica.stored(table))
+
+    def patch(self, table: Table) -> Patch:
+        """The batch's inserts, updates and deletes of one table."""
+        return table_patch(self.fresh, table)
+
+    def writes(self) -> list[Callable[[], object]]:
+        """The independent steps that bring the tables and the key positions up to date."""
+        if not self.touched:
+            return []
+        return [self._write_positions, *(partial(self._write_table, t) for t in self.touched)]
+
+    def _write_positions(self) -> None:
+        self.draft.patch(self.replica.stored(KEY_POSITIONS), overwrite(self.fresh, KEY))
+
+    def _write_table(self, table: Table) -> None:
+        draft, stored, patch = self.draft, self.replica.stored(table), self.patch(table)
+        if table not in self.truncated:
+            draft.patch(stored, patch)
+        elif not draft.base.has(self.replica.stored(KEY_POSITIONS)):
+            draft.replace(stored, patch.add)
+        else:
+            # A truncate that comes late spares the rows of the changes that overtook it.
+            spared = (
+                of_tables(self.before(KEY_POSITIONS), [table])
+                .where(self.replica.after_truncate(draft, table))
+                .selectExpr(f"row_key AS `{table.key}`")
+            )
+            survivors = self.before(table).join(spared, table.key, "left_semi")
+            draft.replace(stored, patch.apply(survivors))
+
 
-    Applying the same feed again, or a longer one, is harmless. For changes that arrive out of
-    order over several calls, use `rowkeeper.streaming.replica`.
-    """
+def catch_up(warehouse: Warehouse, feed: DataFrame, tables: Sequence[Table]) -> None:
+    """Apply a batch of changes to the tables, as one commit that also records their positions."""
     with Scratch(warehouse.spark) as scratch, warehouse.commit() as draft:
-        net = scratch.save(net_changes(changes_of(feed, tables)), position_metrics(tables))
-
-        def apply(table: Table) -> None:
-            patch = table_patch(net.rows, table)
-            if net.metrics[f"truncate_seq/{table.name}"] is None:
-                draft.patch(table, patch)
-            else:
-                draft.replace(table, patch.add)
-            record_position(draft, table, net.metrics[f"last_seq/{table.name}"])
-
-        changed = [t for t in tables if net.metrics[f"last_seq/{t.name}"] is not None]
-        concurrently(warehouse.spark, *(partial(apply, table) for table in changed))
+        Replica(tables).apply(draft, scratch, feed)

@@ -8,7 +8,7 @@ from rowkeeper import open_tables
 from rowkeeper.operators import audits, manifest, runs, sequences
 from rowkeeper.operators.keyed import union_all
 from rowkeeper.operators.stacked import by_table, stack
-from rowkeeper.sources.layouts import stored_columns
+from rowkeeper.sources.layouts import stored_schemas
 from rowkeeper.tables import (
     BUSINESS_COLUMNS,
     COMMENTS,
@@ -44,8 +44,8 @@ def max_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns, bytes and primary key of each table. One without a key cannot replicate."""
     stored = open_tables(spark, data_dir)
-    columns = stored_columns(stored, LOAD_TABLES)
-    column_count = by_table(LOAD_TABLES, lambda table: str(len(columns[table])))
+    schemas = stored_schemas(stored, LOAD_TABLES)
+    column_count = by_table(LOAD_TABLES, lambda table: str(len(schemas[table])))
     return (
         audits.table_sizes(stored, LOAD_TABLES)
         .selectExpr("table_name", "row_count", f"{column_count} AS column_count", "size_bytes")

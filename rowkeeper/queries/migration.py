@@ -10,8 +10,8 @@ from rowkeeper.operators.monitoring import canary_outcomes
 from rowkeeper.operators.stacked import StackedTables, stack, unstack
 from rowkeeper.plans.cutover import validate_cutover
 from rowkeeper.plans.ids import sync_sequences
+from rowkeeper.plans.initial_copy import copy_report, copy_tables
 from rowkeeper.plans.migration import migrate
-from rowkeeper.plans.replication import copy_report, copy_tables
 from rowkeeper.runtime import work_folder
 from rowkeeper.tables import PUBLISHED, RUN_LOG, SCHEMA_MANIFEST, SYNC_STATE, TARGET_ROWS
 

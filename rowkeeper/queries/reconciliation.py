@@ -9,8 +9,8 @@ from rowkeeper.operators import drift, fingerprints
 from rowkeeper.operators.changes import changes_of, net_changes
 from rowkeeper.operators.keyed import union_all
 from rowkeeper.operators.stacked import KEY, StackedTables, stack
+from rowkeeper.plans.initial_copy import copy_tables
 from rowkeeper.plans.reconciliation import reconcile, repair
-from rowkeeper.plans.replication import copy_tables
 from rowkeeper.runtime import work_folder, write_result
 from rowkeeper.tables import CHANGE_FEED, PUBLISHED, TARGET_ROWS
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from rowkeeper import Warehouse, open_tables
 from rowkeeper.operators.keyed import union_all
 from rowkeeper.operators.stacked import stack
-from rowkeeper.plans.replication import copy_tables
+from rowkeeper.plans.initial_copy import copy_tables
 from rowkeeper.runtime import work_folder
 from rowkeeper.schema import TableReader
 from rowkeeper.streaming import enrichment, lag, raw_ingest, replica, snapshot, user_history

@@ -7,23 +7,38 @@ from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from rowkeeper.errors import VerificationFailed
 from rowkeeper.functions.literals import literal_rows
 from rowkeeper.operators.evolve import evolve
 from rowkeeper.operators.keyed import union_all
+from rowkeeper.operators.manifest import manifest_of, schema_drift
 from rowkeeper.runtime import concurrently
 from rowkeeper.schema import Table
 from rowkeeper.sources.warehouse import StoredTables
 
 
-def stored_columns(stored: StoredTables, tables: Sequence[Table]) -> dict[Table, list[str]]:
-    """The columns in each table's files, or the declared ones if it has no files yet."""
+def stored_schemas(stored: StoredTables, tables: Sequence[Table]) -> dict[Table, StructType]:
+    """The schema of each table's files, or the declared one if it has no files yet."""
 
-    def columns(table: Table) -> list[str]:
+    def schema(table: Table) -> StructType:
         paths = stored.paths(table)
-        return stored.spark.read.parquet(*paths).columns if paths else table.columns
+        return (stored.spark.read.parquet(*paths) if paths else stored.read(table)).schema
 
-    return dict(zip(tables, concurrently(stored.spark, *(partial(columns, t) for t in tables))))
+    return dict(zip(tables, concurrently(stored.spark, *(partial(schema, t) for t in tables))))
+
+
+def require_declared_schemas(stored: StoredTables, tables: Sequence[Table]) -> None:
+    """Raise `VerificationFailed` unless the files have the declared columns, order and types.
+
+    Reading with a declared schema would fill a renamed or missing column with nulls, silently.
+    """
+    declared = {table: stored.read(table).schema for table in tables}
+    manifest = manifest_of(stored.spark, source=stored_schemas(stored, tables), target=declared)
+    if drifted := schema_drift(manifest).where("verdict != 'same'").collect():
+        names = sorted(f"{row.table_name}.{row.column_name}" for row in drifted)
+        raise VerificationFailed(f"not stored as declared: {', '.join(names)}")
 
 
 def find_layouts(spark: SparkSession, root: str, table: Table) -> dict[str, list[str]]:

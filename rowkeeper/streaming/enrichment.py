@@ -12,10 +12,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rowkeeper.operators.enrich import comment_counts, enrich_posts
 from rowkeeper.operators.keyed import Patch, union_all
+from rowkeeper.plans.replication import Delivery, Replica
 from rowkeeper.runtime import Scratch, concurrently
 from rowkeeper.schema import Field, Table
 from rowkeeper.sources.warehouse import Draft, Warehouse
-from rowkeeper.streaming.replica import Delivery, Replica
 from rowkeeper.streaming.sink import into_warehouse
 from rowkeeper.tables import BUSINESS_COLUMNS, COMMENTS, POSTS, STAGE, USERS
 

@@ -1,126 +1,21 @@
-"""Tables that follow a change feed, whatever the order in which its changes arrive.
-
-Beside the tables, a replica remembers the last `seq` of every key that was ever changed, deleted
-keys included, and the last truncate of every table. A change counts only if it is newer than both.
-So a late or repeated change neither overwrites a newer row nor revives a removed one.
-"""
+"""Copies of tables that follow a streaming change feed."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from rowkeeper.operators.changes import changes_of, table_patch
-from rowkeeper.operators.keyed import Patch, last_per_key, overwrite
-from rowkeeper.operators.stacked import KEY, by_table, of_tables
-from rowkeeper.plans.replication import position_metrics, record_position
-from rowkeeper.runtime import Scratch, concurrently
-from rowkeeper.schema import Field, Table
-from rowkeeper.sources.warehouse import Draft, Version, Warehouse
+from rowkeeper.plans.replication import Replica
+from rowkeeper.schema import Table
+from rowkeeper.sources.warehouse import Warehouse
 from rowkeeper.streaming.sink import into_warehouse
 
-KEY_POSITIONS = Table(
-    "key_positions", (Field("table_name"), Field("row_key", "bigint"), Field("seq", "bigint"))
-)
-
-
-@dataclass(frozen=True)
-class Replica:
-    """Copies of a feed's tables. With a `prefix` for their names, several can share a warehouse."""
-
-    tables: Sequence[Table]
-    prefix: str = ""
-
-    def stored(self, table: Table) -> Table:
-        """The warehouse table that holds the copy."""
-        return replace(table, name=self.prefix + table.name)
-
-    def after_truncate(self, version: Version, table: Table) -> str:
-        """SQL for whether a `seq` lies after the table's last known truncate."""
-        seq = version.notes.get(f"truncated_at/{self.stored(table).name}")
-        return "true" if seq is None else f"seq > {seq:d}"
-
-    def receive(self, draft: Draft, scratch: Scratch, feed: DataFrame) -> Delivery:
-        """Sort out a micro-batch, and note the new positions of its tables in the draft."""
-        changes = changes_of(feed, self.tables).drop("committed_at", "received_at")
-        latest = scratch.save(last_per_key(changes, KEY, ["seq"]), position_metrics(self.tables))
-        touched = [t for t in self.tables if latest.metrics[f"last_seq/{t.name}"] is not None]
-        truncated = []
-        for table in touched:
-            record_position(draft, self.stored(table), latest.metrics[f"last_seq/{table.name}"])
-            note = f"truncated_at/{self.stored(table).name}"
-            seq = latest.metrics[f"truncate_seq/{table.name}"]
-            if seq is not None and (note not in draft.notes or seq > draft.notes[note]):
-                draft.notes[note] = seq
-                truncated.append(table)
-
-        survives = by_table(self.tables, partial(self.after_truncate, draft))
-        fresh = latest.rows.where(f"op != 'T' AND {survives}")
-        positions = self.stored(KEY_POSITIONS)
-        if touched and draft.has(positions):
-            # The batch is the small side of both joins, so the positions need not be shuffled.
-            known = draft.read(positions).withColumnRenamed("seq", "known_seq")
-            outdated = known.join(fresh, KEY).where("seq <= known_seq").select("seq")
-            skipped = scratch.save(outdated, {"rows": "count(*)"})
-            if skipped.metrics["rows"]:
-                fresh = fresh.join(skipped.rows, "seq", "left_anti")
-        return Delivery(self, draft, fresh, touched, truncated)
-
-
-@dataclass(frozen=True)
-class Delivery:
-    """What one micro-batch really changes, after late and repeated changes are taken out."""
-
-    replica: Replica
-    draft: Draft
-    fresh: DataFrame
-    touched: list[Table]
-    truncated: list[Table]
-
-    def before(self, table: Table) -> DataFrame:
-        """A table's copy as it was before this batch."""
-        return self.draft.base.read(self.replica.stored(table))
-
-    def patch(self, table: Table) -> Patch:
-        """The batch's inserts, updates and deletes of one table."""
-        return table_patch(self.fresh, table)
-
-    def writes(self) -> list[Callable[[], object]]:
-        """The independent steps that bring the tables and the key positions up to date."""
-        if not self.touched:
-            return []
-        return [self._write_positions, *(partial(self._write_table, t) for t in self.touched)]
-
-    def _write_positions(self) -> None:
-        positions = self.replica.stored(KEY_POSITIONS)
-        self.draft.create(positions)
-        self.draft.patch(positions, overwrite(self.fresh, KEY))
-
-    def _write_table(self, table: Table) -> None:
-        draft, stored, patch = self.draft, self.replica.stored(table), self.patch(table)
-        if table not in self.truncated:
-            draft.patch(stored, patch)
-        elif not draft.base.has(self.replica.stored(KEY_POSITIONS)):
-            draft.replace(stored, patch.add)
-        else:
-            # A truncate that comes late spares the rows of the changes that overtook it.
-            spared = (
-                of_tables(self.before(KEY_POSITIONS), [table])
-                .where(self.replica.after_truncate(draft, table))
-                .selectExpr(f"row_key AS `{table.key}`")
-            )
-            survivors = self.before(table).join(spared, table.key, "left_semi")
-            draft.replace(stored, patch.apply(survivors))
-
 
 def replicate(feed: DataFrame, warehouse: Warehouse, tables: Sequence[Table]) -> DataStreamWriter:
-    """Keep a warehouse's copies of `tables` in step with a streaming change feed."""
-
-    def fold(draft: Draft, scratch: Scratch, batch: DataFrame) -> None:
-        concurrently(draft.spark, *Replica(tables).receive(draft, scratch, batch).writes())
+    """Keep a warehouse's copies of `tables` current, recording each one's position per batch.
 
-    return into_warehouse(feed, warehouse, fold)
+    The stream shares its positions with `catch_up`, so it can take over where a migration ended.
+    """
+    return into_warehouse(feed, warehouse, Replica(tables).apply)

@@ -6,7 +6,7 @@ import pytest
 
 from rowkeeper import Warehouse
 from rowkeeper.errors import RejectedFetch, RevertConflict
-from rowkeeper.operators.runs import Run
+from rowkeeper.operators.runs import Run, finish_runs, start_runs
 from rowkeeper.plans import maintenance
 from rowkeeper.plans.extract import extract
 from rowkeeper.plans.load import load_backlog, run_load
@@ -25,7 +25,7 @@ from rowkeeper.tables import (
     SNAPSHOT,
     STAGE,
 )
-from tests.samples import comment, fetch, post, user
+from tests.samples import NOON, comment, fetch, post, user
 from tests.support import frame, values
 
 # Post 3 has no user and comment 3 has no post.
@@ -75,6 +75,19 @@ def loaded(warehouse, after_first_run):
     return warehouse
 
 
+def test_several_runs_start_and_finish_at_once(spark):
+    log = frame(spark, RUN_LOG, [(1, "old", "FAILED", NOON, NOON, "broke"), (2, "other", "ODD")])
+    starts = frame(spark, RUN_LOG, [(3, "old", None, NOON), (4, "new", None, NOON)])
+    log = start_runs(log, starts.select("id", "run_id", "started_at")).apply(log)
+    ends = frame(spark, RUN_LOG, [(0, run, "SUCCESS", None, NOON, "ok") for run in ("new", "none")])
+    log = finish_runs(log, ends.drop("id", "started_at")).apply(log)
+    assert values(log, "id", "run_id", "status", "message") == [
+        (1, "old", "STARTED", None),
+        (2, "other", "ODD", None),
+        (4, "new", "SUCCESS", "ok"),
+    ]
+
+
 def test_first_run_enriches_and_hashes_the_posts_that_have_a_user(loaded):
     assert values(loaded.read(SNAPSHOT), "post_id", "comment_count", "row_hash") == [
         (1, 2, "2f9ad39938dc81e345f3c1a182b9dfdd91eabde8bf1ffe717e433b134d778afa"),

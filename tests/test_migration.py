@@ -10,9 +10,10 @@ from rowkeeper.operators.sequences import safe_states
 from rowkeeper.operators.stacked import stack
 from rowkeeper.plans.cutover import validate_cutover
 from rowkeeper.plans.ids import next_id
+from rowkeeper.plans.initial_copy import copy_tables
 from rowkeeper.plans.migration import migrate
 from rowkeeper.plans.reconciliation import reconcile, repair
-from rowkeeper.plans.replication import applied_seq, copy_tables
+from rowkeeper.plans.replication import applied_seq
 from rowkeeper.schema import export_table
 from rowkeeper.tables import CHANGE_FEED, ID_SEQUENCES, POSTS, PUBLISHED, RUN_LOG, STAGE, USERS
 from tests.awkward_tables import write_awkward_tables

@@ -10,13 +10,14 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from rowkeeper import Field, Table
+from rowkeeper import Field, Table, TableFolder
+from rowkeeper.errors import VerificationFailed
 from rowkeeper.operators.runs import Run
 from rowkeeper.plans.stage import stage_in_database
 from rowkeeper.sources.api import ApiClient, fetch_payloads
 from rowkeeper.sources.database import Database
 from rowkeeper.sources.json_files import load_payload_files
-from rowkeeper.sources.layouts import upgrade_table
+from rowkeeper.sources.layouts import require_declared_schemas, upgrade_table
 from rowkeeper.tables import COMMENTS, POST_RECORDS, POSTS, STAGE, USERS
 from tests.samples import post
 from tests.support import frame, save, values
@@ -99,6 +100,14 @@ def test_old_layouts_are_upgraded_even_in_a_mixed_folder(spark, tmp_path):
     assert values(again) == [(*row[:-1], False) for row in rows]
 
 
+def test_files_that_are_not_as_declared_are_refused(spark, tmp_path):
+    written = Table("numbers", (Field("id", "int"), Field("name")))
+    save(tmp_path / "numbers.parquet", written, [])
+    require_declared_schemas(TableFolder(spark, str(tmp_path)), [written])
+    with pytest.raises(VerificationFailed, match="numbers.id, numbers.label, numbers.name"):
+        require_declared_schemas(TableFolder(spark, str(tmp_path)), [NUMBERS])
+
+
 @pytest.fixture
 def database_url(spark, tmp_path):
     """An empty Derby database in the memory of Spark's own JVM."""

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rowkeeper.plans.replication import applied_seq
+from rowkeeper.plans.replication import applied_seq, catch_up
 from rowkeeper.streaming import enrichment, lag, raw_ingest, replica, snapshot, user_history
 from rowkeeper.streaming.replay import read_landing
 from rowkeeper.streaming.sink import drain
@@ -18,7 +18,7 @@ from rowkeeper.tables import (
     USERS,
 )
 from tests.samples import change, comment, post, response
-from tests.support import fill, save, values
+from tests.support import fill, frame, save, values
 
 
 class Landing:
@@ -61,6 +61,15 @@ def test_late_changes_neither_overwrite_nor_revive(warehouse, tmp_path):
     assert applied_seq(warehouse.current(), POSTS) == 21
 
 
+def test_a_stream_takes_over_from_a_batch_catch_up(spark, warehouse, tmp_path):
+    fill(warehouse, tmp_path, {POSTS: []})
+    insert, delete = change(1, "I", POSTS, 1), change(2, "D", POSTS, 1)
+    catch_up(warehouse, frame(spark, CHANGE_FEED, [insert, delete]), [POSTS])
+    feed = Landing(warehouse, tmp_path, CHANGE_FEED, _replicate_posts)
+    feed.deliver(insert, change(3, "I", POSTS, 2))
+    assert values(warehouse.read(POSTS), "id") == [(2,)]
+
+
 @pytest.mark.parametrize("published", [False, True])
 def test_a_crash_around_the_commit_neither_loses_nor_doubles(warehouse, tmp_path, published):
     fill(warehouse, tmp_path, {COMMENTS: [(1, 7), (2, 7), (3, 8)]})
