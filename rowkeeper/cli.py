@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowkeeper import Table, Warehouse, open_tables
 from rowkeeper.errors import RowkeeperError
-from rowkeeper.operators.runs import Run
+from rowkeeper.operators import drift
+from rowkeeper.operators.runs import FAILED, Run
 from rowkeeper.operators.stacked import stack
 from rowkeeper.plans import load, maintenance, migration, publish, reconciliation, stage
 from rowkeeper.queries.catalog import all_queries
@@ -53,6 +54,13 @@ STREAMS = {
     "raw-tables": (raw_ingest.ingest_responses, API_RESPONSES),
 }
 
+DIFFS = {
+    "rows": drift.row_differences,
+    "columns": drift.column_drift,
+    "ranges": drift.drift_ranges,
+    "sample": drift.sampled_drift,
+}
+
 
 def _epoch_micros(text: str) -> int:
     instant = datetime.fromisoformat(text)
@@ -111,6 +119,8 @@ def _fetch(spark: SparkSession, args: Namespace) -> None:
     kept = ["response_id", "run_id", "dataset"]
     landed = fetch_payloads(addresses, f"{args.landing}/{run.id}", client, kept)
     landed.select("run_id", "dataset", "http_status", "outcome").show(truncate=False)
+    if not landed.where("outcome != 'ok'").isEmpty():
+        raise RowkeeperError(f"some requests of fetch {run.id} failed")
 
 
 def _responses(spark: SparkSession, path: str) -> DataFrame:
@@ -127,7 +137,10 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 def _backlog(spark: SparkSession, args: Namespace) -> None:
     """Load every landed fetch that is not dealt with yet, each as a run of its own."""
     warehouse, responses = Warehouse(spark, args.warehouse), _responses(spark, args.responses)
-    load.load_backlog(warehouse, responses, quarantine=args.quarantine, on_revert=args.on_revert)
+    options = {"quarantine": args.quarantine, "on_revert": args.on_revert}
+    statuses = load.load_backlog(warehouse, responses, **options)
+    if refused := [run_id for run_id, status in statuses.items() if status == FAILED]:
+        raise RowkeeperError(f"refused fetches: {', '.join(refused)}")
 
 
 def _stage(spark: SparkSession, args: Namespace) -> None:
@@ -186,16 +199,33 @@ def _migrate(spark: SparkSession, args: Namespace) -> None:
     report.show(truncate=False)
 
 
-def _reconcile(spark: SparkSession, args: Namespace) -> None:
-    """Compare source and target by count and content, and fail if any table differs."""
+def _sides(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
     source, target = open_tables(spark, args.source), open_tables(spark, args.target)
     theirs = target.read(TARGET_ROWS) if args.export else stack(target, args.tables)
+    return stack(source, args.tables), theirs
+
+
+def _reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Compare source and target by count and content, and fail if any table differs."""
     path = args.report or work_folder(spark, "reconciliation")
-    report = reconciliation.reconcile(stack(source, args.tables), theirs, args.tables, path)
+    report = reconciliation.reconcile(*_sides(spark, args), args.tables, path)
     report.show(truncate=False)
     reconciliation.require_pass(report)
 
 
+def _diff(spark: SparkSession, args: Namespace) -> None:
+    """Show where a target differs from its source."""
+    _output(DIFFS[args.by](*_sides(spark, args), args.tables), args)
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Make a warehouse equal to its source with the fewest changes, and keep those in CHANGES."""
+    source = stack(open_tables(spark, args.source), args.tables)
+    target = Warehouse(spark, args.warehouse)
+    changes = reconciliation.repair(source, target, args.tables, args.changes)
+    changes.groupBy("table_name", "op").count().show(truncate=False)
+
+
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the Parquet files that appear in a folder."""
     job, layout = STREAMS[args.job]
@@ -213,7 +243,8 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the ready-made queries.")
 
-    run, revert, quarantine, output, tables = (ArgumentParser(add_help=False) for _ in range(5))
+    shared = (ArgumentParser(add_help=False) for _ in range(6))
+    run, revert, quarantine, output, tables, export = shared
     run.add_argument("--run-id", help="default: a new random id")
     run.add_argument("--run-time", type=_epoch_micros, help="ISO time; UTC if it names no offset")
     revert.add_argument("--on-revert", choices=("version", "error"), default="version")
@@ -221,6 +252,7 @@ def _parser() -> ArgumentParser:
     output.add_argument("--output", help="write the whole result to this new Parquet folder")
     output.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
     tables.add_argument("--tables", nargs="+", type=_published_table, default=PUBLISHED)
+    export.add_argument("--export", action="store_true", help="the target is one stacked export")
 
     def command(action: Callable, places: str, *options: ArgumentParser) -> ArgumentParser:
         name, text = action.__name__.strip("_").replace("_", "-"), action.__doc__
@@ -246,9 +278,11 @@ def _parser() -> ArgumentParser:
     command(_recluster, "warehouse", tables)
     migrate = command(_migrate, "source destination", tables)
     migrate.add_argument("--control", help="where feed, manifest and sync state lie, if elsewhere")
-    reconcile = command(_reconcile, "source target", tables)
-    reconcile.add_argument("--export", action="store_true", help="the target is one stacked export")
+    reconcile = command(_reconcile, "source target", tables, export)
     reconcile.add_argument("--report", help="keep the report in this new Parquet folder")
+    diff = command(_diff, "source target", tables, export, output)
+    diff.add_argument("--by", choices=DIFFS, default="rows")
+    command(_repair, "source warehouse changes", tables)
     stream = command(_follow, "warehouse landing checkpoint")
     stream.add_argument("--job", choices=STREAMS, required=True)
     stream.add_argument("--every", help="keep running, with a batch every '5 minutes' or so")

@@ -98,9 +98,9 @@ def with_truncates(
     truncates = changes.where("op = 'T'").select(*place).distinct()
     found = sorted(truncates.take(max_inlined + 1))
     if len(found) > max_inlined:
-        marks = truncates.selectExpr("*", "seq AS _truncate")
+        marks = truncates.selectExpr("*", "0L AS row_key", "seq AS _truncate")
         merged = rows.unionByName(marks, allowMissingColumns=True)
-        scanned = KeyOrder.of(merged, ["table_name"], ["seq"]).scan(
+        scanned = KeyOrder.of(merged, ["table_name"], ["seq", "row_key"]).scan(
             merged,
             previous={"truncate_before": "_truncate"},
             following={"truncate_after": "_truncate"},

@@ -68,12 +68,12 @@ def merge_actions(
 
 
 def _staged_rows(batch: DataFrame, actions: DataFrame, key: str, has_copies: bool) -> DataFrame:
-    """One staged row per action. Only keys that were staged repeatedly are shuffled for that."""
+    """One staged row per action. The keys that were staged once need no shuffle for that."""
     single = batch.join(actions.where("copies = 1"), key, "left_semi")
     if not has_copies:
         return single
-    repeated = batch.join(actions.where("copies > 1"), key, "left_semi")
-    return single.union(repeated.distinct())
+    # While the repeated keys can be broadcast, Spark moves their join below the `distinct`.
+    return single.union(batch.distinct().join(actions.where("copies > 1"), key, "left_semi"))
 
 
 def snapshot_patch(

@@ -12,6 +12,8 @@ from rowkeeper.functions.times import MICROS_PER_SECOND, micros_between, utc_hou
 from rowkeeper.operators.changes import changes_of
 from rowkeeper.operators.ordering import KeyOrder
 from rowkeeper.operators.sketches import quantiles
+from rowkeeper.operators.stacked import of_tables
+from rowkeeper.schema import Table
 from rowkeeper.tables import RUN_LOG
 
 CANARY_PREFIX = "region-migration-canary-"
@@ -29,13 +31,17 @@ SYNC_STATES = {
 _LAG_US = micros_between("committed_at", "received_at")
 
 
-def replication_status(sync_state: DataFrame, changes: DataFrame, target: DataFrame) -> DataFrame:
+def replication_status(
+    sync_state: DataFrame, feed: DataFrame, target: DataFrame, tables: Sequence[Table]
+) -> DataFrame:
     """Per table of `sync_state`: what was received, what is pending, and the target's size."""
     is_pending = "applied_seq IS NULL OR seq > applied_seq"
+    positions = of_tables(sync_state, tables).select("table_name", "applied_seq")
     progress = (
-        changes.select("table_name", "seq", "committed_at", "received_at")
+        changes_of(feed, tables)
+        .select("table_name", "seq", "committed_at", "received_at")
         .distinct()
-        .join(sync_state.select("table_name", "applied_seq"), "table_name")
+        .join(F.broadcast(positions), "table_name")  # At most one row per table.
         .groupBy("table_name")
         .agg(
             F.expr("max(seq) AS received_seq"),

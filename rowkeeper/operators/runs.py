@@ -115,7 +115,8 @@ def select_run(rows: DataFrame, run_column: str, run_id: str | None) -> DataFram
 
 def drop_run(spark: SparkSession, run_column: str, run_id: str | None) -> Patch:
     """Drop the rows of one run."""
-    return Patch(drop=literal_rows(spark, [{run_column: run_id}], f"`{run_column}` string"))
+    one_row = literal_rows(spark, [{run_column: run_id}], f"`{run_column}` string")
+    return Patch(drop=F.broadcast(one_row))
 
 
 def purge_completed(log: DataFrame, run_column: str, current_run_id: str | None) -> Patch:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable, Sequence
-from contextlib import suppress
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -19,15 +19,11 @@ from rowkeeper.plans.stage import purge_stage, stage_run
 from rowkeeper.runtime import Scratch, concurrently
 from rowkeeper.schema import Dataset
 from rowkeeper.sources.warehouse import Warehouse
-from rowkeeper.tables import DATASETS, LOAD_TABLES, RUN_COUNTS
+from rowkeeper.tables import DATASETS, LOAD_TABLES, RUN_COUNTS, RUN_LOG
 
 log = logging.getLogger(__name__)
 
 
-def _log_step(step: str) -> None:
-    log.info("%s", step)
-
-
 def run_load(
     warehouse: Warehouse,
     responses: DataFrame,
@@ -36,7 +32,7 @@ def run_load(
     datasets: Sequence[Dataset] = DATASETS,
     quarantine: bool = False,
     on_revert: OnRevert = "version",
-    on_step: Callable[[str], None] = _log_step,
+    on_step: Callable[[str], None] | None = None,
 ) -> dict[str, int]:
     """Load `responses` as one logged run and return its counts.
 
@@ -51,26 +47,31 @@ def run_load(
     def now_us() -> int:
         return run.time_us + (time.monotonic_ns() - began) // 1000
 
+    def reached(step: str) -> None:
+        log.info("run %s: %s", run.id, step)
+        if on_step:
+            on_step(step)
+
     with warehouse.commit() as draft:
         for table in LOAD_TABLES:
             draft.create(table)
         log_start(draft, run)
     try:
-        on_step("started")
+        reached("started")
         _, counts = concurrently(
             spark,
             lambda: purge_stage(warehouse, run.id),
             lambda: extract(warehouse, responses, run, datasets=datasets, quarantine=quarantine),
         )
-        on_step("extracted")
+        reached("extracted")
         counts["staged_rows"] = stage_run(warehouse, run)
-        on_step("staged")
+        reached("staged")
         with Scratch(spark) as scratch, warehouse.commit() as draft:
             merge = Merge.decide(draft, scratch, run.id, on_revert)
             counts |= merge.counts
             concurrently(
                 spark,
-                lambda: merge.write(after_snapshot=lambda: on_step("snapshot written")),
+                lambda: merge.write(after_snapshot=lambda: reached("snapshot written")),
                 lambda: log_finish(draft, run.id, SUCCESS, summary(counts), now_us()),
                 lambda: record_counts(draft, run.id, counts),
             )
@@ -95,16 +96,25 @@ def _log_failure(warehouse: Warehouse, run: Run, error: Exception, time_us: int)
         log.exception("could not log the failure of run %s", run.id)
 
 
-def load_backlog(warehouse: Warehouse, responses: DataFrame, **options: object) -> list[Run]:
-    """Load each fetch that has not been dealt with as a run of its own, oldest first.
+def waiting_fetches(warehouse: Warehouse, responses: DataFrame) -> list[Run]:
+    """The fetches that have neither succeeded nor been refused for their content, oldest first."""
+    warehouse.create_missing([RUN_LOG, RUN_COUNTS])
+    succeeded = warehouse.read(RUN_LOG).where(f"status = '{SUCCESS}'").select("run_id")
+    finished = succeeded.union(warehouse.read(RUN_COUNTS).select("run_id"))
+    return in_run_order(fetch_times(responses).join(finished, "run_id", "left_anti"))
+
+
+def load_backlog(warehouse: Warehouse, responses: DataFrame, **options: Any) -> dict[str, str]:
+    """Load each waiting fetch as a run of its own, and return the status of each run made.
 
     A fetch that is refused for its content stays FAILED and does not hold up later ones. Any other
-    error stops the backlog, and the next call goes on with that fetch. Returns the runs made.
+    error stops the backlog, and the next call goes on with that fetch.
     """
-    warehouse.create_missing([*LOAD_TABLES, RUN_COUNTS])
-    waiting = fetch_times(responses).join(warehouse.read(RUN_COUNTS), "run_id", "left_anti")
-    fetches = in_run_order(waiting)
-    for fetch in fetches:
-        with suppress(RejectedFetch):
+    statuses = {}
+    for fetch in waiting_fetches(warehouse, responses):
+        try:
             run_load(warehouse, of_fetch(responses, fetch), fetch, **options)
-    return fetches
+            statuses[fetch.id] = SUCCESS
+        except RejectedFetch:
+            statuses[fetch.id] = FAILED
+    return statuses

@@ -78,6 +78,7 @@ def verify(
     expected = apply_changes(row_digests(stack(source, tables), tables), changes)
     arrived = row_digests(stack(destination, tables), tables)
     require_pass(compare_fingerprints(side_fingerprints(expected, arrived, tables)))
+    log.info("verified %s", ", ".join(table.name for table in tables))
 
 
 def _secure_sequences(

@@ -64,8 +64,8 @@ def change_feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def replication_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table: how far replication has come, what is pending, and how many rows arrived."""
     stored = open_tables(spark, data_dir)
-    sync_state, target = stored.read(SYNC_STATE), stored.read(TARGET_ROWS)
-    return monitoring.replication_status(sync_state, _changes(stored), target)
+    sync_state, feed, target = map(stored.read, (SYNC_STATE, CHANGE_FEED, TARGET_ROWS))
+    return monitoring.replication_status(sync_state, feed, target, PUBLISHED)
 
 
 def canary_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,6 +79,7 @@ class Scratch:
 
     A result that several steps use is written to shared storage rather than cached. It then
     survives the loss of executors, and Spark knows its real size when it picks a join strategy.
+    Spark can also split a skewed join with it, which it cannot do with a fresh aggregate.
     """
 
     def __init__(self, spark: SparkSession):

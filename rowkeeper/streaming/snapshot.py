@@ -1,8 +1,8 @@
 """A snapshot that follows a stream of staged rows, by their load time rather than their arrival.
 
 A post's row is its latest staged row whose hash differs from the one before it. A late row can
-make another row the deciding one, so the job keeps all candidates: the rows staged after the
-post's original row, and that row itself.
+make another row the deciding one, so the job keeps every staged row and the snapshot it started
+from. Rows that were staged no later than a post's original row never count.
 """
 
 from __future__ import annotations
@@ -24,36 +24,49 @@ CANDIDATES = replace(SNAPSHOT, name="snapshot_candidates", key=None)
 
 _KEY = SNAPSHOT.key
 _LOAD_ORDER = ["loaded_at_epoch_ms", "loaded_run_id"]
+_VERSION = [_KEY, *_LOAD_ORDER]
 
 
-def _deciding_rows(candidates: DataFrame) -> DataFrame:
-    """Per post, the last candidate that changed the hash. Only keys and hashes are sorted."""
-    hashes = candidates.select(_KEY, *_LOAD_ORDER, "row_hash")
-    order = KeyOrder.of(hashes, [_KEY], _LOAD_ORDER)
-    compared = order.scan(hashes, previous={"earlier": "row_hash"})
-    turning = compared.where("earlier IS NULL OR earlier != row_hash").select(_KEY, *_LOAD_ORDER)
-    return candidates.join(last_per_key(turning, [_KEY], _LOAD_ORDER), turning.columns, "left_semi")
+def _with_originals(arrived: DataFrame, originals: DataFrame) -> DataFrame:
+    """Each post of a batch, with the lineage and hash of its original row if it has one."""
+    posts = arrived.select(_KEY).distinct()
+    found = originals.select(*_VERSION, "row_hash").join(posts, _KEY, "left_semi")
+    return posts.join(found, _KEY, "left")
+
+
+def _deciding_versions(candidates: DataFrame, posts: DataFrame) -> DataFrame:
+    """Per post, the lineage of the last row that changed the hash, and whether it `is_original`."""
+    later = (
+        candidates.join(posts.selectExpr(_KEY, "loaded_at_epoch_ms AS original_ms"), _KEY)
+        .where("original_ms IS NULL OR loaded_at_epoch_ms > original_ms")
+        .selectExpr(*_VERSION, "row_hash", "false AS is_original")
+    )
+    originals = posts.where("loaded_run_id IS NOT NULL").selectExpr("*", "true AS is_original")
+    versions = originals.unionByName(later)
+    order = KeyOrder.of(versions, [_KEY], _LOAD_ORDER)
+    compared = order.scan(versions, previous={"earlier": "row_hash"})
+    turning = compared.where("earlier IS NULL OR earlier != row_hash")
+    return last_per_key(turning.select(*_VERSION, "is_original"), [_KEY], _LOAD_ORDER)
 
 
 def _fold(draft: Draft, scratch: Scratch, staged: DataFrame) -> None:
     lineage = {"load_run_id": "loaded_run_id", "load_at_epoch_ms": "loaded_at_epoch_ms"}
-    identity = [_KEY, "loaded_run_id"]
+    identity, originals = [_KEY, "loaded_run_id"], draft.read(ORIGINAL_SNAPSHOT)
     arrived = scratch.save(staged.withColumnsRenamed(lineage).dropDuplicates(identity)).rows
-    posts = arrived.select(_KEY).distinct()
-    keeping = overwrite(arrived, identity)
-    known = draft.read(CANDIDATES).join(posts, _KEY, "left_semi")
-    originals = draft.read(ORIGINAL_SNAPSHOT).join(posts, _KEY, "left_semi")
-    newer = (
-        keeping.apply(known)
-        .join(originals.selectExpr(_KEY, "loaded_at_epoch_ms AS original_ms"), _KEY, "left")
-        .where("original_ms IS NULL OR loaded_at_epoch_ms > original_ms")
-        .drop("original_ms")
-    )
-    concurrently(
+    posts, _ = concurrently(
         draft.spark,
-        lambda: draft.patch(SNAPSHOT, Patch(posts, _deciding_rows(originals.unionByName(newer)))),
-        lambda: draft.patch(CANDIDATES, keeping),
+        lambda: scratch.save(_with_originals(arrived, originals)).rows,
+        lambda: draft.patch(CANDIDATES, overwrite(arrived, identity)),
+    )
+    # Deciding takes only keys and hashes. Whole rows are fetched for the posts that change.
+    candidates = draft.read(CANDIDATES)
+    deciding = _deciding_versions(candidates, posts)
+    changed = scratch.save(deciding.join(draft.read(SNAPSHOT), _VERSION, "left_anti")).rows
+    rows = originals.selectExpr("*", "true AS is_original").unionByName(
+        candidates.selectExpr("*", "false AS is_original")
     )
+    chosen = rows.join(changed, changed.columns, "left_semi")
+    draft.patch(SNAPSHOT, Patch(changed.select(_KEY), chosen))
 
 
 def maintain_snapshot(staged: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -56,7 +56,7 @@ def _fold(draft: Draft, scratch: Scratch, feed: DataFrame) -> None:
         if arrived.metrics["truncates"]:
             draft.replace(USER_HISTORY, _versions(users, changes))
             return
-        keys = arrived.rows.select("row_key").distinct()
+        keys = scratch.save(arrived.rows.select("row_key").distinct()).rows
         relevant = changes.join(keys, "row_key", "left_semi").unionByName(changes.where("op = 'T'"))
         affected = users.join(keys.toDF("id"), "id", "left_semi")
         versions = _versions(affected, scratch.save(relevant).rows)

@@ -2,9 +2,9 @@
 
 from rowkeeper import Warehouse
 from rowkeeper.cli import main
-from rowkeeper.tables import API_RESPONSES, SNAPSHOT
+from rowkeeper.tables import API_RESPONSES, POSTS, SNAPSHOT
 from tests.samples import fetch, post, user
-from tests.support import sample_dir, save, values
+from tests.support import fill, sample_dir, save, values
 
 
 def test_a_load_takes_run_id_time_and_locations(spark, tmp_path, capsys):
@@ -30,6 +30,21 @@ def test_reconcile_fails_on_any_difference(spark, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "report")), "overall_status") == [("FAIL",)] * 6
 
 
+def test_a_drifted_warehouse_is_shown_and_repaired(warehouse, tmp_path, capsys):
+    sides = [sample_dir("sf0.001"), fill(warehouse, tmp_path, {POSTS: [(-1,)]}).root]
+    posts = ["--tables", "posts_raw"]
+    assert main(["diff", *sides, *posts, "--rows", "100"]) == 0
+    assert "extra" in capsys.readouterr().out
+    assert main(["repair", *sides, str(tmp_path / "changes"), *posts]) == 0
+    assert main(["reconcile", *sides, *posts]) == 0
+
+
+def test_a_failed_fetch_is_landed_and_then_refused(spark, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "warehouse")
+    assert main(["fetch", "not-http://api.example.test", landing]) == 1
+    assert [main(["backlog", root, landing]) for _ in range(2)] == [1, 0]
+
+
 def test_every_query_says_what_it_is_for(capsys):
     assert main(["list"]) == 0
     assert all(len(line.split()) > 3 for line in capsys.readouterr().out.splitlines())

@@ -162,11 +162,11 @@ def test_a_failure_between_the_merges_shows_neither_and_a_restart_finishes_the_r
 
 def test_a_backlog_goes_on_with_the_first_unfinished_fetch(spark, loaded):
     refused, later = fetch("z", 2, posts="[]"), fetch("a", 3, **RENAME)
-    responses = frame(spark, API_RESPONSES, later + refused)
+    responses = frame(spark, API_RESPONSES, later + refused + fetch("r1", 1, **FIRST_FETCH))
     with pytest.raises(OSError):
         load_backlog(loaded, responses, on_step=_fail_at("extracted"))
-    assert [run.id for run in load_backlog(loaded, responses)] == ["a"]
-    assert load_backlog(loaded, responses) == []
+    assert load_backlog(loaded, responses) == {"a": "SUCCESS"}
+    assert load_backlog(loaded, responses) == {}
     assert values(loaded.read(RUN_LOG), "id", "run_id", "status")[1:] == [
         (2, "z", "FAILED"),
         (3, "a", "SUCCESS"),

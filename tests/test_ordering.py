@@ -54,7 +54,7 @@ def test_many_truncates_give_the_same_neighbours_as_few(spark):
     changes = spark.range(-50, 250).selectExpr(
         "id AS seq", "string(id % 4) AS table_name", "if(id % 14 = 0, 'T', 'U') AS op"
     )
-    rows = changes.where("op != 'T'")
+    rows = changes.where("op != 'T'").selectExpr("*", "7L AS row_key")
     inlined, ordered = (values(with_truncates(rows, changes, limit)) for limit in (100, 3))
     assert inlined == ordered
-    assert (32, "0", "U", 28, 56) in inlined and (33, "1", "U", None, None) in inlined
+    assert (32, "0", "U", 7, 28, 56) in inlined and (33, "1", "U", 7, None, None) in inlined
