@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One load compiles more classes than the default 100, so each run would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, every streaming query would compile them for a class loader of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
     # A write to a few partitions needs no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.streaming.stateStore.providerClass": (

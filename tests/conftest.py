@@ -6,18 +6,20 @@ from rowkeeper import Warehouse
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 from tests.support import sample_dir, start_session
 
+DEFAULT_TABLES = "sf0.01,awkward-1,empty"
+
 
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="sf0.01,awkward-1,empty",
+        default=DEFAULT_TABLES,
         help="the sets of tables on which the ready-made queries are tested, separated by commas",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        names = metafunc.config.getoption("--tables").split(",")
+        names = metafunc.config.getoption("--tables", DEFAULT_TABLES).split(",")
         metafunc.parametrize("data_dir", names, indirect=True, scope="session")
 
 

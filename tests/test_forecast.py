@@ -1,10 +1,11 @@
-"""The change forecast must not look past its cutoff."""
+"""The change forecast must be useful, and must not look past its cutoff."""
 
 import pytest
 
 from rowkeeper import TableFolder
 from rowkeeper.functions.times import MILLIS_PER_DAY
 from rowkeeper.plans.forecast import backtest
+from rowkeeper.queries.estimates import post_change_forecast
 from rowkeeper.tables import HISTORY
 from tests.support import sample_dir, values
 
@@ -18,3 +19,15 @@ def test_scores_do_not_depend_on_what_happens_after_the_cutoff(spark):
     scores = [dict(values(result.scores, "post_id", "probability")) for result in (real, other)]
     assert scores[0] == pytest.approx(scores[1])
     assert real.model_quality > real.baseline_quality > 0.5
+
+
+def test_forecast_beats_counting_recent_versions_on_held_out_days(spark):
+    scores = post_change_forecast(spark, sample_dir("sf0.1")).toPandas()
+    changed, unchanged = scores.changed.sum(), (~scores.changed).sum()
+
+    def quality(score):
+        wins = score.rank()[scores.changed].sum() - changed * (changed + 1) / 2
+        return wins / changed / unchanged
+
+    assert min(changed, unchanged) >= 200
+    assert quality(scores.probability) > quality(scores.recent_versions)

@@ -4,6 +4,7 @@ import hashlib
 import json
 import math
 from bisect import bisect_left, bisect_right
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from itertools import groupby
 
@@ -13,68 +14,78 @@ from pyspark.sql import functions as F
 
 from rowkeeper import TableFolder
 from rowkeeper.queries import (
-    auditing,
     auditing_sql,
     catalog,
-    estimates,
     estimates_sql,
-    ingestion,
     ingestion_sql,
-    loading,
     loading_sql,
-    merging,
     merging_sql,
-    reconciliation,
     reconciliation_sql,
-    upkeep,
     upkeep_sql,
 )
 from rowkeeper.tables import HISTORY, PUBLISHED
-from tests.support import assert_matches_sql, run_sql, sample_dir, values
+from tests.support import assert_matches_sql, run_sql, values
 
+QUERIES = catalog.all_queries()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
+HISTORIES = {
+    "load_backlog": loading_sql.BACKLOG_VERSIONS,
+    "merge_history": merging_sql.MERGED_VERSIONS,
+    "recover_unmerged_runs": upkeep_sql.RECOVERED_VERSIONS,
+}
 
-def _statement(query):
-    return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
 
+def of(*names):
+    """Run a test on the `result` of each named query."""
+    return pytest.mark.parametrize("name", names)
 
-EXACT = {name: query for name, query in catalog.all_queries().items() if _statement(query)}
 
+@pytest.fixture(scope="module")
+def running(spark, data_dir, request):
+    """The selected queries, run several at a time: one alone leaves most cores idle."""
+    tests = [item for item in request.session.items if "result" in item.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(QUERIES[name], spark, data_dir) for name in names}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(EXACT[name](spark, data_dir), _statement(EXACT[name]), data_dir)
 
+@pytest.fixture
+def result(running, name):
+    return running[name].result()
 
-@pytest.mark.parametrize(
-    ("query", "sql"),
-    [
-        pytest.param(loading.load_backlog, loading_sql.BACKLOG_VERSIONS, id="backlog"),
-        pytest.param(merging.merge_history, merging_sql.MERGED_VERSIONS, id="merge"),
-        pytest.param(upkeep.recover_unmerged_runs, upkeep_sql.RECOVERED_VERSIONS, id="recovery"),
-    ],
-)
-def test_history_gains_the_right_versions_under_new_ids(spark, data_dir, query, sql):
+
+@of(*STATEMENTS)
+def test_query_matches_its_sql(result, name, data_dir):
+    assert_matches_sql(result, STATEMENTS[name], data_dir)
+
+
+@of(*HISTORIES)
+def test_history_gains_the_right_versions_under_new_ids(spark, result, name, data_dir):
     last_id = TableFolder(spark, data_dir).read(HISTORY).selectExpr("max(id)").first()[0]
-    history = query(spark, data_dir)
     stored_id = F.when(F.col("id") <= F.lit(last_id), F.col("id"))
-    assert_matches_sql(history.withColumn("id", stored_id), sql, data_dir)
-    ids = values(history, "id")
+    assert_matches_sql(result.withColumn("id", stored_id), HISTORIES[name], data_dir)
+    ids = values(result, "id")
     assert len(ids) == len(set(ids))
 
 
-def test_first_load_numbers_its_versions_from_one(spark, data_dir):
-    history = loading.first_load(spark, data_dir)
-    without_ids = history.withColumn("id", F.expr("bigint(NULL)"))
+@of("first_load")
+def test_first_load_numbers_its_versions_from_one(result, data_dir):
+    without_ids = result.withColumn("id", F.expr("bigint(NULL)"))
     assert_matches_sql(without_ids, loading_sql.FIRST_LOAD_VERSIONS, data_dir)
-    ids = values(history, "id")
+    ids = values(result, "id")
     assert ids == [(n + 1,) for n in range(len(ids))]
 
 
-def test_run_log_has_each_fetch_with_its_counts(spark, data_dir):
-    runs = loading.load_run_log(spark, data_dir)
-    fixed = runs.drop("finished_at", "message")
+@of("load_run_log")
+def test_run_log_has_each_fetch_with_its_counts(result, data_dir):
+    fixed = result.drop("finished_at", "message")
     assert_matches_sql(fixed, loading_sql.BACKLOG_RUN_COUNTS, data_dir)
-    assert runs.where("message IS NULL OR (finished_at >= started_at) IS NOT TRUE").isEmpty()
+    assert result.where("message IS NULL OR (finished_at >= started_at) IS NOT TRUE").isEmpty()
 
 
 def _responses(data_dir):
@@ -82,34 +93,37 @@ def _responses(data_dir):
     return {row["response_id"]: row for row in rows}
 
 
-def test_split_records_keep_their_value(spark, data_dir):
-    records, responses = ingestion.split_payload_records(spark, data_dir), _responses(data_dir)
-    assert_matches_sql(records.drop("record"), ingestion_sql.SPLIT_RECORD_KEYS, data_dir)
-    for row in records.collect():
+@of("split_payload_records")
+def test_split_records_keep_their_value(result, data_dir):
+    responses = _responses(data_dir)
+    assert_matches_sql(result.drop("record"), ingestion_sql.SPLIT_RECORD_KEYS, data_dir)
+    for row in result.collect():
         assert json.loads(row.record) == json.loads(responses[row.response_id]["body"])[row.pos]
 
 
-def test_fetch_profile_shows_the_first_sound_record(spark, data_dir):
-    profile, responses = ingestion.profile_api_records(spark, data_dir), _responses(data_dir)
-    assert_matches_sql(profile.drop("first_record"), ingestion_sql.FETCH_PROFILE_COUNTS, data_dir)
+@of("profile_api_records")
+def test_fetch_profile_shows_the_first_sound_record(result, data_dir):
+    responses = _responses(data_dir)
+    assert_matches_sql(result.drop("first_record"), ingestion_sql.FETCH_PROFILE_COUNTS, data_dir)
     first = {}
     for row in run_sql(ingestion_sql.CHECK_RESPONSES, data_dir).sort_by("response_id").to_pylist():
         if row["verdict"] == "ok":
             record = json.loads(responses[row["response_id"]]["body"])[0]
             first.setdefault((row["run_id"], row["dataset"]), record)
-    for row in profile.collect():
+    for row in result.collect():
         assert json.loads(row.first_record or "null") == first.get((row.run_id, row.dataset))
 
 
-def test_inventory_reports_sizes_and_keys(spark, data_dir):
-    inventory = auditing.table_inventory(spark, data_dir)
-    fixed = inventory.drop("size_bytes")
+@of("table_inventory")
+def test_inventory_reports_sizes_and_keys(result, data_dir):
+    fixed = result.drop("size_bytes")
     assert_matches_sql(fixed, auditing_sql.INVENTORY_COUNTS_AND_KEYS, data_dir)
-    assert inventory.where("row_count > 0 AND size_bytes <= 0").isEmpty()
+    assert result.where("row_count > 0 AND size_bytes <= 0").isEmpty()
 
 
-def test_fingerprints_are_equal_exactly_where_the_rows_are(spark, data_dir):
-    rows = reconciliation.table_fingerprints(spark, data_dir).collect()
+@of("table_fingerprints")
+def test_fingerprints_are_equal_exactly_where_the_rows_are(result, data_dir):
+    rows = result.collect()
     found = {(row.side, row.table_name): row for row in rows}
     assert len(rows) == len(found) == 12
     for table in run_sql(reconciliation_sql.RECONCILE_TABLES, data_dir).to_pylist():
@@ -119,7 +133,8 @@ def test_fingerprints_are_equal_exactly_where_the_rows_are(spark, data_dir):
         assert len(bytes.fromhex(ours.fingerprint)) == 32
 
 
-def test_range_digests_can_be_recomputed_without_spark(spark, data_dir):
+@of("key_range_digests")
+def test_range_digests_can_be_recomputed_without_spark(result, data_dir):
     encoder = json.JSONEncoder(
         ensure_ascii=False, sort_keys=True, separators=(",", ":"), default=lambda t: t.isoformat()
     )
@@ -130,42 +145,46 @@ def test_range_digests_can_be_recomputed_without_spark(spark, data_dir):
             lines = [encoder.encode(row) + "\n" for row in rows]
             digest = hashlib.sha256("".join(lines).encode()).hexdigest()
             expected.append((table.name, start, len(lines), digest))
-    assert values(reconciliation.key_range_digests(spark, data_dir)) == sorted(expected)
+    assert values(result) == sorted(expected)
 
 
 def _tuples(sql, data_dir):
     return [tuple(row.values()) for row in run_sql(sql, data_dir).to_pylist()]
 
 
-def test_column_profile_is_close(spark, data_dir):
-    profile = values(estimates.approx_column_profile(spark, data_dir))
+@of("approx_column_profile")
+def test_column_profile_is_close(result, data_dir):
+    profile = values(result)
     exact = sorted(_tuples(estimates_sql.EXACT_COLUMN_PROFILE, data_dir))
     assert [row[:-1] for row in profile] == [row[:-1] for row in exact]
     for (*_, estimate), (*_, distinct) in zip(profile, exact):
         assert abs(estimate - distinct) <= (max(0.05 * distinct, 2) if distinct else 0)
 
 
-def test_split_points_are_keys_that_cut_evenly(spark, data_dir):
+@of("approx_key_split_points")
+def test_split_points_are_keys_that_cut_evenly(result, data_dir):
     keys = dict(_tuples(estimates_sql.SORTED_KEYS, data_dir))
-    points = values(estimates.approx_key_split_points(spark, data_dir))
+    points = values(result)
     assert [row[:2] for row in points] == [(t, n) for t in sorted(keys) for n in range(1, 16)]
     for table, split_no, boundary, count in points:
         assert count == len(keys[table]) and boundary in keys[table]
         assert abs(bisect_right(keys[table], boundary) - count * split_no / 16) <= 0.005 * count + 1
 
 
-def test_hot_keys_are_all_found_and_none_is_cold(spark, data_dir):
+@of("approx_hot_keys")
+def test_hot_keys_are_all_found_and_none_is_cold(result, data_dir):
     exact = {row[:2]: row[2:] for row in _tuples(estimates_sql.KEY_FREQUENCIES, data_dir)}
-    found = {row[:2]: row[2:] for row in values(estimates.approx_hot_keys(spark, data_dir))}
+    found = {row[:2]: row[2:] for row in values(result)}
     assert {key for key, (rows, total) in exact.items() if rows >= total / 100} <= found.keys()
     for key, (estimate, table_rows) in found.items():
         rows, total = exact[key]
         assert table_rows == total and rows >= total / 200 and abs(estimate - rows) <= total / 200
 
 
-def test_lag_percentiles_are_lags_near_their_rank(spark, data_dir):
+@of("approx_lag_percentiles")
+def test_lag_percentiles_are_lags_near_their_rank(result, data_dir):
     lags = dict(_tuples(estimates_sql.SORTED_LAGS, data_dir))
-    found = values(estimates.approx_lag_percentiles(spark, data_dir))
+    found = values(result)
     assert [row[:2] for row in found] == [(t, pct) for t in sorted(lags) for pct in (50, 95, 99)]
     for table, pct, lag, count in found:
         places = range(bisect_left(lags[table], lag) + 1, bisect_right(lags[table], lag) + 1)
@@ -173,8 +192,9 @@ def test_lag_percentiles_are_lags_near_their_rank(spark, data_dir):
         assert any(abs(place - count * pct / 100) <= 0.002 * count + 1 for place in places)
 
 
-def test_sampled_drift_is_close(spark, data_dir):
-    sampled = values(estimates.sampled_reconciliation(spark, data_dir))
+@of("sampled_reconciliation")
+def test_sampled_drift_is_close(result, data_dir):
+    sampled = values(result)
     exact = sorted(_tuples(estimates_sql.DRIFTED_KEY_COUNTS, data_dir))
     assert [row[0] for row in sampled] == [row[0] for row in exact]
     for (_, in_sample, drifted_in_sample, estimate), (_, keys, drifted) in zip(sampled, exact):
@@ -183,19 +203,7 @@ def test_sampled_drift_is_close(spark, data_dir):
         assert abs(estimate - drifted) <= 15 * math.sqrt(drifted) + 30
 
 
-def test_forecast_scores_every_known_post(spark, data_dir):
-    scores = estimates.post_change_forecast(spark, data_dir)
-    assert_matches_sql(scores.drop("probability"), estimates_sql.FORECAST_OUTCOMES, data_dir)
-    assert scores.where("(probability BETWEEN 0 AND 1) IS NOT TRUE").isEmpty()
-
-
-def test_forecast_beats_counting_recent_versions_on_held_out_days(spark):
-    scores = estimates.post_change_forecast(spark, sample_dir("sf0.1")).toPandas()
-    changed, unchanged = scores.changed.sum(), (~scores.changed).sum()
-
-    def quality(score):
-        wins = score.rank()[scores.changed].sum() - changed * (changed + 1) / 2
-        return wins / changed / unchanged
-
-    assert min(changed, unchanged) >= 200
-    assert quality(scores.probability) > quality(scores.recent_versions)
+@of("post_change_forecast")
+def test_forecast_scores_every_known_post(result, data_dir):
+    assert_matches_sql(result.drop("probability"), estimates_sql.FORECAST_OUTCOMES, data_dir)
+    assert result.where("(probability BETWEEN 0 AND 1) IS NOT TRUE").isEmpty()
