@@ -291,6 +291,7 @@ def _parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in all_queries().items():

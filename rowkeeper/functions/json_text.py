@@ -27,6 +27,7 @@ _STRICT = (
 
 
 def mark(text: str) -> str:
+    """JSON text with all its strings and numbers marked. An invalid array stays invalid."""
     return f"""regexp_replace({text}, r'(?s){_STRING}|{_NUMBER}', '"$2~$1"')"""
 
 
@@ -90,6 +91,7 @@ def key_names(marked: str) -> str:
 
 
 def is_object(marked: str) -> str:
+    """Whether a marked value is an object; false for null."""
     return f"coalesce(startswith({marked}, '{{'), false)"
 
 

@@ -16,6 +16,7 @@ def utc_hour(column: str) -> str:
 
 
 def micros_between(start: str, end: str) -> str:
+    """The microseconds from one timestamp column to another, negative if it is earlier."""
     return f"(unix_micros(`{end}`) - unix_micros(`{start}`))"
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowkeeper.functions.hashing import row_hash
+from rowkeeper.operators.skew import keys_to_spread, lookup_join
 from rowkeeper.tables import BUSINESS_COLUMNS, COMMENTS, POSTS
 
 
@@ -14,15 +15,6 @@ def child_counts(children: DataFrame, parent_key: str, name: str) -> DataFrame:
     return children.groupBy(parent_key).agg(F.count("*").alias(name))
 
 
-def lookup_join(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Facts with the columns of their dimension row; facts without one are dropped.
-
-    The dimension grows with the data, so it carries no broadcast hint. Spark broadcasts it while it
-    is small, and beyond that adaptive execution splits the partitions of hot keys.
-    """
-    return facts.join(dimension, key)
-
-
 def attach_counts(parents: DataFrame, counts: DataFrame, key: str, name: str) -> DataFrame:
     """Parents with their count from `child_counts`, 0 where they have no children."""
     return parents.join(counts, key, "left").withColumn(name, F.expr(f"coalesce(`{name}`, 0)"))
@@ -36,6 +28,7 @@ def stamp_lineage(rows: DataFrame, prefix: str, run_id: str, epoch_ms: int) -> D
 
 
 def comment_counts(comments: DataFrame) -> DataFrame:
+    """The `comment_count` of every post id that has comments."""
     return child_counts(comments.where("post_id IS NOT NULL"), "post_id", "comment_count")
 
 
@@ -46,8 +39,8 @@ def enrich_posts(posts: DataFrame, users: DataFrame, counts: DataFrame, *extra:
     )
     keyed = posts.withColumnRenamed("id", "post_id")
     counted = attach_counts(keyed, counts, "post_id", "comment_count")
-    # The join on the author comes last: nothing depends on its partitioning, so Spark may split it.
-    joined = lookup_join(counted, authors, "user_id")
+    prolific = keys_to_spread(posts, "user_id")
+    joined = lookup_join(counted, authors, "user_id", hot=prolific, fact_id="post_id")
     typed = joined.withColumn("comment_count", F.expr("CAST(comment_count AS int)"))
     return typed.selectExpr(*BUSINESS_COLUMNS, f"{row_hash(BUSINESS_COLUMNS)} AS row_hash", *extra)
 
@@ -77,7 +70,9 @@ def enrich_fresh_posts(
 def orphans(posts: DataFrame, users: DataFrame, comments: DataFrame) -> DataFrame:
     """The posts and comments that reach no enriched post, each with the id that is missing."""
     known_users = users.selectExpr("id AS user_id", "true AS has_user")
-    parents = posts.selectExpr("id AS post_id", "user_id").join(known_users, "user_id", "left")
+    prolific, discussed = keys_to_spread(posts, "user_id"), keys_to_spread(comments, "post_id")
+    keyed = posts.selectExpr("id AS post_id", "user_id")
+    parents = lookup_join(keyed, known_users, "user_id", "left", hot=prolific, fact_id="post_id")
     lost_posts = parents.where("has_user IS NULL").selectExpr(
         f"'{POSTS.name}' AS table_name",
         "post_id AS id",
@@ -85,8 +80,7 @@ def orphans(posts: DataFrame, users: DataFrame, comments: DataFrame) -> DataFram
         "user_id AS missing_id",
     )
     lost_comments = (
-        comments.select("id", "post_id")
-        .join(parents, "post_id", "left")
+        lookup_join(comments, parents, "post_id", "left", hot=discussed, fact_id="id")
         .where("has_user IS NULL")
         .selectExpr(
             f"'{COMMENTS.name}' AS table_name",

@@ -58,6 +58,7 @@ def as_of(history: DataFrame, key: str, epoch_ms: int) -> DataFrame:
 
 
 def as_snapshot_rows(versions: DataFrame) -> DataFrame:
+    """History rows with the snapshot's columns."""
     lineage = {"valid_from_run_id": "loaded_run_id", "valid_from_epoch_ms": "loaded_at_epoch_ms"}
     return versions.drop("id", "is_current").withColumnsRenamed(lineage)
 

@@ -16,23 +16,31 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Patch:
-    """A change to a table: remove the rows that match a row of `drop`, then append `add`."""
+    """A change to a table: remove the rows that match a row of `drop`, then append `add`.
+
+    With the SQL condition `among`, only rows that meet it can be removed. The others skip the join,
+    and end up in files of their own that later patches have no reason to touch.
+    """
 
     drop: DataFrame | None = None
     add: DataFrame | None = None
+    among: str | None = None
 
     def apply(self, stored: DataFrame) -> DataFrame:
         """The table after the change, with its columns in their stored order."""
-        rows = stored
+        rows = stored.where(self.among) if self.among else stored
         if self.drop is not None:
             matches = [F.expr(f"stored.`{key}` = dropped.`{key}`") for key in self.drop.columns]
             rows = rows.alias("stored").join(self.drop.alias("dropped"), matches, "left_anti")
+        if self.among:
+            rows = rows.union(stored.where(f"({self.among}) IS NOT TRUE"))
         if self.add is not None:
             rows = rows.union(self.add.select(*stored.columns))
         return rows
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more DataFrames that have the same column names."""
     return reduce(DataFrame.unionByName, frames)
 
 

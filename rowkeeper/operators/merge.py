@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rowkeeper.operators.keyed import Patch, union_all
 from rowkeeper.operators.ordering import row_numbers
+from rowkeeper.operators.skew import keys_to_spread, lookup_join
 
 CHANGES_SNAPSHOT = "snapshot_action != 'keep'"
 CHANGES_HISTORY = "(version_added OR versions_closed > 0)"
@@ -86,35 +87,34 @@ def snapshot_patch(
     return Patch(drop=changed.select(key), add=rows)
 
 
-def close_versions(history: DataFrame, actions: DataFrame, key: str) -> Patch:
-    """Current rows whose key is staged with another hash stop being current."""
-    closing = actions.where("versions_closed > 0")
-    staged = closing.selectExpr(key, "row_hash AS staged_hash")
-    reflagged = (
-        history.where("is_current")
-        .join(staged, key)
-        .withColumn("is_current", F.expr("row_hash = staged_hash"))
+def close_versions(history: DataFrame, actions: DataFrame, key: str) -> DataFrame:
+    """The current rows whose key is staged with another hash, now marked as not current."""
+    current = history.where("is_current")
+    staged = actions.where("versions_closed > 0").selectExpr(key, "row_hash AS staged_hash")
+    return (
+        lookup_join(current, staged, key, hot=keys_to_spread(current, key), fact_id="id")
+        .where("row_hash != staged_hash")
+        .withColumn("is_current", F.lit(False))
+        .select(*history.columns)
     )
-    return Patch(closing.selectExpr(key, "true AS is_current"), reflagged.select(*history.columns))
 
 
 def history_patch(
-    history: DataFrame,
+    closed: DataFrame,
     batch: DataFrame,
     actions: DataFrame,
     key: str,
     ids: Column,
     has_copies: bool = True,
 ) -> Patch:
-    """Close the outdated current rows, and add the new versions under their `version_ids`."""
-    closed = close_versions(history, actions, key)
+    """Store the rows from `close_versions`, and add the new versions under their `version_ids`."""
     lineage = {"load_run_id": "valid_from_run_id", "load_at_epoch_ms": "valid_from_epoch_ms"}
     added = (
         _staged_rows(batch, actions.where("version_added"), key, has_copies)
         .withColumnsRenamed(lineage)
         .withColumns({"id": ids, "is_current": F.lit(True)})
     )
-    return Patch(closed.drop, closed.add.unionByName(added))
+    return Patch(closed.select("id"), closed.unionByName(added), among="is_current")
 
 
 def version_ids(actions: DataFrame, key: str, first_id: int, count: int | None = None) -> Column:

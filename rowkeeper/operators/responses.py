@@ -12,15 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowkeeper.functions import json_text
-from rowkeeper.functions.literals import literal_rows, quoted, quoted_list
+from rowkeeper.functions.literals import quoted, quoted_list
 from rowkeeper.operators.runs import Run, in_run_order, select_run
+from rowkeeper.operators.skew import MAX_BROADCAST_ROWS, broadcast_if_few
 from rowkeeper.schema import Dataset
 
 # Records are ordered by fetch, then by response, then by their place in it.
 RECORD_ORDER = ("time_us", "run_id", "response_id", "pos")
 
-MAX_BROADCAST_FETCHES = 10_000
-
 _VERDICT = f"""CASE
     WHEN http_status IS NULL THEN 'transport_error'
     WHEN http_status >= 400 THEN 'http_error'
@@ -31,10 +30,12 @@ _VERDICT = f"""CASE
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
+    """One copy of each response."""
     return responses.dropDuplicates(["response_id"])
 
 
 def of_datasets(rows: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    """The responses or records that belong to one of the datasets."""
     return rows.where(f"dataset IN ({quoted_list(dataset.name for dataset in datasets)})")
 
 
@@ -59,15 +60,13 @@ def of_fetch(responses: DataFrame, fetch: Run) -> DataFrame:
     return select_run(responses, "run_id", fetch.id).selectExpr("*", f"{fetch.time_us:d}L time_us")
 
 
-def with_fetch_time(responses: DataFrame, max_broadcast: int = MAX_BROADCAST_FETCHES) -> DataFrame:
+def with_fetch_time(responses: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Responses with the `time_us` of their fetch, unless they have it already."""
     if "time_us" in responses.columns:
         return responses
     spark, times = responses.sparkSession, fetch_times(responses)
-    found = times.take(max_broadcast + 1)
-    if len(found) <= max_broadcast:
-        known = literal_rows(spark, [row.asDict() for row in found], times.schema.toDDL())
-        return responses.join(F.broadcast(known), "run_id")
+    if (few := broadcast_if_few(times, max_broadcast)) is not None:
+        return responses.join(few, "run_id")
     # A whole fetch shares one run id, so its responses are spread over copies of its time.
     copies = int(spark.conf.get("spark.sql.shuffle.partitions"))
     copied = times.selectExpr("*", f"explode(sequence(0, {copies - 1})) AS salt")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rowkeeper.functions.literals import literal_rows
 from rowkeeper.operators.keyed import Patch, overwrite
 from rowkeeper.operators.ordering import row_numbers
+from rowkeeper.operators.skew import broadcast_if_few
 
 STARTED, SUCCESS, FAILED = "STARTED", "SUCCESS", "FAILED"
 
@@ -119,7 +120,12 @@ def drop_run(spark: SparkSession, run_column: str, run_id: str | None) -> Patch:
     return Patch(drop=F.broadcast(one_row))
 
 
-def purge_completed(log: DataFrame, run_column: str, current_run_id: str | None) -> Patch:
+def purge_completed(
+    rows: DataFrame, log: DataFrame, run_column: str, current_run_id: str | None
+) -> Patch:
     """Drop the rows of all successful runs but the current one."""
     done = log.where(f"status = '{SUCCESS}'").where(~F.col("run_id").eqNullSafe(current_run_id))
-    return Patch(drop=done.selectExpr(f"run_id AS `{run_column}`"))
+    present = rows.select(run_column).distinct()
+    purged = present.join(done.select(F.col("run_id").alias(run_column)).distinct(), run_column)
+    few = broadcast_if_few(purged)
+    return Patch(drop=purged if few is None else few)

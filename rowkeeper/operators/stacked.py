@@ -36,6 +36,7 @@ def stack(reader: TableReader, tables: Sequence[Table]) -> DataFrame:
 
 
 def of_tables(stacked: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """The rows whose `table_name` is one of the tables."""
     return stacked.where(f"table_name IN ({quoted_list(table.name for table in tables)})")
 
 
@@ -79,6 +80,7 @@ def cells(
 
 
 def table_names(spark: SparkSession, tables: Sequence[Table]) -> DataFrame:
+    """One row per table, to start a report that must also show empty tables."""
     return literal_rows(spark, [{"table_name": t.name} for t in tables], "table_name string")
 
 

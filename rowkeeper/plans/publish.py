@@ -7,11 +7,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from rowkeeper.errors import RevertConflict
 from rowkeeper.operators import merge
-from rowkeeper.operators.keyed import Patch
 from rowkeeper.plans.ids import next_id
 from rowkeeper.plans.run_log import summary
 from rowkeeper.plans.stage import staged_batch
@@ -37,6 +36,7 @@ class Merge:
     """A merge that is decided but not yet written. `actions` lists only the posts that change."""
 
     draft: Draft
+    scratch: Scratch
     batch: DataFrame
     actions: DataFrame
     has_copies: bool
@@ -63,14 +63,18 @@ class Merge:
             if reverted := merge.revert_conflicts(changing.rows, stored[HISTORY], KEY).first():
                 raise RevertConflict(f"post {reverted[KEY]} returns to an earlier version")
         counts = {name: changing.metrics[name] for name in metrics}
-        return cls(draft, batch, changing.rows, changing.metrics["has_copies"], counts)
+        return cls(draft, scratch, batch, changing.rows, changing.metrics["has_copies"], counts)
 
     def write(self, after_snapshot: Callable[[], None] | None = None) -> None:
-        """Write the snapshot, then the history. New versions are numbered during the first."""
-        _, patch = concurrently(self.draft.spark, self._write_snapshot, self._history_patch)
+        """Write the snapshot, then the history, whose rows are prepared during the first write."""
+        changes_history = self.counts.get("history_rows") or self.counts.get("closed_rows")
+        preparing = (self._closed_rows, self._new_ids) if changes_history else ()
+        _, *prepared = concurrently(self.draft.spark, self._write_snapshot, *preparing)
         if after_snapshot:
             after_snapshot()
-        if patch:
+        if changes_history:
+            closed, ids = prepared
+            patch = merge.history_patch(closed, self.batch, self.actions, KEY, ids, self.has_copies)
             self.draft.patch(HISTORY, patch)
 
     def _write_snapshot(self) -> None:
@@ -78,12 +82,15 @@ class Merge:
             patch = merge.snapshot_patch(self.batch, self.actions, KEY, self.has_copies)
             self.draft.patch(SNAPSHOT, patch)
 
-    def _history_patch(self) -> Patch | None:
-        if not self.counts.get("history_rows") and not self.counts.get("closed_rows"):
-            return None
-        history, first_id = self.draft.read(HISTORY), next_id(self.draft, HISTORY)
-        ids = merge.version_ids(self.actions, KEY, first_id, self.counts["history_rows"])
-        return merge.history_patch(history, self.batch, self.actions, KEY, ids, self.has_copies)
+    def _closed_rows(self) -> DataFrame:
+        history = self.draft.read(HISTORY)
+        if not self.counts["closed_rows"]:
+            return history.limit(0)
+        return self.scratch.save(merge.close_versions(history, self.actions, KEY)).rows
+
+    def _new_ids(self) -> Column:
+        first_id = next_id(self.draft, HISTORY)
+        return merge.version_ids(self.actions, KEY, first_id, self.counts["history_rows"])
 
 
 def publish_run(

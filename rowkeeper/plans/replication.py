@@ -32,6 +32,7 @@ def applied_seq(version: Version, table: Table) -> int | None:
 
 
 def record_position(draft: Draft, table: Table, seq: int) -> None:
+    """Raise a table's `applied_seq`. A late batch never lowers it."""
     earlier = applied_seq(draft, table)
     draft.notes[f"applied_seq/{table.name}"] = seq if earlier is None else max(earlier, seq)
 

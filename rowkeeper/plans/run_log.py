@@ -22,6 +22,7 @@ def log_start(draft: Draft, run: Run) -> None:
 
 
 def log_finish(draft: Draft, run_id: str, status: str, message: str, time_us: int) -> None:
+    """Give a logged run its outcome. Other rows of the log stay as they are."""
     row = {"run_id": run_id, "status": status, "message": message}
     outcomes = literal_rows(draft.spark, [row], "run_id string, status string, message string")
     timed = outcomes.selectExpr("*", f"timestamp_micros({time_us:d}) AS finished_at")
@@ -36,4 +37,5 @@ def record_counts(draft: Draft, run_id: str, counts: Mapping[str, int]) -> None:
 
 
 def summary(counts: Mapping[str, int]) -> str:
+    """Counts as the text of a log message."""
     return ", ".join(f"{name}={count}" for name, count in counts.items())

@@ -25,10 +25,12 @@ def enriched_batch(raw: TableReader, run: Run) -> DataFrame:
 
 
 def staged_batch(reader: TableReader, run_id: str | None) -> DataFrame:
+    """The rows that a run staged, copies included; none if there is no run."""
     return select_run(reader.read(STAGE), STAGE.run_column, run_id)
 
 
 def newest_staged_run(reader: TableReader) -> str | None:
+    """The run that staged last; None if the stage is empty."""
     return newest_run(reader.read(STAGE), STAGE.run_column, "load_at_epoch_ms")
 
 
@@ -51,7 +53,8 @@ def report_overlong(reader: TableReader, run_id: str) -> dict[str, int]:
 def purge_stage(warehouse: Warehouse, current_run_id: str | None) -> None:
     """Remove the batches of other successful runs. Any other batch may still be needed."""
     with warehouse.commit() as draft:
-        draft.patch(STAGE, purge_completed(draft.read(RUN_LOG), STAGE.run_column, current_run_id))
+        stage, run_log = draft.read(STAGE), draft.read(RUN_LOG)
+        draft.patch(STAGE, purge_completed(stage, run_log, STAGE.run_column, current_run_id))
 
 
 def stage_in_database(database: Database, run: Run) -> int:

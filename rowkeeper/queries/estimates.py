@@ -42,7 +42,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and worst replication delay per table, to judge how long a cutover freeze must be."""
+    """Typical and worst replication delay per table, to see how long a cutover freeze must be."""
     return lag_percentiles(changes_of(open_tables(spark, data_dir).read(CHANGE_FEED), PUBLISHED))
 
 

@@ -66,8 +66,7 @@ def close_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current history rows that the batch outdates, as they will be stored once closed."""
     history = open_tables(spark, data_dir).read(HISTORY)
     actions = merge.merge_actions(select_run(spark, data_dir), KEY, history=history)
-    closing = write_result(actions.where("versions_closed > 0"), "merge-actions")
-    return merge.close_versions(history, closing, KEY).add.where("NOT is_current")
+    return merge.close_versions(history, actions, KEY)
 
 
 def assign_history_ids(spark: SparkSession, data_dir: str) -> DataFrame:

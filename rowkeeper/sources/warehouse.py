@@ -115,10 +115,11 @@ class Draft(Version):
         elif patch.drop is None:
             kept, stale = paths, []
         else:
-            kept, stale = _divide_files(self.read(table), patch.drop)
+            kept, stale = _divide_files(self.read(table), patch)
         added = None if patch.add is None else patch.add.selectExpr("*", "true AS _added")
         stored = self._read(table.ddl, stale).selectExpr("*", "false AS _added")
-        return self._write(table, Patch(patch.drop, added).apply(stored), kept, counted="_added")
+        rows = Patch(patch.drop, added, patch.among).apply(stored)
+        return self._write(table, rows, kept, counted="_added")
 
     def _is_small(self, paths: list[str]) -> bool:
         sizes = (FileSystem(self.spark, path).size(path) for path in paths)
@@ -139,22 +140,27 @@ class Draft(Version):
         self.tables[table.name] = {"schema": table.ddl, "paths": paths}
 
 
-def _divide_files(stored: DataFrame, keys: DataFrame) -> tuple[list[str], list[str]]:
-    """The files that hold none of the keys, and those that hold both such keys and other rows.
+def _divide_files(stored: DataFrame, patch: Patch) -> tuple[list[str], list[str]]:
+    """The files from which a patch drops no row, and those from which it drops some but not all.
 
-    A file that holds nothing else is in neither list, and so leaves the table without being read.
+    A file that loses all its rows is in neither list, and so leaves the table without being read.
     """
+    keys, among = patch.drop.columns, patch.among or "true"
+    located = stored.selectExpr(*keys, "_metadata.file_path", f"({among}) IS TRUE AS is_among")
+    dropped = patch.drop.selectExpr("*", "true AS hit")
     hits = (
-        stored.select(*keys.columns, "_metadata.file_path")
-        .join(keys.selectExpr("*", "true AS hit"), keys.columns, "left")
+        located.where("is_among")
+        .join(dropped, keys, "left")
+        .unionByName(located.where("NOT is_among"), allowMissingColumns=True)
         .groupBy("file_path")
         .agg(F.expr("count(hit) AS dropped"), F.expr("count(*) AS total"))
         .where("dropped > 0")
         .collect()
     )
-    touched = {urlsplit(row.file_path) for row in hits}
-    kept = [unquote(uri) for uri in stored.inputFiles() if urlsplit(uri) not in touched]
-    return kept, [unquote(row.file_path) for row in hits if row.dropped < row.total]
+    kept = {urlsplit(uri): unquote(uri) for uri in stored.inputFiles()}
+    for row in hits:
+        del kept[urlsplit(row.file_path)]
+    return list(kept.values()), [unquote(row.file_path) for row in hits if row.dropped < row.total]
 
 
 class Warehouse:

@@ -35,7 +35,7 @@ def replay(
     The job stops after each delivery and resumes from its checkpoint for the next.
     """
     spark = rows.sparkSession
-    folder = work_folder(spark, "replay")
+    folder, checkpoint = work_folder(spark, "replay"), work_folder(spark, "stream-checkpoint")
     files = FileSystem(spark, folder)
     fractions = [n / deliveries for n in range(1, deliveries)]
     cuts = rows.selectExpr(f"{arrival} AS arrival").approxQuantile("arrival", fractions, 0.01)
@@ -48,6 +48,6 @@ def replay(
         for number in range(deliveries):
             if files.exists(part := f"{folder}/waiting/delivery={number}"):
                 files.rename(part, f"{folder}/landing/{number}")
-                drain(writer, f"{folder}/checkpoint")
+                drain(writer, checkpoint)
     finally:
         files.remove_own_folder(folder)

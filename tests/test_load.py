@@ -111,6 +111,17 @@ def test_only_real_changes_make_versions(loaded):
     assert values(loaded.read(RUN_LOG), "id", "status") == [(n, "SUCCESS") for n in range(1, 6)]
 
 
+def test_closed_versions_are_never_written_again(loaded):
+    def closed_files():
+        closed = loaded.read(HISTORY).where("NOT is_current AND valid_from_run_id = 'r1'")
+        return values(closed, "id", "_metadata.file_path")
+
+    _load(loaded, 2, RENAME)
+    before = closed_files()
+    _load(loaded, 3, FIRST_FETCH)
+    assert closed_files() == before and len(before) == 2
+
+
 def test_a_return_to_an_earlier_version_can_be_refused(loaded):
     _load(loaded, 2, RENAME, on_revert="error")
     before = _files(loaded, SNAPSHOT, HISTORY)

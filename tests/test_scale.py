@@ -3,9 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowkeeper.operators import enrich, merge
-from rowkeeper.operators.keyed import last_per_key
+from rowkeeper.operators.keyed import Patch, last_per_key
 from rowkeeper.queries import enrichment, ingestion, merging, reconciliation, versions
 from tests.support import sample_dir, settings
 
@@ -18,6 +19,7 @@ LARGE_TABLES = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
 }
+ROWS = 90_000
 HOT = "if(id % 3 = 0, 7, id)"
 
 
@@ -31,23 +33,32 @@ def plan(capsys):
 
 
 def _rows(spark, *columns):
-    return spark.range(0, 30_000, 1, 8).selectExpr("id", *columns, "sha(string(id)) AS body")
+    return spark.range(0, ROWS, 1, 8).selectExpr("id", *columns, "sha(string(id)) AS body")
 
 
-def test_joins_on_hot_keys_are_split(spark, plan):
-    posts = _rows(spark, f"{HOT} AS user_id", "'' AS title").checkpoint()
-    users = _rows(spark, "'' AS name", "'' AS email").checkpoint()
-    comments = _rows(spark, f"{HOT} AS post_id").checkpoint()
+def test_joins_on_hot_keys_spread_evenly_without_adaptive_execution(spark):
+    posts = _rows(spark, f"{HOT} AS user_id", "'' AS title")
+    users = _rows(spark, "'' AS name", "'' AS email").drop("body")
+    comments = _rows(spark, f"{HOT} AS post_id")
     history = comments.selectExpr("*", "body AS row_hash", "true AS is_current")
     actions = users.selectExpr("id AS post_id", "'new' AS row_hash", "1 AS versions_closed")
-    with settings(spark, LARGE_TABLES):
-        for joined in (
-            enrich.enrich_posts(posts, users.drop("body"), enrich.comment_counts(comments)),
-            enrich.orphans(posts, users, comments),
-            merge.close_versions(history, actions, "post_id").apply(history),
+    with settings(spark, LARGE_TABLES | {"spark.sql.adaptive.enabled": "false"}):
+        for joined, rows in (
+            (enrich.enrich_posts(posts, users, enrich.comment_counts(comments)), ROWS),
+            (enrich.orphans(posts, users.where("id != 7"), comments), 2 * (ROWS // 3 + 1)),
+            (merge.close_versions(history, actions, "post_id"), ROWS),
         ):
-            joined.collect()
-            assert "skew=true" in plan(joined)
+            per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+            sizes = [size for _, size in per_task.collect()]
+            assert sum(sizes) == rows and max(sizes) < rows / 10
+
+
+def test_a_patch_by_a_hot_key_is_split_by_adaptive_execution(spark, plan):
+    stored = _rows(spark, f"{HOT} AS key")
+    with settings(spark, LARGE_TABLES):
+        patched = Patch(drop=_rows(spark, "id * 2 AS key").select("key")).apply(stored)
+        patched.collect()
+        assert "skew=true" in plan(patched)
 
 
 def test_picking_one_row_per_key_starts_before_the_shuffle(spark, plan):
