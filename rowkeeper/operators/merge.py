@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowkeeper.operators.keyed import Patch, union_all
-from rowkeeper.operators.ordering import row_numbers
+from rowkeeper.operators.ordering import MIN_SLICE_ROWS, row_numbers
 from rowkeeper.operators.skew import keys_to_spread, lookup_join
 
 CHANGES_SNAPSHOT = "snapshot_action != 'keep'"
@@ -29,6 +29,12 @@ HISTORY_METRICS = {
     "history_rows": "count_if(version_added)",
 }
 
+# Aggregates over the actions that tell the later steps which precautions they can leave out.
+PRECAUTIONS = {
+    "has_copies": "count_if(copies > 1) > 0",
+    "has_hot_keys": f"count_if(current_versions > {MIN_SLICE_ROWS}) > 0",
+}
+
 
 def merge_actions(
     batch: DataFrame, key: str, snapshot: DataFrame | None = None, history: DataFrame | None = None
@@ -38,7 +44,7 @@ def merge_actions(
     - `snapshot_action` is 'insert', 'keep', or 'update' if the stored hash differs or is null.
     - `versions_closed` counts the current history rows with another hash.
     - `version_added` is true unless a current row has the staged hash.
-    - `copies` counts the key's staged rows.
+    - `copies` counts the key's staged rows, and `current_versions` its current history rows.
 
     A table that is left out counts as empty. Two aggregations take the place of joins, so a key
     with very many current rows is reduced before it reaches any one task.
@@ -64,6 +70,7 @@ def merge_actions(
         F.expr("sum(if(staged > 0, 0, current_rows)) AS versions_closed"),
         F.expr("bool_or(staged > 0 AND current_rows = 0) AS version_added"),
         F.expr("sum(staged) AS copies"),
+        F.expr("sum(current_rows) AS current_versions"),
     )
     return per_key.where("copies > 0")
 
@@ -87,12 +94,15 @@ def snapshot_patch(
     return Patch(drop=changed.select(key), add=rows)
 
 
-def close_versions(history: DataFrame, actions: DataFrame, key: str) -> DataFrame:
+def close_versions(
+    history: DataFrame, actions: DataFrame, key: str, has_hot_keys: bool = True
+) -> DataFrame:
     """The current rows whose key is staged with another hash, now marked as not current."""
     current = history.where("is_current")
     staged = actions.where("versions_closed > 0").selectExpr(key, "row_hash AS staged_hash")
+    hot = keys_to_spread(current, key) if has_hot_keys else []
     return (
-        lookup_join(current, staged, key, hot=keys_to_spread(current, key), fact_id="id")
+        lookup_join(current, staged, key, hot=hot, fact_id="id")
         .where("row_hash != staged_hash")
         .withColumn("is_current", F.lit(False))
         .select(*history.columns)

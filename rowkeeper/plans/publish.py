@@ -39,8 +39,9 @@ class Merge:
     scratch: Scratch
     batch: DataFrame
     actions: DataFrame
-    has_copies: bool
     counts: dict[str, int]
+    has_copies: bool
+    has_hot_keys: bool
 
     @classmethod
     def decide(
@@ -57,13 +58,14 @@ class Merge:
         metrics = {name: sql for table in tables for name, sql in _METRICS[table].items()}
         changing = scratch.save(
             actions.where(" OR ".join(_CHANGES[table] for table in tables)),
-            metrics | {"has_copies": "count_if(copies > 1) > 0"},
+            metrics | merge.PRECAUTIONS,
         )
         if on_revert == "error" and HISTORY in tables:
             if reverted := merge.revert_conflicts(changing.rows, stored[HISTORY], KEY).first():
                 raise RevertConflict(f"post {reverted[KEY]} returns to an earlier version")
         counts = {name: changing.metrics[name] for name in metrics}
-        return cls(draft, scratch, batch, changing.rows, changing.metrics["has_copies"], counts)
+        precautions = {name: changing.metrics[name] for name in merge.PRECAUTIONS}
+        return cls(draft, scratch, batch, changing.rows, counts, **precautions)
 
     def write(self, after_snapshot: Callable[[], None] | None = None) -> None:
         """Write the snapshot, then the history, whose rows are prepared during the first write."""
@@ -86,7 +88,8 @@ class Merge:
         history = self.draft.read(HISTORY)
         if not self.counts["closed_rows"]:
             return history.limit(0)
-        return self.scratch.save(merge.close_versions(history, self.actions, KEY)).rows
+        closed = merge.close_versions(history, self.actions, KEY, self.has_hot_keys)
+        return self.scratch.save(closed).rows
 
     def _new_ids(self) -> Column:
         first_id = next_id(self.draft, HISTORY)
