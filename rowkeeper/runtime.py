@@ -84,16 +84,16 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = work_folder(spark, "scratch")
+        self.folder = work_folder(spark, "scratch")
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
-        FileSystem(self._spark, self._folder).remove_own_folder(self._folder)
+        FileSystem(self._spark, self.folder).remove_own_folder(self.folder)
 
     def save(self, rows: DataFrame, metrics: Mapping[str, str] | None = None) -> Written:
-        written = write_table(rows, f"{self._folder}/{uuid.uuid4().hex}", metrics)
+        written = write_table(rows, f"{self.folder}/{uuid.uuid4().hex}", metrics)
         return Written(self._spark, written.path, written.schema, written.metrics)
 
 
