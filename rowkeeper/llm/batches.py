@@ -71,13 +71,16 @@ def map_batches(
     return rows.mapInArrow(convert, from_arrow_schema(schema))
 
 
-def annotate(
-    rows: DataFrame, text_column: str, compute: Callable[[pa.Array], Iterable], schema: pa.Schema,
+def derive(
+    rows: DataFrame,
+    text_column: str,
+    compute: Callable[[pa.Array], Iterable],
+    schema: pa.Schema,
     slice_bytes: int = SLICE_BYTES,
-) -> DataFrame:
-    """Add the columns that `compute` derives from a slice of texts, without a shuffle.
+) -> Column:
+    """A struct of the columns that `compute` makes from a slice of texts. It needs no shuffle.
 
-    Only the text leaves the JVM, null as empty. Input columns named like new ones are replaced.
+    Only the text leaves the JVM, null as empty.
     """
     _expose_package(rows.sparkSession)
 
@@ -87,13 +90,21 @@ def annotate(
         return pa.chunked_array(parts, pa.struct(schema)).combine_chunks()
 
     # The mark keeps the optimizer from copying the call into a later filter and running it twice.
-    derive = F.arrow_udf(convert, from_arrow_schema(schema)).asNondeterministic()
-    found = f"found_{uuid.uuid4().hex}"
-    return (
-        rows.withColumn(found, derive(text_or_empty(text_column)))
-        .withColumns({name: F.col(found)[name] for name in schema.names})
-        .drop(found)
-    )
+    call = F.arrow_udf(convert, from_arrow_schema(schema)).asNondeterministic()
+    return call(text_or_empty(text_column))
+
+
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a struct as columns, in place of any that have their names."""
+    name = unused_name()
+    rows = rows.withColumn(name, struct)
+    fields = rows.schema[name].dataType.names
+    return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+
+
+def unused_name() -> str:
+    """A name for a working column that clashes with none of the caller's."""
+    return f"work_{uuid.uuid4().int}"
 
 
 def _record_batch(columns: Iterable, schema: pa.Schema) -> pa.RecordBatch:

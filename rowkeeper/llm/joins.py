@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowkeeper.llm.batches import unused_name
 from rowkeeper.runtime import Written, work_folder, write_table
 
 COUNTED = {"rows": "count(*)"}
@@ -31,7 +30,7 @@ def look_up(rows: DataFrame, table: Written, key: str, spread_by: Column | str)
     """
     if table.metrics["rows"] <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table.rows), key, "left")
-    salt = f"salt_{uuid.uuid4().hex}"
+    salt = unused_name()
     salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows))))
     copies = salted.select(key, salt).distinct().join(table.rows, key)
     return salted.join(copies, [key, salt], "left").drop(salt)

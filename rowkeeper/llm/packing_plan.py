@@ -14,6 +14,8 @@ import numpy as np
 
 PRICING_PASSES = 40
 DESCENT_STEPS = 150
+# Round to the nearest, down, or further down. Where counts are small, best fit needs the leeway.
+ROUNDING_SHIFTS = (0.5, 0.0, -1.0)
 
 
 class Pattern(NamedTuple):
@@ -26,19 +28,10 @@ class Pattern(NamedTuple):
 def plan_sequences(histogram: np.ndarray) -> list[Pattern]:
     """Patterns that hold exactly `histogram[n]` pieces of length n. The last n is the capacity."""
     capacity = len(histogram) - 1
-    left = histogram.astype(np.int64)
-    plan = [Pattern(((capacity, 1),), int(left[capacity]))]
-    left[capacity] = 0
-    candidates = full_patterns(np.flatnonzero(left), capacity)
-    fitted = fit_repeats(candidates, left)
-    rounded = np.rint(fitted).astype(np.int64)
-    for number in sorted(np.flatnonzero(rounded), key=lambda number: -fitted[number]):
-        runs = tuple(Counter(length for length in candidates[number].tolist() if length).items())
-        repeats = min(rounded[number], *(left[length] // pieces for length, pieces in runs))
-        for length, pieces in runs:
-            left[length] -= pieces * repeats
-        plan.append(Pattern(runs, int(repeats)))
-    return [pattern for pattern in plan if pattern.repeats] + best_fit(left)
+    candidates = full_patterns(np.flatnonzero(histogram[:capacity]), capacity)
+    fitted = fit_repeats(candidates, histogram)
+    plans = [_rounded_plan(candidates, fitted + shift, histogram) for shift in ROUNDING_SHIFTS]
+    return min(plans, key=lambda plan: sum(pattern.repeats for pattern in plan))
 
 
 def full_patterns(lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -98,6 +91,19 @@ def best_fit(histogram: np.ndarray) -> list[Pattern]:
     return [pattern for _, pattern in by_room]
 
 
+def _rounded_plan(patterns: np.ndarray, fitted: np.ndarray, histogram: np.ndarray) -> list[Pattern]:
+    """Whole repeats of the patterns while the pieces last, and best fit for the pieces left."""
+    left, plan = histogram.astype(np.int64), []
+    for number in sorted(np.flatnonzero(fitted >= 1), key=lambda number: -fitted[number]):
+        runs = tuple(Counter(length for length in patterns[number].tolist() if length).items())
+        repeats = min(int(fitted[number]), *(left[length] // pieces for length, pieces in runs))
+        for length, pieces in runs:
+            left[length] -= pieces * repeats
+        if repeats:
+            plan.append(Pattern(runs, int(repeats)))
+    return plan + best_fit(left)
+
+
 def _sum_over(patterns: np.ndarray, per_length: np.ndarray) -> np.ndarray:
     return sum(per_length.take(lengths) for lengths in patterns.T)
 

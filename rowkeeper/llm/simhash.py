@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from rowkeeper.functions.literals import literal_array
-from rowkeeper.llm.batches import annotate
+from rowkeeper.llm.batches import derive, unused_name, with_fields
 from rowkeeper.llm.components import connected_components
 from rowkeeper.llm.joins import COUNTED, look_up, store
 from rowkeeper.runtime import Scratch, Written
@@ -38,7 +38,7 @@ def with_fingerprint(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     words is one shingle; a null or blank text has fingerprint 0.
     """
     compute = partial(_fingerprints, shingle_words=shingle_words)
-    return annotate(docs, "text", compute, pa.schema([("fingerprint", pa.int64())]))
+    return with_fields(docs, derive(docs, "text", compute, pa.schema({"fingerprint": pa.int64()})))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -61,9 +61,7 @@ def drop_near_duplicates(
     It is the row with the smallest id. Ties go to the smaller hash of the text, and of rows that
     are equal in both, any one stays.
     """
-    key, stays = "simhash_document", "simhash_stays"
-    while {key, stays} & {name.lower() for name in docs.columns}:
-        key, stays = f"{key}_", f"{stays}_"
+    key, stays = unused_name(), unused_name()
     exceptions = (
         _with_first_of_group(docs, shingle_words, max_distance)
         .groupBy(F.col("document").alias(key))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from functools import lru_cache
 from itertools import batched
 
@@ -13,9 +14,11 @@ from tokenizers import Tokenizer
 from rowkeeper.llm.batches import cut_bytes, value_bytes
 
 ID_TYPE = np.dtype("<u4")
-CACHE_BYTES = 96 << 20
-CACHE_ENTRY_BYTES = 130
-WORDS_PER_CALL = 2048
+MAX_KNOWN_WORDS = 650_000
+MAX_KNOWN_WORD_BYTES = 32
+WORDS_PER_CALL = 128
+LETTERS = string.ascii_letters.encode()
+PUNCTUATION = b"!,.:;?"
 # The bytes with which a white-space character can begin in UTF-8.
 WHITE_SPACE_LEADS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
 PROBE = "It's  one of the\n\ncafés , in 12 345 ΟΔΟΣ \t'll of\nNew York.\n  x  ́y "
@@ -29,9 +32,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, but encodes each word only once.
 
-    Texts are cut before the last space or line break ahead of a word, where byte-level and
-    word-level vocabularies never form a token. A vocabulary for which that changes the ids of a
-    probe text gets its texts uncut.
+    Texts are cut before the last space or line break ahead of a word, and between a letter and a
+    punctuation mark, where byte-level and word-level vocabularies never form a token. A vocabulary
+    for which that changes the ids of a probe text gets its texts uncut.
     """
 
     def __init__(self, path: str):
@@ -41,20 +44,24 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        self._opens_word = np.ones(256, bool)
-        self._opens_word[[*WHITE_SPACE_LEADS, *(t.content.encode()[0] for t in added)]] = False
+        added = self._tokenizer.get_added_tokens_decoder()
+        leads = bytes(token.content.encode()[0] for token in added.values())
+        self._opens_word = ~_among(WHITE_SPACE_LEADS + leads)
+        self._separator = max(added, default=None)
+        self._may_cut = True
         whole = self._tokenizer.encode(PROBE, add_special_tokens=False).ids
         if self.encode(pa.array([PROBE]), end_id=0)[0].tolist() != [*whole, 0]:
-            self._opens_word[:] = False
+            self._may_cut, self._separator, self._known = False, None, {}
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and how many belong to each text."""
         data, offsets = value_bytes(texts)
-        gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[gaps] = self._opens_word[data[gaps + 1]]
+        if self._may_cut:
+            places = np.flatnonzero(data[1:-1] <= max(PUNCTUATION)) + 1
+            is_gap = _among(b" \n")[data[places]] & self._opens_word[data[places + 1]]
+            is_mark = _among(PUNCTUATION)[data[places]] & _among(LETTERS)[data[places - 1]]
+            is_cut[places] = is_gap | is_mark
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
@@ -64,18 +71,38 @@ class Encoder:
         return np.insert(ids.view(ID_TYPE), bounds[1:], end_id), np.diff(bounds) + 1
 
     def _encode_words(self, words: list[bytes]) -> pa.Array:
-        if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
         found = list(map(self._known.get, words))
         for places in batched([n for n, ids in enumerate(found) if ids is None], WORDS_PER_CALL):
-            texts = [words[place].decode() for place in places]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                ids = np.array(encoding.ids, ID_TYPE).tobytes()
-                found[place] = self._known[words[place]] = ids
-                self._known_bytes += CACHE_ENTRY_BYTES + len(words[place]) + len(ids)
+            new = [words[place] for place in places]
+            for place, word, ids in zip(places, new, self._tokenize(new)):
+                found[place] = ids
+                if len(word) <= MAX_KNOWN_WORD_BYTES:
+                    self._known[word] = ids
+        if len(self._known) > MAX_KNOWN_WORDS:
+            # Frequent words were met first, so the latest are the ones to forget.
+            while len(self._known) > MAX_KNOWN_WORDS * 3 // 4:
+                self._known.popitem()
         return pa.array(found, pa.large_binary())
 
+    def _tokenize(self, words: list[bytes]) -> list[bytes]:
+        """One call for many words is the cheapest, with a special token to keep them apart."""
+        if self._separator is not None:
+            joined = self._tokenizer.id_to_token(self._separator).encode().join(words)
+            ids = self._ids_of(joined)
+            ends = np.flatnonzero(np.frombuffer(ids, ID_TYPE) == self._separator) * ID_TYPE.itemsize
+            if len(ends) == len(words) - 1:
+                starts = [0, *(ends + ID_TYPE.itemsize).tolist()]
+                return [ids[start:end] for start, end in zip(starts, [*ends.tolist(), None])]
+        return [self._ids_of(word) for word in words]
+
+    def _ids_of(self, text: bytes) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE).tobytes()
+
+
+def _among(members: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
+
 
 @lru_cache(maxsize=1)
 def shared_encoder(path: str) -> Encoder:
