@@ -2,43 +2,73 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# How busy a key was in the last period, and its versions per period over its whole life.
-FEATURES = ("log1p(recent_versions)", "ln((known_versions - 0.5D) / (age + 1))")
+from rowkeeper.functions.literals import literal_rows
+
+# How busy a key was lately, and its versions per period over its whole life. `span` is the part of
+# a period that the history covers before the cutoff, which is 1 unless the history is young.
+FEATURES = ("log1p(recent_versions / span)", "ln((known_versions - 0.5D) / (age + span))")
+
+# A weak prior in the form of two examples: a quiet key seldom changes, and a busy one often. It
+# keeps the fit finite where all real examples have one outcome, and soon gives way to them.
+PRIOR_EXAMPLES = [
+    {"recent_versions": 0, "known_versions": 1, "age": 2, "span": 1, "horizon": 1, "label": 0.2},
+    {"recent_versions": 3, "known_versions": 7, "age": 2, "span": 1, "horizon": 1, "label": 0.8},
+]
 
-# With nothing to learn from: a Poisson process at the key's smoothed recent rate.
-PRIOR_PROBABILITY = "1 - exp(-(recent_versions + 0.5D) / 2)"
 
+class Viewpoint(NamedTuple):
+    """An instant in epoch milliseconds, with how far one can look back and ahead from it."""
 
-def observations(history: DataFrame, key: str, cutoffs: list[int], period_ms: int) -> DataFrame:
-    """Per key and cutoff: what was known then, and whether it `changed` in the period after."""
+    cutoff: int
+    span_ms: int
+    horizon_ms: int
+
+
+def observations(
+    history: DataFrame, key: str, viewpoints: list[Viewpoint], period_ms: int
+) -> DataFrame:
+    """Per key and viewpoint: what was known then, and whether it `changed` within the horizon."""
     time = "valid_from_epoch_ms"
-    listed = ", ".join(f"{cutoff:d}L" for cutoff in cutoffs)
+    listed = ", ".join("struct({:d}L, {:d}L, {:d}L)".format(*view) for view in viewpoints)
     return (
-        history.selectExpr(key, time, f"explode(array({listed})) AS cutoff")
-        .groupBy(key, "cutoff")
+        history.selectExpr(key, time, f"inline(array({listed})) AS (cutoff, span_ms, horizon_ms)")
+        .groupBy(key, *Viewpoint._fields)
         .agg(
             F.expr(f"count_if({time} <= cutoff) AS known_versions"),
             F.expr(f"count_if({time} <= cutoff AND {time} > cutoff - {period_ms}) recent_versions"),
             F.expr(f"(cutoff - min({time})) / {period_ms} AS age"),
-            F.expr(f"bool_or({time} > cutoff AND {time} <= cutoff + {period_ms}) AS changed"),
+            F.expr(f"span_ms / {period_ms} AS span"),
+            F.expr(f"horizon_ms / {period_ms} AS horizon"),
+            F.expr(f"bool_or({time} > cutoff AND {time} <= cutoff + horizon_ms) AS changed"),
         )
         .where("known_versions > 0")
     )
 
 
 def fit_probability(training: DataFrame) -> str:
-    """Fit a logistic regression to `observations` of both kinds, and return it as SQL."""
-    examples = training.select(
+    """Fit a logistic regression to any number of `observations`, and return it as SQL.
+
+    It gives the chance of a change within a whole period, even if their horizon was shorter.
+    """
+    ddl = ", ".join(f"{name} double" for name in PRIOR_EXAMPLES[0])
+    prior = literal_rows(training.sparkSession, PRIOR_EXAMPLES, ddl)
+    observed = training.withColumn("label", F.expr("double(changed)")).select(*prior.columns)
+    examples = prior.union(observed).select(
         array_to_vector(F.expr(f"array({', '.join(FEATURES)})")).alias("features"),
-        F.expr("double(changed) AS label"),
+        "label",
+        F.ln("horizon").alias("offset"),
     )
-    model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2).fit(examples)
+    model = GeneralizedLinearRegression(
+        family="binomial", offsetCol="offset", regParam=1e-3, tol=1e-2
+    ).fit(examples)
     terms = (f"{float(w)!r}D * {feature}" for w, feature in zip(model.coefficients, FEATURES))
     return f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))"
 

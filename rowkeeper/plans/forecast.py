@@ -13,9 +13,6 @@ from rowkeeper.runtime import concurrently, work_folder, write_table
 
 log = logging.getLogger(__name__)
 
-# With fewer changed or unchanged keys than this, a fit is mostly noise and the prior does better.
-MIN_EXAMPLES = 10
-
 
 @dataclass(frozen=True)
 class Backtest:
@@ -32,22 +29,27 @@ class Backtest:
 def backtest(history: DataFrame, key: str, days: int = 14) -> Backtest:
     """Score every key as of `days` before the history ends, knowing only rows up to that cutoff.
 
-    The model learns from one period earlier, whose outcome is complete at the cutoff.
+    The model learns from the changes of the period that ends at the cutoff, or of the second half
+    of the history before it if that is shorter.
     """
     spark, period_ms = history.sparkSession, days * MILLIS_PER_DAY
-    cutoff = (history.selectExpr("max(valid_from_epoch_ms)").first()[0] or 0) - period_ms
+    ends = (f"coalesce({end}(valid_from_epoch_ms), 0)" for end in ("min", "max"))
+    first, last = history.selectExpr(*ends).first()
+    cutoff = last - period_ms
+    known_ms = max(cutoff - first, 2)
+    horizon_ms = min(period_ms, known_ms // 2)
+    viewpoints = [
+        forecast.Viewpoint(cutoff - horizon_ms, min(period_ms, known_ms - horizon_ms), horizon_ms),
+        forecast.Viewpoint(cutoff, min(period_ms, known_ms), period_ms),
+    ]
     is_training, is_test = f"cutoff < {cutoff}", f"cutoff = {cutoff}"
+    rarer = f"least(count_if({is_test} AND changed), count_if({is_test} AND NOT changed))"
     observed = write_table(
-        forecast.observations(history, key, [cutoff - period_ms, cutoff], period_ms),
+        forecast.observations(history, key, viewpoints, period_ms),
         work_folder(spark, "forecast"),
-        metrics={
-            name: f"least(count_if({part} AND changed), count_if({part} AND NOT changed))"
-            for name, part in (("rarer_in_training", is_training), ("rarer_in_test", is_test))
-        },
+        metrics={"rarer_in_test": rarer},
     )
-    probability = forecast.PRIOR_PROBABILITY
-    if observed.metrics["rarer_in_training"] >= MIN_EXAMPLES:
-        probability = forecast.fit_probability(observed.rows.where(is_training))
+    probability = forecast.fit_probability(observed.rows.where(is_training))
     scores = observed.rows.where(is_test).selectExpr(
         key, "recent_versions", "changed", f"{probability} AS probability"
     )

@@ -31,3 +31,27 @@ def test_forecast_beats_counting_recent_versions_on_held_out_days(spark):
 
     assert min(changed, unchanged) >= 200
     assert quality(scores.probability) > quality(scores.recent_versions)
+
+
+def test_a_history_of_under_two_periods_is_learned_from(spark):
+    history = TableFolder(spark, sample_dir("sf0.1")).read(HISTORY)
+    end = history.selectExpr("max(valid_from_epoch_ms)").first()[0]
+    result = backtest(history.where(f"valid_from_epoch_ms > {end - 27 * MILLIS_PER_DAY}"), "post_id")
+    expected, true = result.scores.selectExpr("avg(probability)", "avg(int(changed))").first()
+    assert expected == pytest.approx(true, abs=0.12)
+    assert result.model_quality > result.baseline_quality - 0.02
+
+
+def test_even_a_handful_of_examples_shapes_the_scores(spark):
+    history = TableFolder(spark, sample_dir("sf0.001")).read(HISTORY)
+    cutoff = history.selectExpr("max(valid_from_epoch_ms)").first()[0] - 14 * MILLIS_PER_DAY
+    # Further posts that all change just before the cutoff leave the others' own past as it is.
+    restless = history.selectExpr(
+        "-1 - post_id AS post_id", f"explode(array(valid_from_epoch_ms, {cutoff}))"
+    )
+    real = history.select("post_id", "valid_from_epoch_ms")
+    before, after = (
+        dict(values(backtest(rows, "post_id").scores, "post_id", "probability"))
+        for rows in (real, real.union(restless))
+    )
+    assert sum(after[post] - before[post] for post in before) > 0.1 * len(before)
