@@ -9,6 +9,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 from functools import partial
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,6 @@ from rowkeeper import Table, Warehouse, open_tables
 from rowkeeper.errors import RowkeeperError
 from rowkeeper.operators import drift
 from rowkeeper.operators.runs import FAILED, Run
-from rowkeeper.operators.stacked import stack
 from rowkeeper.plans import load, maintenance, migration, publish, reconciliation, stage
 from rowkeeper.queries.catalog import all_queries
 from rowkeeper.runtime import work_folder, write_table
@@ -24,6 +24,7 @@ from rowkeeper.session import build_session
 from rowkeeper.sources.api import ApiClient, dataset_addresses, fetch_payloads
 from rowkeeper.sources.database import Database
 from rowkeeper.sources.layouts import require_declared_schemas
+from rowkeeper.sources.warehouse import StoredTables
 from rowkeeper.streaming import enrichment, lag, raw_ingest, replica, snapshot, user_history
 from rowkeeper.streaming.replay import read_landing
 from rowkeeper.streaming.sink import drain, follow
@@ -118,27 +119,45 @@ def _fetch(spark: SparkSession, args: Namespace) -> None:
     addresses = dataset_addresses(spark, args.base_url, DATASETS, run.id, first_id=run.time_us)
     kept = ["response_id", "run_id", "dataset"]
     landed = fetch_payloads(addresses, f"{args.landing}/{run.id}", client, kept)
-    landed.select("run_id", "dataset", "http_status", "outcome").show(truncate=False)
-    if not landed.where("outcome != 'ok'").isEmpty():
+    landed.select("run_id", "dataset", "http_status", "outcome", "error").show(truncate=False)
+    if not landed.where("outcome != 'ok' OR error IS NOT NULL").isEmpty():
         raise RowkeeperError(f"some requests of fetch {run.id} failed")
 
 
 def _responses(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(API_RESPONSES.ddl).option("recursiveFileLookup", True).parquet(path)
+    reader = spark.read.schema(f"{API_RESPONSES.ddl}, error string")
+    return reader.parquet(path, recursiveFileLookup=True)
+
+
+def _load_options(args: Namespace) -> dict:
+    return {name: getattr(args, name) for name in ("quarantine", "on_violation", "on_revert")}
+
+
+def _database(spark: SparkSession, variable: str, args: Namespace) -> Database:
+    if variable not in os.environ:
+        raise RowkeeperError(f"{variable} is not set")
+    return Database(spark, os.environ[variable], connections=args.connections)
+
+
+def _side(spark: SparkSession, place: str, args: Namespace) -> StoredTables | Database:
+    """A folder or warehouse, or for 'jdbc:VARIABLE' the database whose URL that variable holds."""
+    if not place.startswith("jdbc:"):
+        return open_tables(spark, place)
+    if not (variable := place.removeprefix("jdbc:")).isidentifier():
+        raise RowkeeperError("name a database as jdbc:VARIABLE, and put its URL in that variable")
+    return _database(spark, variable, args)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load landed responses as one run. Give the id of a run that stopped to finish it."""
     warehouse, responses = Warehouse(spark, args.warehouse), _responses(spark, args.responses)
-    options = {"quarantine": args.quarantine, "on_revert": args.on_revert}
-    load.run_load(warehouse, responses, _run(args), **options)
+    load.run_load(warehouse, responses, _run(args), **_load_options(args))
 
 
 def _backlog(spark: SparkSession, args: Namespace) -> None:
-    """Load every landed fetch that is not dealt with yet, each as a run of its own."""
+    """Load every landed fetch, and every late page, that is not dealt with yet."""
     warehouse, responses = Warehouse(spark, args.warehouse), _responses(spark, args.responses)
-    options = {"quarantine": args.quarantine, "on_revert": args.on_revert}
-    statuses = load.load_backlog(warehouse, responses, **options)
+    statuses = load.load_backlog(warehouse, responses, **_load_options(args))
     if refused := [run_id for run_id, status in statuses.items() if status == FAILED]:
         raise RowkeeperError(f"refused fetches: {', '.join(refused)}")
 
@@ -146,15 +165,18 @@ def _backlog(spark: SparkSession, args: Namespace) -> None:
 def _stage(spark: SparkSession, args: Namespace) -> None:
     """Enrich the raw tables into a staged batch."""
     warehouse, run = Warehouse(spark, args.warehouse), _run(args)
-    log.info("run %s staged %d rows", run.id, stage.stage_run(warehouse, run))
-    stage.report_overlong(warehouse, run.id)
+    log.info("run %s: %s", run.id, stage.stage_run(warehouse, run, args.on_violation))
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Enrich, stage and merge the raw tables as they are, as one logged run."""
+    warehouse = Warehouse(spark, args.warehouse)
+    load.run_refresh(warehouse, _run(args), args.on_violation, args.on_revert)
 
 
 def _stage_in_database(spark: SparkSession, args: Namespace) -> None:
     """Enrich the raw tables of the database at $ROWKEEPER_JDBC_URL into its stage table."""
-    if DATABASE_VARIABLE not in os.environ:
-        raise RowkeeperError(f"{DATABASE_VARIABLE} is not set")
-    database, run = Database(spark, os.environ[DATABASE_VARIABLE]), _run(args)
+    database, run = _database(spark, DATABASE_VARIABLE, args), _run(args)
     log.info("run %s staged %d rows", run.id, stage.stage_in_database(database, run))
 
 
@@ -171,13 +193,18 @@ def _recover(spark: SparkSession, args: Namespace) -> None:
 
 
 def _undo(spark: SparkSession, args: Namespace) -> None:
-    """Take the latest merged run out of history and snapshot."""
-    maintenance.undo_published_run(Warehouse(spark, args.warehouse))
+    """Take a merged run, by default the latest, out of history and snapshot."""
+    maintenance.undo_published_run(Warehouse(spark, args.warehouse), args.run_id)
 
 
 def _rollback(spark: SparkSession, args: Namespace) -> None:
-    """Delete the raw posts of the latest ingestion."""
-    maintenance.rollback_ingestion(Warehouse(spark, args.warehouse))
+    """Delete the raw posts that a run added."""
+    maintenance.rollback_ingestion(Warehouse(spark, args.warehouse), run_id=args.run_id)
+
+
+def _repair_history(spark: SparkSession, args: Namespace) -> None:
+    """Remove repeated versions, and give each post exactly one current version."""
+    maintenance.repair_history(Warehouse(spark, args.warehouse))
 
 
 def _rebuild_snapshot(spark: SparkSession, args: Namespace) -> None:
@@ -186,7 +213,7 @@ def _rebuild_snapshot(spark: SparkSession, args: Namespace) -> None:
 
 
 def _recluster(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite tables in key order, merging the small files that many runs leave behind."""
+    """Rewrite tables into even buckets, merging the small files that many runs leave behind."""
     maintenance.recluster(Warehouse(spark, args.warehouse), args.tables)
 
 
@@ -200,9 +227,9 @@ def _migrate(spark: SparkSession, args: Namespace) -> None:
 
 
 def _sides(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
-    source, target = open_tables(spark, args.source), open_tables(spark, args.target)
-    theirs = target.read(TARGET_ROWS) if args.export else stack(target, args.tables)
-    return stack(source, args.tables), theirs
+    source, target = _side(spark, args.source, args), _side(spark, args.target, args)
+    theirs = reconciliation.checked_rows(target, args.tables, TARGET_ROWS if args.export else None)
+    return reconciliation.checked_rows(source, args.tables), theirs
 
 
 def _reconcile(spark: SparkSession, args: Namespace) -> None:
@@ -220,7 +247,7 @@ def _diff(spark: SparkSession, args: Namespace) -> None:
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
     """Make a warehouse equal to its source with the fewest changes, and keep those in CHANGES."""
-    source = stack(open_tables(spark, args.source), args.tables)
+    source = reconciliation.checked_rows(_side(spark, args.source, args), args.tables)
     target = Warehouse(spark, args.warehouse)
     changes = reconciliation.repair(source, target, args.tables, args.changes)
     changes.groupBy("table_name", "op").count().show(truncate=False)
@@ -243,11 +270,13 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the ready-made queries.")
 
-    shared = (ArgumentParser(add_help=False) for _ in range(6))
-    run, revert, quarantine, output, tables, export = shared
+    shared = (ArgumentParser(add_help=False) for _ in range(8))
+    run, revert, rules, quarantine, output, tables, export, jdbc = shared
     run.add_argument("--run-id", help="default: a new random id")
     run.add_argument("--run-time", type=_epoch_micros, help="ISO time; UTC if it names no offset")
     revert.add_argument("--on-revert", choices=("version", "error"), default="version")
+    rules.add_argument("--on-violation", choices=get_args(stage.OnViolation), default="report")
+    jdbc.add_argument("--connections", type=int, default=8, help="per table of a database")
     quarantine.add_argument("--quarantine", action="store_true", help="set bad input aside")
     output.add_argument("--output", help="write the whole result to this new Parquet folder")
     output.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
@@ -268,21 +297,24 @@ def _parser() -> ArgumentParser:
     command(_show, "warehouse table", output)
     command(_attach, "warehouse location")
     command(_fetch, "base_url landing", run).add_argument("--timeout", type=float, default=30)
-    command(_load, "warehouse responses", run, quarantine, revert)
-    command(_backlog, "warehouse responses", quarantine, revert)
-    command(_stage, "warehouse", run)
-    command(_stage_in_database, "", run)
+    command(_load, "warehouse responses", run, quarantine, rules, revert)
+    command(_backlog, "warehouse responses", quarantine, rules, revert)
+    command(_refresh, "warehouse", run, rules, revert)
+    command(_stage, "warehouse", run, rules)
+    command(_stage_in_database, "", run, jdbc)
     command(_publish, "warehouse", revert).add_argument("--run-id")
-    for action in (_recover, _undo, _rollback, _rebuild_snapshot):
+    command(_undo, "warehouse").add_argument("--run-id")
+    command(_rollback, "warehouse").add_argument("--run-id", required=True)
+    for action in (_recover, _repair_history, _rebuild_snapshot):
         command(action, "warehouse")
     command(_recluster, "warehouse", tables)
     migrate = command(_migrate, "source destination", tables)
     migrate.add_argument("--control", help="where feed, manifest and sync state lie, if elsewhere")
-    reconcile = command(_reconcile, "source target", tables, export)
+    reconcile = command(_reconcile, "source target", tables, export, jdbc)
     reconcile.add_argument("--report", help="keep the report in this new Parquet folder")
-    diff = command(_diff, "source target", tables, export, output)
+    diff = command(_diff, "source target", tables, export, jdbc, output)
     diff.add_argument("--by", choices=DIFFS, default="rows")
-    command(_repair, "source warehouse changes", tables)
+    command(_repair, "source warehouse changes", tables, jdbc)
     stream = command(_follow, "warehouse landing checkpoint")
     stream.add_argument("--job", choices=STREAMS, required=True)
     stream.add_argument("--every", help="keep running, with a batch every '5 minutes' or so")

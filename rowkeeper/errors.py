@@ -16,12 +16,20 @@ class WriteConflict(RowkeeperError):
 class RejectedFetch(RowkeeperError):
     """A fetch holds input that cannot be loaded, so none of it was."""
 
-    def __init__(self, unsound_responses: int, invalid_records: int):
+    def __init__(self, unsound_responses: int, invalid_records: int, first_fault: str):
         faults = f"{unsound_responses} unsound responses, {invalid_records} invalid records"
-        super().__init__(faults)
+        super().__init__(f"{faults}; first: {first_fault}")
         self.counts = {"unsound_responses": unsound_responses, "invalid_records": invalid_records}
 
 
+class RunAlreadyFinished(RowkeeperError):
+    """The run id belongs to a run that is neither under way nor failed."""
+
+
+class ConstraintViolation(RowkeeperError):
+    """A batch breaks a rule of the table that it was to be written to."""
+
+
 class RevertConflict(RowkeeperError):
     """A staged row returns to an earlier version, and the caller asked to refuse that."""
 

@@ -108,9 +108,21 @@ def rows_per_run(reader: TableReader, log: DataFrame, counted: dict[str, Table])
     )
 
 
-def overlong_counts(rows: DataFrame, table: Table) -> DataFrame:
-    """One row with the number of values over its limit for each limited column."""
-    limited = (field for field in table.fields if field.max_length)
-    return rows.selectExpr(
-        *(f"count_if(length(`{f.name}`) > {f.max_length}) AS `{f.name}`" for f in limited)
+def broken_rules(table: Table) -> dict[tuple[str, str], str]:
+    """For each declared column and rule, in their order by name: SQL for whether a row breaks it."""
+    rules = {(name, "not_null"): f"`{name}` IS NULL" for name in table.not_null}
+    for field in table.fields:
+        if limit := field.max_length:
+            # Counting bytes is free and clears nearly every value; counting code points is not.
+            lengths = (f"{count}(`{field.name}`) > {limit}" for count in ("octet_length", "length"))
+            rules[field.name, "max_length"] = f"({' AND '.join(lengths)}) IS TRUE"
+    return dict(sorted(rules.items()))
+
+
+def with_violations(rows: DataFrame, table: Table) -> DataFrame:
+    """Add `violations`: the `column_name` and `rule` of each of the table's rules a row breaks."""
+    checks = ", ".join(
+        f"if({is_broken}, struct({quoted(column)} AS column_name, '{rule}' AS rule), NULL)"
+        for (column, rule), is_broken in broken_rules(table).items()
     )
+    return rows.selectExpr("*", f"array_compact(array({checks})) AS violations")

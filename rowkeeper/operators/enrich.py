@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,14 +34,25 @@ def comment_counts(comments: DataFrame) -> DataFrame:
     return child_counts(comments.where("post_id IS NOT NULL"), "post_id", "comment_count")
 
 
-def enrich_posts(posts: DataFrame, users: DataFrame, counts: DataFrame, *extra: str) -> DataFrame:
-    """The business values and row hash of every post that has a user, plus `extra` SQL columns."""
-    authors = users.withColumnsRenamed(
-        {"id": "user_id", "name": "user_name", "email": "user_email"}
-    )
+def enrich_posts(
+    posts: DataFrame,
+    users: DataFrame,
+    counts: DataFrame,
+    prolific: Mapping[int, int] | None = None,
+) -> DataFrame:
+    """The business values and row hash of every post that has a user.
+
+    Finding the `prolific` authors takes a scan, which a caller that knows them can save.
+    """
     keyed = posts.withColumnRenamed("id", "post_id")
-    counted = attach_counts(keyed, counts, "post_id", "comment_count")
-    prolific = keys_to_spread(posts, "user_id")
+    prolific = keys_to_spread(posts, "user_id") if prolific is None else prolific
+    return _with_author(attach_counts(keyed, counts, "post_id", "comment_count"), users, prolific)
+
+
+def _with_author(
+    counted: DataFrame, users: DataFrame, prolific: Mapping[int, int], *extra: str
+) -> DataFrame:
+    authors = users.selectExpr("id AS user_id", "name AS user_name", "email AS user_email")
     joined = lookup_join(counted, authors, "user_id", hot=prolific, fact_id="post_id")
     typed = joined.withColumn("comment_count", F.expr("CAST(comment_count AS int)"))
     return typed.selectExpr(*BUSINESS_COLUMNS, f"{row_hash(BUSINESS_COLUMNS)} AS row_hash", *extra)
@@ -50,21 +63,25 @@ def enrich_fresh_posts(
 ) -> DataFrame:
     """Enrich the posts whose row, author or comments were ingested after an instant.
 
-    Three flags say which. Without an instant, every row counts as fresh.
+    Three flags say which. Without an instant, every row counts as fresh. The affected posts are
+    found on ids and flags alone, so no other post's text reaches the join with its author.
     """
     is_fresh = "true" if since_epoch_ms is None else f"ingested_at_epoch_ms > {since_epoch_ms:d}"
     counts = comments.groupBy("post_id").agg(
         F.expr("count(*) AS comment_count"), F.expr(f"bool_or({is_fresh}) AS comments_fresh")
     )
-    enriched = enrich_posts(
-        posts.selectExpr("*", f"{is_fresh} AS post_fresh"),
-        users.selectExpr("*", f"{is_fresh} AS user_fresh"),
-        counts,
-        "post_fresh",
-        "user_fresh",
-        "coalesce(comments_fresh, false) AS comments_fresh",
+    prolific = keys_to_spread(posts, "user_id")
+    narrow = posts.selectExpr("id AS post_id", "user_id", f"{is_fresh} AS post_fresh")
+    authors = users.where(is_fresh).selectExpr("id AS user_id", "true AS user_fresh")
+    flagged = lookup_join(narrow, authors, "user_id", "left", hot=prolific, fact_id="post_id")
+    flags = ["post_fresh", "user_fresh", "comments_fresh"]
+    affected = (
+        attach_counts(flagged.drop("user_id"), counts, "post_id", "comment_count")
+        .fillna(False, flags)
+        .where(" OR ".join(flags))
     )
-    return enriched.where("post_fresh OR user_fresh OR comments_fresh")
+    counted = posts.withColumnRenamed("id", "post_id").join(affected, "post_id")
+    return _with_author(counted, users, prolific, *flags)
 
 
 def orphans(posts: DataFrame, users: DataFrame, comments: DataFrame) -> DataFrame:

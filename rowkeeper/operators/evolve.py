@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowkeeper.schema import Table
 
 
-def evolve(rows: DataFrame, table: Table, renames: Mapping[str, str]) -> DataFrame:
-    """`rows` with the table's columns, plus `upgraded` for those that were in an older layout.
+def evolve(
+    rows: DataFrame,
+    table: Table,
+    renames: Mapping[str, str],
+    layouts: Mapping[int, Collection[str]],
+    layout_column: str,
+) -> DataFrame:
+    """`rows` with the table's columns, plus `upgraded` for those whose layout lacked one of them.
 
-    `renames` maps old column names to current ones. A column that is missing under every name is
-    added as null. Where files of both layouts were read as one, each row uses the name it has.
+    `layouts` gives the stored columns for each value of `layout_column`, and `renames` maps old
+    names to current ones. An old name counts only in a layout without the current one, so a stored
+    null stays null. A column that is missing under every name is added as null.
     """
-    columns, signs = [], ["false"]
+    layout, columns = F.col(layout_column), []
     for field in table.fields:
         names = [field.name, *(old for old, new in renames.items() if new == field.name)]
-        found = [f"`{name}`" for name in names if name in rows.columns]
-        value = f"coalesce({', '.join(found)})" if found else "NULL"
-        columns.append(f"CAST({value} AS {field.type}) AS `{field.name}`")
-        if field.name not in rows.columns:
-            signs.append("true")
-        elif len(found) > 1:
-            signs.append(f"(`{field.name}` IS NULL AND {value} IS NOT NULL)")
-    return rows.selectExpr(*columns, f"{' OR '.join(signs)} AS upgraded")
+        value = F.lit(None).cast(field.type)
+        for name in reversed(names):
+            if having := [number for number, stored in layouts.items() if name in stored]:
+                value = F.when(layout.isin(having), rows[name].cast(field.type)).otherwise(value)
+        columns.append(value.alias(field.name))
+    older = [number for number, stored in layouts.items() if not set(table.columns) <= set(stored)]
+    return rows.select(*columns, layout.isin(older).alias("upgraded"))

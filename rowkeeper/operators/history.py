@@ -83,6 +83,23 @@ def undo_effects(history: DataFrame, key: str, run_id: str) -> DataFrame:
     return affected.select(key, "reopened_id")
 
 
+def repair_effects(history: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The ids of the rows to mend: removed if `is_repeat`, and otherwise given the other flag.
+
+    A repeat equals the version just before it in all `columns`, which are compared by SHA-256 so
+    that no text is shuffled. Of the other rows, exactly the last of each key is to be current.
+    """
+    values = ", ".join(f"`{name}`" for name in columns)
+    state = f"unhex(sha2(to_json(struct({values})), 256)) AS state"
+    versions = history.selectExpr(key, *VERSION_ORDER, "is_current", state)
+    order = KeyOrder.of(versions, [key], VERSION_ORDER)
+    compared = order.scan(versions, previous={"earlier": "state"}).selectExpr(
+        key, *VERSION_ORDER, "is_current", "state <=> earlier AS is_repeat"
+    )
+    placed = order.scan(compared, following={"successor": "if(is_repeat, NULL, id)"})
+    return placed.where("is_repeat OR is_current != (successor IS NULL)").select("id", "is_repeat")
+
+
 def current_version_violations(history: DataFrame, key: str) -> DataFrame:
     """The keys that have no current row, or more than one."""
     counts = history.groupBy(key).agg(

@@ -1,35 +1,42 @@
 """Inserts, upserts and deletes on keyed tables.
 
 Each operator returns a `Patch` rather than the whole new table. A patch is as large as the change,
-so a warehouse can leave the files alone that it does not touch.
+so a warehouse can leave the buckets alone that it does not touch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowkeeper.operators.skew import lookup_join
+
 
 @dataclass(frozen=True)
 class Patch:
     """A change to a table: remove the rows that match a row of `drop`, then append `add`.
 
-    With the SQL condition `among`, only rows that meet it can be removed. The others skip the join,
-    and end up in files of their own that later patches have no reason to touch.
+    With the SQL condition `among`, only rows that meet it can be removed; the others skip the join.
+    `hot`, from `keys_to_spread`, names the values of a one-column `drop` that match very many rows.
     """
 
     drop: DataFrame | None = None
     add: DataFrame | None = None
     among: str | None = None
+    hot: Mapping[int, int] | None = None
 
     def apply(self, stored: DataFrame) -> DataFrame:
         """The table after the change, with its columns in their stored order."""
         rows = stored.where(self.among) if self.among else stored
-        if self.drop is not None:
+        if self.hot:
+            (key,), drawn = self.drop.columns, rows.selectExpr("*", "hash(*) AS _draw")
+            kept = lookup_join(drawn, self.drop, key, "left_anti", hot=self.hot, fact_id="_draw")
+            rows = kept.select(*stored.columns)
+        elif self.drop is not None:
             matches = [F.expr(f"stored.`{key}` = dropped.`{key}`") for key in self.drop.columns]
             rows = rows.alias("stored").join(self.drop.alias("dropped"), matches, "left_anti")
         if self.among:

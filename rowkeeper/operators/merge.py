@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowkeeper.functions.hashing import row_digest
 from rowkeeper.operators.keyed import Patch, union_all
 from rowkeeper.operators.ordering import MIN_SLICE_ROWS, row_numbers
 from rowkeeper.operators.skew import keys_to_spread, lookup_join
@@ -75,23 +76,27 @@ def merge_actions(
     return per_key.where("copies > 0")
 
 
-def _staged_rows(batch: DataFrame, actions: DataFrame, key: str, has_copies: bool) -> DataFrame:
-    """One staged row per action. The keys that were staged once need no shuffle for that."""
-    single = batch.join(actions.where("copies = 1"), key, "left_semi")
-    if not has_copies:
-        return single
-    # While the repeated keys can be broadcast, Spark moves their join below the `distinct`.
-    return single.union(batch.distinct().join(actions.where("copies > 1"), key, "left_semi"))
+def conflicting_copies(batch: DataFrame, key: str) -> DataFrame:
+    """The keys that a batch holds in different rows, between which no merge could choose."""
+    digests = batch.selectExpr(key, f"{row_digest(batch.columns)} AS digest")
+    differ = F.expr("min(digest) != max(digest) AS differ")
+    return digests.groupBy(key).agg(differ).where("differ").select(key)
+
+
+def _staged_rows(batch: DataFrame, wanted: DataFrame, key: str, has_copies: bool) -> DataFrame:
+    """One staged row per row of `wanted`. Copies are dropped where the join has put them."""
+    rows = batch.join(wanted, key)
+    return rows.dropDuplicates([key]) if has_copies else rows
 
 
 def snapshot_patch(
     batch: DataFrame, actions: DataFrame, key: str, has_copies: bool = True
 ) -> Patch:
     """New and changed keys take the staged row; all others keep theirs, lineage included."""
-    changed = actions.where(CHANGES_SNAPSHOT)
+    changed = actions.where(CHANGES_SNAPSHOT).select(key)
     lineage = {"load_run_id": "loaded_run_id", "load_at_epoch_ms": "loaded_at_epoch_ms"}
     rows = _staged_rows(batch, changed, key, has_copies).withColumnsRenamed(lineage)
-    return Patch(drop=changed.select(key), add=rows)
+    return Patch(drop=changed, add=rows)
 
 
 def close_versions(
@@ -100,7 +105,7 @@ def close_versions(
     """The current rows whose key is staged with another hash, now marked as not current."""
     current = history.where("is_current")
     staged = actions.where("versions_closed > 0").selectExpr(key, "row_hash AS staged_hash")
-    hot = keys_to_spread(current, key) if has_hot_keys else []
+    hot = keys_to_spread(current, key) if has_hot_keys else {}
     return (
         lookup_join(current, staged, key, hot=hot, fact_id="id")
         .where("row_hash != staged_hash")
@@ -119,10 +124,11 @@ def history_patch(
 ) -> Patch:
     """Store the rows from `close_versions`, and add the new versions under their `version_ids`."""
     lineage = {"load_run_id": "valid_from_run_id", "load_at_epoch_ms": "valid_from_epoch_ms"}
+    numbered = actions.where("version_added").select(key, ids.alias("id"))
     added = (
-        _staged_rows(batch, actions.where("version_added"), key, has_copies)
+        _staged_rows(batch, numbered, key, has_copies)
         .withColumnsRenamed(lineage)
-        .withColumns({"id": ids, "is_current": F.lit(True)})
+        .withColumn("is_current", F.lit(True))
     )
     return Patch(closed.select("id"), closed.unionByName(added), among="is_current")
 

@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowkeeper.functions import json_text
 from rowkeeper.functions.literals import quoted, quoted_list
@@ -25,6 +26,9 @@ from rowkeeper.operators.responses import (
 )
 from rowkeeper.schema import Dataset, Field
 
+# What can be wrong with a record, gravest first.
+CAUSES = ("missing_keys", "not_an_object", "null", "not_an_integer", "too_long")
+
 
 def _members(path: str) -> str:
     """The column that holds the parsed members of the object at a path."""
@@ -182,6 +186,72 @@ def check_values(responses: DataFrame, datasets: Sequence[Dataset]) -> DataFrame
     )
 
 
+def fault_order(datasets: Sequence[Dataset]) -> str:
+    """SQL for the order in which a load meets faults: responses first, then dataset by dataset."""
+    names = quoted_list(dataset.name for dataset in datasets)
+    rank = f"array_position(array({names}, dataset), dataset)"
+    return f"struct(pos IS NOT NULL, {rank}, response_id, pos)"
+
+
+def fault_text(reason: str) -> str:
+    """SQL for a sentence that gives the SQL `reason` for a fault, and says where it was found."""
+    status, record = "concat('(HTTP ', http_status, ')')", "concat('in record ', pos)"
+    return f"concat_ws(' ', {reason}, {record}, 'of response', response_id, 'from', url, {status})"
+
+
+def _causes(dataset: Dataset) -> str:
+    """SQL for the `rank` among CAUSES and the `path` of everything wrong with a faulty record."""
+    problems = {
+        path: f"replace(str_to_map(faults)[{quoted(field.name)}], 'missing', 'missing_keys')"
+        for path, field in dataset.fields.items()
+    }
+    for path in filter(None, dataset.objects):
+        problem = f"if({_is_present(path)}, 'not_an_object', 'missing_keys')"
+        problems[path] = f"if({json_text.is_object(_value(path))}, NULL, {problem})"
+    entries = []
+    for path, problem in problems.items():
+        is_reached = json_text.is_object(_value(path.rpartition(".")[0]))
+        rank = f"if({is_reached}, array_position(array({quoted_list(CAUSES)}), {problem}), NULL)"
+        entries.append(f"struct({rank} AS rank, {quoted(path)} AS path)")
+    return f"sort_array(filter(array({', '.join(entries)}), entry -> entry.rank > 0))"
+
+
+def explain_faults(responses: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    """Per fetch, dataset and `cause`: how many faults there are, and where the first one is.
+
+    A record has the first of CAUSES that applies, and `fields` lists its paths with that cause;
+    nothing below a missing key or a non-object counts. `stops_run` marks a fetch's first fault.
+    """
+    names = quoted_list(dataset.name for dataset in datasets)
+    records = explode_records(responses, keep_unsound=True)
+    checked = _with_faults(records.where(f"pos IS NULL OR dataset IN ({names})"), datasets)
+    cases = " ".join(f"WHEN dataset = {quoted(d.name)} THEN {_causes(d)}" for d in datasets)
+    causes = evaluated_once(f"CASE WHEN pos IS NULL THEN NULL {cases} END")
+    faults = (
+        checked.where("pos IS NULL OR faults != ''")
+        .selectExpr("*", f"{causes} AS causes")
+        .selectExpr(
+            "run_id",
+            "dataset",
+            f"coalesce(elt(int(causes[0].rank), {quoted_list(CAUSES)}), verdict) AS cause",
+            "response_id",
+            "pos",
+            "url",
+            "http_status",
+            "array_join(filter(causes, cause -> cause.rank = causes[0].rank).path, ',') AS fields",
+        )
+    )
+    first = F.expr("min(struct(response_id, pos, url, fields, http_status)) AS first")
+    order = f"row_number() OVER (PARTITION BY run_id ORDER BY {fault_order(datasets)})"
+    return (
+        faults.distinct()
+        .groupBy("run_id", "dataset", "cause")
+        .agg(F.count("*").alias("fault_count"), first)
+        .selectExpr("* EXCEPT (first)", "first.*")
+        .selectExpr("*", f"{order} = 1 AS stops_run")
+    )
+
+
 def ignored_edits(responses: DataFrame, stored: DataFrame, dataset: Dataset) -> DataFrame:
     """The stored rows whose last valid record has other values, which come as new_COLUMN."""
     key = dataset.table.key

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowkeeper.functions.literals import literal_rows
-from rowkeeper.operators.keyed import Patch, overwrite
+from rowkeeper.operators.keyed import Patch, last_per_key, overwrite
 from rowkeeper.operators.ordering import row_numbers
-from rowkeeper.operators.skew import broadcast_if_few
 
 STARTED, SUCCESS, FAILED = "STARTED", "SUCCESS", "FAILED"
+OUTCOME = ("finished_at", "status", "message")
+MAX_RUN_ID_LENGTH = 64
 
 
 @dataclass(frozen=True)
@@ -29,26 +31,28 @@ class Run:
         return self.time_us // 1000
 
 
-def start_runs(log: DataFrame, starts: DataFrame) -> Patch:
-    """Log runs as STARTED. `starts` has `run_id`, `started_at` and an unused `id`.
+def unlogged_runs(log: DataFrame, starts: DataFrame) -> DataFrame:
+    """One row per run that `starts` has and the log lacks, with its earliest `started_at`.
 
-    A run that is logged already is being restarted: it keeps its id and gets no second row.
+    A run id that is null or too long for the log is skipped rather than cut.
     """
-    logged = log.selectExpr("run_id", "id AS logged_id")
-    rows = starts.join(logged, "run_id", "left").selectExpr(
-        "coalesce(logged_id, id) AS id",
-        "run_id",
-        f"'{STARTED}' AS status",
-        "started_at",
-        "CAST(NULL AS timestamp) AS finished_at",
-        "CAST(NULL AS string) AS message",
-    )
-    return Patch(drop=starts.select("run_id"), add=rows)
+    fitting = starts.where(F.length("run_id") <= MAX_RUN_ID_LENGTH)
+    earliest = fitting.groupBy("run_id").agg(F.min("started_at").alias("started_at"))
+    return earliest.join(log, "run_id", "left_anti")
+
+
+def start_runs(new_runs: DataFrame, first_id: int, count: int | None = None) -> Patch:
+    """Log the `count` rows of `unlogged_runs` as STARTED, numbered in order of their start."""
+    timed = new_runs.selectExpr("*", "unix_micros(started_at) AS time_us")
+    rows = timed.withColumn("id", row_numbers(timed, ["time_us", "run_id"], first_id, count))
+    unfinished = ("CAST(NULL AS timestamp) AS finished_at", "CAST(NULL AS string) AS message")
+    return Patch(add=rows.selectExpr("*", f"'{STARTED}' AS status", *unfinished))
 
 
-def finish_runs(log: DataFrame, outcomes: DataFrame) -> Patch:
-    """Set `status`, `finished_at` and `message` by `run_id`. Unknown runs change nothing."""
-    return overwrite(log.select("id", "run_id", "started_at").join(outcomes, "run_id"), ["id"])
+def finish_runs(log: DataFrame, outcomes: DataFrame, order: Sequence[str] = OUTCOME) -> Patch:
+    """Give each run the `OUTCOME` columns of its last outcome. Unknown runs change nothing."""
+    last = last_per_key(outcomes, ["run_id"], order).select("run_id", *OUTCOME)
+    return overwrite(log.drop(*OUTCOME).join(last, "run_id"), ["id"])
 
 
 def recent_runs(log: DataFrame, count: int = 10) -> DataFrame:
@@ -120,12 +124,7 @@ def drop_run(spark: SparkSession, run_column: str, run_id: str | None) -> Patch:
     return Patch(drop=F.broadcast(one_row))
 
 
-def purge_completed(
-    rows: DataFrame, log: DataFrame, run_column: str, current_run_id: str | None
-) -> Patch:
-    """Drop the rows of all successful runs but the current one."""
-    done = log.where(f"status = '{SUCCESS}'").where(~F.col("run_id").eqNullSafe(current_run_id))
-    present = rows.select(run_column).distinct()
-    purged = present.join(done.select(F.col("run_id").alias(run_column)).distinct(), run_column)
-    few = broadcast_if_few(purged)
-    return Patch(drop=purged if few is None else few)
+def completed_runs(log: DataFrame, current_run_id: str | None) -> DataFrame:
+    """The ids of all successful runs but the current one, whose staged rows may go."""
+    others = log.where(~F.col("run_id").eqNullSafe(current_run_id))
+    return others.where(f"status = '{SUCCESS}'").select("run_id")

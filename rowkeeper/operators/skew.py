@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowkeeper.functions.literals import literal_rows
-from rowkeeper.operators.ordering import MIN_SLICE_ROWS
+from rowkeeper.operators.ordering import MAX_SLICES, MIN_SLICE_ROWS
 from rowkeeper.operators.sketches import hot_keys
 
 MAX_BROADCAST_ROWS = 10_000
+MIN_SKETCH_SLICES = 400
+MIN_SALTS = 4
 
 
 def broadcast_if_few(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
@@ -22,10 +24,18 @@ def broadcast_if_few(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFr
     return F.broadcast(literal_rows(rows.sparkSession, found, rows.schema.toNullable().toDDL()))
 
 
-def keys_to_spread(rows: DataFrame, key: str) -> list[int]:
-    """The integer keys with too many rows for one task. The sketch yields at most 200."""
-    found = hot_keys(rows, key).where(f"estimated_rows > {MIN_SLICE_ROWS}")
-    return [row.key_value for row in found.collect()]
+def keys_to_spread(rows: DataFrame, key: str) -> dict[int, int]:
+    """The integer keys that would stand out in a task, each with a number of salts to match.
+
+    The sketch yields at most twice `MAX_SLICES` keys, however many rows and tasks there are.
+    """
+    slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = 1 / min(max(slices, MIN_SKETCH_SLICES), MAX_SLICES)
+    found = hot_keys(rows, key, share).where(f"estimated_rows > {MIN_SLICE_ROWS}").dropna()
+    return {
+        row.key_value: max(MIN_SALTS, 4 * slices * row.estimated_rows // row.table_rows)
+        for row in found.collect()
+    }
 
 
 def lookup_join(
@@ -34,10 +44,10 @@ def lookup_join(
     key: str,
     how: str = "inner",
     *,
-    hot: Sequence[int],
+    hot: Mapping[int, int],
     fact_id: str,
 ) -> DataFrame:
-    """An inner or left join of facts with the dimension row of their key.
+    """An inner, left, semi or anti join of facts with the dimension row of their key.
 
     The dimension grows with the data, so it carries no broadcast hint. Instead the row of each
     `hot` key is copied, and that key's facts spread over the copies by their `fact_id`. Which keys
@@ -45,8 +55,9 @@ def lookup_join(
     """
     if not hot:
         return facts.join(dimension, key, how)
-    copies = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = f"if(`{key}` IN ({', '.join(f'{value:d}L' for value in hot)}), {copies}, 1)"
+    listed = ", ".join(f"{value:d}L" for value in hot)
+    salts = ", ".join(f"{value:d}L, {count:d}" for value, count in hot.items())
+    spread = f"if(`{key}` IN ({listed}), map({salts})[`{key}`], 1)"
     salted = facts.selectExpr("*", f"pmod(hash(`{fact_id}`), {spread}) AS _salt")
     copied = dimension.selectExpr("*", f"explode(sequence(0, {spread} - 1)) AS _salt")
     return salted.join(copied, [key, "_salt"], how).drop("_salt")

@@ -12,7 +12,13 @@ from rowkeeper.errors import RejectedFetch
 from rowkeeper.functions.literals import quoted
 from rowkeeper.operators.enrich import stamp_lineage
 from rowkeeper.operators.keyed import Patch, insert_if_absent, upsert
-from rowkeeper.operators.records import parse_records, rejected_rows, valid_rows
+from rowkeeper.operators.records import (
+    fault_order,
+    fault_text,
+    parse_records,
+    rejected_rows,
+    valid_rows,
+)
 from rowkeeper.operators.responses import RECORD_ORDER, distinct_responses, with_fetch_time
 from rowkeeper.operators.runs import Run
 from rowkeeper.plans.run_log import summary
@@ -41,16 +47,17 @@ def extract(
     metrics = {
         "unsound_responses": "count_if(pos IS NULL)",
         "invalid_records": "count_if(pos IS NOT NULL AND reason IS NOT NULL)",
+        "first_fault": _first_fault(responses, datasets),
     }
     for dataset in datasets:
         metrics[dataset.name] = f"count_if(dataset = {quoted(dataset.name)} AND reason IS NULL)"
 
     with Scratch(warehouse.spark) as scratch:
-        once = distinct_responses(with_fetch_time(responses).drop("url", "fetched_at"))
+        once = distinct_responses(with_fetch_time(responses).drop("fetched_at"))
         parsed = scratch.save(parse_records(once, datasets), metrics)
         counts = {name: parsed.metrics[name] for name in ("unsound_responses", "invalid_records")}
         if any(counts.values()) and not quarantine:
-            raise RejectedFetch(**counts)
+            raise RejectedFetch(**counts, first_fault=parsed.metrics["first_fault"])
         with warehouse.commit() as draft:
             steps = [partial(_write_raw, draft, parsed.rows, dataset, run) for dataset in datasets]
             if quarantine:
@@ -68,6 +75,13 @@ def extract(
     return counts
 
 
+def _first_fault(responses: DataFrame, datasets: Sequence[Dataset]) -> str:
+    """A SQL aggregate over parsed records that describes the fault which stops their load."""
+    reason = "concat_ws(': ', reason, error)" if "error" in responses.columns else "reason"
+    described = f"struct({fault_order(datasets)}, {fault_text(reason)} AS text)"
+    return f"min(if(reason IS NULL, NULL, {described})).text"
+
+
 def _write_raw(draft: Draft, parsed: DataFrame, dataset: Dataset, run: Run | None) -> int:
     table, rows = dataset.table, valid_rows(parsed, dataset, *RECORD_ORDER)
     if run:
@@ -80,7 +94,7 @@ def _write_raw(draft: Draft, parsed: DataFrame, dataset: Dataset, run: Run | Non
         )
     draft.create(table)
     if dataset.keep == "first":
-        patch = insert_if_absent(draft.read(table), rows, [table.key], RECORD_ORDER)
+        patch = insert_if_absent(draft.read_around(table, rows), rows, [table.key], RECORD_ORDER)
     else:
         patch = upsert(rows, [table.key], RECORD_ORDER)
     return draft.patch(table, patch)
@@ -89,6 +103,6 @@ def _write_raw(draft: Draft, parsed: DataFrame, dataset: Dataset, run: Run | Non
 def set_aside(draft: Draft, parsed: DataFrame) -> int:
     """Quarantine the rejected rows of `parse_records`, unless their response is there already."""
     draft.create(QUARANTINE)
-    known = draft.read(QUARANTINE).select("response_id").distinct()
+    known = draft.read_around(QUARANTINE, parsed).select("response_id").distinct()
     new = rejected_rows(parsed).join(known, "response_id", "left_anti")
     return draft.patch(QUARANTINE, Patch(add=new))

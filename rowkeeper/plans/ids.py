@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowkeeper.errors import VerificationFailed
 from rowkeeper.functions.literals import literal_rows
-from rowkeeper.operators.keyed import overwrite
+from rowkeeper.operators.keyed import overwrite, union_all
 from rowkeeper.operators.sequences import as_sequences, max_ids, safe_states
 from rowkeeper.runtime import write_result
 from rowkeeper.schema import Table
@@ -22,13 +22,20 @@ def _sequence(version: Version, table: Table) -> DataFrame:
 
 
 def next_id(version: Version, table: Table) -> int:
-    """The first positive id above the table's rows and above what its sequence has handed out."""
-    used = version.read(table).select(table.key)
+    """A positive id just above the table's rows and above what its sequence has handed out.
+
+    Every write records its greatest key, so only attached files ever have to be scanned.
+    """
+    folders = version.folders(table)
+    used, sources = [0, *(folder.key_ceiling or 0 for folder in folders)], []
+    if unknown := [folder for folder in folders if folder.key_ceiling is None]:
+        sources.append(version.read(table, unknown).selectExpr(f"`{table.key}` AS id"))
     if version.has(ID_SEQUENCES):
-        handed_out = "sequence_last - if(sequence_called, 0, 1)"
-        used = used.union(_sequence(version, table).selectExpr(handed_out))
-    highest = used.where(f"`{table.key}` > 0").orderBy(F.desc(table.key)).first()
-    return highest[0] + 1 if highest else 1
+        handed_out = "sequence_last - if(sequence_called, 0, 1) AS id"
+        sources.append(_sequence(version, table).selectExpr(handed_out))
+    if sources:
+        used += union_all(sources).where("id > 0").orderBy(F.desc("id")).first() or []
+    return max(used) + 1
 
 
 def record_last_id(draft: Draft, table: Table, last_id: int) -> None:

@@ -13,7 +13,7 @@ from rowkeeper.errors import DestinationNotEmpty
 from rowkeeper.operators.stacked import stack, table_names
 from rowkeeper.runtime import concurrently
 from rowkeeper.schema import Table, TableReader
-from rowkeeper.sources.warehouse import Version, Warehouse
+from rowkeeper.sources.warehouse import StoredTables, Version, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -38,8 +38,9 @@ def copy_tables(
         raise DestinationNotEmpty(f"the destination already holds {', '.join(occupied)}")
 
     def copy(table: Table) -> None:
+        size = source.size(table) if isinstance(source, StoredTables) else None
         with destination.commit() as draft:
-            rows = draft.replace(table, source.read(table))
+            rows = draft.replace(table, source.read(table), size)
             draft.notes |= {f"origin/{table.name}": origin, f"copied_rows/{table.name}": rows}
         log.info("copied %d rows of %s", rows, table.name)
 

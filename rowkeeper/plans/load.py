@@ -4,25 +4,108 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Sequence
-from typing import Any
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from itertools import chain, count
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowkeeper.errors import RejectedFetch
+from rowkeeper.operators.keyed import Patch
+from rowkeeper.operators.records import explain_faults, fault_text
 from rowkeeper.operators.responses import fetch_times, of_fetch
-from rowkeeper.operators.runs import FAILED, SUCCESS, Run, in_run_order
+from rowkeeper.operators.runs import FAILED, STARTED, SUCCESS, Run, drop_run
+from rowkeeper.plans import run_log
 from rowkeeper.plans.extract import extract
 from rowkeeper.plans.publish import Merge, OnRevert
-from rowkeeper.plans.run_log import log_finish, log_start, record_counts, summary
-from rowkeeper.plans.stage import purge_stage, stage_run
-from rowkeeper.runtime import Scratch, concurrently
+from rowkeeper.plans.run_log import log_finish, record_counts, summary
+from rowkeeper.plans.stage import OnViolation, purge_stage, stage_run
+from rowkeeper.runtime import Scratch, concurrently, write_result
 from rowkeeper.schema import Dataset
-from rowkeeper.sources.warehouse import Warehouse
-from rowkeeper.tables import DATASETS, LOAD_TABLES, RUN_COUNTS, RUN_LOG
+from rowkeeper.sources.warehouse import Draft, Version, Warehouse
+from rowkeeper.tables import DATASETS, LOAD_TABLES, RUN_COUNTS, RUN_LOG, RUN_RESPONSES
 
 log = logging.getLogger(__name__)
 
+# The runs that follow up a fetch are named FETCH-late, FETCH-late-2 and so on.
+LATE = "-late"
+_FETCH_OF_RUN = rf"regexp_replace(run_id, r'{LATE}(-\d+)?\z', '')"
+
+
+@dataclass
+class _LoggedRun:
+    """A run on its way from STARTED to SUCCESS or FAILED, and what it has counted so far."""
+
+    warehouse: Warehouse
+    run: Run
+    on_step: Callable[[str], None] | None = None
+    counts: dict[str, int] = field(default_factory=dict)
+    began_ns: int = field(default_factory=time.monotonic_ns)
+
+    def reached(self, step: str) -> None:
+        log.info("run %s: %s", self.run.id, step)
+        if self.on_step:
+            self.on_step(step)
+
+    @contextmanager
+    def started(self, responses: DataFrame | None = None) -> Iterator[None]:
+        """Log the run with the responses that it takes, and log it as FAILED if the block fails."""
+        with self.warehouse.commit() as draft:
+            for table in LOAD_TABLES:
+                draft.create(table)
+            restarted_id = run_log.id_to_restart(draft, self.run)
+            steps = [lambda: run_log.log_start(draft, self.run, restarted_id)]
+            if responses is not None:
+                steps.append(lambda: self._take(draft, responses, restarted_id is not None))
+            concurrently(draft.spark, *steps)
+        try:
+            self.reached("started")
+            yield
+        except Exception as error:
+            self._log_failure(error)
+            raise
+
+    def stage_and_merge(self, on_violation: OnViolation, on_revert: OnRevert) -> None:
+        """The snapshot, the history and the run's SUCCESS appear in one commit."""
+        spark, run_id = self.warehouse.spark, self.run.id
+        self.counts |= stage_run(self.warehouse, self.run, on_violation)
+        self.reached("staged")
+        with Scratch(spark) as scratch, self.warehouse.commit() as draft:
+            merge = Merge.decide(draft, scratch, run_id, on_revert)
+            self.counts |= merge.counts
+            concurrently(
+                spark,
+                lambda: merge.write(after_snapshot=lambda: self.reached("snapshot written")),
+                lambda: log_finish(draft, run_id, SUCCESS, summary(self.counts), self._now_us()),
+                lambda: record_counts(draft, run_id, self.counts),
+            )
+        log.info("run %s succeeded: %s", run_id, summary(self.counts))
+
+    def _now_us(self) -> int:
+        return self.run.time_us + (time.monotonic_ns() - self.began_ns) // 1000
+
+    def _take(self, draft: Draft, responses: DataFrame, is_restart: bool) -> None:
+        draft.create(RUN_RESPONSES)
+        taken = responses.selectExpr("response_id", "run_id AS fetch_id").distinct()
+        earlier = drop_run(draft.spark, "run_id", self.run.id).drop if is_restart else None
+        draft.patch(RUN_RESPONSES, Patch(earlier, taken.withColumn("run_id", F.lit(self.run.id))))
+
+    def _log_failure(self, error: Exception) -> None:
+        run_id, message = self.run.id, f"{type(error).__name__}: {str(error).strip()}"
+        log.warning("run %s failed: %s", run_id, message)
+        try:
+            with self.warehouse.commit() as draft:
+                steps = [lambda: log_finish(draft, run_id, FAILED, message, self._now_us())]
+                if isinstance(error, RejectedFetch):
+                    steps.append(lambda: record_counts(draft, run_id, self.counts | error.counts))
+                concurrently(draft.spark, *steps)
+        except Exception:
+            # The caller must still get the error that failed the run, not this one.
+            log.exception("could not log the failure of run %s", run_id)
+
 
 def run_load(
     warehouse: Warehouse,
@@ -31,6 +114,7 @@ def run_load(
     *,
     datasets: Sequence[Dataset] = DATASETS,
     quarantine: bool = False,
+    on_violation: OnViolation = "report",
     on_revert: OnRevert = "version",
     on_step: Callable[[str], None] | None = None,
 ) -> dict[str, int]:
@@ -38,83 +122,129 @@ def run_load(
 
     The three raw tables change in one commit. So do the snapshot, the history and the run's
     SUCCESS. If a step fails, the run is logged as FAILED and the error is raised again. Every step
-    can be repeated, so a run that failed or was killed is finished by calling this again.
+    can be repeated, so a run that failed or was killed is finished by calling this again. The id
+    of any other logged run is refused.
 
     `on_step` hears of 'started', 'extracted', 'staged' and 'snapshot written'.
     """
-    spark, began = warehouse.spark, time.monotonic_ns()
-
-    def now_us() -> int:
-        return run.time_us + (time.monotonic_ns() - began) // 1000
-
-    def reached(step: str) -> None:
-        log.info("run %s: %s", run.id, step)
-        if on_step:
-            on_step(step)
-
-    with warehouse.commit() as draft:
-        for table in LOAD_TABLES:
-            draft.create(table)
-        log_start(draft, run)
-    try:
-        reached("started")
-        _, counts = concurrently(
-            spark,
-            lambda: purge_stage(warehouse, run.id),
+    job = _LoggedRun(warehouse, run, on_step)
+    with job.started(responses):
+        _, extracted = concurrently(
+            warehouse.spark,
+            lambda: job.counts.update(purged_rows=purge_stage(warehouse, run.id)),
             lambda: extract(warehouse, responses, run, datasets=datasets, quarantine=quarantine),
         )
-        reached("extracted")
-        counts["staged_rows"] = stage_run(warehouse, run)
-        reached("staged")
-        with Scratch(spark) as scratch, warehouse.commit() as draft:
-            merge = Merge.decide(draft, scratch, run.id, on_revert)
-            counts |= merge.counts
-            concurrently(
-                spark,
-                lambda: merge.write(after_snapshot=lambda: reached("snapshot written")),
-                lambda: log_finish(draft, run.id, SUCCESS, summary(counts), now_us()),
-                lambda: record_counts(draft, run.id, counts),
-            )
-    except Exception as error:
-        _log_failure(warehouse, run, error, now_us())
-        raise
-    log.info("run %s succeeded: %s", run.id, summary(counts))
-    return counts
-
-
-def _log_failure(warehouse: Warehouse, run: Run, error: Exception, time_us: int) -> None:
-    message = f"{type(error).__name__}: {str(error).strip()}"
-    log.warning("run %s failed: %s", run.id, message)
-    try:
-        with warehouse.commit() as draft:
-            steps = [lambda: log_finish(draft, run.id, FAILED, message, time_us)]
-            if isinstance(error, RejectedFetch):
-                steps.append(lambda: record_counts(draft, run.id, error.counts))
-            concurrently(warehouse.spark, *steps)
-    except Exception:
-        # The caller must still get the error that failed the run, not this one.
-        log.exception("could not log the failure of run %s", run.id)
-
-
-def waiting_fetches(warehouse: Warehouse, responses: DataFrame) -> list[Run]:
-    """The fetches that have neither succeeded nor been refused for their content, oldest first."""
-    warehouse.create_missing([RUN_LOG, RUN_COUNTS])
-    succeeded = warehouse.read(RUN_LOG).where(f"status = '{SUCCESS}'").select("run_id")
-    finished = succeeded.union(warehouse.read(RUN_COUNTS).select("run_id"))
-    return in_run_order(fetch_times(responses).join(finished, "run_id", "left_anti"))
+        job.counts |= extracted
+        job.reached("extracted")
+        job.stage_and_merge(on_violation, on_revert)
+    return job.counts
+
+
+def run_refresh(
+    warehouse: Warehouse,
+    run: Run,
+    on_violation: OnViolation = "refuse",
+    on_revert: OnRevert = "version",
+) -> dict[str, int]:
+    """Enrich, stage and merge the raw tables as they are, as one logged run. Returns its counts."""
+    job = _LoggedRun(warehouse, run)
+    with job.started():
+        job.stage_and_merge(on_violation, on_revert)
+    return job.counts
+
+
+class _Waiting(NamedTuple):
+    """The responses of a fetch that no run has dealt with, and the run that is to take them."""
+
+    time_us: int
+    fetch_id: str
+    run_id: str
+
+
+def _untaken(stored: Version, responses: DataFrame) -> DataFrame:
+    """The responses that were neither loaded, nor refused by a run of their own fetch."""
+    landed = responses.select("response_id", "run_id", "fetched_at")
+    succeeded = stored.read(RUN_LOG).where(f"status = '{SUCCESS}'").selectExpr("run_id", "true ok")
+    ended = succeeded.union(stored.read(RUN_COUNTS).selectExpr("run_id", "false"))
+    settled = stored.read_around(RUN_RESPONSES, landed).join(ended, "run_id")
+    settled = settled.where(f"ok OR fetch_id IN (run_id, {_FETCH_OF_RUN})")
+    taken = settled.selectExpr("response_id", "fetch_id AS run_id")
+    return landed.join(taken, taken.columns, "left_anti")
+
+
+def _unrecorded_successes(stored: Version) -> DataFrame:
+    """Runs from an attached log, which are taken to have loaded what was there when they ended."""
+    succeeded = stored.read(RUN_LOG).where(f"status = '{SUCCESS}'")
+    unrecorded = succeeded.join(stored.read(RUN_COUNTS), "run_id", "left_anti")
+    return unrecorded.selectExpr("run_id", "coalesce(finished_at, now()) AS loaded_until")
+
+
+def _waiting_fetches(stored: Version, untaken: DataFrame) -> list[_Waiting]:
+    """One entry per fetch, oldest first, under the first of its run ids that has not ended."""
+    ended = stored.read(RUN_LOG).where(f"status NOT IN ('{STARTED}', '{FAILED}')").select("run_id")
+    ended = ended.union(stored.read(RUN_COUNTS).select("run_id"))
+    per_fetch = ended.selectExpr(f"explode(array(run_id, {_FETCH_OF_RUN})) AS fetch", "run_id")
+    used = per_fetch.groupBy(F.col("fetch").alias("run_id")).agg(F.collect_set("run_id"))
+    waiting = []
+    for fetch_id, time_us, used_ids in fetch_times(untaken).join(used, "run_id", "left").collect():
+        ids = chain([fetch_id, fetch_id + LATE], (f"{fetch_id}{LATE}-{n}" for n in count(2)))
+        free_id = next(run_id for run_id in ids if run_id not in (used_ids or ()))
+        waiting.append(_Waiting(time_us, fetch_id, free_id))
+    return sorted(waiting)
 
 
 def load_backlog(warehouse: Warehouse, responses: DataFrame, **options: Any) -> dict[str, str]:
     """Load each waiting fetch as a run of its own, and return the status of each run made.
 
-    A fetch that is refused for its content stays FAILED and does not hold up later ones. Any other
-    error stops the backlog, and the next call goes on with that fetch.
+    Pages that land after their fetch's run has ended are loaded by a follow-up run, exactly once.
+    A run that is refused for its content stays FAILED and does not hold up later ones. Any other
+    error stops the backlog, and the next call goes on with that run.
     """
-    statuses = {}
-    for fetch in waiting_fetches(warehouse, responses):
-        try:
-            run_load(warehouse, of_fetch(responses, fetch), fetch, **options)
-            statuses[fetch.id] = SUCCESS
-        except RejectedFetch:
-            statuses[fetch.id] = FAILED
+    warehouse.create_missing([RUN_LOG, RUN_COUNTS, RUN_RESPONSES])
+    stored, statuses = warehouse.current(), {}
+    untaken = (
+        _untaken(stored, responses)
+        .join(_unrecorded_successes(stored), "run_id", "left")
+        .where("loaded_until IS NULL OR fetched_at > loaded_until")
+    )
+    with Scratch(warehouse.spark) as scratch:
+        untaken = scratch.save(untaken).rows
+        for time_us, fetch_id, run_id in _waiting_fetches(stored, untaken):
+            pages = of_fetch(responses, Run(fetch_id, time_us))
+            if run_id != fetch_id:
+                pages = pages.join(untaken, ["response_id", "run_id"], "left_semi")
+            try:
+                run_load(warehouse, pages, Run(run_id, time_us), **options)
+                statuses[run_id] = SUCCESS
+            except RejectedFetch:
+                statuses[run_id] = FAILED
     return statuses
+
+
+def log_faulty_fetches(
+    warehouse: Warehouse, responses: DataFrame, datasets: Sequence[Dataset] = DATASETS
+) -> DataFrame:
+    """Log every fetch that cannot be loaded as FAILED, saying why, and return `explain_faults`.
+
+    Nothing is loaded, and a run that is logged as SUCCESS stays so.
+    """
+    faults = write_result(explain_faults(responses, datasets), "faults")
+    message = fault_text("concat_ws(': ', cause, fields)")
+    with Scratch(warehouse.spark) as scratch, warehouse.commit() as draft:
+        succeeded = draft.read(RUN_LOG).where(f"status = '{SUCCESS}'")
+        runs = (
+            faults.where("stops_run")
+            .join(succeeded, "run_id", "left_anti")
+            .join(fetch_times(responses), "run_id")
+            .selectExpr(
+                "run_id",
+                "timestamp_micros(time_us) AS started_at",
+                "timestamp_micros(time_us) AS finished_at",
+                f"'{FAILED}' AS status",
+                f"{message} AS message",
+            )
+        )
+        runs = scratch.save(runs).rows
+        run_log.log_starts(draft, runs)
+        run_log.log_outcomes(draft, runs)
+    return faults

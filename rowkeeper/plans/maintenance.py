@@ -28,7 +28,7 @@ from rowkeeper.plans.run_log import log_finish, record_counts, summary
 from rowkeeper.runtime import Scratch, concurrently
 from rowkeeper.schema import Table
 from rowkeeper.sources.warehouse import Warehouse
-from rowkeeper.tables import HISTORY, POSTS, RUN_LOG, SNAPSHOT, STAGE
+from rowkeeper.tables import BUSINESS_COLUMNS, HISTORY, POSTS, RUN_LOG, SNAPSHOT, STAGE
 
 log = logging.getLogger(__name__)
 
@@ -57,11 +57,12 @@ def recover_runs(warehouse: Warehouse) -> list[Run]:
     return runs
 
 
-def undo_published_run(warehouse: Warehouse) -> str | None:
-    """Take the latest merged run out of history and snapshot, and return its id."""
+def undo_published_run(warehouse: Warehouse, run_id: str | None = None) -> str | None:
+    """Take a merged run, by default the latest, out of history and snapshot. Returns its id."""
     with Scratch(warehouse.spark) as scratch, warehouse.commit() as draft:
         history = draft.read(HISTORY)
-        run_id = newest_run(history, HISTORY.run_column, "valid_from_epoch_ms")
+        if run_id is None:
+            run_id = newest_run(history, HISTORY.run_column, "valid_from_epoch_ms")
         if run_id is None:
             return None
         effects, first_free_id = concurrently(
@@ -84,16 +85,20 @@ def undo_published_run(warehouse: Warehouse) -> str | None:
 
 
 def rollback_ingestion(
-    warehouse: Warehouse, table: Table = POSTS, skip: int = 0
+    warehouse: Warehouse, table: Table = POSTS, skip: int = 0, run_id: str | None = None
 ) -> tuple[str | None, int]:
-    """Delete the raw rows of the latest ingestion, or of the one `skip` ingestions before it.
+    """Delete the raw rows that a run wrote.
+
+    Without `run_id` it is the latest run that wrote any, or the one `skip` such runs before it. So
+    name the run when taking back a bad load, which may have added no row to this table.
 
     Returns that run and the number of rows. This is a true undo only where the first write wins:
     elsewhere the versions that the run overwrote are gone.
     """
     with warehouse.commit() as draft:
         rows = draft.read(table)
-        run_id = newest_run(rows, table.run_column, "ingested_at_epoch_ms", skip)
+        if run_id is None:
+            run_id = newest_run(rows, table.run_column, "ingested_at_epoch_ms", skip)
         deleted, _ = concurrently(
             warehouse.spark,
             select_run(rows, table.run_column, run_id).count,
@@ -108,18 +113,40 @@ def delete_rows(warehouse: Warehouse, table: Table, keys: DataFrame) -> dict[str
     spark = warehouse.spark
     with Scratch(spark) as scratch, warehouse.commit() as draft:
         listed = scratch.save(delete_keys(keys.toDF(table.key)).drop, {"keys": "count(*)"})
+
+        def present() -> DataFrame:
+            return draft.read_around(table, listed.rows).join(listed.rows, table.key, "left_semi")
+
         deleted, _ = concurrently(
-            spark,
-            draft.read(table).join(listed.rows, table.key, "left_semi").count,
-            lambda: draft.patch(table, Patch(drop=listed.rows)),
+            spark, present().count, lambda: draft.patch(table, Patch(drop=listed.rows))
         )
-        if not draft.read(table).join(listed.rows, table.key, "left_semi").isEmpty():
+        if not present().isEmpty():
             raise VerificationFailed(f"deleted keys remain in {table.name}")
     counts = {"deleted_rows": deleted, "keys_not_found": listed.metrics["keys"] - deleted}
     log.info("%s: %s", table.name, summary(counts))
     return counts
 
 
+def repair_history(warehouse: Warehouse) -> dict[str, int]:
+    """Remove versions that repeat the one before, and make each post's last one its current one.
+
+    Both happen in one commit, and only if every post then has exactly one current row.
+    """
+    metrics = {"removed_rows": "count_if(is_repeat)", "changed_flags": "count_if(NOT is_repeat)"}
+    with Scratch(warehouse.spark) as scratch, warehouse.commit() as draft:
+        compared = [*BUSINESS_COLUMNS, "row_hash"]
+        effects = scratch.save(versions.repair_effects(draft.read(HISTORY), KEY, compared), metrics)
+        if any(effects.metrics.values()):
+            flagged = effects.rows.where("NOT is_repeat")
+            rows = draft.read_around(HISTORY, flagged).join(flagged, "id", "left_semi")
+            mended = rows.withColumn("is_current", ~F.col("is_current"))
+            draft.patch(HISTORY, Patch(effects.rows.select("id"), mended))
+        if wrong := versions.current_version_violations(draft.read(HISTORY), KEY).first():
+            raise VerificationFailed(f"post {wrong[KEY]} has {wrong.current_versions} current rows")
+    log.info("repaired the history: %s", summary(effects.metrics))
+    return effects.metrics
+
+
 def rebuild_snapshot(warehouse: Warehouse) -> int:
     """Replace the snapshot with what the history says is current, and return its size."""
     with warehouse.commit() as draft:
@@ -127,7 +154,7 @@ def rebuild_snapshot(warehouse: Warehouse) -> int:
 
 
 def recluster(warehouse: Warehouse, tables: Sequence[Table]) -> None:
-    """Rewrite tables in key order, which merges small files and lets patches touch fewer."""
+    """Rewrite tables into even buckets, which also merges their small files."""
     with warehouse.commit() as draft:
         for table in tables:
-            draft.replace(table, draft.read(table).orderBy(table.key))
+            draft.replace(table, draft.read(table).hint("rebalance"), draft.size(table))

@@ -9,7 +9,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 
-from rowkeeper.errors import RevertConflict
+from rowkeeper.errors import ConstraintViolation, RevertConflict
 from rowkeeper.operators import merge
 from rowkeeper.plans.ids import next_id
 from rowkeeper.plans.run_log import summary
@@ -33,7 +33,7 @@ OnRevert = Literal["version", "error"]
 
 @dataclass(frozen=True)
 class Merge:
-    """A merge that is decided but not yet written. `actions` lists only the posts that change."""
+    """A merge that is decided but not yet written."""
 
     draft: Draft
     scratch: Scratch
@@ -51,17 +51,23 @@ class Merge:
         run_id: str | None,
         on_revert: OnRevert = "version",
         tables: Sequence[Table] = BOTH,
+        list_unchanged: bool = False,
     ) -> Merge:
-        """Compare a run's staged batch with the snapshot, the history or both."""
-        batch, stored = staged_batch(draft, run_id), {table: draft.read(table) for table in tables}
+        """Compare a run's staged batch with the snapshot, the history or both.
+
+        A batch with two different rows for one post is refused. `actions` need not list the posts
+        that stay as they are, unless `list_unchanged` is set.
+        """
+        batch, stored = staged_batch(draft, run_id), {t: _open_rows(draft, t) for t in tables}
         actions = merge.merge_actions(batch, KEY, stored.get(SNAPSHOT), stored.get(HISTORY))
         metrics = {name: sql for table in tables for name, sql in _METRICS[table].items()}
-        changing = scratch.save(
-            actions.where(" OR ".join(_CHANGES[table] for table in tables)),
-            metrics | merge.PRECAUTIONS,
-        )
+        listed = ["copies > 1", str(list_unchanged), *(_CHANGES[table] for table in tables)]
+        changing = scratch.save(actions.where(" OR ".join(listed)), metrics | merge.PRECAUTIONS)
+        if changing.metrics["has_copies"]:
+            if conflict := merge.conflicting_copies(batch, KEY).first():
+                raise ConstraintViolation(f"post {conflict[KEY]} is staged with different rows")
         if on_revert == "error" and HISTORY in tables:
-            if reverted := merge.revert_conflicts(changing.rows, stored[HISTORY], KEY).first():
+            if reverted := merge.revert_conflicts(changing.rows, draft.read(HISTORY), KEY).first():
                 raise RevertConflict(f"post {reverted[KEY]} returns to an earlier version")
         counts = {name: changing.metrics[name] for name in metrics}
         precautions = {name: changing.metrics[name] for name in merge.PRECAUTIONS}
@@ -77,7 +83,7 @@ class Merge:
         if changes_history:
             closed, ids = prepared
             patch = merge.history_patch(closed, self.batch, self.actions, KEY, ids, self.has_copies)
-            self.draft.patch(HISTORY, patch)
+            self.draft.patch(HISTORY, patch, group="true")
 
     def _write_snapshot(self) -> None:
         if self.counts.get("snapshot_rows"):
@@ -85,7 +91,7 @@ class Merge:
             self.draft.patch(SNAPSHOT, patch)
 
     def _closed_rows(self) -> DataFrame:
-        history = self.draft.read(HISTORY)
+        history = _open_rows(self.draft, HISTORY)
         if not self.counts["closed_rows"]:
             return history.limit(0)
         closed = merge.close_versions(history, self.actions, KEY, self.has_hot_keys)
@@ -96,6 +102,11 @@ class Merge:
         return merge.version_ids(self.actions, KEY, first_id, self.counts["history_rows"])
 
 
+def _open_rows(draft: Draft, table: Table) -> DataFrame:
+    """A table without the folders that hold nothing but closed versions."""
+    return draft.read(table, [folder for folder in draft.folders(table) if folder.group != "false"])
+
+
 def publish_run(
     warehouse: Warehouse,
     run_id: str | None,

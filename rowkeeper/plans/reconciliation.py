@@ -14,13 +14,27 @@ from rowkeeper.operators.fingerprints import compare_fingerprints, row_digests,
 from rowkeeper.operators.stacked import stack
 from rowkeeper.runtime import Scratch, concurrently, write_table
 from rowkeeper.schema import Table
-from rowkeeper.sources.warehouse import Warehouse
+from rowkeeper.sources.database import Database
+from rowkeeper.sources.layouts import require_declared_schemas
+from rowkeeper.sources.warehouse import StoredTables, Warehouse
+
+
+def checked_rows(
+    side: StoredTables | Database, tables: Sequence[Table], export: Table | None = None
+) -> DataFrame:
+    """One side of a comparison: its tables stacked, or its one stacked `export` of them.
+
+    Only declared columns are compared, so a side that stores any others, or lacks one, is refused
+    with `VerificationFailed` rather than passed on the strength of the rest.
+    """
+    require_declared_schemas(side, [export] if export else tables)
+    return side.read(export) if export else stack(side, tables)
 
 
 def reconcile(
     source: DataFrame, target: DataFrame, tables: Sequence[Table], report_path: str | None = None
 ) -> DataFrame:
-    """Compare stacked tables by count and fingerprint. With `report_path`, keep the report."""
+    """Compare `checked_rows` by count and fingerprint. With `report_path`, keep the report."""
     digests = row_digests(source, tables), row_digests(target, tables)
     report = compare_fingerprints(side_fingerprints(*digests, tables))
     return write_table(report, report_path).rows if report_path else report
@@ -36,7 +50,7 @@ def require_pass(report: DataFrame) -> None:
 def repair(
     source: DataFrame, target: Warehouse, tables: Sequence[Table], changes_path: str
 ) -> DataFrame:
-    """Make a warehouse's tables equal to the stacked `source` with the fewest changes.
+    """Make a warehouse's tables equal to the `checked_rows` of a source with the fewest changes.
 
     The changes are written to `changes_path` and returned. They are committed only after the
     repaired tables have been found to match the source.
@@ -44,7 +58,7 @@ def repair(
     spark = target.spark
     with Scratch(spark) as scratch, target.commit() as draft:
         drifted = scratch.save(
-            drifted_keys(source, stack(draft, tables), tables),
+            drifted_keys(source, checked_rows(draft, tables), tables),
             {table.name: f"count_if(table_name = '{table.name}')" for table in tables},
         )
         changes = write_table(repair_changes(source, drifted.rows), changes_path).rows

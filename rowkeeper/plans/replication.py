@@ -22,7 +22,9 @@ from rowkeeper.schema import Field, Table
 from rowkeeper.sources.warehouse import Draft, Version, Warehouse
 
 KEY_POSITIONS = Table(
-    "key_positions", (Field("table_name"), Field("row_key", "bigint"), Field("seq", "bigint"))
+    "key_positions",
+    (Field("table_name"), Field("row_key", "bigint"), Field("seq", "bigint")),
+    bucket_by="row_key",
 )
 
 
@@ -86,7 +88,7 @@ class Replica:
         draft.create(positions)
         if touched and draft.paths(positions):
             # The batch is the small side of both joins, so the positions need not be shuffled.
-            known = draft.read(positions).withColumnRenamed("seq", "known_seq")
+            known = draft.read_around(positions, fresh).withColumnRenamed("seq", "known_seq")
             outdated = known.join(fresh, KEY).where("seq <= known_seq").select("seq")
             skipped = scratch.save(outdated, {"rows": "count(*)"})
             if skipped.metrics["rows"]:
@@ -104,9 +106,10 @@ class Delivery:
     touched: list[Table]
     truncated: list[Table]
 
-    def before(self, table: Table) -> DataFrame:
-        """A table's copy as it was before this batch."""
-        return self.draft.base.read(self.replica.stored(table))
+    def before(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
+        """A table's copy as it was before this batch, or just its buckets that hold `keys`."""
+        base, stored = self.draft.base, self.replica.stored(table)
+        return base.read(stored) if keys is None else base.read_around(stored, keys)
 
     def patch(self, table: Table) -> Patch:
         """The batch's inserts, updates and deletes of one table."""

@@ -1,32 +1,94 @@
-"""Writing the start and the end of a run to a warehouse's run log."""
+"""Writing the starts and ends of runs to a warehouse's run log, one at a time or many at once."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Mapping, Sequence
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rowkeeper.errors import RunAlreadyFinished
 from rowkeeper.functions.literals import literal_rows
-from rowkeeper.operators.keyed import overwrite
-from rowkeeper.operators.runs import Run, finish_runs, start_runs
+from rowkeeper.operators.keyed import Patch, overwrite
+from rowkeeper.operators.runs import (
+    FAILED,
+    OUTCOME,
+    STARTED,
+    Run,
+    finish_runs,
+    select_run,
+    start_runs,
+    unlogged_runs,
+)
 from rowkeeper.plans.ids import next_id
-from rowkeeper.sources.warehouse import Draft
+from rowkeeper.runtime import Scratch, concurrently
+from rowkeeper.schema import Table
+from rowkeeper.sources.warehouse import Draft, Version
 from rowkeeper.tables import RUN_COUNTS, RUN_LOG
 
+log = logging.getLogger(__name__)
+
+
+def id_to_restart(version: Version, run: Run) -> int | None:
+    """The log id of a run that was killed or failed; None for a new run. Any other is refused."""
+    logged = select_run(version.read(RUN_LOG), "run_id", run.id).select("id", "status").collect()
+    for _, status in logged:
+        if status not in (STARTED, FAILED):
+            raise RunAlreadyFinished(f"run {run.id} is logged as {status}; use another id")
+    return logged[0].id if logged else None
+
 
-def log_start(draft: Draft, run: Run) -> None:
-    """Log a run as STARTED under a new id, or under its old one if this is a restart."""
-    row = {"id": next_id(draft, RUN_LOG), "run_id": run.id}
-    starts = literal_rows(draft.spark, [row], "id bigint, run_id string").selectExpr(
-        "*", f"timestamp_micros({run.time_us:d}) AS started_at"
+def log_start(draft: Draft, run: Run, restarted_id: int | None) -> None:
+    """Log a run as STARTED under a new id, or under its old one from `id_to_restart`."""
+    is_new = restarted_id is None
+    row = {"id": next_id(draft, RUN_LOG) if is_new else restarted_id, "run_id": run.id}
+    started = literal_rows(draft.spark, [row | {"status": STARTED}], RUN_LOG.ddl).withColumn(
+        "started_at", F.timestamp_micros(F.lit(run.time_us))
     )
-    draft.patch(RUN_LOG, start_runs(draft.read(RUN_LOG), starts))
+    draft.patch(RUN_LOG, Patch(add=started) if is_new else overwrite(started, ["id"]))
 
 
 def log_finish(draft: Draft, run_id: str, status: str, message: str, time_us: int) -> None:
     """Give a logged run its outcome. Other rows of the log stay as they are."""
-    row = {"run_id": run_id, "status": status, "message": message}
-    outcomes = literal_rows(draft.spark, [row], "run_id string, status string, message string")
-    timed = outcomes.selectExpr("*", f"timestamp_micros({time_us:d}) AS finished_at")
-    draft.patch(RUN_LOG, finish_runs(draft.read(RUN_LOG), timed))
+    outcome = F.timestamp_micros(F.lit(time_us)), F.lit(status), F.lit(message)
+    row = select_run(draft.read(RUN_LOG), "run_id", run_id).withColumns(dict(zip(OUTCOME, outcome)))
+    draft.patch(RUN_LOG, overwrite(row, ["id"]))
+
+
+def log_starts(draft: Draft, starts: DataFrame, table: Table = RUN_LOG) -> dict[str, int]:
+    """Log each run among rows of `run_id` and `started_at` once. Logged runs stay as they are."""
+    with Scratch(draft.spark) as scratch:
+        new, total, first_id = concurrently(
+            draft.spark,
+            lambda: scratch.save(unlogged_runs(draft.read(table), starts), {"runs": "count(*)"}),
+            starts.count,
+            lambda: next_id(draft, table),
+        )
+        if added := new.metrics["runs"]:
+            draft.patch(table, start_runs(new.rows, first_id, added))
+    counts = {"runs_added": added, "starts_skipped": total - added}
+    log.info("%s: %s", table.name, summary(counts))
+    return counts
+
+
+def log_outcomes(
+    draft: Draft, outcomes: DataFrame, order: Sequence[str] = OUTCOME, table: Table = RUN_LOG
+) -> dict[str, int]:
+    """Give each logged run its last outcome by `order`, and count the outcomes of unknown runs."""
+    stored = draft.read(table)
+    per_run = outcomes.select("run_id", *order).distinct().groupBy("run_id").count()
+    unknown = per_run.join(stored, "run_id", "left_anti").selectExpr("coalesce(sum(count), 0)")
+    with Scratch(draft.spark) as scratch:
+        rows, (unknown_outcomes,) = concurrently(
+            draft.spark,
+            lambda: scratch.save(finish_runs(stored, outcomes, order).add).rows,
+            unknown.first,
+        )
+        updated = draft.patch(table, overwrite(rows, ["id"]))
+    counts = {"runs_updated": updated, "outcomes_of_unknown_runs": unknown_outcomes}
+    log.info("%s: %s", table.name, summary(counts))
+    return counts
 
 
 def record_counts(draft: Draft, run_id: str, counts: Mapping[str, int]) -> None:

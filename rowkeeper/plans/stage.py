@@ -3,30 +3,52 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
+from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from rowkeeper.operators.audits import overlong_counts
+from rowkeeper.errors import ConstraintViolation
+from rowkeeper.operators.audits import broken_rules, with_violations
 from rowkeeper.operators.enrich import comment_counts, enrich_posts, stamp_lineage
 from rowkeeper.operators.keyed import Patch
-from rowkeeper.operators.runs import Run, drop_run, newest_run, purge_completed, select_run
-from rowkeeper.schema import TableReader
+from rowkeeper.operators.runs import Run, completed_runs, drop_run, newest_run, select_run
+from rowkeeper.plans.hot_keys import known_hot_keys
+from rowkeeper.runtime import Scratch
+from rowkeeper.schema import Table, TableReader
 from rowkeeper.sources.database import Database
-from rowkeeper.sources.warehouse import Warehouse
-from rowkeeper.tables import COMMENTS, POSTS, RUN_LOG, STAGE, USERS
+from rowkeeper.sources.warehouse import Draft, Version, Warehouse
+from rowkeeper.tables import COMMENTS, POSTS, REJECTED_POSTS, RUN_LOG, STAGE, USERS
 
 log = logging.getLogger(__name__)
 
+# What to do with rows that break a rule of the stage: stage them whole and report them, refuse
+# their whole batch, or stage only the others. Nothing is ever cut to fit.
+OnViolation = Literal["report", "refuse", "set_aside"]
 
-def enriched_batch(raw: TableReader, run: Run) -> DataFrame:
+_OVERLONG = {
+    column: f"int({is_broken})"
+    for (column, rule), is_broken in broken_rules(STAGE).items()
+    if rule == "max_length"
+}
+
+
+def enriched_batch(
+    raw: TableReader, run: Run, prolific: Mapping[int, int] | None = None
+) -> DataFrame:
     """The stage rows that a run makes of the raw tables."""
-    enriched = enrich_posts(raw.read(POSTS), raw.read(USERS), comment_counts(raw.read(COMMENTS)))
+    counts = comment_counts(raw.read(COMMENTS))
+    enriched = enrich_posts(raw.read(POSTS), raw.read(USERS), counts, prolific)
     return stamp_lineage(enriched, "load", run.id, run.epoch_ms)
 
 
 def staged_batch(reader: TableReader, run_id: str | None) -> DataFrame:
     """The rows that a run staged, copies included; none if there is no run."""
-    return select_run(reader.read(STAGE), STAGE.run_column, run_id)
+    if isinstance(reader, Version):
+        stage = reader.read(STAGE, [f for f in reader.folders(STAGE) if f.group in (run_id, None)])
+    else:
+        stage = reader.read(STAGE)
+    return select_run(stage, STAGE.run_column, run_id)
 
 
 def newest_staged_run(reader: TableReader) -> str | None:
@@ -34,27 +56,66 @@ def newest_staged_run(reader: TableReader) -> str | None:
     return newest_run(reader.read(STAGE), STAGE.run_column, "load_at_epoch_ms")
 
 
-def stage_run(warehouse: Warehouse, run: Run) -> int:
-    """Stage a run's batch in place of any that it staged before, and return its size."""
-    earlier = drop_run(warehouse.spark, STAGE.run_column, run.id)
+def stage_run(
+    warehouse: Warehouse, run: Run, on_violation: OnViolation = "report"
+) -> dict[str, int]:
+    """Stage a run's batch in place of any that it staged before, and return its counts.
+
+    Rows that are refused or set aside go to `REJECTED_POSTS` with the rules they break.
+    """
+    with Scratch(warehouse.spark) as scratch, warehouse.commit() as draft:
+        batch = enriched_batch(draft, run, known_hot_keys(draft, POSTS, "user_id"))
+        counts = {}
+        if on_violation != "report":
+            batch, counts = _without_violations(warehouse, scratch, run, batch, on_violation)
+        totals = _replace_run(draft, STAGE, run, batch, _OVERLONG)
+    counts["staged_rows"] = totals.pop("added")
+    return counts | {"overlong_values": _report_overlong(run, totals)}
+
+
+def _without_violations(
+    warehouse: Warehouse, scratch: Scratch, run: Run, batch: DataFrame, policy: OnViolation
+) -> tuple[DataFrame, dict[str, int]]:
+    metrics = {
+        "rejected_rows": "count_if(size(violations) > 0)",
+        "first": "min(if(size(violations) > 0, struct(post_id, violations[0]), NULL))",
+    }
+    checked = scratch.save(with_violations(batch, STAGE), metrics)
+    # A commit of its own, because the evidence must outlast a refusal.
     with warehouse.commit() as draft:
-        return draft.patch(STAGE, Patch(earlier.drop, enriched_batch(draft, run)))
+        draft.create(REJECTED_POSTS)
+        rejected = checked.rows.selectExpr("*", "inline(violations)")
+        _replace_run(draft, REJECTED_POSTS, run, rejected, {})
+    count = checked.metrics["rejected_rows"]
+    if count and policy == "refuse":
+        post_id, (column, rule) = checked.metrics["first"]
+        raise ConstraintViolation(f"{count} faulty rows; {column} of post {post_id} breaks {rule}")
+    return checked.rows.where("size(violations) = 0"), {"rejected_rows": count}
 
 
-def report_overlong(reader: TableReader, run_id: str) -> dict[str, int]:
-    """Log and return how many values of a staged batch exceed each limit. Nothing is cut."""
-    counts = overlong_counts(staged_batch(reader, run_id), STAGE).first().asDict()
-    overlong = {column: count for column, count in counts.items() if count}
-    for column, count in overlong.items():
-        log.warning("run %s staged %d overlong values of %s", run_id, count, column)
-    return overlong
+def _replace_run(
+    draft: Draft, table: Table, run: Run, rows: DataFrame, totals: Mapping[str, str]
+) -> dict[str, int]:
+    earlier = drop_run(draft.spark, table.group_by, run.id)
+    return draft.patch_and_measure(table, Patch(earlier.drop, rows), totals, group=run.id)
 
 
-def purge_stage(warehouse: Warehouse, current_run_id: str | None) -> None:
-    """Remove the batches of other successful runs. Any other batch may still be needed."""
+def _report_overlong(run: Run, counts: Mapping[str, int]) -> int:
+    for column, count in counts.items():
+        if count:
+            log.warning("run %s staged %d overlong values of %s", run.id, count, column)
+    return sum(counts.values())
+
+
+def purge_stage(warehouse: Warehouse, current_run_id: str | None) -> int:
+    """Remove the batches of other successful runs, and return how many rows they had.
+
+    Any other batch may still be needed.
+    """
     with warehouse.commit() as draft:
-        stage, run_log = draft.read(STAGE), draft.read(RUN_LOG)
-        draft.patch(STAGE, purge_completed(stage, run_log, STAGE.run_column, current_run_id))
+        purged = draft.drop_groups(STAGE, completed_runs(draft.read(RUN_LOG), current_run_id))
+    log.info("purged %d staged rows", purged)
+    return purged
 
 
 def stage_in_database(database: Database, run: Run) -> int:
@@ -64,4 +125,8 @@ def stage_in_database(database: Database, run: Run) -> int:
     """
     staged = select_run(database.read(STAGE, "post_id"), STAGE.run_column, run.id)
     batch = enriched_batch(database, run)
-    return database.append_missing(STAGE, batch, staged, [STAGE.run_column, "post_id"])
+    totals = {column: f"coalesce(sum({is_long}), 0)" for column, is_long in _OVERLONG.items()}
+    with Scratch(database.spark) as scratch:
+        saved = scratch.save(batch, totals)
+        _report_overlong(run, saved.metrics)
+        return database.append_missing(STAGE, saved.rows, staged, [STAGE.run_column, "post_id"])

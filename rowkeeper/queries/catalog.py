@@ -17,6 +17,7 @@ from rowkeeper.queries import (
     merging,
     migration,
     reconciliation,
+    run_logs,
     streams,
     upkeep,
     versions,
@@ -29,6 +30,7 @@ MODULES = (
     merging,
     versions,
     upkeep,
+    run_logs,
     auditing,
     migration,
     reconciliation,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowkeeper import Warehouse, open_tables
 from rowkeeper.operators import enrich
 from rowkeeper.operators.runs import Run, last_success_epoch_ms
-from rowkeeper.plans.stage import report_overlong, stage_run, staged_batch
+from rowkeeper.plans.stage import stage_run, staged_batch
 from rowkeeper.tables import COMMENTS, RAW_TABLES, RUN_LOG, STAGE
 
 MANUAL_RUN = Run("manual-stage", 1_750_000_000_000_000)
@@ -17,7 +17,6 @@ def enrich_stage_load(spark: SparkSession, data_dir: str, run: Run = MANUAL_RUN)
     """Stage every post that has a user, with author, comment count and hash. Returns the batch."""
     warehouse = Warehouse.working_copy(open_tables(spark, data_dir), [*RAW_TABLES, STAGE])
     stage_run(warehouse, run)
-    report_overlong(warehouse, run.id)
     return staged_batch(warehouse, run.id)
 
 

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from rowkeeper import Dataset, Warehouse, open_tables
 from rowkeeper.operators import records, responses
 from rowkeeper.plans.extract import extract
+from rowkeeper.plans.load import log_faulty_fetches
 from rowkeeper.tables import (
     API_RESPONSES,
     COMMENT_RECORDS,
     DATASETS,
     POST_RECORDS,
     POSTS,
+    RUN_LOG,
     USER_RECORDS,
 )
 
@@ -56,6 +58,13 @@ def check_record_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.check_values(_responses(spark, data_dir), DATASETS)
 
 
+def explain_failed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each fetch cannot be loaded: its faults by cause, and the one that stops its run."""
+    stored = open_tables(spark, data_dir)
+    log_copy = Warehouse.working_copy(stored, [RUN_LOG])
+    return log_faulty_fetches(log_copy, stored.read(API_RESPONSES)).drop("http_status")
+
+
 def ignored_post_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edits to stored posts that never reach the raw table, because its first write wins."""
     stored = open_tables(spark, data_dir)

@@ -26,12 +26,15 @@ _FIELDS = """fields(dataset, path, column_name, room) AS (VALUES
 
 _PLACE = "response_id, pos, run_id, fetched_at, fetch_no, fetch_ms"
 
-RECORDS = f"""{_FIELDS},
+
+def records(fetch_order: str = "min(fetched_at)") -> str:
+    """Fetches, responses, records and their problems, with fetches numbered by an aggregate."""
+    return f"""{_FIELDS},
     required AS (SELECT DISTINCT dataset, split_part(path, '.', 1) AS key_name FROM fields),
     fetches AS (
         SELECT run_id, min(fetched_at) AS fetch_at,
             floor(epoch_us(fetch_at) / 1000)::BIGINT AS fetch_ms,
-            row_number() OVER (ORDER BY min(fetched_at), run_id) AS fetch_no
+            row_number() OVER (ORDER BY {fetch_order}, run_id) AS fetch_no
         FROM api_responses GROUP BY run_id),
     parsed AS (
         SELECT *, CASE WHEN json_valid(body) THEN body END::JSON AS doc,
@@ -84,6 +87,9 @@ RECORDS = f"""{_FIELDS},
         FROM valid WHERE dataset = 'users')"""
 
 
+RECORDS = records()
+
+
 def raw_table(
     dataset: str, order: str = "fetch_no, response_id, pos", epoch_ms: str = "fetch_ms"
 ) -> str:
@@ -155,6 +161,36 @@ CHECK_RECORD_VALUES = f"""WITH {RECORDS}
     SELECT response_id, pos, dataset, column_name, problem
     FROM problems WHERE problem <> 'missing'"""
 
+EXPLAIN_FAILED_FETCHES = rf"""WITH {RECORDS},
+    keys AS (
+        SELECT dataset, path, column_name FROM fields
+        UNION ALL SELECT 'users', unnest(['address', 'address.geo', 'company']), NULL),
+    causes(cause, gravity) AS (VALUES ('missing_keys', 1), ('not_an_object', 2), ('null', 3),
+        ('not_an_integer', 4), ('too_long', 5)),
+    findings AS (
+        SELECT response_id, pos, path, CASE
+            WHEN json_type(r, '$.' || path) IS NULL THEN 'missing_keys'
+            WHEN column_name IS NOT NULL THEN problem
+            WHEN json_type(r, '$.' || path) <> 'OBJECT' THEN 'not_an_object' END AS cause
+        FROM records JOIN keys USING (dataset)
+        LEFT JOIN problems USING (response_id, pos, column_name)
+        WHERE json_type(r, regexp_replace('$.' || path, '\.\w+$', '')) = 'OBJECT'),
+    faults AS (
+        SELECT response_id, NULL::INT AS pos, verdict AS cause, NULL::VARCHAR AS paths
+        FROM responses WHERE verdict <> 'ok'
+        UNION ALL (
+            SELECT response_id, pos, cause, string_agg(path, ',' ORDER BY path)
+            FROM findings JOIN causes USING (cause) GROUP BY response_id, pos, cause, gravity
+            QUALIFY gravity = min(gravity) OVER (PARTITION BY response_id, pos)))
+    SELECT run_id, dataset, cause, count(*) OVER alike AS fault_count, response_id, url, pos,
+        paths AS fields,
+        row_number() OVER (PARTITION BY run_id ORDER BY pos IS NOT NULL,
+            CASE dataset WHEN 'posts' THEN 1 WHEN 'users' THEN 2 WHEN 'comments' THEN 3 ELSE 4 END,
+            response_id, pos) = 1 AS stops_run
+    FROM faults JOIN responses USING (response_id)
+    WINDOW alike AS (PARTITION BY run_id, dataset, cause)
+    QUALIFY row_number() OVER (alike ORDER BY response_id, pos) = 1"""
+
 IGNORED_POST_EDITS = f"""WITH {RECORDS},
     latest AS (
         SELECT DISTINCT ON (id) * FROM new_posts

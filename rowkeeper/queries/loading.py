@@ -3,32 +3,38 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowkeeper import Warehouse, open_tables
-from rowkeeper.errors import RejectedFetch
+from rowkeeper.errors import ConstraintViolation, RejectedFetch, VerificationFailed
 from rowkeeper.functions.literals import literal_rows, quoted
 from rowkeeper.functions.times import MICROS_PER_HOUR
 from rowkeeper.operators.keyed import union_all
-from rowkeeper.operators.responses import list_fetches, of_fetch
-from rowkeeper.operators.runs import Run
+from rowkeeper.operators.responses import list_fetches, of_fetch, with_fetch_time
+from rowkeeper.operators.runs import Run, in_run_order, select_run
 from rowkeeper.operators.stacked import with_empty_tables
 from rowkeeper.plans import load
 from rowkeeper.plans.extract import extract
-from rowkeeper.runtime import write_result
+from rowkeeper.plans.stage import enriched_batch, staged_batch
+from rowkeeper.runtime import concurrently, write_result
 from rowkeeper.sources.warehouse import Version
 from rowkeeper.tables import (
     API_RESPONSES,
     HISTORY,
     LOAD_TABLES,
     RAW_TABLES,
+    REJECTED_POSTS,
     RUN_COUNTS,
     RUN_LOG,
+    RUN_RESPONSES,
     SNAPSHOT,
 )
 
+CHECKED_RUN = Run("checked-write", 1_750_000_000_000_000)
+
 
 def _open(spark: SparkSession, data_dir: str, tables=LOAD_TABLES) -> tuple[Warehouse, DataFrame]:
     stored = open_tables(spark, data_dir)
@@ -75,6 +81,78 @@ def load_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_late_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load responses as they land, with follow-up runs for late pages. Returns each run's counts.
+
+    A fetch lands in two deliveries: its first hour's responses, and those that came after.
+    """
+    warehouse, responses = _open(spark, data_dir)
+    is_late = f"unix_micros(fetched_at) > time_us + {MICROS_PER_HOUR}"
+    deliveries = (
+        with_fetch_time(responses)
+        .groupBy("run_id", F.expr(is_late))
+        .agg(F.expr("unix_micros(max(fetched_at)) AS time_us"))
+    )
+    landed_until = {}
+    for delivery in in_run_order(deliveries):
+        landed_until[delivery.id] = {"run_id": delivery.id, "until_us": delivery.time_us}
+        limits = literal_rows(spark, list(landed_until.values()), "run_id string, until_us bigint")
+        landed = responses.join(limits, "run_id").where("unix_micros(fetched_at) <= until_us")
+        load.load_backlog(warehouse, landed.drop("until_us"))
+    if repeated := load.load_backlog(warehouse, responses):
+        raise VerificationFailed(f"responses were left for the runs {', '.join(repeated)}")
+
+    final = warehouse.current()
+    counted = {"response_count": [RUN_RESPONSES], "raw_rows": RAW_TABLES, "history_rows": [HISTORY]}
+    stamps = union_all(
+        final.read(table).selectExpr(f"{table.run_column} AS run_id", f"'{name}' AS figure")
+        for name, tables in counted.items()
+        for table in tables
+    )
+    counts = stamps.groupBy("run_id").pivot("figure", list(counted)).count().fillna(0)
+    return (
+        final.read(RUN_LOG)
+        .join(final.read(RUN_COUNTS).select("run_id", "purged_rows"), "run_id")
+        .join(counts, "run_id")
+        .select("run_id", "status", "response_count", "purged_rows", "raw_rows", "history_rows")
+    )
+
+
+def enforce_write_constraints(
+    spark: SparkSession, data_dir: str, run: Run = CHECKED_RUN
+) -> DataFrame:
+    """Stage and merge under the stage's rules, by each strict policy. Returns each post's fate."""
+    stored = open_tables(spark, data_dir)
+    posts = enriched_batch(stored, run).select("post_id")
+
+    def fates(policy: str) -> DataFrame:
+        warehouse = Warehouse.working_copy(stored, LOAD_TABLES)
+        with suppress(ConstraintViolation):
+            load.run_refresh(warehouse, run, policy)
+        final = warehouse.current()
+        overlong = (
+            final.read(REJECTED_POSTS)
+            .where("rule = 'max_length'")
+            .groupBy("post_id")
+            .agg(F.expr("array_join(sort_array(collect_set(column_name)), ',') AS overlong_columns"))
+        )
+        return (
+            posts.join(overlong, "post_id", "left")
+            .join(staged_batch(final, run.id).select("post_id", "load_run_id"), "post_id", "left")
+            .join(final.read(SNAPSHOT), "post_id", "left")
+            .select(
+                F.lit(policy).alias("policy"),
+                "post_id",
+                select_run(final.read(RUN_LOG), "run_id", run.id).select("status").scalar().alias("status"),
+                "overlong_columns",
+                F.col("load_run_id").isNotNull().alias("staged"),
+                F.col("row_hash").alias("snapshot_hash"),
+            )
+        )
+
+    return union_all(concurrently(spark, partial(fates, "refuse"), partial(fates, "set_aside")))
+
+
 def load_with_quarantine(spark: SparkSession, data_dir: str, run_id: str = "catch-up") -> DataFrame:
     """Load all fetches as one run that sets bad input aside. Returns the snapshot."""
     warehouse, responses = _open(spark, data_dir)
@@ -97,7 +175,7 @@ def extract_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
     report = literal_rows(spark, reports, RUN_COUNTS.ddl).selectExpr(
         "run_id",
         "unsound_responses + invalid_records = 0 AS loaded",
-        "* EXCEPT (run_id, staged_rows, snapshot_rows, history_rows)",
+        *RUN_COUNTS.columns[1 : RUN_COUNTS.columns.index("staged_rows")],
     )
     return write_result(report, "extract-report")
 

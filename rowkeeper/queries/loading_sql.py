@@ -1,7 +1,7 @@
 """What the functions in `loading` return, in DuckDB SQL. New history rows have a null id here."""
 
 from rowkeeper.queries.common_sql import TABLE_KEYS, enriched, merges
-from rowkeeper.queries.ingestion_sql import RECORDS, raw_table
+from rowkeeper.queries.ingestion_sql import RECORDS, raw_table, records
 
 _FAULTS = """faults AS (
     SELECT f.*,
@@ -24,9 +24,9 @@ def _raw_at_each_step(dataset: str) -> str:
         ) = 1)"""
 
 
-def _loads(which: str) -> str:
+def _loads(which: str, parsed: str = RECORDS) -> str:
     """The `batches` that the sound and valid fetches among `which` stage, one after another."""
-    return f"""{RECORDS}, {_FAULTS},
+    return f"""{parsed}, {_FAULTS},
     loads AS (
         SELECT fetch_no AS step, run_id AS load_run_id, fetch_ms AS load_at_epoch_ms
         FROM faults WHERE {which} AND unsound_responses + invalid_records = 0),
@@ -55,6 +55,41 @@ BACKLOG_RUN_COUNTS = f"""WITH {_ALL},
         fetch_at AS started_at, staged_rows, snapshot_rows, history_rows
     FROM fetches LEFT JOIN counts ON step = fetch_no"""
 
+LOAD_LATE_PAGES = f"""
+    WITH api_responses AS (
+        SELECT * REPLACE (run_id || CASE
+            WHEN fetched_at > min(fetched_at) OVER (PARTITION BY run_id) + INTERVAL 1 HOUR
+            THEN '-late' ELSE '' END AS run_id)
+        FROM main.api_responses),
+    {_loads("true", records("max(fetched_at)"))}, {merges()}
+    SELECT run_id, CASE WHEN step IS NULL THEN 'FAILED' ELSE 'SUCCESS' END AS status,
+        (SELECT count(*) FROM responses r WHERE r.run_id = f.run_id) AS response_count,
+        CASE WHEN f.fetch_no = 1 THEN (
+            SELECT count(*) FROM posts_enriched_stage
+            WHERE load_run_id IN (SELECT run_id FROM etl_run_log WHERE status = 'SUCCESS'))
+        ELSE (SELECT count(*) FROM batches b WHERE b.step = f.fetch_no - 1) END AS purged_rows,
+        (SELECT count(*) FROM (
+            SELECT step, run_id FROM posts_then UNION ALL SELECT step, run_id FROM users_then
+            UNION ALL SELECT step, run_id FROM comments_then) raw
+         WHERE raw.run_id = f.run_id AND raw.step = (SELECT max(step) FROM loads)) AS raw_rows,
+        (SELECT count(*) FROM merged_history WHERE valid_from_run_id = f.run_id) AS history_rows
+    FROM fetches f LEFT JOIN loads ON step = fetch_no"""
+
+ENFORCE_WRITE_CONSTRAINTS = f"""
+    WITH checked AS (
+        SELECT post_id, row_hash, nullif(concat_ws(',',
+            CASE WHEN length(title) > 256 THEN 'title' END,
+            CASE WHEN length(user_email) > 256 THEN 'user_email' END,
+            CASE WHEN length(user_name) > 256 THEN 'user_name' END), '') AS overlong_columns
+        FROM ({enriched("posts_raw", "users_raw", "comments_raw")})),
+    runs(policy, status) AS (
+        SELECT 'refuse', CASE WHEN count(overlong_columns) > 0 THEN 'FAILED' ELSE 'SUCCESS' END
+        FROM checked UNION ALL SELECT 'set_aside', 'SUCCESS')
+    SELECT policy, post_id, status, overlong_columns,
+        status = 'SUCCESS' AND overlong_columns IS NULL AS staged,
+        CASE WHEN staged THEN c.row_hash ELSE s.row_hash END AS snapshot_hash
+    FROM checked c LEFT JOIN posts_enriched_snapshot s USING (post_id), runs"""
+
 LOAD_WITH_QUARANTINE = f"""WITH {RECORDS},
     posts AS ({raw_table("posts")}), users AS ({raw_table("users")}),
     comments AS ({raw_table("comments")}),

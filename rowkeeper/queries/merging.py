@@ -10,8 +10,7 @@ from rowkeeper.operators import merge
 from rowkeeper.plans.ids import record_last_id
 from rowkeeper.plans.publish import KEY, Merge, publish_run
 from rowkeeper.plans.stage import newest_staged_run, staged_batch
-from rowkeeper.runtime import Scratch, write_result
-from rowkeeper.schema import TableReader
+from rowkeeper.runtime import Scratch, concurrently, write_result
 from rowkeeper.tables import HISTORY, SNAPSHOT, STAGE, SYNC_STATE
 
 
@@ -21,29 +20,25 @@ def select_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged_batch(stored, newest_staged_run(stored))
 
 
-def _actions(stored: TableReader, run_id: str | None) -> DataFrame:
-    batch = staged_batch(stored, run_id)
-    return merge.merge_actions(batch, KEY, stored.read(SNAPSHOT), stored.read(HISTORY))
-
-
 def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: how many rows publishing the batch would insert, update and close."""
     stored, metrics = open_tables(spark, data_dir), merge.SNAPSHOT_METRICS | merge.HISTORY_METRICS
-    return _actions(stored, newest_staged_run(stored)).selectExpr(
+    batch = staged_batch(stored, newest_staged_run(stored))
+    return merge.merge_actions(batch, KEY, stored.read(SNAPSHOT), stored.read(HISTORY)).selectExpr(
         "count(*) AS staged_rows", *(f"{sql} AS {name}" for name, sql in metrics.items())
     )
 
 
 def publish_staged_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the batch into both tables as one commit. Returns what happened to each post."""
-    stored = open_tables(spark, data_dir)
-    run_id = newest_staged_run(stored)
-    publish_run(Warehouse.working_copy(stored, [STAGE, SNAPSHOT, HISTORY]), run_id)
-    return (
-        _actions(stored, run_id)
-        .withColumn("load_run_id", F.lit(run_id).cast("string"))
-        .select(KEY, "load_run_id", "snapshot_action", "versions_closed", "version_added")
-    )
+    warehouse = Warehouse.working_copy(open_tables(spark, data_dir), [STAGE, SNAPSHOT, HISTORY])
+    run_id = newest_staged_run(warehouse)
+    with Scratch(spark) as scratch, warehouse.commit() as draft:
+        decided = Merge.decide(draft, scratch, run_id, list_unchanged=True)
+        report = decided.actions.withColumn("load_run_id", F.lit(run_id).cast("string")).select(
+            KEY, "load_run_id", "snapshot_action", "versions_closed", "version_added"
+        )
+        return concurrently(spark, lambda: write_result(report, "merge-report"), decided.write)[0]
 
 
 def _merge_into(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowkeeper import Warehouse, open_tables
 from rowkeeper.operators import manifest
 from rowkeeper.operators.monitoring import canary_outcomes
-from rowkeeper.operators.stacked import StackedTables, stack, unstack
+from rowkeeper.operators.stacked import StackedTables, of_tables, stack, unstack
 from rowkeeper.plans.cutover import validate_cutover
 from rowkeeper.plans.ids import sync_sequences
 from rowkeeper.plans.initial_copy import copy_report, copy_tables
@@ -41,8 +41,10 @@ def sync_id_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each id sequence so that new ids collide with neither side. Returns the new states."""
     stored = open_tables(spark, data_dir)
     sequences = stored.read(SYNC_STATE).where("sequence_name IS NOT NULL")
-    source, target = stack(stored, PUBLISHED), stored.read(TARGET_ROWS)
-    return sync_sequences(_new_destination(spark), sequences, source, target, PUBLISHED)
+    named = of_tables(sequences, PUBLISHED).select("table_name").collect()
+    tables = [table for table in PUBLISHED if (table.name,) in named] or [RUN_LOG]
+    source, target = stack(stored, tables), stored.read(TARGET_ROWS)
+    return sync_sequences(_new_destination(spark), sequences, source, target, tables)
 
 
 def canary_check(spark: SparkSession, data_dir: str) -> DataFrame:

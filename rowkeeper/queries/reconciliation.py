@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rowkeeper import Warehouse, open_tables
 from rowkeeper.operators import drift, fingerprints
 from rowkeeper.operators.changes import changes_of, net_changes
 from rowkeeper.operators.keyed import union_all
-from rowkeeper.operators.stacked import KEY, StackedTables, stack
+from rowkeeper.operators.stacked import KEY, StackedTables
 from rowkeeper.plans.initial_copy import copy_tables
-from rowkeeper.plans.reconciliation import reconcile, repair
-from rowkeeper.runtime import work_folder, write_result
+from rowkeeper.plans.reconciliation import checked_rows, reconcile, repair
+from rowkeeper.runtime import concurrently, work_folder, write_result
 from rowkeeper.tables import CHANGE_FEED, PUBLISHED, TARGET_ROWS
 
 
-def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    stored = open_tables(spark, data_dir)
-    return stack(stored, PUBLISHED), stored.read(TARGET_ROWS)
+def _sides(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    side = partial(checked_rows, open_tables(spark, data_dir), PUBLISHED)
+    return concurrently(spark, side, partial(side, TARGET_ROWS))
 
 
 def table_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

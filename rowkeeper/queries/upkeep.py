@@ -2,27 +2,20 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rowkeeper import Warehouse, open_tables
 from rowkeeper.operators.stacked import of_tables
 from rowkeeper.plans import maintenance
 from rowkeeper.plans.stage import newest_staged_run, purge_stage
-from rowkeeper.runtime import concurrently
 from rowkeeper.tables import CHANGE_FEED, COMMENTS, HISTORY, POSTS, RUN_LOG, SNAPSHOT, STAGE
 
-log = logging.getLogger(__name__)
-
 
 def purge_completed_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stage without the batches of successful runs. The newest batch stays in any case."""
     stored = open_tables(spark, data_dir)
     warehouse = Warehouse.working_copy(stored, [STAGE, RUN_LOG])
     purge_stage(warehouse, newest_staged_run(stored))
-    before, after = concurrently(spark, stored.read(STAGE).count, warehouse.read(STAGE).count)
-    log.info("purged %d staged rows", before - after)
     return warehouse.read(STAGE)
 
 
@@ -62,3 +55,10 @@ def rebuild_snapshot_from_history(spark: SparkSession, data_dir: str) -> DataFra
     warehouse = Warehouse.working_copy(open_tables(spark, data_dir), [HISTORY])
     maintenance.rebuild_snapshot(warehouse)
     return warehouse.read(SNAPSHOT)
+
+
+def repair_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history without repeated versions, and with one current version for each post."""
+    warehouse = Warehouse.working_copy(open_tables(spark, data_dir), [HISTORY])
+    maintenance.repair_history(warehouse)
+    return warehouse.read(HISTORY)

@@ -44,3 +44,10 @@ REBUILD_SNAPSHOT_FROM_HISTORY = f"""
         valid_from_epoch_ms AS loaded_at_epoch_ms, row_hash
     FROM posts_enriched_history
     ORDER BY post_id, is_current DESC, valid_from_epoch_ms DESC, id DESC"""
+
+REPAIR_HISTORY = f"""
+    SELECT * REPLACE (lead(id) OVER w IS NULL AS is_current) FROM (
+        FROM posts_enriched_history
+        QUALIFY ({BUSINESS}, row_hash) IS DISTINCT FROM lag(({BUSINESS}, row_hash)) OVER (
+            PARTITION BY post_id ORDER BY valid_from_epoch_ms, id))
+    WINDOW w AS (PARTITION BY post_id ORDER BY valid_from_epoch_ms, id)"""

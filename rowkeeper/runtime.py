@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,6 +20,8 @@ from pyspark.sql.types import StructType
 
 from rowkeeper.sources.filesystem import FileSystem
 
+_MAKING_FOLDER = threading.Lock()
+
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path below the shared folder that `spark.checkpoint.dir` names.
@@ -29,11 +34,26 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     if not root:
         if context.master.partition("[")[0] not in ("local", "local-cluster"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rowkeeper-"))
-        root = context.getCheckpointDir()
+        with _MAKING_FOLDER:
+            root = _temporary_folder().name
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    """Made on first use, and removed when this process ends."""
+    return tempfile.TemporaryDirectory(prefix="rowkeeper-", ignore_cleanup_errors=True)
+
+
+def expose_package(spark: SparkSession) -> None:
+    """Let Python workers import the library from its checkout, where it is not installed."""
+    root = str(Path(__file__).resolve().parents[1])
+    environment = spark.sparkContext.environment
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
 @dataclass(frozen=True)
 class Written:
     """A Parquet folder that was just written, and what was measured on the way."""
@@ -53,6 +73,7 @@ def write_table(
     path: str,
     metrics: Mapping[str, str] | None = None,
     projection: Sequence[str] | None = None,
+    partition_by: Sequence[str] | None = None,
 ) -> Written:
     """Write `rows` to a new Parquet folder.
 
@@ -65,7 +86,7 @@ def write_table(
         rows = rows.observe(observation, *aggregates)
     if projection:
         rows = rows.selectExpr(*projection)
-    rows.write.mode("errorifexists").parquet(path)
+    rows.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
     return Written(rows.sparkSession, path, rows.schema, observation.get if metrics else {})
 
 

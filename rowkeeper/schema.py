@@ -29,13 +29,24 @@ class UniqueRule:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns, its integer primary key and the column naming the run that wrote a row."""
+    """A table's columns, its integer primary key and the column naming the run that wrote a row.
+
+    A warehouse keeps rows with different `group_by` values apart, and cuts the table into ranges of
+    the integer column `bucket_by`, by default the key.
+    """
 
     name: str
     fields: tuple[Field, ...]
     key: str | None = None
     run_column: str | None = None
     unique: tuple[UniqueRule, ...] = ()
+    not_null: tuple[str, ...] = ()
+    group_by: str | None = None
+    bucket_by: str | None = None
+
+    @property
+    def bucket_column(self) -> str | None:
+        return self.bucket_by or self.key
 
     @property
     def columns(self) -> list[str]:

@@ -38,27 +38,35 @@ class Request:
     address: Mapping[str, Any] = field(repr=False)
 
 
-# A transport returns the status and the body, and raises OSError if no answer comes.
+class UndecodableBody(Exception):
+    """An answer came with this status, but its body is not text in the charset it declares."""
+
+    def __init__(self, status: int):
+        super().__init__(status)
+        self.status = status
+
+
+# A transport returns the status and the body, and raises if no answer comes.
 Transport = Callable[[Request], tuple[int, str | None]]
 
 
 def http_transport(request: Request) -> tuple[int, str]:
     """Make a request over HTTP or HTTPS. The token is not passed on to a redirect's target."""
     if not request.url.lower().startswith(("http://", "https://")):
-        raise OSError("not an HTTP address")
+        raise http.client.InvalidURL("not an HTTP address")
+    call = urllib.request.Request(request.url)
+    for name, value in request.headers.items():
+        add = call.add_unredirected_header if name == "Authorization" else call.add_header
+        add(name, value)
     try:
-        call = urllib.request.Request(request.url)
-        for name, value in request.headers.items():
-            add = call.add_unredirected_header if name == "Authorization" else call.add_header
-            add(name, value)
+        answer = urllib.request.urlopen(call, timeout=request.timeout_seconds)
+    except urllib.error.HTTPError as refusal:
+        answer = refusal
+    with answer:
         try:
-            answer = urllib.request.urlopen(call, timeout=request.timeout_seconds)
-        except urllib.error.HTTPError as refusal:
-            answer = refusal
-        with answer:
-            return answer.status, answer.read().decode("utf-8", errors="replace")
-    except (http.client.HTTPException, ValueError) as error:
-        raise OSError(type(error).__name__) from error
+            return answer.status, answer.read().decode(answer.headers.get_content_charset("utf-8"))
+        except (UnicodeError, LookupError) as error:
+            raise UndecodableBody(answer.status) from error
 
 
 @dataclass(frozen=True)
@@ -76,15 +84,22 @@ class ApiClient:
         if self.timeout_seconds <= 0:
             raise ValueError("timeout_seconds must be positive")
 
-    def get(self, address: Mapping[str, Any]) -> tuple[int | None, str | None]:
-        """The status and body for an address, both None without an answer. There is no retry."""
+    def get(self, address: Mapping[str, Any]) -> tuple[int | None, str | None, str | None]:
+        """The status, body and error for an address. Nothing is retried, and nothing is raised.
+
+        An error is named by its type alone, because its message could quote the token.
+        """
         headers = {"Accept": "application/json", "User-Agent": self.user_agent}
         if self.token:
             headers["Authorization"] = f"Bearer {self.token}"
         try:
-            return self.transport(Request(address["url"], headers, self.timeout_seconds, address))
-        except OSError:
-            return None, None
+            request = Request(address["url"], headers, self.timeout_seconds, address)
+            status, body = self.transport(request)
+            return pa.scalar(status, pa.int32()).as_py(), pa.scalar(body, pa.string()).as_py(), None
+        except Exception as error:
+            status = error.status if isinstance(error, UndecodableBody) else None
+            reason = getattr(error, "reason", None)
+            return status, None, type(reason if isinstance(reason, Exception) else error).__name__
 
 
 def _request_batches(
@@ -97,12 +112,13 @@ def _request_batches(
             for start in range(0, batch.num_rows, step):
                 addresses = batch.slice(start, step)
                 now_us = time.time_ns() // 1000
-                statuses, bodies = zip(*pool.map(client.get, addresses.to_pylist()))
+                statuses, bodies, errors = zip(*pool.map(client.get, addresses.to_pylist()))
                 yield (
                     addresses.select(kept)
                     .append_column("http_status", pa.array(statuses, pa.int32()))
                     .append_column("fetched_us", pa.array([now_us] * len(bodies), pa.int64()))
                     .append_column("body", pa.array(bodies, pa.string()))
+                    .append_column("error", pa.array(errors, pa.string()))
                 )
 
 
@@ -138,7 +154,7 @@ def fetch_payloads(
         addresses = addresses.join(done, "url", "left_anti")
     kept = [*keep, "url"]
     kept_ddl = addresses.select(*kept).schema.toDDL()
-    schema = f"{kept_ddl}, http_status int, fetched_us bigint, body string"
+    schema = f"{kept_ddl}, http_status int, fetched_us bigint, body string, error string"
     answers = (
         addresses.dropDuplicates(["url"])
         .repartition(client.tasks or spark.sparkContext.defaultParallelism, "url")
@@ -150,6 +166,7 @@ def fetch_payloads(
         "timestamp_micros(fetched_us) AS fetched_at",
         "body",
         f"{_OUTCOME} AS outcome",
+        "error",
     )
     landed.write.mode("append").parquet(landing)
     return spark.read.schema(landed.schema).parquet(landing)

@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def locate_in_task(address: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of an address, for Python tasks, which cannot use Hadoop's."""
+    if address.startswith(("/", "file:")):
+        return fs.LocalFileSystem(), "/" + address.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
+
+
 class FileSystem:
     """The Hadoop file system that holds `location`, such as HDFS, an object store or local disk."""
 
@@ -20,6 +28,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._fs.isDirectory(self._path(path))
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
@@ -29,11 +40,6 @@ class FileSystem:
         found = self._fs.globStatus(self._path(pattern)) or []
         return [status.getPath().toString() for status in found]
 
-    def last_match(self, pattern: str) -> str | None:
-        """The last path that matches a glob, without fetching the others."""
-        found = self._fs.globStatus(self._path(pattern))
-        return found[len(found) - 1].getPath().toString() if found else None
-
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

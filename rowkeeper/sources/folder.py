@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from rowkeeper.schema import Table
+from rowkeeper.sources.filesystem import FileSystem
 
 
 @dataclass(frozen=True)
@@ -19,6 +20,9 @@ class TableFolder:
     def paths(self, table: Table) -> list[str]:
         return [f"{self.root}/{table.name}.parquet"]
 
+    def size(self, table: Table) -> int:
+        return sum(map(FileSystem(self.spark, self.root).size, self.paths(table)))
+
     def read(self, table: Table) -> DataFrame:
         """The table with its declared schema, so that no job is spent on inferring one."""
         return self.spark.read.schema(table.ddl).parquet(*self.paths(table))

@@ -1,61 +1,110 @@
-"""The schemas that Parquet files really have, and upgrading files of older layouts."""
+"""The schemas that Parquet files really have, and upgrading files of older layouts.
+
+Spark infers a schema from one footer, or merges them all; neither shows that a single file lacks a
+column. Here the executors read every footer, and only the distinct layouts are gathered.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from rowkeeper.errors import VerificationFailed
-from rowkeeper.functions.literals import literal_rows
 from rowkeeper.operators.evolve import evolve
 from rowkeeper.operators.keyed import union_all
-from rowkeeper.operators.manifest import manifest_of, schema_drift
-from rowkeeper.runtime import concurrently
+from rowkeeper.runtime import Scratch, concurrently, expose_package, write_table
 from rowkeeper.schema import Table
+from rowkeeper.sources.database import Database
+from rowkeeper.sources.filesystem import FileSystem, locate_in_task
 from rowkeeper.sources.warehouse import StoredTables
 
 
 def stored_schemas(stored: StoredTables, tables: Sequence[Table]) -> dict[Table, StructType]:
-    """The schema of each table's files, or the declared one if it has no files yet."""
+    """Each table's schema as Spark infers it, or the declared one if it has no files yet."""
 
     def schema(table: Table) -> StructType:
         paths = stored.paths(table)
-        return (stored.spark.read.parquet(*paths) if paths else stored.read(table)).schema
+        return (stored.spark.read.parquet(paths[0]) if paths else stored.read(table)).schema
 
     return dict(zip(tables, concurrently(stored.spark, *(partial(schema, t) for t in tables))))
 
 
-def require_declared_schemas(stored: StoredTables, tables: Sequence[Table]) -> None:
-    """Raise `VerificationFailed` unless the files have the declared columns, order and types.
+def file_layouts(spark: SparkSession, folders: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Per file below each named list of folders: the `name`, its `file_path` and its `layout`.
 
-    Reading with a declared schema would fill a renamed or missing column with nulls, silently.
+    A layout is a JSON object of column names and types, in their stored order.
     """
-    declared = {table: stored.read(table).schema for table in tables}
-    manifest = manifest_of(stored.spark, source=stored_schemas(stored, tables), target=declared)
-    if drifted := schema_drift(manifest).where("verdict != 'same'").collect():
-        names = sorted(f"{row.table_name}.{row.column_name}" for row in drifted)
-        raise VerificationFailed(f"not stored as declared: {', '.join(names)}")
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = union_all(
+        listing.load(list(paths)).select(F.lit(name).alias("name"), "_metadata.file_path")
+        for name, paths in folders.items()
+    )
+    expose_package(spark)
+    few_tasks = files.coalesce(spark.sparkContext.defaultParallelism)
+    return few_tasks.mapInArrow(_read_footers, "name string, file_path string, layout string")
+
 
+def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def layout(uri: str) -> str:
+        files, path = locate_in_task(unquote(uri))
+        schema = pq.read_schema(path, filesystem=files)
+        return json.dumps({f.name: from_arrow_type(f.type).simpleString() for f in schema})
 
-def find_layouts(spark: SparkSession, root: str, table: Table) -> dict[str, list[str]]:
-    """The Parquet files below `root`, grouped by the schema that their folder's footers declare."""
-    listing = spark.read.schema(table.ddl).option("recursiveFileLookup", True).parquet(root)
-    folders: dict[str, list[str]] = {}
-    for path in map(unquote, sorted(listing.inputFiles())):
-        folders.setdefault(path.rpartition("/")[0], []).append(path)
+    for batch in batches:
+        layouts = pa.array(map(layout, batch["file_path"].to_pylist()), pa.string())
+        yield batch.append_column("layout", layouts)
 
-    def schema_of(files: list[str]) -> str:
-        return spark.read.option("mergeSchema", True).parquet(*files).schema.toDDL()
 
-    schemas = concurrently(spark, *(partial(schema_of, files) for files in folders.values()))
-    layouts: dict[str, list[str]] = {}
-    for schema, files in zip(schemas, folders.values()):
-        layouts.setdefault(schema, []).extend(files)
-    return layouts
+def require_declared_schemas(stored: StoredTables | Database, tables: Sequence[Table]) -> None:
+    """Raise `VerificationFailed` unless every file has the declared columns, order and types.
+
+    Reading with a declared schema would silently fill a renamed or missing column with nulls, and
+    ignore an extra one. Of a database only the names are checked, since its values are cast.
+    """
+    if isinstance(stored, Database):
+        drifted = {table: set(stored.columns(table)) ^ set(table.columns) for table in tables}
+    else:
+        uneven = _uneven_columns(stored, tables)
+        drifted = {
+            table: _undeclared_columns(schema, table) | uneven.get(table.name, set())
+            for table, schema in stored_schemas(stored, tables).items()
+        }
+    if wrong := sorted(f"{table.name}.{name}" for table in tables for name in drifted[table]):
+        raise VerificationFailed(f"not stored as declared: {', '.join(wrong)}")
+
+
+def _undeclared_columns(schema: StructType, table: Table) -> set[str]:
+    found = {(n, field.name, field.dataType.simpleString()) for n, field in enumerate(schema)}
+    declared = {(n, field.name, field.type) for n, field in enumerate(table.fields)}
+    return {name for _, name, _ in found ^ declared}
+
+
+def _uneven_columns(stored: StoredTables, tables: Sequence[Table]) -> dict[str, set[str]]:
+    """Per table of more than one file: the columns on which its files disagree."""
+    folders = {
+        table.name: paths
+        for table in tables
+        if (paths := stored.paths(table))
+        and (len(paths) > 1 or FileSystem(stored.spark, paths[0]).is_folder(paths[0]))
+    }
+    if not folders:
+        return {}
+    layouts: dict[str, list[set]] = {}
+    for name, layout in file_layouts(stored.spark, folders).drop("file_path").distinct().collect():
+        layouts.setdefault(name, []).append(set(json.loads(layout).items()))
+    return {
+        name: {column for column, _ in set.union(*found) - set.intersection(*found)}
+        for name, found in layouts.items()
+    }
 
 
 def upgrade_table(
@@ -63,14 +112,32 @@ def upgrade_table(
 ) -> DataFrame:
     """Write the files below `root` as one table in the declared schema, and return it.
 
-    The rows from older layouts go to a partition of their own, `upgraded=true`, so that the files
-    themselves hold nothing but the declared columns.
+    Each file is treated by its own schema, wherever it lies. The rows from older layouts go to a
+    partition of their own, `upgraded=true`, so that the files hold only the declared columns.
     """
-    parts = [
-        spark.read.schema(schema).parquet(*files)
-        for schema, files in find_layouts(spark, root, table).items()
-    ]
-    parts = parts or [literal_rows(spark, [], table.ddl)]
-    rows = union_all(evolve(part, table, renames) for part in parts)
-    rows.write.mode("errorifexists").partitionBy("upgraded").parquet(destination)
-    return spark.read.schema(rows.schema).parquet(destination)
+    with Scratch(spark) as scratch:
+        footers = file_layouts(spark, {table.name: [root]})
+        footers = scratch.save(
+            footers.selectExpr("file_path AS _file", "xxhash64(layout) AS _layout", "layout"),
+            {"layouts": "collect_set(struct(_layout, layout))"},
+        )
+        layouts = {number: json.loads(layout) for number, layout in footers.metrics["layouts"]}
+        reader = spark.read.schema(_union_ddl(table, renames, list(layouts.values())))
+        stored = (
+            reader.parquet(root, recursiveFileLookup=True)
+            .selectExpr("*", "_metadata.file_path AS _file")
+            .join(footers.rows.drop("layout"), "_file")
+        )
+        rows = evolve(stored, table, renames, layouts, "_layout")
+        return write_table(rows, destination, partition_by=["upgraded"]).rows
+
+
+def _union_ddl(table: Table, renames: Mapping[str, str], layouts: list[dict[str, str]]) -> str:
+    """Every current and former column, in its stored type if all files agree on one."""
+    declared = {field.name: field.type for field in table.fields}
+    columns = []
+    for name in [*declared, *renames]:
+        types = {layout[name] for layout in layouts if name in layout}
+        chosen = types.pop() if len(types) == 1 else declared[renames.get(name, name)]
+        columns.append(f"`{name}` {chosen}")
+    return ", ".join(columns)

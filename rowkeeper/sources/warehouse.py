@@ -1,7 +1,7 @@
 """Parquet tables that change together.
 
 Parquet files cannot be updated, and a load has to change several tables all at once. So a job
-writes new folders, and then publishes one small version file that lists the paths of every table.
+writes new folders, and then publishes one small version file that lists the folders of each table.
 Readers follow the newest version file: they see a commit whole or not at all, and a job that dies
 leaves only unlisted folders behind. Nothing is ever overwritten or deleted.
 
@@ -13,12 +13,11 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from itertools import accumulate
+from dataclasses import dataclass, replace
 from typing import Any
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +25,13 @@ from pyspark.sql import functions as F
 from rowkeeper.errors import MissingTable, WriteConflict
 from rowkeeper.functions.literals import literal_rows
 from rowkeeper.operators.keyed import Patch
-from rowkeeper.runtime import work_folder, write_table
+from rowkeeper.operators.skew import broadcast_if_few
+from rowkeeper.runtime import concurrently, work_folder, write_table
 from rowkeeper.schema import Table
+from rowkeeper.sources import partitions
 from rowkeeper.sources.filesystem import FileSystem
 from rowkeeper.sources.folder import TableFolder
-
-SMALL_TABLE_BYTES = 4 * 1024 * 1024
+from rowkeeper.sources.partitions import Folder, size_of
 
 
 @dataclass
@@ -47,25 +47,39 @@ class Version:
     def has(self, table: Table) -> bool:
         return table.name in self.tables
 
+    def folders(self, table: Table) -> list[Folder]:
+        """The table's folders. What they say of their rows holds only for the same declaration."""
+        entry = self._entry(table.name)
+        known = None if entry["divided_by"] == _divided_by(table) else 2
+        return [Folder(*folder[:known]) for folder in entry["folders"]]
+
     def paths(self, table: Table) -> list[str]:
-        return self._entry(table.name)["paths"]
+        return [folder.path for folder in self.folders(table)]
 
-    def read(self, table: Table) -> DataFrame:
-        return self._read(table.ddl, self.paths(table))
+    def size(self, table: Table) -> int:
+        return size_of(self.folders(table))
+
+    def read(self, table: Table, folders: Sequence[Folder] | None = None) -> DataFrame:
+        """The whole table, or the part of it in some of its folders."""
+        return self._read(table.ddl, self.folders(table) if folders is None else folders)
+
+    def read_around(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The buckets that the rows of `keys` fall into: all that a join with them can match."""
+        return self.read(table, partitions.holding(self.folders(table), table, keys))
 
     def read_named(self, name: str) -> DataFrame:
         """A table with the schema it was written with, for readers that lack its declaration."""
-        return self._read(**self._entry(name))
+        return self._read(self._entry(name)["schema"], self._entry(name)["folders"])
 
     def _entry(self, name: str) -> dict:
         if name not in self.tables:
             raise MissingTable(f"{self.root} has no table {name}")
         return self.tables[name]
 
-    def _read(self, schema: str, paths: Sequence[str]) -> DataFrame:
-        if not paths:
+    def _read(self, schema: str, folders: Sequence[Sequence]) -> DataFrame:
+        if not folders:
             return literal_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*(path for path, *_ in folders))
 
 
 StoredTables = TableFolder | Version
@@ -77,10 +91,9 @@ class Draft(Version):
     Different tables of one draft may be written from different threads.
     """
 
-    def __init__(self, warehouse: Warehouse, base: Version):
+    def __init__(self, base: Version):
         super().__init__(base.spark, base.root, base.number, dict(base.tables), dict(base.notes))
         self.base = base
-        self._warehouse = warehouse
 
     def create(self, table: Table) -> None:
         """Declare an empty table, unless it exists."""
@@ -88,87 +101,143 @@ class Draft(Version):
             self._point(table, [])
 
     def attach(self, table: Table, *paths: str) -> None:
-        """Start a table from existing Parquet files, which stay where and as they are."""
-        if any(FileSystem(self.spark, path).last_match(f"{path}/*=*") for path in paths):
-            # Values kept in partition folder names would be lost when files are read one by one.
-            self.replace(table, self._read(table.ddl, paths))
-        else:
-            self._point(table, [FileSystem(self.spark, path).qualified(path) for path in paths])
+        """Start a table from existing Parquet files, which stay where and as they are.
+
+        The first patch that drops rows from them sorts them into groups and buckets.
+        """
+        places = [(FileSystem(self.spark, path), path) for path in paths]
+        folders = [Folder(files.qualified(path), files.size(path)) for files, path in places]
+        self._point(table, folders)
+        if any(files.matches(f"{path}/*=*") for files, path in places):
+            # Values kept in partition folder names would be lost beside folders without them.
+            self.replace(table, self.read(table), size_of(folders))
 
     def freeze(self, table: Table, copy: Table) -> None:
         """Keep a table's present rows under a second name. Both share the same files."""
-        self._point(copy, self.paths(table))
+        self.tables[copy.name] = self._entry(table.name) | {"schema": copy.ddl}
 
-    def replace(self, table: Table, rows: DataFrame) -> int:
-        """Make `rows` the whole table and return their number."""
-        return self._write(table, rows, kept_paths=[], counted="true")
+    def replace(self, table: Table, rows: DataFrame, size: int | None = None) -> int:
+        """Make `rows` the whole table and return their number.
 
-    def patch(self, table: Table, patch: Patch) -> int:
-        """Apply a patch and return the number of rows it added.
-
-        Only files that hold a dropped key are written again, so the cost follows the size of the
-        change. A small table is rewritten whole, which keeps it from crumbling into tiny files.
+        Given their rough `size` in bytes, buckets are cut afresh; otherwise they stay as they are.
         """
-        paths = self.paths(table)
-        if self._is_small(paths):
-            kept, stale = [], paths
-        elif patch.drop is None:
-            kept, stale = paths, []
+        if size is None:
+            cuts = partitions.cuts_of(self.folders(table) if self.has(table) else [])
         else:
-            kept, stale = _divide_files(self.read(table), patch)
-        added = None if patch.add is None else patch.add.selectExpr("*", "true AS _added")
-        stored = self._read(table.ddl, stale).selectExpr("*", "false AS _added")
-        rows = Patch(patch.drop, added, patch.among).apply(stored)
-        return self._write(table, rows, kept, counted="_added")
+            cuts = sorted(partitions.even_cuts(rows, table, size // self._bucket_bytes(size)))
+        return self._write(table, rows, [], cuts, {})["rows"]
 
-    def _is_small(self, paths: list[str]) -> bool:
-        sizes = (FileSystem(self.spark, path).size(path) for path in paths)
-        return all(total < self._warehouse.small_table_bytes for total in accumulate(sizes))
+    def patch(self, table: Table, patch: Patch, group: str | None = None) -> int:
+        """Apply a patch and return the number of rows it added.
 
-    def _write(self, table: Table, rows: DataFrame, kept_paths: list[str], counted: str) -> int:
+        Only the buckets of the dropped keys are written again, so the cost follows the size of the
+        change. With `group`, the caller promises that all dropped rows have that `group_by` value.
+        """
+        return self.patch_and_measure(table, patch, {}, group)["added"]
+
+    def patch_and_measure(
+        self, table: Table, patch: Patch, totals: Mapping[str, str], group: str | None = None
+    ) -> dict[str, int]:
+        """Like `patch`, but returns `added` and the sum of each SQL expression over those rows."""
+        folders, stale = self.folders(table), []
+        if patch.drop is not None:
+            possible = [f for f in folders if group is None or f.group in (group, None)]
+            stale = partitions.holding(possible, table, patch.drop)
+        stale = list(dict.fromkeys([*stale, *partitions.fragments(folders)]))
+        sums = {
+            name: f"coalesce(sum(if(_added, {sql}, 0)), 0)"
+            for name, sql in {"added": "1", **totals}.items()
+        }
+        measured = self._rewrite(table, stale, patch, sums)
+        return {name: measured[name] for name in sums}
+
+    def drop_groups(self, table: Table, values: DataFrame) -> int:
+        """Remove the rows whose `group_by` value is in a one-column list, and return their number.
+
+        Their folders just leave the table. Only data that is not grouped yet is written again.
+        """
+        values, folders = values.toDF(table.group_by), self.folders(table)
+        groups = {folder.group for folder in folders} - {None}
+        gone = {value for (value,) in values.where(F.col(table.group_by).isin(groups)).collect()}
+        self._point(table, [folder for folder in folders if folder.group not in gone])
+        leaving = [folder for folder in folders if folder.group is None or folder.group in gone]
+
+        def keep_the_rest() -> int:
+            if not (mixed := [folder for folder in leaving if folder.group is None]):
+                return 0
+            few = broadcast_if_few(values)
+            return self._rewrite(table, mixed, Patch(values if few is None else few), {})["rows"]
+
+        if not leaving:
+            return 0
+        left, kept = concurrently(self.spark, self.read(table, leaving).count, keep_the_rest)
+        return left - kept
+
+    def _rewrite(
+        self, table: Table, stale: list[Folder], patch: Patch, metrics: Mapping[str, str]
+    ) -> dict[str, Any]:
+        """Replace some folders by their patched rows, splitting the buckets that have outgrown."""
+        folders, bucket_bytes = self.folders(table), self._bucket_bytes(self.size(table))
+        cuts = set(partitions.cuts_of(folders))
+        if large := partitions.oversized(stale, bucket_bytes):
+            pieces = size_of(large) // bucket_bytes
+            cuts |= partitions.even_cuts(self.read(table, large), table, pieces)
+        added = None if patch.add is None else patch.add.selectExpr("*", "true AS _added")
+        stored = self.read(table, stale).selectExpr("*", "false AS _added")
+        kept = sorted(set(folders) - set(stale), key=lambda folder: folder.path)
+        rows = replace(patch, add=added).apply(stored)
+        return self._write(table, rows, kept, sorted(cuts), metrics)
+
+    def _bucket_bytes(self, table_bytes: int) -> int:
+        least = self.spark.conf.get(partitions.BUCKET_BYTES_SETTING, str(partitions.BUCKET_BYTES))
+        return max(int(least), table_bytes // partitions.BUCKETS)
+
+    def _write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        kept: list[Folder],
+        cuts: list[int],
+        metrics: Mapping[str, str],
+    ) -> dict[str, Any]:
+        marks = [name for name in rows.columns if name == "_added"]
+        rows = rows.selectExpr(*table.casts, *marks)
+        rows = rows.withColumn("in_part", partitions.label(table, cuts))
+        highest = f"coalesce(max(`{table.key}`), 0)" if table.key else "max(0)"
         written = write_table(
-            rows,
-            f"{self._warehouse.root}/tables/{table.name}/{uuid.uuid4().hex}",
-            metrics={"rows": "count(*)", "counted": f"count_if({counted})"},
-            projection=table.casts,
+            # Without the hint, every task would leave a small file in every bucket.
+            rows.hint("rebalance", "in_part") if cuts else rows,
+            f"{self.root}/tables/{table.name}/{uuid.uuid4().hex}",
+            metrics={"rows": "count(*)", "highest": highest, **metrics},
+            projection=[*(f"`{name}`" for name in table.columns), "in_part"],
+            partition_by=["in_part"],
         )
-        is_needed = written.metrics["rows"] or not kept_paths
-        self._point(table, [*kept_paths, written.path] if is_needed else kept_paths)
-        return written.metrics["counted"]
-
-    def _point(self, table: Table, paths: list[str]) -> None:
-        self.tables[table.name] = {"schema": table.ddl, "paths": paths}
+        files = FileSystem(self.spark, self.root)
+        new = [
+            partitions.labelled(path, files.size(path), cuts, written.metrics["highest"])
+            for path in files.matches(f"{written.path}/in_part=*")
+        ]
+        self._point(table, kept + new)
+        return written.metrics
 
+    def _point(self, table: Table, folders: list[Folder]) -> None:
+        self.tables[table.name] = {
+            "schema": table.ddl,
+            "divided_by": _divided_by(table),
+            "folders": [list(folder) for folder in folders],
+        }
 
-def _divide_files(stored: DataFrame, patch: Patch) -> tuple[list[str], list[str]]:
-    """The files from which a patch drops no row, and those from which it drops some but not all.
 
-    A file that loses all its rows is in neither list, and so leaves the table without being read.
-    """
-    keys, among = patch.drop.columns, patch.among or "true"
-    located = stored.selectExpr(*keys, "_metadata.file_path", f"({among}) IS TRUE AS is_among")
-    dropped = patch.drop.selectExpr("*", "true AS hit")
-    hits = (
-        located.where("is_among")
-        .join(dropped, keys, "left")
-        .unionByName(located.where("NOT is_among"), allowMissingColumns=True)
-        .groupBy("file_path")
-        .agg(F.expr("count(hit) AS dropped"), F.expr("count(*) AS total"))
-        .where("dropped > 0")
-        .collect()
-    )
-    kept = {urlsplit(uri): unquote(uri) for uri in stored.inputFiles()}
-    for row in hits:
-        del kept[urlsplit(row.file_path)]
-    return list(kept.values()), [unquote(row.file_path) for row in hits if row.dropped < row.total]
+def _divided_by(table: Table) -> list[str | None]:
+    return [table.group_by, table.bucket_column, table.key]
 
 
 class Warehouse:
     """A folder of tables that are read by version and changed by commit."""
 
-    def __init__(self, spark: SparkSession, root: str, small_table_bytes: int = SMALL_TABLE_BYTES):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.small_table_bytes = small_table_bytes
+        self._last_seen = 0
         self._files = FileSystem(spark, root)
         self.root = self._files.qualified(root)
         self._publishing = threading.Lock()
@@ -182,10 +251,11 @@ class Warehouse:
 
     def current(self) -> Version:
         """The newest version. Tables read from one version always belong together."""
-        newest = self._files.last_match(f"{self.root}/versions/*.json")
-        if newest is None:
+        number = self._last_seen = self._newest_number()
+        if not number:
             return Version(self.spark, self.root, 0, {}, {})
-        return Version(self.spark, self.root, **json.loads(self._files.read_text(newest)))
+        content = self._files.read_text(self._version_file(number))
+        return Version(self.spark, self.root, **json.loads(content))
 
     def read(self, table: Table) -> DataFrame:
         return self.current().read(table)
@@ -193,7 +263,7 @@ class Warehouse:
     @contextmanager
     def commit(self) -> Iterator[Draft]:
         """Collect writes in a draft, and publish them together if the block ends normally."""
-        draft = Draft(self, self.current())
+        draft = Draft(self.current())
         yield draft
         self._publish(draft)
 
@@ -217,12 +287,23 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """The table folders that the newest version does not need, for a retention job."""
-        used = set()
-        for entry in self.current().tables.values():
-            for path in entry["paths"]:
-                used.update(path.rsplit("/", 2)[1:])
-        folders = self._files.matches(f"{self.root}/tables/*/*")
-        return [folder for folder in folders if folder.rpartition("/")[2] not in used]
+        used = {path for entry in self.current().tables.values() for path, *_ in entry["folders"]}
+        folders = self._files.matches(f"{self.root}/tables/*/*/{{in_part=*,_temporary}}")
+        return [folder for folder in folders if folder not in used]
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.root}/versions/{number:012d}.json"
+
+    def _newest_number(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last without a listing."""
+
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(self._version_file(number))
+
+        known, step = self._last_seen, 1
+        while not is_missing(known + step):
+            known, step = known + step, 2 * step
+        return known + bisect_left(range(known + 1, known + step), True, key=is_missing)
 
     def _publish(self, draft: Draft) -> None:
         tables = _changed(draft.base.tables, draft.tables)
@@ -239,8 +320,8 @@ class Warehouse:
                 "notes": newest.notes | notes,
             }
             pending = f"{self.root}/versions/{uuid.uuid4().hex}.pending"
-            self._files.create_text(pending, json.dumps(content, indent=1))
-            self._files.rename(pending, f"{self.root}/versions/{content['number']:012d}.json")
+            self._files.create_text(pending, json.dumps(content))
+            self._files.rename(pending, self._version_file(content["number"]))
 
 
 def open_tables(spark: SparkSession, location: str) -> StoredTables:

@@ -6,12 +6,16 @@ columns it needs. A batch recomputes only the posts it affects; a truncate makes
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rowkeeper.operators.enrich import comment_counts, enrich_posts
 from rowkeeper.operators.keyed import Patch, union_all
+from rowkeeper.operators.skew import lookup_join
+from rowkeeper.plans.hot_keys import known_hot_keys
 from rowkeeper.plans.replication import Delivery, Replica
 from rowkeeper.runtime import Scratch, concurrently
 from rowkeeper.schema import Field, Table
@@ -46,13 +50,18 @@ def _count_all(draft: Draft) -> None:
 def _enrich_all(draft: Draft) -> None:
     posts, users, comments = (draft.read(_ENRICHING.stored(table)) for table in _ENRICHING.tables)
     draft.replace(_ENRICHING_COUNTS, comment_counts(comments))
-    draft.replace(ENRICHED_POSTS, enrich_posts(posts, users, draft.read(_ENRICHING_COUNTS)))
+    enriched = enrich_posts(posts, users, draft.read(_ENRICHING_COUNTS), _prolific_authors(draft))
+    draft.replace(ENRICHED_POSTS, enriched)
+
+
+def _prolific_authors(draft: Draft) -> dict[int, int]:
+    return known_hot_keys(draft, _ENRICHING.stored(_POSTS), "user_id")
 
 
 def _count_shifts(batch: Delivery) -> DataFrame:
     """By how much each post's `comment_count` moves: down for old rows, and up for new ones."""
     patch = batch.patch(_COMMENTS)
-    old = batch.before(_COMMENTS).join(patch.drop, COMMENTS.key, "left_semi")
+    old = batch.before(_COMMENTS, patch.drop).join(patch.drop, COMMENTS.key, "left_semi")
     return (
         old.selectExpr("post_id", "-1 AS step")
         .union(patch.add.selectExpr("post_id", "1 AS step"))
@@ -68,14 +77,13 @@ def _shifted(counts: DataFrame, shifts: DataFrame) -> Patch:
     return Patch(drop=shifts.select("post_id"), add=totals.where("comment_count > 0"))
 
 
-def _affected_posts(batch: Delivery) -> DataFrame:
+def _affected_posts(batch: Delivery, prolific: Mapping[int, int]) -> DataFrame:
     """The count shifts, and a shift of 0 for each post that changed or whose author did."""
-    authors = batch.patch(_USERS).drop.toDF("user_id")
-    by_author = batch.before(_POSTS).join(authors, "user_id", "left_semi")
-    others = (
-        rows.selectExpr("id AS post_id", "0L AS comment_count")
-        for rows in (batch.patch(_POSTS).drop, by_author)
-    )
+    changed = [batch.patch(_POSTS).drop]
+    if _USERS in batch.touched:
+        posts, authors = batch.before(_POSTS), batch.patch(_USERS).drop.toDF("user_id")
+        changed.append(lookup_join(posts, authors, "user_id", "semi", hot=prolific, fact_id="id"))
+    others = (rows.selectExpr("id AS post_id", "0L AS comment_count") for rows in changed)
     return (
         union_all([_count_shifts(batch), *others])
         .groupBy("post_id")
@@ -88,7 +96,7 @@ def _fold_counts(draft: Draft, scratch: Scratch, feed: DataFrame) -> None:
 
     def shift_counts() -> None:
         shifts = scratch.save(_count_shifts(batch)).rows
-        draft.patch(COMMENT_COUNTS, _shifted(draft.read(COMMENT_COUNTS), shifts))
+        draft.patch(COMMENT_COUNTS, _shifted(draft.read_around(COMMENT_COUNTS, shifts), shifts))
 
     if batch.truncated:
         concurrently(draft.spark, *batch.writes())
@@ -103,13 +111,17 @@ def _fold_enriched(draft: Draft, scratch: Scratch, feed: DataFrame) -> None:
         concurrently(draft.spark, *batch.writes())
         _enrich_all(draft)
     elif batch.touched:
+        prolific = _prolific_authors(draft)
         affected, *_ = concurrently(
-            draft.spark, lambda: scratch.save(_affected_posts(batch)).rows, *batch.writes()
+            draft.spark,
+            lambda: scratch.save(_affected_posts(batch, prolific)).rows,
+            *batch.writes(),
         )
-        counts = _shifted(draft.read(_ENRICHING_COUNTS), affected)
-        posts, users = (draft.read(_ENRICHING.stored(table)) for table in (_POSTS, _USERS))
-        posts = posts.join(counts.drop.toDF("id"), "id", "left_semi")
-        enriched = Patch(counts.drop, enrich_posts(posts, users, counts.add))
+        counts = _shifted(draft.read_around(_ENRICHING_COUNTS, affected), affected)
+        ids = counts.drop.toDF("id")
+        posts = draft.read_around(_ENRICHING.stored(_POSTS), ids).join(ids, "id", "left_semi")
+        users = draft.read_around(_ENRICHING.stored(_USERS), posts.selectExpr("user_id AS id"))
+        enriched = Patch(counts.drop, enrich_posts(posts, users, counts.add, prolific))
         concurrently(
             draft.spark,
             lambda: draft.patch(_ENRICHING_COUNTS, counts),

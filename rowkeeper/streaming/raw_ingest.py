@@ -38,14 +38,15 @@ def _winners(draft: Draft, parsed: DataFrame, dataset: Dataset) -> DataFrame:
     lineage = ("run_id AS ingested_run_id", "unix_millis(fetched_at) AS ingested_at_epoch_ms")
     records = valid_rows(parsed, dataset, *_ORDER, *lineage)
     ids = records.select(key).distinct()
-    origins = draft.read(origins_table(dataset)).join(ids, key, "left_semi")
+    origins = draft.read_around(origins_table(dataset), ids).join(ids, key, "left_semi")
     best = (first_per_key if keeps_first else last_per_key)(records, [key], _ORDER)
     place = f"struct({', '.join(_ORDER)})"
     compared = best.join(origins.selectExpr(key, f"{place} AS origin"), key, "left")
     if not keeps_first:
         return compared.where(f"origin IS NULL OR {place} > origin")
     # A stored row without an origin was there before the stream, and so came first.
-    stored = draft.read(dataset.table).join(ids, key, "left_semi").selectExpr(key, "true AS stored")
+    stored = draft.read_around(dataset.table, ids).join(ids, key, "left_semi")
+    stored = stored.selectExpr(key, "true AS stored")
     return compared.join(stored, key, "left").where(f"stored IS NULL OR {place} < origin")
 
 

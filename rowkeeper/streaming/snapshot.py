@@ -1,8 +1,8 @@
 """A snapshot that follows a stream of staged rows, by their load time rather than their arrival.
 
 A post's row is its latest staged row whose hash differs from the one before it. A late row can
-make another row the deciding one, so the job keeps every staged row and the snapshot it started
-from. Rows that were staged no later than a post's original row never count.
+make another row the deciding one, so the job keeps the staged rows and the snapshot it started
+from. Rows that were staged no later than a post's original row never count, and are not kept.
 """
 
 from __future__ import annotations
@@ -12,15 +12,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from rowkeeper.operators.keyed import Patch, last_per_key, overwrite
+from rowkeeper.operators.keyed import Patch, last_per_key
 from rowkeeper.operators.ordering import KeyOrder
-from rowkeeper.runtime import Scratch, concurrently
+from rowkeeper.runtime import Scratch
 from rowkeeper.sources.warehouse import Draft, Warehouse
 from rowkeeper.streaming.sink import into_warehouse
 from rowkeeper.tables import SNAPSHOT
 
 ORIGINAL_SNAPSHOT = replace(SNAPSHOT, name="snapshot_before_stream")
-CANDIDATES = replace(SNAPSHOT, name="snapshot_candidates", key=None)
+CANDIDATES = replace(SNAPSHOT, name="snapshot_candidates", key=None, bucket_by=SNAPSHOT.key)
 
 _KEY = SNAPSHOT.key
 _LOAD_ORDER = ["loaded_at_epoch_ms", "loaded_run_id"]
@@ -34,12 +34,15 @@ def _with_originals(arrived: DataFrame, originals: DataFrame) -> DataFrame:
     return posts.join(found, _KEY, "left")
 
 
+def _later_than_original(staged: DataFrame, posts: DataFrame) -> DataFrame:
+    timed = staged.join(posts.selectExpr(_KEY, "loaded_at_epoch_ms AS original_ms"), _KEY)
+    return timed.where("original_ms IS NULL OR loaded_at_epoch_ms > original_ms")
+
+
 def _deciding_versions(candidates: DataFrame, posts: DataFrame) -> DataFrame:
     """Per post, the lineage of the last row that changed the hash, and whether it `is_original`."""
-    later = (
-        candidates.join(posts.selectExpr(_KEY, "loaded_at_epoch_ms AS original_ms"), _KEY)
-        .where("original_ms IS NULL OR loaded_at_epoch_ms > original_ms")
-        .selectExpr(*_VERSION, "row_hash", "false AS is_original")
+    later = candidates.join(posts, _KEY, "left_semi").selectExpr(
+        *_VERSION, "row_hash", "false AS is_original"
     )
     originals = posts.where("loaded_run_id IS NOT NULL").selectExpr("*", "true AS is_original")
     versions = originals.unionByName(later)
@@ -51,17 +54,16 @@ def _deciding_versions(candidates: DataFrame, posts: DataFrame) -> DataFrame:
 
 def _fold(draft: Draft, scratch: Scratch, staged: DataFrame) -> None:
     lineage = {"load_run_id": "loaded_run_id", "load_at_epoch_ms": "loaded_at_epoch_ms"}
-    identity, originals = [_KEY, "loaded_run_id"], draft.read(ORIGINAL_SNAPSHOT)
+    identity = [_KEY, "loaded_run_id"]
     arrived = scratch.save(staged.withColumnsRenamed(lineage).dropDuplicates(identity)).rows
-    posts, _ = concurrently(
-        draft.spark,
-        lambda: scratch.save(_with_originals(arrived, originals)).rows,
-        lambda: draft.patch(CANDIDATES, overwrite(arrived, identity)),
-    )
+    originals = draft.read_around(ORIGINAL_SNAPSHOT, arrived)
+    posts = scratch.save(_with_originals(arrived, originals)).rows
+    new = arrived.join(draft.read_around(CANDIDATES, posts), identity, "left_anti")
+    draft.patch(CANDIDATES, Patch(add=_later_than_original(new, posts)))
     # Deciding takes only keys and hashes. Whole rows are fetched for the posts that change.
-    candidates = draft.read(CANDIDATES)
+    candidates, snapshot = (draft.read_around(table, posts) for table in (CANDIDATES, SNAPSHOT))
     deciding = _deciding_versions(candidates, posts)
-    changed = scratch.save(deciding.join(draft.read(SNAPSHOT), _VERSION, "left_anti")).rows
+    changed = scratch.save(deciding.join(snapshot, _VERSION, "left_anti")).rows
     rows = originals.selectExpr("*", "true AS is_original").unionByName(
         candidates.selectExpr("*", "false AS is_original")
     )

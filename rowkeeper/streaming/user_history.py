@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from rowkeeper.operators.changes import changes_of, versions_from_changes
-from rowkeeper.operators.keyed import Patch, overwrite
+from rowkeeper.operators.keyed import Patch, union_all
+from rowkeeper.operators.skew import lookup_join
+from rowkeeper.plans.hot_keys import known_hot_keys
 from rowkeeper.runtime import Scratch, concurrently
 from rowkeeper.schema import Field, Table, export_table
 from rowkeeper.sources.warehouse import Draft, Warehouse
@@ -23,7 +25,9 @@ TRACKED = USERS.narrowed("id", "name", "email")
 ORIGINAL_USERS = replace(TRACKED, name="users_before_stream")
 
 USER_CHANGES = Table(
-    "user_changes", (Field("seq", "bigint"), Field("op"), *export_table("", [TRACKED]).fields)
+    "user_changes",
+    (Field("seq", "bigint"), Field("op"), *export_table("", [TRACKED]).fields),
+    bucket_by="row_key",
 )
 USER_HISTORY = Table(
     "user_history",
@@ -35,6 +39,7 @@ USER_HISTORY = Table(
         Field("to_seq", "bigint"),
         Field("is_current", "boolean"),
     ),
+    bucket_by="user_id",
 )
 
 
@@ -49,20 +54,24 @@ def _fold(draft: Draft, scratch: Scratch, feed: DataFrame) -> None:
     )
     if not arrived.metrics["changes"]:
         return
-    keeping = overwrite(arrived.rows, ["seq"])
-    users, changes = draft.read(ORIGINAL_USERS), keeping.apply(draft.read(USER_CHANGES))
+    # Truncates concern every user, and are stored under the null key.
+    wanted = arrived.rows.selectExpr("explode(array(row_key, NULL)) AS row_key")
+    stored = draft.read_around(USER_CHANGES, wanted)
+    busy = known_hot_keys(draft, USER_CHANGES, "row_key")
+    new = arrived.rows.join(stored, "seq", "left_anti")
 
     def write_history() -> None:
         if arrived.metrics["truncates"]:
-            draft.replace(USER_HISTORY, _versions(users, changes))
+            draft.replace(USER_HISTORY, _versions(draft.read(ORIGINAL_USERS), stored.union(new)))
             return
         keys = scratch.save(arrived.rows.select("row_key").distinct()).rows
-        relevant = changes.join(keys, "row_key", "left_semi").unionByName(changes.where("op = 'T'"))
-        affected = users.join(keys.toDF("id"), "id", "left_semi")
-        versions = _versions(affected, scratch.save(relevant).rows)
-        draft.patch(USER_HISTORY, Patch(keys.toDF("user_id"), versions))
+        earlier = lookup_join(stored, keys, "row_key", "semi", hot=busy, fact_id="seq")
+        relevant = scratch.save(union_all([new, earlier, stored.where("op = 'T'")])).rows
+        ids = keys.toDF("id")
+        users = draft.read_around(ORIGINAL_USERS, ids).join(ids, "id", "left_semi")
+        draft.patch(USER_HISTORY, Patch(keys.toDF("user_id"), _versions(users, relevant), hot=busy))
 
-    concurrently(draft.spark, write_history, lambda: draft.patch(USER_CHANGES, keeping))
+    concurrently(draft.spark, write_history, lambda: draft.patch(USER_CHANGES, Patch(add=new)))
 
 
 def maintain_user_history(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

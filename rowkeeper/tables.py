@@ -1,5 +1,7 @@
 """The posts, users and comments model that the ready-made jobs work on."""
 
+from dataclasses import replace
+
 from rowkeeper.schema import Dataset, Field, Table, UniqueRule, export_table, feed_table
 
 
@@ -90,6 +92,8 @@ STAGE = Table(
     ),
     run_column="load_run_id",
     unique=(UniqueRule("run_post", ("load_run_id", "post_id")),),
+    not_null=(*BUSINESS_COLUMNS, "row_hash", "load_run_id", "load_at_epoch_ms"),
+    group_by="load_run_id",
 )
 
 SNAPSHOT = Table(
@@ -120,6 +124,7 @@ HISTORY = Table(
         UniqueRule("post_hash", ("post_id", "row_hash")),
         UniqueRule("current_post", ("post_id",), where="is_current"),
     ),
+    group_by="is_current",
 )
 
 RUN_LOG = Table(
@@ -136,6 +141,20 @@ RUN_LOG = Table(
     unique=(UniqueRule("run_id", ("run_id",)),),
 )
 
+# A run log that many loaders share, and the starts and finishes that they have reported for it.
+FLEET_RUN_LOG = replace(RUN_LOG, name="fleet_run_log")
+RUN_EVENTS = Table(
+    "run_events",
+    (
+        _bigint("event_id"),
+        _text("run_id"),
+        _text("kind"),
+        Field("event_at", "timestamp"),
+        _text("status"),
+        _text("message"),
+    ),
+)
+
 RAW_TABLES = (POSTS, USERS, COMMENTS)
 LOAD_TABLES = (*RAW_TABLES, STAGE, SNAPSHOT, HISTORY, RUN_LOG)
 
@@ -195,6 +214,22 @@ QUARANTINE = Table(
         _text("text"),
         _text("reason"),
     ),
+    bucket_by="response_id",
+)
+
+# Enriched rows that the stage did not accept, whole, once for each rule that they break.
+REJECTED_POSTS = Table(
+    "posts_enriched_rejected",
+    (*STAGE.fields, _text("column_name"), _text("rule")),
+    group_by="load_run_id",
+)
+
+# Which run took each response. That is its fetch's own run, unless the response landed late.
+RUN_RESPONSES = Table(
+    "etl_run_responses",
+    (_bigint("response_id"), _text("fetch_id"), _text("run_id")),
+    run_column="run_id",
+    bucket_by="response_id",
 )
 
 # The figures of every load that ran to its end, including those that refused their input.
@@ -214,6 +249,9 @@ RUN_COUNTS = Table(
         _bigint("staged_rows"),
         _bigint("snapshot_rows"),
         _bigint("history_rows"),
+        _bigint("purged_rows"),
+        _bigint("overlong_values"),
+        _bigint("rejected_rows"),
     ),
 )
 

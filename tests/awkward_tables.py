@@ -24,6 +24,8 @@ ALL_TABLES = (
     model.CHANGE_FEED,
     model.SCHEMA_MANIFEST,
     model.SYNC_STATE,
+    model.FLEET_RUN_LOG,
+    model.RUN_EVENTS,
 )
 
 KEYS = [*range(-3, 14), -1001, 255, 256, 999, 1000, 2**32, 2**53 + 1, 2**53 + 2, -(2**62)]
@@ -94,6 +96,15 @@ class _Maker(random.Random):
                 row["started_at"] = START
         return rows
 
+    def run_events(self) -> list[dict]:
+        runs = [*RUNS, None, "", "new", "new ", "\U0001f600" * 64, "x" * 65]
+        rows = [
+            self.row(model.RUN_EVENTS, event_id=number, run_id=self.choice(runs))
+            | {"kind": self.choice(["start", "finish", "Start"]), "message": self.choice([None, ""])}
+            for number in range(200)
+        ]
+        return self.with_copies(rows)
+
     def target(self, stored: dict[Table, list[dict]]) -> list[dict]:
         rows = [self.row(model.TARGET_ROWS, table_name="posts_archive")]
         intact = self.choice(model.PUBLISHED)
@@ -210,6 +221,8 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
         model.API_RESPONSES: maker.responses(),
         model.SCHEMA_MANIFEST: maker.manifest(),
         model.SYNC_STATE: maker.sync_state(),
+        model.FLEET_RUN_LOG: maker.run_log(),
+        model.RUN_EVENTS: maker.run_events(),
     }
     for table, rows in contents.items():
         save(folder / f"{table.name}.parquet", table, rows)

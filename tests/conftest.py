@@ -41,5 +41,5 @@ def data_dir(request, tmp_path_factory):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    """An empty warehouse that treats every table as large, so that patches pick their files."""
-    return Warehouse(spark, str(tmp_path / "ware house"), small_table_bytes=0)
+    """An empty warehouse."""
+    return Warehouse(spark, str(tmp_path / "ware house"))

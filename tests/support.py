@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowkeeper import Table, Warehouse
 from rowkeeper.session import build_session
+from rowkeeper.sources.partitions import BUCKET_BYTES_SETTING
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -26,7 +27,10 @@ ARROW_TYPES = {
 
 
 def start_session(checkpoint_dir: Path) -> SparkSession:
-    """A local session. Its time zone is deliberately not UTC: no result may depend on it."""
+    """A local session. Its time zone is deliberately not UTC: no result may depend on it.
+
+    Buckets are tiny, so that the sample tables are divided as large ones would be.
+    """
     return build_session(
         {
             "spark.master": "local[*]",
@@ -34,6 +38,7 @@ def start_session(checkpoint_dir: Path) -> SparkSession:
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
+            BUCKET_BYTES_SETTING: str(64 << 10),
             "spark.checkpoint.dir": str(checkpoint_dir),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

@@ -1,6 +1,8 @@
 """The command line's arguments and exit statuses."""
 
-from rowkeeper import Warehouse
+import pytest
+
+from rowkeeper import Field, Table, Warehouse, open_tables
 from rowkeeper.cli import main
 from rowkeeper.tables import API_RESPONSES, POSTS, SNAPSHOT
 from tests.samples import fetch, post, user
@@ -39,6 +41,21 @@ def test_a_drifted_warehouse_is_shown_and_repaired(warehouse, tmp_path, capsys):
     assert main(["reconcile", *sides, *posts]) == 0
 
 
+@pytest.mark.parametrize(
+    "fields",
+    [POSTS.fields[:-1], (*POSTS.fields, Field("extra")), (*POSTS.fields[:-1], Field("at", "bigint"))],
+    ids=["missing", "extra", "renamed"],
+)
+def test_one_file_with_other_columns_fails_every_comparison(warehouse, tmp_path, fields):
+    save(tmp_path / "odd/posts_raw.parquet/a.parquet", POSTS, [(1,)])
+    save(tmp_path / "odd/posts_raw.parquet/b.parquet", Table("posts", fields), [(2,)])
+    odd = Warehouse.working_copy(open_tables(warehouse.spark, str(tmp_path / "odd")), [POSTS]).root
+    sound = fill(warehouse, tmp_path, {POSTS: [(1,), (2,)]}).root
+    for sides in ([odd, sound], [sound, odd]):
+        for command in (["reconcile"], ["diff"], ["repair", str(tmp_path / "changes")]):
+            assert main([command[0], *sides, *command[1:], "--tables", "posts_raw"]) == 1
+
+
 def test_a_failed_fetch_is_landed_and_then_refused(spark, tmp_path):
     landing, root = str(tmp_path / "landing"), str(tmp_path / "warehouse")
     assert main(["fetch", "not-http://api.example.test", landing]) == 1

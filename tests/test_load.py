@@ -5,13 +5,16 @@ from dataclasses import replace
 import pytest
 
 from rowkeeper import Warehouse
-from rowkeeper.errors import RejectedFetch, RevertConflict
-from rowkeeper.operators.runs import Run, finish_runs, start_runs
+from rowkeeper.cli import main
+from rowkeeper.errors import ConstraintViolation, RejectedFetch, RevertConflict, RunAlreadyFinished
+from rowkeeper.operators.keyed import Patch
+from rowkeeper.operators.runs import OUTCOME, Run
 from rowkeeper.plans import maintenance
 from rowkeeper.plans.extract import extract
 from rowkeeper.plans.load import load_backlog, run_load
 from rowkeeper.plans.publish import publish_run
-from rowkeeper.plans.stage import report_overlong, stage_run
+from rowkeeper.plans.run_log import log_outcomes, log_starts
+from rowkeeper.plans.stage import stage_run
 from rowkeeper.tables import (
     API_RESPONSES,
     COMMENTS,
@@ -21,12 +24,15 @@ from rowkeeper.tables import (
     POSTS,
     QUARANTINE,
     RAW_TABLES,
+    REJECTED_POSTS,
     RUN_LOG,
+    RUN_RESPONSES,
     SNAPSHOT,
     STAGE,
+    USERS,
 )
-from tests.samples import NOON, comment, fetch, post, user
-from tests.support import frame, values
+from tests.samples import NOON, comment, fetch, post, response, user
+from tests.support import fill, frame, values
 
 # Post 3 has no user and comment 3 has no post.
 FIRST_FETCH = {
@@ -71,21 +77,53 @@ def after_first_run(spark, tmp_path_factory):
 
 @pytest.fixture
 def loaded(warehouse, after_first_run):
-    warehouse.attach(after_first_run, LOAD_TABLES)
+    warehouse.attach(after_first_run, [*LOAD_TABLES, RUN_RESPONSES])
     return warehouse
 
 
-def test_several_runs_start_and_finish_at_once(spark):
-    log = frame(spark, RUN_LOG, [(1, "old", "FAILED", NOON, NOON, "broke"), (2, "other", "ODD")])
-    starts = frame(spark, RUN_LOG, [(3, "old", None, NOON), (4, "new", None, NOON)])
-    log = start_runs(log, starts.select("id", "run_id", "started_at")).apply(log)
-    ends = frame(spark, RUN_LOG, [(0, run, "SUCCESS", None, NOON, "ok") for run in ("new", "none")])
-    log = finish_runs(log, ends.drop("id", "started_at")).apply(log)
-    assert values(log, "id", "run_id", "status", "message") == [
-        (1, "old", "STARTED", None),
-        (2, "other", "ODD", None),
-        (4, "new", "SUCCESS", "ok"),
-    ]
+def test_repeated_starts_and_outcomes_count_once(spark, warehouse, tmp_path):
+    later = NOON.replace(hour=13)
+    fill(warehouse, tmp_path, {RUN_LOG: [(1, "old", "FAILED", NOON, NOON, "broke"), (5, "odd", "?")]})
+    started = [("old", later), ("a", later), ("b", later), ("b", NOON), ("b", NOON), (None, NOON)]
+    starts = frame(spark, RUN_LOG.narrowed("run_id", "started_at"), started)
+    ended = [("b", "FAILED", NOON, "no"), ("b", "SUCCESS", later, "ok"), ("none", "FAILED", NOON)]
+    outcomes = frame(spark, RUN_LOG.narrowed("run_id", *OUTCOME), ended * 2)
+    for added in (2, 0):
+        with warehouse.commit() as draft:
+            assert log_starts(draft, starts) == {"runs_added": added, "starts_skipped": 6 - added}
+            assert list(log_outcomes(draft, outcomes).values()) == [1, 1]
+        assert values(warehouse.read(RUN_LOG), "id", "run_id", "status", "message") == [
+            (1, "old", "FAILED", "broke"),
+            (5, "odd", "?", None),
+            (6, "b", "SUCCESS", "ok"),
+            (7, "a", "STARTED", None),
+        ]
+
+
+def test_the_id_of_a_successful_run_is_refused(loaded):
+    version = loaded.current().number
+    with pytest.raises(RunAlreadyFinished):
+        _load(loaded, 1, {"posts": "[]"})
+    assert loaded.current().number == version
+
+
+def test_late_pages_are_loaded_exactly_once(spark, warehouse):
+    landed = fetch("f", 1, posts=[post(1)], users=[user()])
+    pages = {"f-late": response(7, "posts", "[]", "f", 5), "f-late-2": response(8, "posts", [post(2)], "f", 1)}
+    assert load_backlog(warehouse, frame(spark, API_RESPONSES, landed)) == {"f": "SUCCESS"}
+    for (run_id, page), status in zip(pages.items(), ("FAILED", "SUCCESS")):
+        landed += [page, page]
+        assert load_backlog(warehouse, frame(spark, API_RESPONSES, landed)) == {run_id: status}
+    assert load_backlog(warehouse, frame(spark, API_RESPONSES, landed)) == {}
+    assert values(warehouse.read(SNAPSHOT), "post_id", "loaded_run_id") == [(1, "f"), (2, "f-late-2")]
+    assert values(warehouse.read(USERS), "ingested_run_id") == [("f",)]
+
+
+def test_a_refused_run_over_many_fetches_leaves_them_to_the_backlog(spark, loaded):
+    responses = frame(spark, API_RESPONSES, fetch("bad", 2, posts="[]") + fetch("ok", 3, **RENAME))
+    with pytest.raises(RejectedFetch):
+        run_load(loaded, responses, Run("by hand"))
+    assert load_backlog(loaded, responses) == {"bad": "FAILED", "ok": "SUCCESS"}
 
 
 def test_first_run_enriches_and_hashes_the_posts_that_have_a_user(loaded):
@@ -105,6 +143,7 @@ def test_only_real_changes_make_versions(loaded):
     for number, (records, changed) in enumerate(runs, 2):
         counts = _load(loaded, number, records)
         assert (counts["snapshot_rows"], counts["history_rows"]) == (changed, changed)
+        assert counts["purged_rows"] == 2
         assert values(loaded.read(STAGE), "load_run_id") == [(f"r{number}",)] * 2
         _assert_snapshot_is_current_history(loaded)
     assert values(loaded.read(HISTORY), "id") == [(n,) for n in range(1, 8)]
@@ -135,9 +174,11 @@ def test_one_bad_record_keeps_the_whole_fetch_out(loaded):
     with pytest.raises(RejectedFetch):
         _load(loaded, 2, RENAME | {"comments": [comment(4, 2), comment(1.9, 2)]})
     assert _files(loaded, *RAW_TABLES, SNAPSHOT, HISTORY) == before
-    assert values(loaded.read(RUN_LOG).where("id = 2"), "status", "message") == [
-        ("FAILED", "RejectedFetch: 0 unsound responses, 1 invalid records")
-    ]
+    message = (
+        "RejectedFetch: 0 unsound responses, 1 invalid records; first: id:not_an_integer"
+        " in record 1 of response 21 from https://api.example.test/comments (HTTP 200)"
+    )
+    assert values(loaded.read(RUN_LOG).where("id = 2"), "status", "message") == [("FAILED", message)]
 
 
 def test_bad_input_is_quarantined_once(spark, warehouse):
@@ -214,6 +255,26 @@ def test_rollback_goes_by_time_and_not_by_run_id(spark, loaded):
     assert loaded.read(POSTS).isEmpty()
 
 
+def test_taking_back_a_run_that_added_no_post_deletes_none(loaded):
+    before = [values(loaded.read(table)) for table in (POSTS, SNAPSHOT, HISTORY)]
+    _load(loaded, 2, RENAME)
+    for command in ("undo", "undo", "rollback"):
+        assert main([command, loaded.root, "--run-id", "r2"]) == 0
+    with pytest.raises(SystemExit):
+        main(["rollback", loaded.root])
+    assert [values(loaded.read(table)) for table in (POSTS, SNAPSHOT, HISTORY)] == before
+
+
+def test_a_repaired_history_needs_no_second_repair(warehouse, tmp_path):
+    rows = [
+        {"id": n, "post_id": 1, "title": title, "valid_from_epoch_ms": 0, "is_current": n in (0, 4)}
+        for n, title in enumerate(["a", "a", "A", "a", "a"])
+    ]
+    fill(warehouse, tmp_path, {HISTORY: rows})
+    assert [list(maintenance.repair_history(warehouse).values()) for _ in "12"] == [[2, 2], [0, 0]]
+    assert values(warehouse.read(HISTORY), "id", "is_current") == [(0, False), (2, False), (3, True)]
+
+
 def test_delete_reports_what_it_found(spark, loaded):
     keys = frame(spark, COMMENTS.narrowed("id"), [(1,), (1,), (None,), (8,), (9,)])
     counts = maintenance.delete_rows(loaded, COMMENTS, keys)
@@ -223,6 +284,23 @@ def test_delete_reports_what_it_found(spark, loaded):
 
 def test_staging_again_replaces_the_batch_and_reports_long_titles_uncut(spark, loaded):
     extract(loaded, frame(spark, API_RESPONSES, fetch("r2", 2, posts=[post(4, title="x" * 300)])))
-    assert [stage_run(loaded, Run("manual", n)) for n in (1000, 2000)] == [3, 3]
+    for time_us in (1000, 2000):
+        assert stage_run(loaded, Run("manual", time_us)) == {"staged_rows": 3, "overlong_values": 1}
     assert values(loaded.read(STAGE).groupBy("load_run_id").count()) == [("manual", 3), ("r1", 2)]
-    assert report_overlong(loaded, "manual") == {"title": 1}
+
+
+def test_a_batch_that_breaks_a_rule_is_refused_or_loses_those_rows(loaded):
+    records, before = {"posts": [post(4, title="x" * 300), post(5)]}, _files(loaded, SNAPSHOT, HISTORY)
+    with pytest.raises(ConstraintViolation, match="title of post 4 breaks max_length"):
+        _load(loaded, 2, records, on_violation="refuse")
+    assert _files(loaded, SNAPSHOT, HISTORY) == before and loaded.read(STAGE).isEmpty()
+    assert _load(loaded, 2, records, on_violation="set_aside")["rejected_rows"] == 1
+    assert values(loaded.read(SNAPSHOT), "post_id") == [(1,), (2,), (5,)]
+    assert values(loaded.read(REJECTED_POSTS), "title", "rule") == [("x" * 300, "max_length")]
+
+
+def test_a_merge_refuses_two_different_rows_for_one_post(loaded):
+    with loaded.commit() as draft:
+        draft.patch(STAGE, Patch(add=draft.read(STAGE).replace("b2", "edited")))
+    with pytest.raises(ConstraintViolation, match="post 2"):
+        publish_run(loaded, "r1")

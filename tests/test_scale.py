@@ -5,9 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from rowkeeper import TableFolder
 from rowkeeper.operators import enrich, merge
 from rowkeeper.operators.keyed import Patch, last_per_key
+from rowkeeper.operators.skew import keys_to_spread
 from rowkeeper.queries import enrichment, ingestion, merging, reconciliation, versions
+from rowkeeper.tables import HISTORY, STAGE
 from tests.support import sample_dir, settings
 
 # What a cluster would see, in miniature: nothing is small enough to broadcast.
@@ -98,3 +101,30 @@ def test_comparisons_shuffle_no_text(spark, plan, query):
     explained = plan(query(spark, sample_dir("sf0.001")), "formatted")
     shuffled = re.findall(r"Exchange\nInput \[\d+\]: (.*)", explained)
     assert shuffled and not any(re.search("body|title", columns) for columns in shuffled)
+
+
+def test_a_merge_moves_the_text_of_its_new_rows_once(spark, plan):
+    stored = TableFolder(spark, sample_dir("sf0.001"))
+    batch, history = stored.read(STAGE), stored.read(HISTORY)
+    actions = merge.merge_actions(batch, "post_id", history=history)
+    ids = merge.version_ids(actions, "post_id", 1, count=1)
+    with settings(spark, LARGE_TABLES):
+        for patch in (
+            merge.snapshot_patch(batch, actions, "post_id"),
+            merge.history_patch(history.limit(0), batch, actions, "post_id", ids),
+        ):
+            shuffled = re.findall(r"Exchange\nInput \[\d+\]: (.*)", plan(patch.add, "formatted"))
+            assert sum("body" in columns for columns in shuffled) == 1
+
+
+def test_a_key_that_is_large_but_not_a_large_share_is_spread(spark):
+    rows = spark.range(5_000_000).selectExpr("if(id % 160 = 0, 7, id % 1000 + 10) AS key")
+    assert list(keys_to_spread(rows, "key")) == [7]
+
+
+def test_a_patch_can_spread_its_hot_keys_itself(spark):
+    stored, dropped = _rows(spark, f"{HOT} AS key"), _rows(spark, "id * 2 AS key").select("key")
+    with settings(spark, LARGE_TABLES | {"spark.sql.adaptive.enabled": "false"}):
+        patched = Patch(dropped, hot=keys_to_spread(stored, "key")).apply(stored)
+        sizes = [size for _, size in patched.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == ROWS * 2 / 3 and max(sizes) < ROWS / 10

@@ -6,11 +6,13 @@ import urllib.error
 import urllib.request
 import urllib.response
 import uuid
+from email import message_from_string
 
 import pytest
 from pyspark.sql import functions as F
 
 from rowkeeper import Field, Table, TableFolder
+from rowkeeper.cli import main
 from rowkeeper.errors import VerificationFailed
 from rowkeeper.operators.runs import Run
 from rowkeeper.plans.stage import stage_in_database
@@ -36,41 +38,53 @@ def test_each_address_is_requested_once_and_failures_are_landed_too(spark, tmp_p
         (calls / uuid.uuid4().hex).write_text(noted)
         if request.url == "silent":
             raise TimeoutError
+        if request.url == "odd":
+            raise KeyError(request.headers)
         return (503, "later") if request.url == "busy" else (200, "[]")
 
-    addresses = frame(spark, ADDRESSES, [("fine",), ("fine",), ("busy",), ("silent",)])
+    addresses = frame(spark, ADDRESSES, [("fine",), ("fine",), ("busy",), ("odd",), ("silent",)])
     client = ApiClient(transport, token=TOKEN)
     for _ in range(2):
         landed = fetch_payloads(addresses, landing, client)
-        assert values(landed, "url", "http_status", "body", "outcome") == [
-            ("busy", 503, "later", "http_error"),
-            ("fine", 200, "[]", "ok"),
-            ("silent", None, None, "transport_error"),
+        assert values(landed, "url", "http_status", "body", "outcome", "error") == [
+            ("busy", 503, "later", "http_error", None),
+            ("fine", 200, "[]", "ok", None),
+            ("odd", None, None, "transport_error", "KeyError"),
+            ("silent", None, None, "transport_error", "TimeoutError"),
         ]
     headers = {
         "Accept": "application/json",
         "User-Agent": "rowkeeper/1.0",
         "Authorization": f"Bearer {TOKEN}",
     }
-    assert [json.loads(call.read_text()) for call in calls.iterdir()] == [[headers, 30]] * 3
+    assert [json.loads(call.read_text()) for call in calls.iterdir()] == [[headers, 30]] * 4
     assert TOKEN not in repr(client) + repr(landed.collect())
 
 
 def test_http_transport_returns_refusals_and_keeps_the_token_from_redirects(monkeypatch):
     def urlopen(call, timeout):
         assert timeout == 5 and list(call.unredirected_hdrs) == ["Authorization"]
-        if call.full_url.endswith("/gone"):
-            raise urllib.error.HTTPError(call.full_url, 410, "Gone", {}, io.BytesIO(b"gone"))
-        if call.full_url.endswith("/down"):
-            raise urllib.error.URLError("refused")
-        return urllib.response.addinfourl(io.BytesIO("é".encode()), {}, call.full_url, 200)
+        path = call.full_url.rpartition("/")[2]
+        headers = message_from_string("Content-Type: a/b; charset=latin-1" * (path == "latin"))
+        if path == "gone":
+            raise urllib.error.HTTPError(call.full_url, 410, "Gone", headers, io.BytesIO(b"gone"))
+        if path == "down":
+            raise urllib.error.URLError(ConnectionRefusedError())
+        body = io.BytesIO("é".encode("utf-8" if path == "posts" else "latin-1"))
+        return urllib.response.addinfourl(body, headers, call.full_url, 200)
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     client = ApiClient(token=TOKEN, timeout_seconds=5)
-    urls = [f"https://api.example.test/{path}" for path in ("posts", "gone", "down")]
-    urls.append("file:///not/an/api")
-    answers = [client.get({"url": url}) for url in urls]
-    assert answers == [(200, "é"), (410, "gone"), (None, None), (None, None)]
+    expected = {
+        "posts": (200, "é", None),
+        "latin": (200, "é", None),
+        "mislabelled": (200, None, "UndecodableBody"),
+        "gone": (410, "gone", None),
+        "down": (None, None, "ConnectionRefusedError"),
+    }
+    for path, answer in expected.items():
+        assert client.get({"url": f"https://api.example.test/{path}"}) == answer
+    assert client.get({"url": "file:///not/an/api"}) == (None, None, "InvalidURL")
 
 
 @pytest.mark.parametrize("whole_files", [False, True])
@@ -92,9 +106,13 @@ def test_old_layouts_are_upgraded_even_in_a_mixed_folder(spark, tmp_path):
     save(tmp_path / "stored/a/old.parquet", old, [(1, None)])
     save(tmp_path / "stored/b/old.parquet", old, [(2, "two")])
     save(tmp_path / "stored/b/new.parquet", new, [(3, "three", "kept")])
+    both = Table("people", (*new.fields, Field("mail")))
+    save(tmp_path / "stored/b/bo th%.parquet", both, [(4, None, None, "outdated")])
+    save(tmp_path / "stored/b/short.parquet", new.narrowed("id", "email"), [(5, "five")])
     stored, once, twice = (str(tmp_path / name) for name in ("stored", "once", "twice"))
     upgraded = upgrade_table(spark, stored, once, new, {"mail": "email"})
     rows = [(1, None, None, True), (2, "two", None, True), (3, "three", "kept", False)]
+    rows += [(4, None, None, False), (5, "five", None, True)]
     assert values(upgraded) == rows
     again = upgrade_table(spark, once, twice, new, {"mail": "email"})
     assert values(again) == [(*row[:-1], False) for row in rows]
@@ -157,6 +175,21 @@ def test_repeating_a_database_run_completes_it(spark, database_url):
     assert staged == [("run", 1), ("run", 2), ("run ", 2)]
 
 
+def test_a_database_can_be_a_side_of_a_comparison(spark, database_url, tmp_path, monkeypatch):
+    monkeypatch.setenv("REPLICA_URL", database_url)
+    database, rows = Database(spark, database_url), [(1, 1, "é", "b"), (2, 1, "t", None)]
+    save(tmp_path / "posts_raw.parquet", POSTS, rows)
+    database.append(POSTS, frame(spark, POSTS, rows[:1]))
+    sides = [str(tmp_path), "jdbc:REPLICA_URL", "--tables", "posts_raw", "--connections", "2"]
+    assert main(["reconcile", *sides]) == 1
+    assert main(["diff", *sides, "--output", str(tmp_path / "diff")]) == 0
+    assert values(spark.read.parquet(str(tmp_path / "diff")), "row_key") == [(2,)]
+    database.append(POSTS, frame(spark, POSTS, rows[1:]))
+    assert main(["reconcile", *sides]) == 0
+    with pytest.raises(VerificationFailed, match="posts_raw.body"):
+        require_declared_schemas(database, [POSTS.narrowed("id")])
+
+
 def test_connection_settings_are_never_shown(spark):
     database = Database(spark, "jdbc:example://host?password=made-up", {"password": "made-up"})
     assert "made-up" not in repr(database)

@@ -1,5 +1,6 @@
 """Commits, patches and work folders."""
 
+from itertools import batched
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,9 +9,11 @@ import pytest
 from rowkeeper import Field, Table, Warehouse, open_tables
 from rowkeeper.errors import MissingTable, WriteConflict
 from rowkeeper.operators.keyed import Patch, delete_keys, insert_if_absent, overwrite, upsert
+from rowkeeper.plans.ids import next_id
 from rowkeeper.plans.maintenance import recluster
 from rowkeeper.runtime import Scratch, concurrently, work_folder
-from tests.support import frame, save, values
+from rowkeeper.sources.partitions import BUCKET_BYTES_SETTING, FOLDERS_PER_BUCKET
+from tests.support import frame, save, settings, values
 
 ITEMS = Table("items", (Field("label"), Field("id", "bigint")), key="id")
 OTHERS = Table("others", ITEMS.fields, key="id")
@@ -50,27 +53,63 @@ def test_a_commit_is_seen_whole_or_not_at_all(spark, warehouse):
         before.read(OTHERS)
 
 
-def test_a_patch_rewrites_only_the_files_it_touches(spark, warehouse, tmp_path):
-    folder = tmp_path / "100% stored"
-    for name, ids in {"kept": (1, 2), "mixed": (3, 4), "emptied": (5, 6)}.items():
-        save(folder / f"{name}.parquet", ITEMS, [("old", key) for key in ids])
+def test_a_patch_reads_and_rewrites_only_the_buckets_of_its_keys(spark, warehouse, tmp_path):
+    folder, expected = tmp_path / "100% stored", dict.fromkeys([None, *range(1999)], "old")
+    for number, keys in enumerate(batched(expected, 50)):
+        save(folder / f"{number}.parquet", ITEMS, [("old", key) for key in keys])
     with warehouse.commit() as draft:
         draft.attach(ITEMS, str(folder))
-    for label in ("new", "newer"):
-        with warehouse.commit() as draft:
-            rows = frame(spark, ITEMS, [(label, key) for key in (4, 5, 6, 7)])
-            assert draft.patch(ITEMS, overwrite(rows, ["id"])) == 4
 
-    assert [label for _, label in values(warehouse.read(ITEMS), "id", "label")] == (
-        ["old"] * 3 + ["newer"] * 4
-    )
-    originals = [path for path in warehouse.current().paths(ITEMS) if "stored" in path]
-    assert [Path(path).name for path in originals] == ["kept.parquet"]
-    assert len(list(folder.iterdir())) == 3
+    def change(*keys):
+        rows = frame(spark, ITEMS, [("new", key) for key in keys])
+        expected.update(dict.fromkeys(keys, "new"))
+        with warehouse.commit() as draft:
+            around = {Path(file).parent for file in draft.read_around(ITEMS, rows).inputFiles()}
+            assert draft.patch(ITEMS, overwrite(rows, ["id"])) == len(keys)
+        return len(around), len(set(draft.paths(ITEMS)) - set(draft.base.paths(ITEMS)))
+
+    with settings(spark, {BUCKET_BYTES_SETTING: str(draft.size(ITEMS) // 5)}):
+        assert change(7) == (1, 5)
+    assert [change(1000), change(-(2**63), 2**63 - 1), change()] == [(1, 1), (2, 2), (0, 0)]
+    paths = warehouse.current().paths(ITEMS)
+    assert [Path(path.removeprefix("file:")).is_dir() for path in paths] == [True] * 5
+    stored = values(warehouse.read(ITEMS), "id", "label")
+    assert dict(stored) == expected and len(stored) == len(expected)
+    assert len(list(folder.iterdir())) == 40
 
-    before = values(warehouse.read(ITEMS))
     recluster(warehouse, [ITEMS])
-    assert values(warehouse.read(ITEMS)) == before and len(warehouse.read(ITEMS).inputFiles()) == 1
+    assert values(warehouse.read(ITEMS), "id", "label") == stored
+    assert len(warehouse.read(ITEMS).inputFiles()) == 1
+
+
+def test_appends_leave_a_bounded_number_of_folders(spark, warehouse):
+    warehouse.create_missing([ITEMS])
+    for key in range(FOLDERS_PER_BUCKET + 3):
+        with warehouse.commit() as draft:
+            draft.patch(ITEMS, Patch(add=frame(spark, ITEMS, [("", key)])))
+        assert len(draft.paths(ITEMS)) <= FOLDERS_PER_BUCKET
+        assert Warehouse(spark, warehouse.root).current().number == key + 2
+    assert values(warehouse.read(ITEMS), "id") == [(n,) for n in range(key + 1)]
+    assert next_id(warehouse.current(), ITEMS) == key + 1
+
+
+def test_dropping_a_group_writes_nothing_but_what_is_not_grouped(spark, warehouse):
+    table, long = Table("grouped", ITEMS.fields, group_by="label"), "x" * 300
+
+    def drop(*labels):
+        with warehouse.commit() as draft:
+            listed = frame(spark, table, [(label,) for label in labels]).select("label")
+            count = draft.drop_groups(table, listed)
+        return count, len(set(draft.paths(table)) - set(draft.base.paths(table)))
+
+    with warehouse.commit() as draft:
+        labels = ["a", "a", "A", "", "é/=%", long, None]
+        draft.replace(table, frame(spark, table, [(label, 1) for label in labels[:5]]))
+    assert drop("a", "", "é/=%", "unknown") == (4, 0)
+    with warehouse.commit() as draft:
+        draft.patch(table, Patch(add=frame(spark, table, [(label, 1) for label in labels[5:]])))
+    assert drop(long) == (1, 1)
+    assert values(warehouse.read(table), "label") == [(None,), ("A",)]
 
 
 def test_a_partitioned_folder_keeps_its_partition_values(spark, warehouse, tmp_path):
