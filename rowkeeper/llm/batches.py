@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from rowkeeper.runtime import expose_package
+
 # Small enough for the arrays made from one slice to stay in the processor's cache.
 SLICE_BYTES = 1 << 18
 # What a row counts besides its text, so that a slice of empty texts is bounded too.
@@ -62,7 +62,7 @@ def map_batches(
     schema: pa.Schema,
 ) -> DataFrame:
     """Turn each partition into new rows. `compute` yields them as lists of columns."""
-    _expose_package(rows.sparkSession)
+    expose_package(rows.sparkSession)
 
     def convert(batches):
         for columns in compute(batch for batch in batches if batch.num_rows):
@@ -82,7 +82,7 @@ def derive(
 
     Only the text leaves the JVM, null as empty.
     """
-    _expose_package(rows.sparkSession)
+    expose_package(rows.sparkSession)
 
     def convert(texts):
         ranges = text_ranges(texts, slice_bytes)
@@ -113,12 +113,3 @@ def _record_batch(columns: Iterable, schema: pa.Schema) -> pa.RecordBatch:
         for column, kind in zip(columns, schema.types, strict=True)
     ]
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
-
-
-def _expose_package(spark: SparkSession) -> None:
-    """Let Python workers import the library from its checkout, where it is not installed."""
-    root = str(Path(__file__).resolve().parents[2])
-    environment = spark.sparkContext.environment
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if root not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])

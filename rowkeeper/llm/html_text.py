@@ -84,10 +84,12 @@ class Rules:
 
 
 class Element(NamedTuple):
-    """An open element. `position` identifies it, and `article` the one around it, if any."""
+    """An open element. Blocks and articles are identified by their position in the page."""
 
     name: str
-    position: int
+    block_name: str
+    block: int
+    outer_block: int
     is_furniture: bool
     is_link: bool
     article: int | None
@@ -125,7 +127,7 @@ def main_text(html: str, rules: Rules = Rules()) -> str:
 
 def split_blocks(html: str) -> list[Block]:
     """The stretches of text between block-level tags, other than those in page furniture."""
-    stack, open_names = [Element("", -1, False, False, None)] * 2, Counter()
+    stack, open_names = [Element("", "", -1, -1, False, False, None)], Counter()
     blocks, pieces, link_pieces = [], [], []
 
     def take(text: str) -> None:
@@ -137,9 +139,8 @@ def split_blocks(html: str) -> list[Block]:
     def end_block() -> None:
         if text := " ".join("".join(pieces).split()):
             density = len(" ".join(" ".join(link_pieces).split())) / len(text)
-            around = (element for element in reversed(stack) if element.name not in INLINE)
-            own, parent = next(around), next(around)
-            blocks.append(Block(text, density, own.name, parent.position, own.article))
+            own = stack[-1]
+            blocks.append(Block(text, density, own.block_name, own.outer_block, own.article))
         pieces.clear()
         link_pieces.clear()
 
@@ -191,7 +192,8 @@ def _open(name: str, attributes: str, position: int, parent: Element) -> Element
     # Some sites wrap the whole page in a form, or in a layout that is named after its sidebar.
     is_furniture = not is_main and (is_furniture or parent.is_furniture)
     article = position if is_main or name == "article" else parent.article
-    return Element(name, position, is_furniture, is_link or parent.is_link, article)
+    place = parent[1:4] if name in INLINE else (name, position, parent.block)
+    return Element(name, *place, is_furniture, is_link or parent.is_link, article)
 
 
 def _focus_on_articles(blocks: list[Block]) -> list[Block]:

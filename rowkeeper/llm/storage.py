@@ -9,19 +9,14 @@ from collections.abc import Mapping
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyarrow import fs
 from pyspark import TaskContext
 
-
-def _locate(address: str) -> tuple[fs.FileSystem, str]:
-    if address.startswith(("/", "file:")):
-        return fs.LocalFileSystem(), "/" + address.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(address)
+from rowkeeper.sources.filesystem import locate_in_task
 
 
 def open_file(address: str) -> pa.NativeFile:
     """Open a file for reading at any offset."""
-    files, path = _locate(address)
+    files, path = locate_in_task(address)
     return files.open_input_file(path)
 
 
@@ -36,7 +31,7 @@ class TaskFile:
     def __init__(self, folder: str, suffix: str):
         self.size = 0
         self.name: str | None = None
-        self._files, self._folder = _locate(folder)
+        self._files, self._folder = locate_in_task(folder)
         self._suffix = suffix
         self._content = xxhash.xxh3_64()
         self._pending = f"{self._folder}/.{uuid.uuid4().hex}.pending"
