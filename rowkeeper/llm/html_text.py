@@ -14,14 +14,13 @@ from collections.abc import Iterable, Set
 from dataclasses import dataclass
 from enum import Enum
 from functools import partial
-from html import unescape
-from itertools import accumulate, groupby
-from typing import NamedTuple
+from itertools import accumulate, compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rowkeeper.llm.batches import derive, with_fields
+from rowkeeper.llm.html_blocks import Block, split_blocks
 
 # Frequent function words of English, German, French and Spanish, one language per line.
 STOP_WORDS = frozenset(
@@ -34,35 +33,6 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
-# HTML element names by how they bear on the text.
-INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd label mark nobr picture"
-    " q ruby s samp small source span strike strong sub sup time tt u var wbr".split()
-)
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-RAW_TEXT = "script|style|title|textarea|noscript|template|iframe"
-FURNITURE = frozenset("aside button dialog footer form menu nav object select svg".split())
-# Elements that a sibling of the same name closes.
-SELF_CLOSING = frozenset("a dd dt li option p td th tr".split())
-
-# Words by which class, id and role attributes name page furniture.
-FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?<!tag-)(?<!category-)"
-    r"(ads?|advert[a-z]*|alert|banner|breadcrumbs?|comments?|complementary|consent|contentinfo"
-    r"|cookies?|dialog|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination"
-    r"|popup|promo|related|repl(y|ies)|share|sidebar|social|sponsor[a-z]*|subscribe)(?![a-z])"
-)
-MARKUP = re.compile(
-    rf"""<(?:
-        ({RAW_TEXT})(?=[\s/>]).*?(?:</\1\s*>|\Z)
-      | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)
-      | !--.*?(?:-->|\Z)
-      | [!?/][^>]*+>?
-    )""",
-    re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
-)
-ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-
 
 class Label(Enum):
     GOOD = "main text"
@@ -80,29 +50,10 @@ class Rules:
     low_stop_density: float = 0.08
     high_stop_density: float = 0.15
     max_link_density: float = 0.5
+    article_share: float = 0.25
     stop_words: Set[str] = STOP_WORDS
 
 
-class Element(NamedTuple):
-    """An open element. Blocks and articles are identified by their position in the page."""
-
-    name: str
-    block_name: str
-    block: int
-    outer_block: int
-    is_furniture: bool
-    is_link: bool
-    article: int | None
-
-
-class Block(NamedTuple):
-    text: str
-    link_density: float
-    element: str
-    parent: int
-    article: int | None
-
-
 def with_main_text(pages: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Add `text`, the `main_text` of each whole `html`, without a shuffle.
 
@@ -115,101 +66,50 @@ def with_main_text(pages: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 def main_text(html: str, rules: Rules = Rules()) -> str:
     """The good blocks in page order, one per line. Broken or cut-off markup is tolerated."""
-    blocks = _focus_on_articles(split_blocks(html))
-    kept = []
-    for article, group in groupby(blocks, lambda block: block.article):
-        run = list(group)
-        labels = [_judge_alone(block, rules) for block in run]
-        verdicts = _judge_by_neighbours(run, labels, is_article=article is not None)
-        kept += [block.text for block, is_good in zip(run, verdicts) if is_good]
-    return "\n".join(kept)
-
-
-def split_blocks(html: str) -> list[Block]:
-    """The stretches of text between block-level tags, other than those in page furniture."""
-    stack, open_names = [Element("", "", -1, -1, False, False, None)], Counter()
-    blocks, pieces, link_pieces = [], [], []
+    blocks, is_article = _scope(split_blocks(html), rules)
+    labels = [_judge_alone(block, is_article, rules) for block in blocks]
+    verdicts = _judge_by_neighbours(blocks, labels, is_article)
+    return "\n".join(block.text for block in compress(blocks, verdicts))
 
-    def take(text: str) -> None:
-        if not stack[-1].is_furniture:
-            pieces.append(unescape(text))
-            if stack[-1].is_link:
-                link_pieces.append(pieces[-1])
 
-    def end_block() -> None:
-        if text := " ".join("".join(pieces).split()):
-            density = len(" ".join(" ".join(link_pieces).split())) / len(text)
-            own = stack[-1]
-            blocks.append(Block(text, density, own.block_name, own.outer_block, own.article))
-        pieces.clear()
-        link_pieces.clear()
+def _scope(blocks: list[Block], rules: Rules) -> tuple[list[Block], bool]:
+    """The blocks to judge, and whether they are known to be the article.
 
-    def close(name: str) -> None:
-        remaining = open_names[name] - 1
-        while open_names[name] > remaining >= 0:
-            open_names[stack.pop().name] -= 1
-
-    position, follows_break = 0, False
-    for tag in MARKUP.finditer(html):
-        if text := html[position : tag.start()]:
-            take(text)
-        position = tag.end()
-        _, is_end, name, attributes = tag.groups("")
-        name = name.lower()
-        is_second_break = follows_break and not text.strip()
-        if (follows_break := name == "br") and not is_second_break:
-            take(" ")
-        elif name:
-            if pieces and name not in INLINE:
-                end_block()
-            if is_end or name in SELF_CLOSING and _is_left_open(name, stack):
-                close(name)
-            if not is_end and name not in VOID and not attributes.endswith(("'/", '"/', " /")):
-                stack.append(_open(name, attributes, position, stack[-1]))
-                open_names[name] += 1
-    take(html[position:])
-    end_block()
-    return blocks
-
-
-def _is_left_open(name: str, stack: list[Element]) -> bool:
-    for element in reversed(stack[-8:]):
-        if element.name == name or element.name not in INLINE:
-            return element.name == name
-    return False
-
-
-def _open(name: str, attributes: str, position: int, parent: Element) -> Element:
-    is_furniture = name in FURNITURE or name == "header" and parent.article is None
-    is_main, is_link = name == "main", False
-    if attributes and name not in ("html", "body"):
-        values = {key: value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes.lower())}
-        names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
-        is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-        is_furniture = is_furniture or is_hidden or bool(FURNITURE_NAME.search(names))
-        is_main = is_main or values.get("role") == "main" or values.get("itemprop") == "articlebody"
-        is_link = name == "a" and "href" in values
-    # Some sites wrap the whole page in a form, or in a layout that is named after its sidebar.
-    is_furniture = not is_main and (is_furniture or parent.is_furniture)
-    article = position if is_main or name == "article" else parent.article
-    place = parent[1:4] if name in INLINE else (name, position, parent.block)
-    return Element(name, *place, is_furniture, is_link or parent.is_link, article)
-
-
-def _focus_on_articles(blocks: list[Block]) -> list[Block]:
-    """Only the blocks in marked articles, unless these are teasers beside an unmarked text."""
-    marked = [block for block in blocks if block.article is not None]
-    has_title = any(block.element == "h1" for block in marked)
-    if has_title or 3 * _plain_length(marked) >= _plain_length(blocks):
-        return marked
-    return [block._replace(article=None) for block in blocks]
-
-
-def _plain_length(blocks: list[Block]) -> float:
-    return sum(len(block.text) * (1 - block.link_density) for block in blocks)
-
-
-def _judge_alone(block: Block, rules: Rules) -> Label:
+    Marked articles count if they have a headline or a fair share of the text. Of several, those
+    without a headline are teasers or replies, unless they have nearly all the text. On a page with
+    no such marks, the smallest element around the headline with a fair share stands in for one.
+    """
+    sizes = [len(block.text) * (1 - block.link_density) for block in blocks]
+    enough, weights = rules.article_share * sum(sizes), Counter()
+    for block, size in zip(blocks, sizes):
+        weights[block.article] += size
+    headlines = [place for place, block in enumerate(blocks) if block.element == "h1"]
+    titled = {blocks[place].article for place in headlines} - {None}
+    marked = weights.keys() - {None}
+    in_titled, in_marked = (sum(map(weights.get, articles)) for articles in (titled, marked))
+    if titled or marked and in_marked >= enough:
+        chosen = titled if titled and in_titled >= rules.article_share * in_marked else marked
+        return [block for block in blocks if block.article in chosen], True
+    if headlines:
+        inside = blocks[_around(blocks, sizes, headlines[-1], enough)]
+        has_links = any(block.link_density > rules.max_link_density for block in inside)
+        return inside, len(inside) < len(blocks) and not has_links
+    return blocks, False
+
+
+def _around(blocks: list[Block], sizes: list[float], place: int, enough: float) -> slice:
+    """The blocks of the smallest element around one block in which the others have `enough` text."""
+    shared = [*(block.shared_depth for block in blocks), 0]
+    start, end, size = place, place + 1, 0.0
+    while size < enough and (depth := max(shared[start], shared[end])):
+        while shared[start] >= depth:
+            start, size = start - 1, size + sizes[start - 1]
+        while shared[end] >= depth:
+            end, size = end + 1, size + sizes[end]
+    return slice(start, end)
+
+
+def _judge_alone(block: Block, is_article: bool, rules: Rules) -> Label:
     if block.link_density > rules.max_link_density and block.element != "h1":
         return Label.BAD
     if len(block.text) < rules.short_length:
@@ -217,11 +117,11 @@ def _judge_alone(block: Block, rules: Rules) -> Label:
     words = block.text.lower().replace(",", " ").replace(".", " ").split()
     stop_density = sum(map(rules.stop_words.__contains__, words)) / max(len(words), 1)
     is_long = len(block.text) >= rules.long_length
-    if stop_density >= rules.high_stop_density and (is_long or block.article is not None):
+    if stop_density >= rules.high_stop_density and (is_long or is_article):
         return Label.GOOD
     if stop_density >= rules.low_stop_density:
         return Label.LIKELY
-    return Label.BAD if is_long and block.article is None else Label.UNSURE
+    return Label.BAD if is_long and not is_article else Label.UNSURE
 
 
 def _judge_by_neighbours(blocks: list[Block], labels: list[Label], is_article: bool) -> list[bool]:

@@ -22,14 +22,17 @@ def store(rows: DataFrame, purpose: str) -> Written:
     return write_table(rows, work_folder(rows.sparkSession, purpose), COUNTED)
 
 
-def look_up(rows: DataFrame, table: Written, key: str, spread_by: Column | str) -> DataFrame:
+def look_up(rows: DataFrame, table: Written, key: str, spread_by: Column | str | None) -> DataFrame:
     """Left-join `rows` to a counted table of narrow rows, one per key.
 
     A small table is broadcast. Otherwise `rows` are salted by `spread_by`, and each table row is
     copied once for every salt that occurs with its key: a rare key once, a hot key to every task.
+    Where the key identifies a row there is nothing to spread.
     """
     if table.metrics["rows"] <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table.rows), key, "left")
+    if spread_by is None:
+        return rows.join(table.rows, key, "left")
     salt = unused_name()
     salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows))))
     copies = salted.select(key, salt).distinct().join(table.rows, key)

@@ -70,7 +70,7 @@ def drop_near_duplicates(
         .drop("copies")
     )
     exceptions = store(exceptions, "duplicates")
-    marked = look_up(docs.withColumn(key, _identity()), exceptions, key, spread_by=key)
+    marked = look_up(docs.withColumn(key, _identity()), exceptions, key, spread_by=None)
     kept = marked.where(F.col(stays).isNull())
     if not exceptions.rows.where(stays).isEmpty():
         kept = kept.union(marked.where(stays).dropDuplicates([key]))

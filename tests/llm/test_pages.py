@@ -11,30 +11,58 @@ import pytest
 
 from rowkeeper.llm import joins, queries, warc
 from rowkeeper.llm.html_text import main_text, with_main_text
+from rowkeeper.llm.queries_sql import ARCHIVE_ROUND_TRIP
 from tests.llm.corpus import ODD_TEXTS, prose, sample, table
-from tests.support import sample_dir, values
+from tests.support import assert_matches_sql, sample_dir, values
 
 TYPES = {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}
 LONG = " ".join(["The river rose in the night, and by morning it had reached the old mill."] * 4)
 LINKS = '<ul><li><a href="/a">Home</a><li><a href="/b">World news</a></ul>'
 
-
-@pytest.mark.parametrize(
-    "page, expected",
-    [
-        (f"{LINKS}<div><h2>Flood</h2><p>{LONG}<p>Short.<p>{LONG}</div>{LINKS}", ["Flood", LONG, "Short.", LONG]),
-        (f"{LINKS}<p>Between menus.</p>{LINKS}<div><p>{LONG}</div><div>© 2020</div>", [LONG]),
-        (f"<div><p>{LONG}</div><p>{'cheap pills casino bonus ' * 12}", [LONG]),
-        (f'<p>{LONG}</p><div id="user-comments"><article><p>{LONG}!</article></div>', [LONG]),
-        (f"<p>{LONG}!</p><article><header><h1>Title</h1></header>{LONG}</article>", ["Title", LONG]),
-        (f"<article>{LONG}<aside>Ad</aside>End{LINKS}More{LINKS}</article>", [LONG, "End"]),
-        (f"<div><p>{LONG}</div>{LINKS}<article>A teaser</article>", [LONG]),
-        ('<form><main class="has-sidebar">Kept<p hidden>Gone</p></main></form>', ["Kept"]),
-        ("<article>a<br>b<br> <br>c<b>d</b>&nbsp;\n &lt;p&gt; &#x1F600;", ["a b", "cd <p> 😀"]),
-        ('<article><SCRIPT>"</p>x"</SCRIPT><!-- <p>y -->1 < 2<p title="a>b">z<a href="', ["1 < 2", "z"]),
-        (LINKS, []),
-    ],
-)
+CASES = {
+    "short blocks follow their neighbours": (
+        f"{LINKS}<div><h2>Flood</h2><p>{LONG}<p>Short.<p>{LONG}</div>{LINKS}",
+        ["Flood", LONG, "Short.", LONG],
+    ),
+    "short blocks away from the text go": (
+        f"{LINKS}<p>Between menus.</p>{LINKS}<div><p>{LONG}</div><div>© 2020</div>",
+        [LONG],
+    ),
+    "no stop words": (f"<div><p>{LONG}</div><p>{'cheap pills casino bonus ' * 12}", [LONG]),
+    "named comments": (f'<p>{LONG}</p><div id="userComments"><article>{LONG}!</div>', [LONG]),
+    "prose outside the article": (
+        f"<p>{LONG}!</p><article><header><h1>Title</h1></header>{LONG}</article>",
+        ["Title", LONG],
+    ),
+    "articles nested in the article are replies": (
+        f"<main><article><h1>Title</h1>{LONG}<article>{LONG}!</article></article><p>{LONG}?</main>",
+        ["Title", LONG],
+    ),
+    "the headline shows an unmarked article": (
+        f"<div><h1>Site</h1>{LINKS}</div><p>{LONG}?</p><table><td><h1>Title</h1><p>{LONG}<p>End"
+        f"</td></table><div><b>Ann</b><p>{LONG}!</div>",
+        ["Title", LONG, "End"],
+    ),
+    "furniture in the article": (
+        f"<article>{LONG}<aside>Ad</aside>End{LINKS}More{LINKS}</article>",
+        [LONG, "End"],
+    ),
+    "a teaser is no article": (f"<div><p>{LONG}</div>{LINKS}<article>A teaser</article>", [LONG]),
+    "wrappers": ('<form><main class="has-sidebar">Kept<p hidden>Gone</p></main></form>', ["Kept"]),
+    "white space and references": (
+        "<article>a<br>b<br> <br>c<b>d</b>&nbsp;\n &lt;p&gt; &#x1F600;",
+        ["a b", "cd <p> 😀"],
+    ),
+    "broken markup": (
+        '<article><SCRIPT>"</p>x"</SCRIPT><!-- <p>y -->1 < 2<p title="a>b">z<a href="',
+        ["1 < 2", "z"],
+    ),
+    "absurd references": (f"<article>&#{'9' * 5000}; &#xD800;", ["\ufffd \ufffd"]),
+    "only menus": (LINKS, []),
+}
+
+
+@pytest.mark.parametrize("page, expected", CASES.values(), ids=CASES)
 def test_blocks_are_judged_alone_and_then_by_their_neighbours(page, expected):
     assert main_text(page) == "\n".join(expected)
 
@@ -75,6 +103,11 @@ def test_equal_payloads_are_stored_once(spark, tmp_path, monkeypatch, broadcast_
     assert values(queries.archive_round_trip(spark, str(tmp_path))) == expected
 
 
+def test_the_sample_survives_the_archive(spark):
+    folder = sample_dir("sf0.01")
+    assert_matches_sql(queries.archive_round_trip(spark, folder), ARCHIVE_ROUND_TRIP, folder)
+
+
 def test_only_the_selected_ranges_are_read(spark, tmp_path):
     rows = [(n, f"http://a.example/{n}", prose(40, n % 5)) for n in range(6)]
     warc.write_archive(table(spark, rows, TYPES).coalesce(1), str(tmp_path), datetime(2020, 1, 2, tzinfo=UTC))
