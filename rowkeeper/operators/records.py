@@ -241,7 +241,7 @@ def explain_faults(responses: DataFrame, datasets: Sequence[Dataset]) -> DataFra
             "array_join(filter(causes, cause -> cause.rank = causes[0].rank).path, ',') AS fields",
         )
     )
-    first = F.expr("min(struct(response_id, pos, url, fields, http_status)) AS first")
+    first = F.expr("min(struct(response_id, url, pos, fields, http_status)) AS first")
     order = f"row_number() OVER (PARTITION BY run_id ORDER BY {fault_order(datasets)})"
     return (
         faults.distinct()

@@ -17,7 +17,7 @@ from rowkeeper.errors import RejectedFetch
 from rowkeeper.operators.keyed import Patch
 from rowkeeper.operators.records import explain_faults, fault_text
 from rowkeeper.operators.responses import fetch_times, of_fetch
-from rowkeeper.operators.runs import FAILED, STARTED, SUCCESS, Run, drop_run
+from rowkeeper.operators.runs import FAILED, STARTED, SUCCESS, Run, drop_run, select_run
 from rowkeeper.plans import run_log
 from rowkeeper.plans.extract import extract
 from rowkeeper.plans.publish import Merge, OnRevert
@@ -210,9 +210,8 @@ def load_backlog(warehouse: Warehouse, responses: DataFrame, **options: Any) ->
     with Scratch(warehouse.spark) as scratch:
         untaken = scratch.save(untaken).rows
         for time_us, fetch_id, run_id in _waiting_fetches(stored, untaken):
-            pages = of_fetch(responses, Run(fetch_id, time_us))
-            if run_id != fetch_id:
-                pages = pages.join(untaken, ["response_id", "run_id"], "left_semi")
+            own = select_run(untaken, "run_id", fetch_id)
+            pages = of_fetch(responses, Run(fetch_id, time_us)).join(own, "response_id", "semi")
             try:
                 run_load(warehouse, pages, Run(run_id, time_us), **options)
                 statuses[run_id] = SUCCESS

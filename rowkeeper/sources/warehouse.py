@@ -114,7 +114,11 @@ class Draft(Version):
 
     def freeze(self, table: Table, copy: Table) -> None:
         """Keep a table's present rows under a second name. Both share the same files."""
-        self.tables[copy.name] = self._entry(table.name) | {"schema": copy.ddl}
+        self.share(copy, self, table)
+
+    def share(self, table: Table, version: Version, original: Table) -> None:
+        """Start a table from one of any warehouse's versions, with its files and its buckets."""
+        self.tables[table.name] = version._entry(original.name) | {"schema": table.ddl}
 
     def replace(self, table: Table, rows: DataFrame, size: int | None = None) -> int:
         """Make `rows` the whole table and return their number.
@@ -278,7 +282,10 @@ class Warehouse:
             for table in tables:
                 if draft.has(table):
                     raise WriteConflict(f"{table.name} already exists")
-                draft.attach(table, *stored.paths(table))
+                if isinstance(stored, Version):
+                    draft.share(table, stored, table)
+                else:
+                    draft.attach(table, *stored.paths(table))
 
     def foreign_paths(self) -> list[str]:
         """Whatever lies in the warehouse's folder without belonging to it."""
@@ -288,8 +295,11 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """The table folders that the newest version does not need, for a retention job."""
         used = {path for entry in self.current().tables.values() for path, *_ in entry["folders"]}
-        folders = self._files.matches(f"{self.root}/tables/*/*/{{in_part=*,_temporary}}")
-        return [folder for folder in folders if folder not in used]
+        writes = {path.rpartition("/")[0] for path in used}
+        whole, parts = (self._files.matches(f"{self.root}/tables/*/*{end}") for end in ("", "/*=*"))
+        return [path for path in whole if path not in writes] + [
+            path for path in parts if path not in used and path.rpartition("/")[0] in writes
+        ]
 
     def _version_file(self, number: int) -> str:
         return f"{self.root}/versions/{number:012d}.json"
