@@ -68,7 +68,7 @@ def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.n
 
 def _unsettled(hooks: DataFrame) -> DataFrame:
     """The nodes that have two parents, or both a parent and a child, with their smallest parent."""
-    roles = hooks.selectExpr("stack(2, node, parent, parent, CAST(NULL AS bigint)) AS (node, above)")
+    roles = hooks.selectExpr("stack(2, node, parent, parent, bigint(NULL)) AS (node, above)")
     return (
         roles.groupBy(F.col("node").alias("parent"))
         .agg(

@@ -60,6 +60,7 @@ _IS = r"""["']? *[:=] *["']?"""
 _SECRET_NAMES = "password|passwd|secret|token|api_?key"
 _WEAK_SECRET_NAMES = f"{_SECRET_NAMES}|pwd|pass|passphrase|(?:access|secret|account|private)_?key"
 _LOGIN_NAMES = "user|user_?name|uid|login|(?:user|client|app|account|tenant|key)_?s?id"
+_HOST_NAMES = "host|hostname|server|endpoint"
 _AUTHORITY = r"[^\s/:@\"'<>]"
 
 STRONG_RULES = (
@@ -72,7 +73,7 @@ WEAK_RULES = (
     Rule("password", SECRET, rf"://{_AUTHORITY}*:([^\s/@]+)@", 1),
     Rule("login", IDENTIFIER, rf"://({_AUTHORITY}+)(?::[^\s/@]*)?@", 1),
     Rule("endpoint", ENDPOINT, r"://(?:[^\s/@]*@)?([\w.-]*\w(?::\d+)?)", 2),
-    Rule("endpoint", ENDPOINT, rf"(?i:host|hostname|server|endpoint){_IS}([\w.-]++(?::\d+)?)(?!:/)", 2),
+    Rule("endpoint", ENDPOINT, rf"(?i:{_HOST_NAMES}){_IS}([\w.-]++(?::\d+)?)(?!:/)", 2),
     Rule("password", SECRET, rf"(?i:(?<![a-z])(?:{_WEAK_SECRET_NAMES})){_IS}([^\s\"',;\[<$]+)", 4),
     Rule("login", IDENTIFIER, rf"(?i:(?<![a-z])(?:{_LOGIN_NAMES})){_IS}([\w.@+-]+)", 2),
     Rule("opaque", SECRET, r"(?<![\w+/.?&%#-])([\w+/-]{20,}={0,2})", 20, _looks_random),
@@ -108,7 +109,7 @@ def with_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
-    """Replace every reported span of `text` by a marker. Other texts, and null, stay as they are."""
+    """Replace every reported span of `text` by a marker. Other texts and nulls are unchanged."""
     scan = partial(_scan, partial(_redacted, reach=reach), None)
     changed = derive(docs, "text", scan, pa.schema({"text": pa.string()}), SCAN_BYTES)
     return docs.withColumn("text", F.coalesce(changed["text"], "text"))

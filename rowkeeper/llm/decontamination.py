@@ -1,9 +1,9 @@
 """Benchmark passages in training documents, found by spaced seeds even where words were swapped.
 
-A *seed* hashes the words that a fixed mask keeps and ignores the others. Benchmark seeds are indexed
-in blocks of bounded size on shared storage. Every task joins the seeds of its documents against
-each block, so the corpus is read once and never shuffled. A hit fixes how a document lines up with
-an item, and the words around it are then compared one by one.
+A *seed* hashes the words that a fixed mask keeps and ignores the others. Benchmark seeds are
+indexed in blocks of bounded size on shared storage. Every task joins the seeds of its documents
+against each block, so the corpus is read once and never shuffled. A hit fixes how a document lines
+up with an item, and the words around it are then compared one by one.
 """
 
 from __future__ import annotations

@@ -69,7 +69,8 @@ def near_duplicate_vectors(
     count = max(MIN_SHARDS, math.ceil(components / shard_components))
     with Scratch(spark) as scratch:
         build = partial(_build_shard, scratch.folder)
-        shards = [tuple(row) for row in map_batches(vectors.repartition(count), build, SHARDS).collect()]
+        built = map_batches(vectors.repartition(count), build, SHARDS)
+        shards = [tuple(row) for row in built.collect()]
         blocks = vectors.repartition(max(2 * count, spark.sparkContext.defaultParallelism))
         search = partial(_search_shards, shards, min_cosine, min_recall)
         found = scratch.save(map_batches(blocks, search, FINDINGS)).rows

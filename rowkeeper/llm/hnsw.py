@@ -1,7 +1,7 @@
 """A hierarchical navigable small-world graph over one shard of unit vectors.
 
-The graph is that of Malkov and Yashunin (2018), built and searched for a batch of vectors at a time.
-Vectors are inserted in random order, so each layer can simply hold the first nodes of the one below.
+The graph is that of Malkov and Yashunin (2018), built and searched a batch of vectors at a time.
+Vectors are inserted in random order, so each layer can hold the first nodes of the one below.
 
 A vector that all but coincides with a node gets no node of its own, and joins that node's *ball*.
 A large group of copies therefore neither crowds the graph's edges nor is searched one by one.

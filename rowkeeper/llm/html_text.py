@@ -98,7 +98,7 @@ def _scope(blocks: list[Block], rules: Rules) -> tuple[list[Block], bool]:
 
 
 def _around(blocks: list[Block], sizes: list[float], place: int, enough: float) -> slice:
-    """The blocks of the smallest element around one block in which the others have `enough` text."""
+    """The smallest element around one block in which the other blocks have `enough` text."""
     shared = [*(block.shared_depth for block in blocks), 0]
     start, end, size = place, place + 1, 0.0
     while size < enough and (depth := max(shared[start], shared[end])):

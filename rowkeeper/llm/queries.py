@@ -107,7 +107,11 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     records = store(records, "archive-records").rows
     revisited = (
         records.groupBy("response")
-        .agg(F.max("own_bytes").alias("bytes"), F.max("own_digest").alias("digest"), F.count("refers_to").alias("revisits"))
+        .agg(
+            F.max("own_bytes").alias("bytes"),
+            F.max("own_digest").alias("digest"),
+            F.count("refers_to").alias("revisits"),
+        )
         .where("revisits > 0")
     )
     return look_up(records, store(revisited, "revisited"), "response", "page_id").selectExpr(

@@ -1,8 +1,8 @@
 """Arithmetic coding of one block of symbols under an adaptive mix of order 0, 1 and 2 predictions.
 
-A range coder is sequential, so a block is cut into *lanes* of consecutive symbols. Each lane has its
-own coder, all lanes advance together in NumPy, and they share one model that starts blank and learns
-after every step. All arithmetic is on integers, so every machine decodes what another encoded.
+A range coder is sequential, so a block is cut into *lanes* of consecutive symbols. Each lane has
+its own coder, all lanes advance together in NumPy, and they share one model that starts blank and
+learns after every step. All arithmetic is on integers, so any machine decodes what another encoded.
 """
 
 from __future__ import annotations

@@ -89,7 +89,9 @@ def hamming_links(
     """
     if not 0 <= max_distance < SPLIT_BLOCKS:
         raise ValueError(f"max_distance must be from 0 to {SPLIT_BLOCKS - 1}")
-    segments = [bits.tolist() for bits in np.array_split(range(BITS), max(2, max_distance // 2 + 1))]
+    # As few segments as keep every ball within radius 1, since long ones make small buckets.
+    n_segments = max(2, max_distance // 2 + 1)
+    segments = [bits.tolist() for bits in np.array_split(range(BITS), n_segments)]
     flips = [
         {"segment": number, "bits": _mask(bits), "flip": _mask(flipped)}
         for number, bits in enumerate(segments)

@@ -135,7 +135,8 @@ def coalesce_ranges(
     """Group sorted (offset, length) ranges into those that one read should fetch."""
     group = []
     for offset, length in ranges:
-        if group and (offset - sum(group[-1]) > max_gap or offset + length - group[0][0] > max_read):
+        end = offset + length
+        if group and (offset - sum(group[-1]) > max_gap or end - group[0][0] > max_read):
             yield group
             group = []
         group.append((offset, length))

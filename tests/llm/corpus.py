@@ -26,8 +26,8 @@ ODD_TEXTS = [
 
 
 def words(count: int, seed: int) -> list[str]:
-    chance = random.Random(seed)
-    return ["".join(chance.choices("bdgklmnprstuvioy", k=chance.randint(3, 7))) for _ in range(count)]
+    chance, letters = random.Random(seed), "bdgklmnprstuvioy"
+    return ["".join(chance.choices(letters, k=chance.randint(3, 7))) for _ in range(count)]
 
 
 def prose(count: int, seed: int) -> str:

@@ -12,7 +12,7 @@ from tests.llm.corpus import ODD_TEXTS, prose, sample, table
 from tests.support import values
 
 TYPES = {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
-FRAGMENTS = ["<turn>", "</turn>", "</turn>\n", "<text>", "<", "\\", "turn>", "text>", "/", "\n", "$1", "😀"]
+FRAGMENTS = ["<turn>", "</turn>", "</turn>\n", "<text>", "turn>", "text>", "$1", *"<\\/\n😀"]
 
 
 def sha256(text):
@@ -41,7 +41,8 @@ def test_any_turns_are_read_back_exactly(spark, segment_turns):
     rows = [tuple(row.values()) for row in sample("conversations", "sf0.001")]
     for text in [*(jumbled() for _ in range(600)), *ODD_TEXTS, prose(100_000, 1)]:
         role = chance.choice(["user", "assistant", "assistant", None, jumbled()])
-        rows.append((chance.choice([None, *range(-40, 0)]), chance.choice([None, *range(-4, 12)]), role, text))
+        place = chance.choice([None, *range(-40, 0)]), chance.choice([None, *range(-4, 12)])
+        rows.append((*place, role, text))
     rows += rows[::7]
 
     conversations = defaultdict(list)

@@ -86,13 +86,13 @@ def test_the_report_matches_plain_patterns(spark, tmp_path):
     found = values(queries.secret_spans(spark, str(tmp_path)))
     for (doc_id, text), (*figures, spans) in zip(rows, found, strict=True):
         base = [":".join(map(str, span)) for span in base_spans(text)]
-        counts = [sum(span.startswith(kind) for span in base) for kind in ("assign", "access", "hex")]
+        counts = [sum(kind in span for span in base) for kind in ("assign", "access", "hex")]
         assert figures == [doc_id, *counts, hashlib.sha256(",".join(base).encode()).hexdigest()]
         assert set(base) <= set(spans.split(","))
 
 
 def test_redaction_covers_overlapping_spans_once(spark):
-    rows = [(1, f'é token = "{HEX}" end'), (2, None), (3, "clean"), (4, "user=ada token=[REDACTED]")]
+    rows = [(1, f'é token = "{HEX}" end'), (2, None), (3, "ok"), (4, "user=ada token=[REDACTED]")]
     assert values(credentials.redact_secrets(documents(spark, rows))) == [
         (1, 'é token = "[REDACTED]" end'),
         *rows[1:],

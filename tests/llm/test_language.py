@@ -29,7 +29,8 @@ def test_held_out_documents_get_their_language(spark):
 def test_more_languages_than_a_machine_word_has_bits(spark):
     # Made-up languages, each with three letters of its own.
     texts = {f"l{n:02}": "".join(chr(0x4E00 + 3 * n + k) for k in (0, 1, 2, 1)) for n in range(70)}
-    rows = [*texts.items(), (None, "ignored"), ("digits", "123"), ("l00", None), ("twin", texts["l05"])]
+    rows = [*texts.items(), (None, "ignored"), ("digits", "123"), ("l00", None)]
+    rows.append(("twin", texts["l05"]))
     filters = language.train_filters(labelled(spark, rows))
     assert filters.languages == (*texts, "twin")
 

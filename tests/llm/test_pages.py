@@ -81,7 +81,8 @@ def test_the_sample_gives_exactly_its_articles(spark):
 
 def test_odd_and_huge_pages_are_extracted(spark):
     pages = [None, "", "<" * 50_000, "<b>" * 50_000 + "<hr>x" * 5000, f"<p>{LONG}" * 5000]
-    rows = [(None, None, None), *((n, None, page) for n, page in enumerate(pages)), (5, "u", ""), (5, "u", "")]
+    rows = [(None, None, None), *((n, None, page) for n, page in enumerate(pages))]
+    rows += [(5, "repeated", "")] * 2
     found = values(with_main_text(table(spark, rows, TYPES, "text")), "page_id", "text")
     assert [text for _, text in found] == [""] * 5 + ["\n".join([LONG] * 5000), "", ""]
 
@@ -91,7 +92,8 @@ def test_equal_payloads_are_stored_once(spark, tmp_path, monkeypatch, broadcast_
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     tricky = "WARC/1.1\r\n\r\nHTTP/1.1 200 OK\r\n\r\n" * 9
     pages = [*ODD_TEXTS, "é" * 50, "x" * 99, tricky, prose(300_000, 1)] * 2
-    rows = [(None, None, tricky), *((n, "http://a.example/ é\r\n", p) for n, p in enumerate(pages))]
+    url = "http://a.example/ é\r\n"
+    rows = [(None, None, tricky), *((n, url, page) for n, page in enumerate(pages))]
     rows = sorted([*rows, rows[11], rows[-2]], key=lambda row: -1 if row[0] is None else row[0])
     table(spark, rows, TYPES, "digest", "payload").write.parquet(f"{tmp_path}/pages.parquet")
     expected = []
@@ -110,11 +112,12 @@ def test_the_sample_survives_the_archive(spark):
 
 def test_only_the_selected_ranges_are_read(spark, tmp_path):
     rows = [(n, f"http://a.example/{n}", prose(40, n % 5)) for n in range(6)]
-    warc.write_archive(table(spark, rows, TYPES).coalesce(1), str(tmp_path), datetime(2020, 1, 2, tzinfo=UTC))
+    pages = table(spark, rows, TYPES).coalesce(1)
+    warc.write_archive(pages, str(tmp_path), datetime(2020, 1, 2, tzinfo=UTC))
     (file,), index = tmp_path.glob("*.warc.gz"), warc.read_index(spark, str(tmp_path))
     plain = gzip.decompress(file.read_bytes()).decode()
     assert plain.count("WARC/1.1\r\n") == plain.count("WARC-Date: 2020-01-02T00:00:00Z") == 6
-    assert re.findall("WARC-Refers-To: (.*)", plain) == re.findall("WARC-Record-ID: (.*)", plain)[:1]
+    assert re.findall("Refers-To: (.*)", plain) == re.findall("Record-ID: (.*)", plain)[:1]
 
     # Deliberately corrupted for the test.
     damaged = bytearray(file.read_bytes())

@@ -29,8 +29,8 @@ def save_tables(spark, folder, texts):
 def test_every_stage_takes_effect(spark, tmp_path):
     long = prose(30_000, 1)
     # The password is made up for the test.
-    texts = [long, f"{long} bub", f"{prose(50, 2)} {ITEM}", f"{prose(50, 3)} password=not-a-real-one"]
-    texts += [None, "", "12 34", "Привет, мир"]
+    texts = [long, f"{long} bub", f"{prose(50, 2)} {ITEM}"]
+    texts += [f"{prose(50, 3)} password=not-a-real-one", None, "", "12 34", "Привет, мир"]
     docs = save_tables(spark, tmp_path, [*enumerate(texts), (0, long), (None, prose(50, 4))])
     columns, kept = docs.columns, []
     for name, stage in corpus_pipeline.STAGES[:-1]:

@@ -53,10 +53,12 @@ def test_odd_rows_match_brute_force_without_broadcasts(spark, monkeypatch):
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(2, "a b c"), (1, "A b c"), (1, "A b c"), (1, "other"), (None, "no id"), (4, None), (5, "")]
+    rows = [(2, "a b c"), (1, "A b c"), (1, "A b c"), (1, "other")]
+    rows += [(None, "no id"), (4, None), (5, "")]
     kept = simhash.drop_near_duplicates(documents(spark, rows, "fingerprint", "first"))
     assert kept.columns == ["doc_id", "text", "fingerprint", "first"]
-    assert values(kept, "doc_id", "text") == [(None, "no id"), (1, "A b c"), (1, "other"), (4, None)]
+    expected = [(None, "no id"), (1, "A b c"), (1, "other"), (4, None)]
+    assert values(kept, "doc_id", "text") == expected
 
 
 @pytest.mark.parametrize("max_distance, max_bucket", [(0, 256), (2, 4), (3, 256), (4, 8)])
@@ -72,14 +74,17 @@ def test_every_close_pair_is_found_even_in_crowded_buckets(spark, max_distance,
         prints = table(spark, signed, {"fingerprint": pa.int64()})
         found = values(simhash.hamming_links(prints, scratch, max_distance, max_bucket).distinct())
     assert {frozenset((a % 2**64, b % 2**64)) for a, b in found} == {
-        frozenset((a, b)) for a, b in combinations(unsigned, 2) if (a ^ b).bit_count() <= max_distance
+        frozenset((a, b))
+        for a, b in combinations(unsigned, 2)
+        if (a ^ b).bit_count() <= max_distance
     }
 
 
 def test_components_that_span_many_tasks(spark):
     chance = random.Random(0)
     path = chance.sample(range(-500, 500), 60)
-    edges = [*zip(path, path[1:]), *((5000, n) for n in range(1000, 1200)), (7000, 7001), (7001, 7000)]
+    edges = [*zip(path, path[1:]), *((5000, n) for n in range(1000, 1200))]
+    edges += [(7000, 7001), (7001, 7000)]
     with Scratch(spark) as scratch:
         frame = table(spark, edges, {"a": pa.int64(), "b": pa.int64()})
         found = values(connected_components(frame, scratch, edges_per_task=100))

@@ -19,7 +19,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, sample
 from tests.support import sample_dir, values
 
 VOCABULARIES = [queries.FILE_VOCABULARY, queries.PACKING_VOCABULARY]
-FRAGMENTS = [*" \n\t\r.,!;'<é\u0301\u00a0\u2003\u0085\x1c1Σ日", "  ", "the", "'s", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,!;'<é\u0301\u00a0\u2003\u0085\x1c1Σ日"]
+FRAGMENTS += ["  ", "the", "'s", "<|endoftext|>"]
 
 
 @cache
@@ -52,7 +53,8 @@ def test_encoding_word_by_word_changes_no_id(vocabulary, texts):
 
 
 def test_a_vocabulary_with_tokens_across_words_gets_whole_texts(tmp_path):
-    Tokenizer(models.BPE({"e": 0, " ": 1, "o": 2, "e ": 3}, [("e", " ")])).save(f"{tmp_path}/t.json")
+    model = models.BPE({"e": 0, " ": 1, "o": 2, "e ": 3}, [("e", " ")])
+    Tokenizer(model).save(f"{tmp_path}/t.json")
     ids, _ = tokens.Encoder(f"{tmp_path}/t.json").encode(pa.array(["e o"]), 9)
     assert ids.tolist() == [3, 2, 9]
 
@@ -97,10 +99,12 @@ def test_the_sample_survives_the_files(spark):
 
 
 def test_odd_rows_survive_the_files_and_a_lost_block_is_noticed(spark, tmp_path):
-    rows = [(None, "no id"), (-1, "twice"), (-1, "twice"), *enumerate([*ODD_TEXTS, prose(50_000, 1)])]
+    rows = [(None, "no id"), (-1, "twice"), (-1, "twice")]
+    rows += enumerate([*ODD_TEXTS, prose(50_000, 1)])
     folder, vocabulary = f"{tmp_path}/token files", queries.FILE_VOCABULARY
     docs = documents(spark, rows[::-1], "ids", "start")
-    token_files.write_token_files(docs, folder, tokens.tokenizer_file(vocabulary), 2, block_bytes=200)
+    path = tokens.tokenizer_file(vocabulary)
+    token_files.write_token_files(docs, folder, path, 2, block_bytes=200)
     ids = ids_of([text for _, text in rows], vocabulary)
     assert values(token_files.read_token_files(spark, folder)) == [
         (doc_id, start, len(own), as_bytes(own))
@@ -136,7 +140,8 @@ def test_patterns_find_a_packing_that_best_fit_misses():
 
 
 def pieces_of(rows, capacity):
-    for (doc_id, _), ids in zip(rows, ids_of([text for _, text in rows], queries.PACKING_VOCABULARY)):
+    encoded = ids_of([text for _, text in rows], queries.PACKING_VOCABULARY)
+    for (doc_id, _), ids in zip(rows, encoded):
         ends = range(len(ids), 0, -capacity)[::-1]
         for piece, (start, end) in enumerate(zip([0, *ends], ends)):
             yield doc_id, piece, start, end - start, as_bytes(ids[start:end])
