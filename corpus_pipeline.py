@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences, in five stages.
 
-Every stage takes (spark, docs, sf_dir), where `sf_dir` holds the tables `documents` and `benchmark`.
+Every stage takes (spark, docs, sf_dir), where `sf_dir` holds `documents` and `benchmark`.
 All but the last return the columns they were given, whatever these are named, and an empty table
 passes through all of them. `run` writes each stage's result to shared storage, so that a lost
 executor never repeats an earlier stage.
