@@ -109,7 +109,7 @@ def rows_per_run(reader: TableReader, log: DataFrame, counted: dict[str, Table])
 
 
 def broken_rules(table: Table) -> dict[tuple[str, str], str]:
-    """For each declared column and rule, in their order by name: SQL for whether a row breaks it."""
+    """For each declared column and rule, sorted by name: SQL for whether a row breaks it."""
     rules = {(name, "not_null"): f"`{name}` IS NULL" for name in table.not_null}
     for field in table.fields:
         if limit := field.max_length:

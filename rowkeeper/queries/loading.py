@@ -130,11 +130,12 @@ def enforce_write_constraints(
         with suppress(ConstraintViolation):
             load.run_refresh(warehouse, run, policy)
         final = warehouse.current()
+        status = select_run(final.read(RUN_LOG), "run_id", run.id).select("status")
         overlong = (
             final.read(REJECTED_POSTS)
             .where("rule = 'max_length'")
             .groupBy("post_id")
-            .agg(F.expr("array_join(sort_array(collect_set(column_name)), ',') AS overlong_columns"))
+            .agg(F.sort_array(F.collect_set("column_name")).alias("overlong"))
         )
         return (
             posts.join(overlong, "post_id", "left")
@@ -143,8 +144,8 @@ def enforce_write_constraints(
             .select(
                 F.lit(policy).alias("policy"),
                 "post_id",
-                select_run(final.read(RUN_LOG), "run_id", run.id).select("status").scalar().alias("status"),
-                "overlong_columns",
+                status.scalar().alias("status"),
+                F.array_join("overlong", ",").alias("overlong_columns"),
                 F.col("load_run_id").isNotNull().alias("staged"),
                 F.col("row_hash").alias("snapshot_hash"),
             )

@@ -65,7 +65,7 @@ def holding(folders: list[Folder], table: Table, keys: DataFrame) -> list[Folder
         return folders
     starts = keys.selectExpr(_bucket_start(table.bucket_column, [LOWEST, *cuts])).distinct()
     touched = [*sorted(start for (start,) in starts.collect()), HIGHEST + 1]
-    return [folder for folder in folders if touched[bisect_left(touched, folder.low)] <= folder.high]
+    return [f for f in folders if touched[bisect_left(touched, f.low)] <= f.high]
 
 
 def fragments(folders: list[Folder]) -> list[Folder]:
@@ -78,7 +78,7 @@ def fragments(folders: list[Folder]) -> list[Folder]:
 def oversized(folders: list[Folder], bucket_bytes: int) -> list[Folder]:
     """The folders of each bucket that has grown to twice its size."""
     buckets = _grouped(folders, lambda folder: (folder.low, folder.high))
-    return [folder for bucket in buckets if size_of(bucket) >= 2 * bucket_bytes for folder in bucket]
+    return [f for bucket in buckets if size_of(bucket) >= 2 * bucket_bytes for f in bucket]
 
 
 def size_of(folders: Iterable[Folder]) -> int:

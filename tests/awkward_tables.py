@@ -100,7 +100,8 @@ class _Maker(random.Random):
         runs = [*RUNS, None, "", "new", "new ", "\U0001f600" * 64, "x" * 65]
         rows = [
             self.row(model.RUN_EVENTS, event_id=number, run_id=self.choice(runs))
-            | {"kind": self.choice(["start", "finish", "Start"]), "message": self.choice([None, ""])}
+            | {"kind": self.choice(["start", "finish", "Start"])}
+            | {"message": self.choice([None, "", "done"])}
             for number in range(200)
         ]
         return self.with_copies(rows)

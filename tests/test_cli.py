@@ -43,7 +43,11 @@ def test_a_drifted_warehouse_is_shown_and_repaired(warehouse, tmp_path, capsys):
 
 @pytest.mark.parametrize(
     "fields",
-    [POSTS.fields[:-1], (*POSTS.fields, Field("extra")), (*POSTS.fields[:-1], Field("at", "bigint"))],
+    [
+        POSTS.fields[:-1],
+        (*POSTS.fields, Field("extra")),
+        (*POSTS.fields[:-1], Field("at", "bigint")),
+    ],
     ids=["missing", "extra", "renamed"],
 )
 def test_one_file_with_other_columns_fails_every_comparison(warehouse, tmp_path, fields):

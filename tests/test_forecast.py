@@ -36,7 +36,8 @@ def test_forecast_beats_counting_recent_versions_on_held_out_days(spark):
 def test_a_history_of_under_two_periods_is_learned_from(spark):
     history = TableFolder(spark, sample_dir("sf0.1")).read(HISTORY)
     end = history.selectExpr("max(valid_from_epoch_ms)").first()[0]
-    result = backtest(history.where(f"valid_from_epoch_ms > {end - 27 * MILLIS_PER_DAY}"), "post_id")
+    young = history.where(f"valid_from_epoch_ms > {end - 27 * MILLIS_PER_DAY}")
+    result = backtest(young, "post_id")
     expected, true = result.scores.selectExpr("avg(probability)", "avg(int(changed))").first()
     assert expected == pytest.approx(true, abs=0.12)
     assert result.model_quality > result.baseline_quality - 0.02

@@ -83,7 +83,8 @@ def loaded(warehouse, after_first_run):
 
 def test_repeated_starts_and_outcomes_count_once(spark, warehouse, tmp_path):
     later = NOON.replace(hour=13)
-    fill(warehouse, tmp_path, {RUN_LOG: [(1, "old", "FAILED", NOON, NOON, "broke"), (5, "odd", "?")]})
+    logged = [(1, "old", "FAILED", NOON, NOON, "broke"), (5, "odd", "?")]
+    fill(warehouse, tmp_path, {RUN_LOG: logged})
     started = [("old", later), ("a", later), ("b", later), ("b", NOON), ("b", NOON), (None, NOON)]
     starts = frame(spark, RUN_LOG.narrowed("run_id", "started_at"), started)
     ended = [("b", "FAILED", NOON, "no"), ("b", "SUCCESS", later, "ok"), ("none", "FAILED", NOON)]
@@ -109,13 +110,17 @@ def test_the_id_of_a_successful_run_is_refused(loaded):
 
 def test_late_pages_are_loaded_exactly_once(spark, warehouse):
     landed = fetch("f", 1, posts=[post(1)], users=[user()])
-    pages = {"f-late": response(7, "posts", "[]", "f", 5), "f-late-2": response(8, "posts", [post(2)], "f", 1)}
+    pages = {
+        "f-late": response(7, "posts", "[]", "f", hour=5),
+        "f-late-2": response(8, "posts", [post(2)], "f", hour=1),
+    }
     assert load_backlog(warehouse, frame(spark, API_RESPONSES, landed)) == {"f": "SUCCESS"}
     for (run_id, page), status in zip(pages.items(), ("FAILED", "SUCCESS")):
         landed += [page, page]
         assert load_backlog(warehouse, frame(spark, API_RESPONSES, landed)) == {run_id: status}
     assert load_backlog(warehouse, frame(spark, API_RESPONSES, landed)) == {}
-    assert values(warehouse.read(SNAPSHOT), "post_id", "loaded_run_id") == [(1, "f"), (2, "f-late-2")]
+    lineage = values(warehouse.read(SNAPSHOT), "post_id", "loaded_run_id")
+    assert lineage == [(1, "f"), (2, "f-late-2")]
     assert values(warehouse.read(USERS), "ingested_run_id") == [("f",)]
 
 
@@ -178,7 +183,8 @@ def test_one_bad_record_keeps_the_whole_fetch_out(loaded):
         "RejectedFetch: 0 unsound responses, 1 invalid records; first: id:not_an_integer"
         " in record 1 of response 21 from https://api.example.test/comments (HTTP 200)"
     )
-    assert values(loaded.read(RUN_LOG).where("id = 2"), "status", "message") == [("FAILED", message)]
+    logged = loaded.read(RUN_LOG).where("id = 2")
+    assert values(logged, "status", "message") == [("FAILED", message)]
 
 
 def test_bad_input_is_quarantined_once(spark, warehouse):
@@ -272,7 +278,8 @@ def test_a_repaired_history_needs_no_second_repair(warehouse, tmp_path):
     ]
     fill(warehouse, tmp_path, {HISTORY: rows})
     assert [list(maintenance.repair_history(warehouse).values()) for _ in "12"] == [[2, 2], [0, 0]]
-    assert values(warehouse.read(HISTORY), "id", "is_current") == [(0, False), (2, False), (3, True)]
+    flags = values(warehouse.read(HISTORY), "id", "is_current")
+    assert flags == [(0, False), (2, False), (3, True)]
 
 
 def test_delete_reports_what_it_found(spark, loaded):
@@ -290,7 +297,8 @@ def test_staging_again_replaces_the_batch_and_reports_long_titles_uncut(spark, l
 
 
 def test_a_batch_that_breaks_a_rule_is_refused_or_loses_those_rows(loaded):
-    records, before = {"posts": [post(4, title="x" * 300), post(5)]}, _files(loaded, SNAPSHOT, HISTORY)
+    records = {"posts": [post(4, title="x" * 300), post(5)]}
+    before = _files(loaded, SNAPSHOT, HISTORY)
     with pytest.raises(ConstraintViolation, match="title of post 4 breaks max_length"):
         _load(loaded, 2, records, on_violation="refuse")
     assert _files(loaded, SNAPSHOT, HISTORY) == before and loaded.read(STAGE).isEmpty()
