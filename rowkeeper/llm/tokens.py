@@ -62,6 +62,8 @@ class Encoder:
             is_gap = _among(b" \n")[data[places]] & self._opens_word[data[places + 1]]
             is_mark = _among(PUNCTUATION)[data[places]] & _among(LETTERS)[data[places - 1]]
             is_cut[places] = is_gap | is_mark
+        # What follows the last byte of a text belongs to another text, and is no reason to cut.
+        is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()

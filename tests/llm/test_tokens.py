@@ -1,6 +1,7 @@
 """Token files and packed sequences hold exactly the ids that the tokenizer gives."""
 
 import io
+import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -52,6 +53,15 @@ def test_encoding_word_by_word_changes_no_id(vocabulary, texts):
     assert found == ids_of(texts, vocabulary)
 
 
+@pytest.mark.parametrize("vocabulary", VOCABULARIES)
+def test_neighbouring_texts_of_any_script_do_not_affect_each_other(vocabulary):
+    chance = random.Random(0)
+    characters = [*map(chr, range(0x600)), *"ab  \n\n.,'sT" * 200]
+    texts = ["".join(chance.choices(characters, k=chance.randint(0, 30))) for _ in range(5000)]
+    ids, _ = load(tokens.Encoder, vocabulary).encode(pa.array(["\n\n", "a", *texts]), 2)
+    assert ids.tolist() == [n for own in ids_of(["\n\n", "a", *texts], vocabulary) for n in own]
+
+
 def test_a_vocabulary_with_tokens_across_words_gets_whole_texts(tmp_path):
     model = models.BPE({"e": 0, " ": 1, "o": 2, "e ": 3}, [("e", " ")])
     Tokenizer(model).save(f"{tmp_path}/t.json")
