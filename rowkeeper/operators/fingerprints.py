@@ -39,10 +39,13 @@ def table_fingerprints(digests: DataFrame, tables: Sequence[Table]) -> DataFrame
 
 def side_fingerprints(source: DataFrame, target: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """The fingerprints of both sides' `row_digests`, told apart by `side`."""
-    return union_all(
-        table_fingerprints(digests, tables).selectExpr(f"'{side}' AS side", "*")
-        for side, digests in (("source", source), ("target", target))
-    )
+    return as_sides(table_fingerprints(source, tables), table_fingerprints(target, tables))
+
+
+def as_sides(source: DataFrame, target: DataFrame) -> DataFrame:
+    """The `table_fingerprints` of both sides as `side_fingerprints`."""
+    sides = {"source": source, "target": target}
+    return union_all(rows.selectExpr(f"'{side}' AS side", "*") for side, rows in sides.items())
 
 
 def compare_fingerprints(fingerprints: DataFrame) -> DataFrame:

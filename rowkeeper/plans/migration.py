@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 
 from rowkeeper.functions.literals import literal_rows
 from rowkeeper.operators.changes import apply_changes, changes_of
-from rowkeeper.operators.fingerprints import compare_fingerprints, row_digests, side_fingerprints
+from rowkeeper.operators.fingerprints import (
+    as_sides,
+    compare_fingerprints,
+    row_digests,
+    table_fingerprints,
+)
 from rowkeeper.operators.manifest import schema_drift
 from rowkeeper.operators.stacked import KEY, of_tables, stack, table_names
 from rowkeeper.plans.ids import sync_sequences
 from rowkeeper.plans.initial_copy import copied_rows, copy_tables
 from rowkeeper.plans.reconciliation import require_pass
 from rowkeeper.plans.replication import KEY_POSITIONS, catch_up
-from rowkeeper.runtime import concurrently
+from rowkeeper.runtime import Scratch, concurrently
 from rowkeeper.schema import Table, TableReader
 from rowkeeper.sources.warehouse import StoredTables, Version, Warehouse
 from rowkeeper.tables import CHANGE_FEED, HISTORY, PUBLISHED, RUN_LOG, SCHEMA_MANIFEST, SYNC_STATE
@@ -56,28 +61,39 @@ def migrate(
         if table not in moved:
             log.warning("%s is not migrated: its schemas are incompatible", table.name)
     feed = control.read(CHANGE_FEED)
-    if moved:
+
+    def move() -> None:
         copy_tables(source, destination, moved, origin=source.root)
         catch_up(destination, feed, moved)
-        concurrently(
-            destination.spark,
-            lambda: verify(source, feed, destination.current(), moved),
-            lambda: _secure_sequences(source, control, destination, moved),
-        )
+
+    if moved:
+        with Scratch(destination.spark) as scratch:
+            expected, _ = concurrently(
+                destination.spark,
+                lambda: scratch.save(expected_fingerprints(source, feed, moved)).rows,
+                move,
+            )
+            concurrently(
+                destination.spark,
+                lambda: verify(expected, destination.current(), moved),
+                lambda: _secure_sequences(source, control, destination, moved),
+            )
     return _report(destination.current(), feed, tables, moved)
 
 
-def verify(
-    source: TableReader, feed: DataFrame, destination: Version, tables: Sequence[Table]
-) -> None:
-    """Raise `VerificationFailed` unless the destination equals the source after its changes.
-
-    What to expect is worked out afresh from the source, on digests rather than whole rows.
-    """
+def expected_fingerprints(
+    source: TableReader, feed: DataFrame, tables: Sequence[Table]
+) -> DataFrame:
+    """Those of the source after its changes, worked out apart from any copy and on digests."""
     changes = row_digests(changes_of(feed, tables), tables, "seq", "op")
-    expected = apply_changes(row_digests(stack(source, tables), tables), changes)
-    arrived = row_digests(stack(destination, tables), tables)
-    require_pass(compare_fingerprints(side_fingerprints(expected, arrived, tables)))
+    changed = apply_changes(row_digests(stack(source, tables), tables), changes)
+    return table_fingerprints(changed, tables)
+
+
+def verify(expected: DataFrame, destination: Version, tables: Sequence[Table]) -> None:
+    """Raise `VerificationFailed` unless the destination has the `expected_fingerprints`."""
+    arrived = table_fingerprints(row_digests(stack(destination, tables), tables), tables)
+    require_pass(compare_fingerprints(as_sides(expected, arrived)))
     log.info("verified %s", ", ".join(table.name for table in tables))
 
 

@@ -21,6 +21,9 @@ from rowkeeper.runtime import Scratch, concurrently
 from rowkeeper.schema import Field, Table
 from rowkeeper.sources.warehouse import Draft, Version, Warehouse
 
+# Up to this many outdated changes are filtered out by a list, which saves each table a join.
+MAX_LISTED_CHANGES = 1000
+
 KEY_POSITIONS = Table(
     "key_positions",
     (Field("table_name"), Field("row_key", "bigint"), Field("seq", "bigint")),
@@ -64,6 +67,11 @@ class Replica:
         seq = version.notes.get(f"truncated_at/{self.stored(table).name}")
         return "true" if seq is None else f"seq > {seq:d}"
 
+    def is_behind(self, version: Version, table: Table) -> str:
+        """SQL for whether a `seq` is not beyond the table's position, as a late or repeated one."""
+        seq = applied_seq(version, self.stored(table))
+        return "false" if seq is None else f"seq <= {seq:d}"
+
     def apply(self, draft: Draft, scratch: Scratch, feed: DataFrame) -> None:
         """Bring the copies in a draft up to date with a batch of the feed."""
         concurrently(draft.spark, *self.receive(draft, scratch, feed).writes())
@@ -71,7 +79,9 @@ class Replica:
     def receive(self, draft: Draft, scratch: Scratch, feed: DataFrame) -> Delivery:
         """Sort out a batch, and note the new positions of its tables in the draft."""
         changes = changes_of(feed, self.tables).drop("committed_at", "received_at")
-        latest = scratch.save(last_per_key(changes, KEY, ["seq"]), _position_metrics(self.tables))
+        is_behind = by_table(self.tables, partial(self.is_behind, draft))
+        metrics = _position_metrics(self.tables) | {"behind": f"count_if({is_behind})"}
+        latest = scratch.save(last_per_key(changes, KEY, ["seq"]), metrics)
         touched = [t for t in self.tables if latest.metrics[f"last_seq/{t.name}"] is not None]
         truncated = []
         for table in touched:
@@ -86,13 +96,16 @@ class Replica:
         fresh = latest.rows.where(f"op != 'T' AND {survives}")
         positions = self.stored(KEY_POSITIONS)
         draft.create(positions)
-        if touched and draft.paths(positions):
-            # The batch is the small side of both joins, so the positions need not be shuffled.
-            known = draft.read_around(positions, fresh).withColumnRenamed("seq", "known_seq")
-            outdated = known.join(fresh, KEY).where("seq <= known_seq").select("seq")
-            skipped = scratch.save(outdated, {"rows": "count(*)"})
-            if skipped.metrics["rows"]:
-                fresh = fresh.join(skipped.rows, "seq", "left_anti")
+        if latest.metrics["behind"]:
+            # Only these changes can be outdated. They are few, so the positions are not shuffled.
+            behind = fresh.where(is_behind)
+            known = draft.read_around(positions, behind).withColumnRenamed("seq", "known_seq")
+            outdated = known.join(behind, KEY).where("seq <= known_seq").select("seq")
+            listed = [str(seq) for (seq,) in outdated.orderBy("seq").take(MAX_LISTED_CHANGES + 1)]
+            if len(listed) > MAX_LISTED_CHANGES:
+                fresh = fresh.join(scratch.save(outdated).rows, "seq", "left_anti")
+            elif listed:
+                fresh = fresh.where(f"seq NOT IN ({', '.join(listed)})")
         return Delivery(self, draft, fresh, touched, truncated)
 
 

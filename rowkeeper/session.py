@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With isolation, every streaming query would compile them for a class loader of its own.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line behind every column expression takes several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A write to a few partitions needs no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.streaming.stateStore.providerClass": (

@@ -50,6 +50,14 @@ class FileSystem:
         finally:
             stream.close()
 
+    def read_tail(self, path: str, length: int) -> bytes:
+        stream = self._fs.open(self._path(path))
+        try:
+            stream.seek(self._fs.getFileStatus(self._path(path)).getLen() - length)
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def create_text(self, path: str, text: str) -> None:
         """Write a new file. An existing one is an error."""
         stream = self._fs.create(self._path(path), False)

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from rowkeeper.errors import VerificationFailed
@@ -29,11 +29,18 @@ from rowkeeper.sources.warehouse import StoredTables
 
 
 def stored_schemas(stored: StoredTables, tables: Sequence[Table]) -> dict[Table, StructType]:
-    """Each table's schema as Spark infers it, or the declared one if it has no files yet."""
+    """The schema of one of each table's files, or the declared one if it has no files yet."""
 
     def schema(table: Table) -> StructType:
-        paths = stored.paths(table)
-        return (stored.spark.read.parquet(paths[0]) if paths else stored.read(table)).schema
+        if not (paths := stored.paths(table)):
+            return stored.read(table).schema
+        files = FileSystem(stored.spark, paths[0])
+        if files.is_folder(paths[0]):
+            return stored.spark.read.parquet(paths[0]).schema
+        # A single footer is not worth a job. The file's last eight bytes begin with its length.
+        length = int.from_bytes(files.read_tail(paths[0], 8)[:4], "little") + 8
+        footer = pa.BufferReader(files.read_tail(paths[0], length))
+        return from_arrow_schema(pq.read_schema(footer))
 
     return dict(zip(tables, concurrently(stored.spark, *(partial(schema, t) for t in tables))))
 
@@ -56,8 +63,8 @@ def file_layouts(spark: SparkSession, folders: Mapping[str, Sequence[str]]) -> D
 def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def layout(uri: str) -> str:
         files, path = locate_in_task(unquote(uri))
-        schema = pq.read_schema(path, filesystem=files)
-        return json.dumps({f.name: from_arrow_type(f.type).simpleString() for f in schema})
+        schema = from_arrow_schema(pq.read_schema(path, filesystem=files))
+        return json.dumps({field.name: field.dataType.simpleString() for field in schema})
 
     for batch in batches:
         layouts = pa.array(map(layout, batch["file_path"].to_pylist()), pa.string())

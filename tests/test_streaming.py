@@ -1,9 +1,12 @@
 """Streaming jobs batch by batch: late and repeated deliveries, crashes and lost checkpoints."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rowkeeper.plans.replication import applied_seq, catch_up
+from rowkeeper.plans.replication import KEY_POSITIONS, applied_seq, catch_up
+from rowkeeper.sources.partitions import BUCKET_BYTES_SETTING
 from rowkeeper.streaming import enrichment, lag, raw_ingest, replica, snapshot, user_history
 from rowkeeper.streaming.replay import read_landing
 from rowkeeper.streaming.sink import drain
@@ -18,7 +21,7 @@ from rowkeeper.tables import (
     USERS,
 )
 from tests.samples import change, comment, post, response
-from tests.support import fill, frame, save, values
+from tests.support import fill, frame, save, settings, values
 
 
 class Landing:
@@ -70,6 +73,30 @@ def test_a_stream_takes_over_from_a_batch_catch_up(spark, warehouse, tmp_path):
     assert values(warehouse.read(POSTS), "id") == [(2,)]
 
 
+def test_a_one_key_batch_touches_one_bucket_of_each_table(spark, warehouse, tmp_path):
+    fill(warehouse, tmp_path, {POSTS: []})
+    inserts = [change(key, "I", POSTS, key, title="first") for key in range(3000)]
+    updates = [change(3000 + key, "U", POSTS, key, title="second") for key in range(3000)]
+    with settings(spark, {BUCKET_BYTES_SETTING: "4000"}):
+        for changes in (inserts, updates, inserts):
+            catch_up(warehouse, frame(spark, CHANGE_FEED, changes), [POSTS])
+    assert set(values(warehouse.read(POSTS), "title")) == {("second",)}
+
+    # Every other bucket is deliberately corrupted, so that reading it would fail.
+    for table in (POSTS, KEY_POSITIONS):
+        others = [f for f in warehouse.current().folders(table) if not f.low <= 1500 <= f.high]
+        assert len(others) > 1
+        for folder in others:
+            for file in Path(folder.path.removeprefix("file:")).glob("*.parquet"):
+                file.write_bytes(b"unreadable")
+    feed = Landing(warehouse, tmp_path, CHANGE_FEED, _replicate_posts)
+    feed.deliver(change(7000, "U", POSTS, 1500, title="third"))
+    feed.deliver(change(6999, "U", POSTS, 1500, title="late"))
+    key = frame(spark, POSTS.narrowed("id"), [(1500,)])
+    stored = warehouse.current().read_around(POSTS, key).join(key, "id")
+    assert values(stored, "title") == [("third",)]
+
+
 @pytest.mark.parametrize("published", [False, True])
 def test_a_crash_around_the_commit_neither_loses_nor_doubles(warehouse, tmp_path, published):
     fill(warehouse, tmp_path, {COMMENTS: [(1, 7), (2, 7), (3, 8)]})
