@@ -11,6 +11,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rowkeeper.llm.batches import even_ranges, expand_ranges, map_batches
 from rowkeeper.llm.components import connected_components, star_edges
-from rowkeeper.llm.hnsw import NO_NODE, WORK_CELLS, Graph, build_graph
+from rowkeeper.llm.hnsw import Graph, build_graph
 from rowkeeper.llm.joins import store
 from rowkeeper.llm.storage import load_arrays, save_arrays
 from rowkeeper.runtime import Scratch
@@ -30,6 +31,7 @@ MIN_SHARDS = 3
 SHARD_COMPONENTS = 8_000_000
 FIRST_BEAM = 16
 AUDIT_QUERIES = 200
+PAIRS_AT_ONCE = 1 << 19
 # Covers the rounding of single-precision cosines, which only ever choose what to verify.
 COSINE_SLACK = 1e-4
 ANGLE_SLACK = 1e-6
@@ -139,63 +141,81 @@ class Shard:
 
     def links(
         self, queries: np.ndarray, min_cosine: float, beam: int, ids: np.ndarray | None = None
-    ) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    ) -> tuple[np.ndarray, np.ndarray]:
         """How many vectors each query links with and, given their `ids`, edges that span those."""
-        counts, edges = np.zeros(len(queries), np.int64), []
+        counts, forest = np.zeros(len(queries), np.int64), _Forest()
         is_taken_whole = np.zeros(len(self.ball_starts), bool)
-        for part in self.graph.query_batches(len(queries), beam):
-            for query, ball in self._balls_in_reach(queries[part], min_cosine, beam):
-                query = query + part.start
-                node = self.ball_starts[ball]
-                # By the triangle inequality, every vector of such a ball is a link.
-                furthest = _angle(_dots(queries[query], self.vectors[node])) + self.ball_radii[ball]
-                is_whole = furthest <= _angle(min_cosine) - ANGLE_SLACK
-                is_taken_whole[ball[is_whole]] = True
-                np.add.at(counts, query[is_whole], self.ball_sizes[ball[is_whole]] - 1)
-                sizes = np.where(is_whole, 1, self.ball_sizes[ball])
-                for some in even_ranges(sizes, WORK_CELLS // 8 // queries.shape[1] + 1):
-                    pair, vector = expand_ranges(node[some], sizes[some])
-                    asker = query[some][pair]
-                    is_link = _dots(queries[asker], self.vectors[vector]) >= min_cosine
-                    np.add.at(counts, asker[is_link], 1)
-                    if ids is not None:
-                        edges.append(star_edges(ids[asker[is_link]], self.ids[vector[is_link]]))
+        for query, ball, cosine in self._balls_in_reach(queries, min_cosine, beam):
+            # By the triangle inequality, every vector of such a ball is a link.
+            is_whole = _angle(cosine) + self.ball_radii[ball] <= _angle(min_cosine) - ANGLE_SLACK
+            is_taken_whole[ball[is_whole]] = True
+            np.add.at(counts, query[is_whole], self.ball_sizes[ball[is_whole]] - 1)
+            whole = query[is_whole], self.ball_starts[ball[is_whole]]
+            others = self._verified(queries, query[~is_whole], ball[~is_whole], min_cosine)
+            for asker, vector in chain([whole], others):
+                np.add.at(counts, asker, 1)
+                if ids is not None:
+                    forest.add(ids[asker], self.ids[vector])
         starts = self.ball_starts[is_taken_whole]
         ball, vector = expand_ranges(starts, self.ball_sizes[is_taken_whole])
-        return counts, [*edges, (self.ids[vector], self.ids[starts[ball]])]
+        forest.add(self.ids[vector], self.ids[starts[ball]])
+        return counts, forest.edges()
 
     def _balls_in_reach(
         self, queries: np.ndarray, min_cosine: float, beam: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of query and ball: what the beam finds, then all that its edges lead on to.
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Queries and the balls that may hold their links, with the exact cosine of the node.
 
-        The beam's width therefore does not limit how many links a vector can have.
+        A query that fills a quarter of its beam with such balls may have any number more, and gets
+        a beam as wide as the shard. The width therefore never limits how many links a vector has.
         """
-        queries = queries.astype(np.float32)
         reach = np.cos(np.minimum(_angle(min_cosine) + self.ball_radii, np.pi)) - COSINE_SLACK
-        found, cosines = self.graph.search(queries, beam)
-        seen = np.zeros((len(queries), len(reach) + 1), bool)
-        seen[np.arange(len(queries))[:, None], found] = seen[:, NO_NODE] = True
-        is_near = cosines >= reach[found]
-        waiting = [(np.nonzero(is_near)[0], found[is_near])]
-        at_once = WORK_CELLS // 64 // queries.shape[1] + 1
-        while waiting:
-            query, ball = waiting.pop()
-            if len(query) > at_once:
-                waiting.append((query[at_once:], ball[at_once:]))
-            yield (query := query[:at_once]), (ball := ball[:at_once])
-            cells = (query[:, None] * seen.shape[1] + self.graph.layers[0][ball]).ravel()
-            cells = np.unique(cells[~seen.take(cells)])
-            seen.put(cells, True)
-            query, ball = np.divmod(cells, seen.shape[1])
-            if (is_near := _dots(queries[query], self.graph.nodes[ball]) >= reach[ball]).any():
-                waiting.append((query[is_near], ball[is_near]))
+        nodes = self.vectors[self.ball_starts]
+        for part in self.graph.query_batches(len(queries), beam):
+            found, cosines = self.graph.search(queries[part].astype(np.float32), beam)
+            is_near = cosines >= reach[found]
+            is_crowded = 4 * is_near.sum(axis=1) >= beam
+            is_near[is_crowded] = False
+            query, ball = part.start + np.nonzero(is_near)[0], found[is_near]
+            yield query, ball, _dots(queries[query], nodes[ball])
+
+            crowded = part.start + np.flatnonzero(is_crowded)
+            for some in even_ranges(np.full(len(crowded), len(nodes)), PAIRS_AT_ONCE):
+                cosines = queries[crowded[some]] @ nodes.T
+                row, ball = np.nonzero(cosines >= reach)
+                yield crowded[some][row], ball, cosines[row, ball]
+
+    def _verified(
+        self, queries: np.ndarray, query: np.ndarray, ball: np.ndarray, min_cosine: float
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The links between queries and the single vectors of their balls."""
+        for some in even_ranges(self.ball_sizes[ball] * queries.shape[1], PAIRS_AT_ONCE):
+            pair, vector = expand_ranges(self.ball_starts[ball[some]], self.ball_sizes[ball[some]])
+            asker = query[some][pair]
+            is_link = _dots(queries[asker], self.vectors[vector]) >= min_cosine
+            yield asker[is_link], vector[is_link]
 
     def _count_by_brute_force(self, queries: np.ndarray, min_cosine: float) -> np.ndarray:
-        parts = np.array_split(self.vectors, len(self.vectors) * len(queries) * 8 // WORK_CELLS + 1)
+        parts = np.array_split(self.vectors, len(self.vectors) * len(queries) // PAIRS_AT_ONCE + 1)
         return sum((queries @ part.T >= min_cosine).sum(axis=1) for part in parts)
 
 
+class _Forest:
+    """Collects edges, and keeps no more of them than it takes to span their components."""
+
+    def __init__(self) -> None:
+        self._parts, self._added = [np.empty((2, 0), np.int64)], 0
+
+    def add(self, left: np.ndarray, right: np.ndarray) -> None:
+        self._parts.append(np.stack([left, right]))
+        self._added += len(left)
+        if self._added > PAIRS_AT_ONCE:
+            self._parts, self._added = [self.edges()], 0
+
+    def edges(self) -> np.ndarray:
+        return np.stack(star_edges(*np.concatenate(self._parts, axis=1)))
+
+
 def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", left, right)
 
@@ -246,10 +266,9 @@ def _search_shards(
         for address in (address for length, address in shards if length == vectors.shape[1]):
             shard = Shard.of(**load_arrays(address))
             beam, recall = shard.audited_beam(vectors, min_cosine, min_recall)
-            counts, edges = shard.links(vectors, min_cosine, beam, ids)
+            counts, (nodes, roots) = shard.links(vectors, min_cosine, beam, ids)
             n_links[places] += counts
             recalls[places] = np.minimum(recalls[places], recall)
-            nodes, roots = star_edges(*map(np.concatenate, zip(*edges)))
             yield [nodes, pa.nulls(len(nodes)), pa.nulls(len(nodes)), roots]
     # Each vector has also found itself.
     others = np.maximum(n_links - 1, 0)

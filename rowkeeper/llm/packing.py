@@ -60,6 +60,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     before = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     groups = salted.groupBy("length", "salt").count().withColumn("before", before)
     groups = store(groups, "piece-counts").rows
+    # The plan has some thousands of runs however many pieces there are, so it can be broadcast.
     places = _places(plan_sequences(_histogram(groups, capacity)))
     within = Window.partitionBy("length", "salt").orderBy("row.doc_id", "row.piece")
     return (
