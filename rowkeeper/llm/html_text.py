@@ -90,11 +90,13 @@ def _scope(blocks: list[Block], rules: Rules) -> tuple[list[Block], bool]:
     if titled or marked and in_marked >= enough:
         chosen = titled if titled and in_titled >= rules.article_share * in_marked else marked
         return [block for block in blocks if block.article in chosen], True
-    if headlines:
-        inside = blocks[_around(blocks, sizes, headlines[-1], enough)]
-        has_links = any(block.link_density > rules.max_link_density for block in inside)
-        return inside, len(inside) < len(blocks) and not has_links
-    return blocks, False
+    is_links = [*(block.link_density > rules.max_link_density for block in blocks), True]
+    # A headline right above a menu is the name of the site.
+    headlines = [place for place in headlines if not is_links[place + 1]]
+    if len(headlines) != 1:
+        return blocks, False
+    inside = _around(blocks, sizes, headlines[0], enough)
+    return blocks[inside], len(blocks[inside]) < len(blocks) and not any(is_links[inside])
 
 
 def _around(blocks: list[Block], sizes: list[float], place: int, enough: float) -> slice:

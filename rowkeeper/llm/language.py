@@ -32,6 +32,7 @@ MIN_SHARE = 4e-6
 # ... unless another uses them this many times as often, as happens with quotes and wrong labels.
 MAX_RATIO = 8
 MIN_SCORE = 0.5
+GRAMS_AT_ONCE = 1 << 19
 SLOT_BITS = 19
 # Odd multipliers, one for each hash function of the filters.
 PROBES = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
@@ -135,15 +136,19 @@ def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     is_kept = folded != 0
     is_kept[1:] |= is_kept[:-1].copy()
     is_kept[offsets[:-1]] = True
-    sizes = np.add.reduceat(is_kept, offsets[:-1], dtype=np.intp)
-    folded, ends = folded[is_kept].astype(np.uint64), np.cumsum(sizes)
-    owners, grams = np.repeat(np.arange(len(texts)), sizes), folded + MULTIPLIER
-    yield np.where(folded, owners, len(texts)), grams
-    for order in range(2, max(ORDERS) + 1):
-        grams = grams[:-1] * MULTIPLIER + folded[order - 1 :]
-        owners[np.maximum(ends - order + 1, 0)] = len(texts)
-        if order in ORDERS:
-            yield owners[: len(grams)], grams
+    ends = np.cumsum(np.add.reduceat(is_kept, offsets[:-1], dtype=np.int32))
+    folded = folded[is_kept]
+    # A long text is hashed in overlapping pieces, each of which gives the n-grams that start in it.
+    for start in range(0, len(folded), GRAMS_AT_ONCE):
+        piece = folded[start : start + GRAMS_AT_ONCE + max(ORDERS)].astype(np.uint64)
+        sizes = np.diff((ends - start).clip(0, len(piece)), prepend=0)
+        owners, grams = np.repeat(np.arange(len(texts)), sizes), piece + MULTIPLIER
+        yield np.where(piece, owners, len(texts))[:GRAMS_AT_ONCE], grams[:GRAMS_AT_ONCE]
+        for order in range(2, max(ORDERS) + 1):
+            grams = grams[:-1] * MULTIPLIER + piece[order - 1 :]
+            owners[np.maximum(np.cumsum(sizes)[sizes > 0] - order + 1, 0)] = len(texts)
+            if order in ORDERS:
+                yield owners[: min(len(grams), GRAMS_AT_ONCE)], grams[:GRAMS_AT_ONCE]
 
 
 def _slots(grams: np.ndarray) -> list[np.ndarray]:

@@ -63,6 +63,17 @@ def test_n_grams_stay_within_their_text():
         assert grams[owners == 0].tolist() == grams[owners == 4].tolist()
 
 
+def test_long_texts_give_the_same_n_grams_in_pieces(monkeypatch):
+    def n_grams():
+        found = language._grams(pa.array([prose(30, 1), "", "x", prose(9, 2)]))
+        return sorted(pair for owners, grams in found for pair in zip(owners, grams) if pair[0] < 4)
+
+    whole = n_grams()
+    for size in (1, 7, 64):
+        monkeypatch.setattr(language, "GRAMS_AT_ONCE", size)
+        assert n_grams() == whole
+
+
 def test_without_labels_nothing_is_identified_and_no_prose_is_dropped(spark):
     filters = language.train_filters(labelled(spark, [(None, "some text")]))
     docs = documents(spark, [(1, "some text"), (2, "42"), (3, None)])

@@ -43,6 +43,10 @@ CASES = {
         f"</td></table><div><b>Ann</b><p>{LONG}!</div>",
         ["Title", LONG, "End"],
     ),
+    "sections with a headline each": (
+        f"{LINKS}<div><h1>One</h1><p>{LONG}</div><div><h1>Two</h1><p>{LONG}</div>",
+        ["One", LONG, "Two", LONG],
+    ),
     "furniture in the article": (
         f"<article>{LONG}<aside>Ad</aside>End{LINKS}More{LINKS}</article>",
         [LONG, "End"],
