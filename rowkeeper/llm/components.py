@@ -47,7 +47,7 @@ def connected_components(
         F.least(left, right).cast("long").alias("parent"),
     )
     hooks = scratch.save(ordered, COUNTED)
-    pending, dealt_by = hooks.rows, ["node", "parent"]
+    pending, dealt_by = hooks.rows, []
     while True:
         tasks = max(1, math.ceil(hooks.metrics["rows"] / edges_per_task))
         united = map_batches(pending.repartition(tasks, *dealt_by), _unite, HOOKS)
