@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import sys
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
+from rowkeeper.llm.batches import SLICE_BYTES, even_ranges
+
 SURROGATES = slice(0xD800, 0xE000)
 # An odd multiplier with evenly mixed bits: 2^64 divided by the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -34,3 +36,23 @@ def padded_code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     joined = f" {'  '.join(strings)} "
     offsets = np.cumsum([0, *(len(string) + 2 for string in strings)])
     return np.frombuffer(joined.encode("utf-32-le"), "<u4"), offsets
+
+
+def run_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the values from each start to the next, to which trailing zeros add nothing.
+
+    It is their polynomial in MULTIPLIER. The inverse power undoes where the run starts.
+    """
+    hashes, bounds = np.empty(len(starts), np.uint64), np.append(starts, len(values))
+    for part in even_ranges(np.diff(bounds), SLICE_BYTES):
+        piece = values[bounds[part.start] : bounds[part.stop]]
+        places = starts[part] - starts[part.start]
+        powers, inverses = _powers(max(len(piece), SLICE_BYTES).bit_length())
+        hashes[part] = np.add.reduceat(piece * powers[: len(piece)], places) * inverses[places]
+    return (hashes ^ hashes >> np.uint64(29)) * MULTIPLIER
+
+
+@lru_cache(maxsize=1)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    factors = MULTIPLIER, np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))
+    return tuple(np.cumprod(np.full(1 << bits, factor)) for factor in factors)

@@ -27,12 +27,11 @@ from rowkeeper.llm.batches import (
     text_ranges,
     with_fields,
 )
-from rowkeeper.llm.characters import MULTIPLIER, folding_table, padded_code_points
+from rowkeeper.llm.characters import MULTIPLIER, folding_table, padded_code_points, run_hashes
 from rowkeeper.llm.storage import load_arrays, save_arrays
 from rowkeeper.runtime import work_folder
 
 WINDOW_WORDS = 16
-SEED_WORDS = 5
 # Wherever the allowed substitutions fall in a window, one of these masks fits between them.
 MASKS = ("11111", "111101", "1100111", "11101001")
 WORD_CHARACTERS = r"[\p{L}\p{M}\p{N}]"
@@ -129,21 +128,12 @@ def _words(texts: pa.Array) -> Words:
     folded = folding_table(WORD_CHARACTERS).take(points)
     starts, ends = (np.flatnonzero(np.diff(folded != 0)) + 1).reshape(-1, 2).T
     sizes = ends - starts
-    # A word's hash is its polynomial in MULTIPLIER. The inverse power undoes where it starts.
-    powers, inverses = _powers(len(points).bit_length())
-    hashes = np.add.reduceat(folded * powers[: len(points)], starts) * inverses[starts]
-    hashes = (hashes ^ hashes >> np.uint64(29)) * MULTIPLIER
+    hashes = run_hashes(folded, starts)
     bounds = np.searchsorted(starts, offsets)
     starts = starts - np.repeat(offsets[:-1] + 1, np.diff(bounds))
     return Words(hashes, bounds, starts, starts + sizes)
 
 
-@lru_cache(maxsize=3)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    factors = MULTIPLIER, np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))
-    return tuple(np.cumprod(np.full(1 << bits, factor)) for factor in factors)
-
-
 def _seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
     """The seed that starts at each word."""
     count = max(0, len(hashes) - len(mask) + 1)

@@ -3,25 +3,27 @@
 from __future__ import annotations
 
 import os
+import re
 import string
 from functools import lru_cache
-from itertools import batched
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from rowkeeper.llm.batches import cut_bytes, value_bytes
+from rowkeeper.llm.batches import cut_bytes, text_ranges, value_bytes
+from rowkeeper.llm.word_cache import WordCache
 
 ID_TYPE = np.dtype("<u4")
-MAX_KNOWN_WORDS = 650_000
-MAX_KNOWN_WORD_BYTES = 32
-WORDS_PER_CALL = 128
+BYTES_AT_ONCE = 1 << 20
 LETTERS = string.ascii_letters.encode()
 PUNCTUATION = b"!,.:;?"
 # The bytes with which a white-space character can begin in UTF-8.
 WHITE_SPACE_LEADS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
-PROBE = "It's  one of the\n\ncafés , in 12 345 ΟΔΟΣ \t'll of\nNew York.\n  x  ́y "
+# Latin, Greek and Cyrillic letters, which no Unicode normal form combines with one another.
+PLAIN_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+PROBE = "It's  one of the\n\ncafés , in 12 345 ΟΔΟΣ \t'll of\nNew York.\n \xa0x  ́y "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -32,9 +34,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, but encodes each word only once.
 
-    Texts are cut before the last space or line break ahead of a word, and between a letter and a
-    punctuation mark, where byte-level and word-level vocabularies never form a token. A vocabulary
-    for which that changes the ids of a probe text gets its texts uncut.
+    Texts are cut before the space or around the line break that leads up to a word, and between a
+    letter and a punctuation mark, where byte-level and word-level vocabularies never form a token.
+    A word of plain letters goes straight to the tokenizer's model, spelt as its earlier steps spell
+    each letter. A vocabulary for which any of this changes a probe text's ids gets whole texts.
     """
 
     def __init__(self, path: str):
@@ -43,70 +46,80 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        added = self._tokenizer.get_added_tokens_decoder()
-        leads = bytes(token.content.encode()[0] for token in added.values())
-        self._opens_word = ~_among(WHITE_SPACE_LEADS + leads)
-        self._separator = max(added, default=None)
-        self._may_cut = True
-        whole = self._tokenizer.encode(PROBE, add_special_tokens=False).ids
-        if self.encode(pa.array([PROBE]), end_id=0)[0].tolist() != [*whole, 0]:
-            self._may_cut, self._separator, self._known = False, None, {}
+        self._model, self._known = self._tokenizer.model, WordCache()
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._opens_word = ~_among(WHITE_SPACE_LEADS + bytes(text.encode()[0] for text in added))
+        self._spelling = _spelling(self._tokenizer)
+        letters = "".join(letter for letter in PLAIN_LETTERS if ord(letter) in self._spelling)
+        self._is_plain = re.compile(f" ?[a{letters}]+").fullmatch
+
+        probe, self._by_word = PROBE + " ".join(added), True
+        if self.encode(pa.array([probe]), end_id=0)[0].tolist() != [*self._whole_ids(probe), 0]:
+            self._by_word, self._known = False, WordCache()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and how many belong to each text."""
+        parts = (self._encode(texts[part], end_id) for part in text_ranges(texts, BYTES_AT_ONCE))
+        return tuple(map(np.concatenate, zip(*parts)))
+
+    def _encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = value_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._may_cut:
-            places = np.flatnonzero(data[1:-1] <= max(PUNCTUATION)) + 1
-            is_gap = _among(b" \n")[data[places]] & self._opens_word[data[places + 1]]
-            is_mark = _among(PUNCTUATION)[data[places]] & _among(LETTERS)[data[places - 1]]
-            is_cut[places] = is_gap | is_mark
+        if self._by_word:
+            places = np.flatnonzero(data[1:-1] <= max(PUNCTUATION))
+            before, here, after = (data[shift:].take(places) for shift in range(3))
+            is_gap = _among(b" \n").take(here) & self._opens_word.take(after)
+            is_mark = _among(PUNCTUATION).take(here) & _among(LETTERS).take(before)
+            is_cut[1:][places] = is_gap | is_mark
+            is_cut[2:][places[is_gap & (here == ord("\n"))]] = True
         # What follows the last byte of a text belongs to another text, and is no reason to cut.
         is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
-        distinct = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        distinct = self._known.get(words.dictionary, self._encode_words)
         ids, id_offsets = value_bytes(distinct.take(words.indices))
         bounds = id_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
         return np.insert(ids.view(ID_TYPE), bounds[1:], end_id), np.diff(bounds) + 1
 
-    def _encode_words(self, words: list[bytes]) -> pa.Array:
-        found = list(map(self._known.get, words))
-        for places in batched([n for n, ids in enumerate(found) if ids is None], WORDS_PER_CALL):
-            new = [words[place] for place in places]
-            for place, word, ids in zip(places, new, self._tokenize(new)):
-                found[place] = ids
-                if len(word) <= MAX_KNOWN_WORD_BYTES:
-                    self._known[word] = ids
-        if len(self._known) > MAX_KNOWN_WORDS:
-            # Frequent words were met first, so the latest are the ones to forget.
-            while len(self._known) > MAX_KNOWN_WORDS * 3 // 4:
-                self._known.popitem()
-        return pa.array(found, pa.large_binary())
-
-    def _tokenize(self, words: list[bytes]) -> list[bytes]:
-        """One call for many words is the cheapest, with a special token to keep them apart."""
-        if self._separator is not None:
-            joined = self._tokenizer.id_to_token(self._separator).encode().join(words)
-            ids = self._ids_of(joined)
-            ends = np.flatnonzero(np.frombuffer(ids, ID_TYPE) == self._separator) * ID_TYPE.itemsize
-            if len(ends) == len(words) - 1:
-                starts = [0, *(ends + ID_TYPE.itemsize).tolist()]
-                return [ids[start:end] for start, end in zip(starts, [*ends.tolist(), None])]
-        return [self._ids_of(word) for word in words]
-
-    def _ids_of(self, text: bytes) -> bytes:
-        (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE).tobytes()
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        encoded = []
+        for part in text_ranges(words):
+            texts = words[part].cast(pa.large_string()).to_numpy(zero_copy_only=False)
+            each = list(map(self._word_ids if self._by_word else self._whole_ids, texts))
+            offsets = np.cumsum([0, *map(len, each)]) * ID_TYPE.itemsize
+            encoded.append(cut_bytes(np.fromiter(chain.from_iterable(each), ID_TYPE), offsets))
+        return pa.concat_arrays(encoded)
 
+    def _word_ids(self, word: str) -> list[int]:
+        if self._is_plain(word):
+            return [token.id for token in self._model.tokenize(word.translate(self._spelling))]
+        return self._whole_ids(word)
 
-def _among(members: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
+    def _whole_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 @lru_cache(maxsize=1)
 def shared_encoder(path: str) -> Encoder:
     """The encoder that the tasks of one worker process share, along with the words it knows."""
     return Encoder(path)
+
+
+def _among(members: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the model gets to see a space before a word, and each letter that keeps a word whole."""
+
+    def pieces(text: str) -> list[str]:
+        if tokenizer.normalizer:
+            text = tokenizer.normalizer.normalize_str(text)
+        if not tokenizer.pre_tokenizer:
+            return [text]
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    inside = {ord(letter): pieces(f"a{letter}a") for letter in PLAIN_LETTERS}
+    spelling = {point: found[0][1:-1] for point, found in inside.items() if len(found) == 1}
+    return spelling | {ord(" "): "".join(pieces(" a"))[:-1]}

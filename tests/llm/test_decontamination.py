@@ -7,10 +7,12 @@ from itertools import combinations
 import pyarrow as pa
 
 from rowkeeper.llm import decontamination, queries
-from rowkeeper.llm.decontamination import MASKS, SEED_WORDS, WINDOW_WORDS, allowed_substitutions
+from rowkeeper.llm.decontamination import MASKS, WINDOW_WORDS, allowed_substitutions
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample, table, words
 from tests.support import sample_dir, values
 
+SEED_WORDS = min(map(len, MASKS))
+
 
 def benchmark(spark, rows):
     return table(spark, rows, {"item_id": pa.int64(), "text": pa.string()})

@@ -9,18 +9,19 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
 from rowkeeper.errors import VerificationFailed
-from rowkeeper.llm import packing, packing_plan, queries, token_files, tokens
+from rowkeeper.llm import packing, packing_plan, queries, token_files, tokens, word_cache
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample
 from tests.support import sample_dir, values
 
 VOCABULARIES = [queries.FILE_VOCABULARY, queries.PACKING_VOCABULARY]
-FRAGMENTS = [*" \n\t\r.,!;'<é\u0301\u00a0\u2003\u0085\x1c1Σ日"]
+FRAGMENTS = [*" \n\t\r.,!;'<é\u0301\u00a0\u2003\u0085\x1c1Σ日İßǅЖʼ"]
 FRAGMENTS += ["  ", "the", "'s", "<|endoftext|>"]
 
 
@@ -53,6 +54,14 @@ def test_encoding_word_by_word_changes_no_id(vocabulary, texts):
     assert found == ids_of(texts, vocabulary)
 
 
+def test_the_word_cache_stays_right_when_full_and_when_hashes_collide(monkeypatch):
+    monkeypatch.setattr(word_cache, "_hashes", lambda words: pc.binary_length(words).to_numpy())
+    known, chance = word_cache.WordCache(capacity=20), np.random.default_rng(0)
+    for _ in range(50):
+        words = pa.array({b"%d" % 7**n for n in chance.integers(0, 22, 8)}, pa.large_binary())
+        assert known.get(words, pc.binary_reverse) == pc.binary_reverse(words)
+
+
 @pytest.mark.parametrize("vocabulary", VOCABULARIES)
 def test_neighbouring_texts_of_any_script_do_not_affect_each_other(vocabulary):
     chance = random.Random(0)
