@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes (spark, docs, sf_dir), where `sf_dir` holds `documents` and `benchmark`.
-All but the last return the columns they were given, whatever these are named, and an empty table
-passes through all of them. `run` writes each stage's result to shared storage, so that a lost
+All but the last return the columns they were given, whatever these are named. Texts are processed
+whole however long they are, a row with a null id is a document like any other, and an empty table
+passes through every stage. `run` writes each stage's result to shared storage, so that a lost
 executor never repeats an earlier stage.
 """
 
@@ -20,27 +21,43 @@ from rowkeeper.runtime import write_result
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents in a language that the labelled ones teach. Texts without a letter go."""
+    """Keep the documents in a language that the labelled ones teach.
+
+    Null, empty and letterless texts go. A row without a label is judged but teaches nothing, and
+    repeated rows stay or go together.
+    """
     return drop_unidentified(docs, train_filters(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates or repeated rows: that with the smallest id."""
+    """Keep one row of each group of near duplicates or repeated rows: that with the smallest id.
+
+    Null and blank texts are one group. Null ids come last, and ties go by a hash of the text.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark, in all their repeated rows.
+
+    Null and empty texts stay, and so does everything if the benchmark is empty.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def scan_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets blanked out and `n_chars` counted anew."""
+    """Keep every document, with its secrets blanked out and `n_chars` counted anew.
+
+    A null text stays null, with a null `n_chars`. Repeated rows stay repeated.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
+    """Give every piece of every document its place in a training sequence.
+
+    A null or empty text is one end token, and each repeated row gets places of its own.
+    """
     return piece_placements(docs)
 
 
