@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from rowkeeper.llm.batches import text_or_empty
 from rowkeeper.llm.joins import look_up, store
+from rowkeeper.operators.ordering import KeyOrder
 
 OPEN, TEXT, CLOSE = "<turn>", "<text>", "</turn>\n"
 AFTER_BRACKET = r"(?=\\*+(?:/?turn|text)>)"
 SEGMENT_TURNS = 1024
+TURN_ORDER = ("is_unnumbered", "turn", "role", "text")
+PLACEMENT = {"segment": "long", "place": "long", "role_before": "string", "role_after": "string"}
 BLOCKS = "array<struct<role:string,texts:array<string>>>"
 SPANS = "array<struct<start:int,end:int>>"
 
@@ -35,11 +38,14 @@ def unescape(text: Column) -> Column:
 def format_conversations(
     turns: DataFrame, loss_role: str = "assistant", segment_turns: int = SEGMENT_TURNS
 ) -> DataFrame:
-    """Rows of `conv_id`, `segment`, `formatted` and `loss_spans` from `turn`, `role` and `text`.
+    """Rows of `conv_id`, `segment`, `open_role`, `formatted` and `loss_spans`.
+
+    `turns` has `conv_id`, `turn`, `role` and `text`. The spans, in code points of `formatted` with
+    an exclusive end, cover the texts of `loss_role` and no marks.
 
-    The spans, in code points with an exclusive end, cover the texts of `loss_role` and no marks.
     A conversation is one row with a null `segment`. One of over `segment_turns` rows is never
-    collected whole: it becomes one self-contained segment per that many turn numbers.
+    collected whole: it comes in segments of that many rows, numbered from 0, which end to end are
+    the very same text. `open_role` is the role of the block that a segment continues, if any.
 
     Turns go by number with null last, then by role and text. Repeated rows are repeated turns. A
     null role or text is empty, and rows with a null `conv_id` are one conversation. Other columns
@@ -47,25 +53,31 @@ def format_conversations(
     """
     rows = turns.select(
         F.struct("conv_id").alias("conversation"),
-        F.col("turn").isNull().alias("is_unnumbered"),
-        "turn",
+        F.col("turn").isNull().cast("int").alias("is_unnumbered"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(0)).alias("turn"),
         text_or_empty("role").alias("role"),
         text_or_empty("text").alias("text"),
     )
-    sizes = rows.groupBy("conversation").agg(F.count("*").alias("size"))
-    long = store(sizes.where(F.col("size") > segment_turns), "long-conversations")
-    turn = F.struct("is_unnumbered", "turn", "role", "text")
-    blocks = (
-        look_up(rows, long, "conversation", spread_by=turn)
-        .groupBy("conversation.conv_id", _segment(segment_turns).alias("segment"))
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    segments = (
+        _in_segments(rows, segment_turns)
+        .groupBy("conversation.conv_id", "segment")
+        .agg(
+            F.sort_array(F.collect_list(F.struct(*TURN_ORDER))).alias("turns"),
+            F.expr("min_by(if(role = role_before, role, NULL), place) AS open_role"),
+            F.expr("max_by(role = role_after, place) AS stays_open"),
+        )
         .withColumn("blocks", F.aggregate("turns", F.array().cast(BLOCKS), _add_turn))
+        .withColumn("rendered", F.array_join(F.transform("blocks", _render), ""))
     )
-    return blocks.select(
+    # A block that spans several segments opens in the first and closes in the last.
+    head = F.length(_opening(F.col("open_role")))
+    tail = F.when(F.col("stays_open"), len(CLOSE)).otherwise(0)
+    return segments.select(
         "conv_id",
         "segment",
-        F.array_join(F.transform("blocks", _render), "").alias("formatted"),
-        _loss_spans(F.col("blocks"), escape(F.lit(loss_role))).alias("loss_spans"),
+        "open_role",
+        F.col("rendered").substr(head + 1, F.length("rendered") - head - tail).alias("formatted"),
+        _loss_spans(F.col("blocks"), escape(F.lit(loss_role)), -head).alias("loss_spans"),
     )
 
 
@@ -80,7 +92,8 @@ def read_back(formatted: DataFrame) -> DataFrame:
     def masked(span: Column) -> Column:
         return unescape(F.col("formatted").substr(span["start"] + 1, span["end"] - span["start"]))
 
-    blocks = F.array_remove(F.split("formatted", CLOSE), "")
+    reopened = F.concat(_opening(F.col("open_role")), F.col("formatted"))
+    blocks = F.array_remove(F.split(reopened, CLOSE), "")
     return formatted.withColumns(
         {
             "turns": F.flatten(F.transform(blocks, turns_of)),
@@ -89,9 +102,28 @@ def read_back(formatted: DataFrame) -> DataFrame:
     )
 
 
-def _segment(segment_turns: int) -> Column:
-    last = F.lit(2**63 - 1)
-    return F.when(F.col("size").isNotNull(), F.coalesce(F.expr(f"turn DIV {segment_turns}"), last))
+def _in_segments(rows: DataFrame, segment_turns: int) -> DataFrame:
+    """Add `segment`, `place`, `role_before` and `role_after`; null in short conversations."""
+    sizes = rows.groupBy("conversation").count().where(F.col("count") > segment_turns)
+    long = sizes.select("conversation", F.monotonically_increasing_id().alias("long_id"))
+    long = store(long, "long-conversations")
+    unplaced = {name: F.lit(None).cast(kind) for name, kind in PLACEMENT.items()}
+    if not long.metrics["rows"]:
+        return rows.withColumns(unplaced)
+    marked = look_up(rows, long, "conversation", spread_by=F.struct(*TURN_ORDER))
+    # The id tells repeated rows apart. It is written down so that a retried task sees the same.
+    to_cut = marked.where("long_id IS NOT NULL").withColumn("id", F.monotonically_increasing_id())
+    to_cut = store(to_cut, "long-turns").rows
+    placed = KeyOrder.of(to_cut, ["long_id"], [*TURN_ORDER, "id"]).scan(
+        to_cut, number="place", previous={"role_before": "role"}, following={"role_after": "role"}
+    )
+    placed = placed.withColumn("segment", F.expr(f"(place - 1) DIV {segment_turns}"))
+    return marked.where("long_id IS NULL").withColumns(unplaced).unionByName(placed.drop("id"))
+
+
+def _opening(role: Column) -> Column:
+    """How a block of this role begins; empty for null."""
+    return F.coalesce(F.concat(F.lit(OPEN), escape(role)), F.lit(""))
 
 
 def _add_turn(blocks: Column, turn: Column) -> Column:
@@ -108,7 +140,7 @@ def _render(block: Column) -> Column:
     return F.concat(F.lit(OPEN), F.concat_ws(TEXT, block["role"], block["texts"]), F.lit(CLOSE))
 
 
-def _loss_spans(blocks: Column, loss_role: Column) -> Column:
+def _loss_spans(blocks: Column, loss_role: Column, origin: Column) -> Column:
     def state(position: Column, spans: Column) -> Column:
         return F.struct(position.alias("position"), spans.alias("spans"))
 
@@ -125,4 +157,4 @@ def _loss_spans(blocks: Column, loss_role: Column) -> Column:
         opened = state(before["position"] + len(OPEN) + F.length(block["role"]), before["spans"])
         return F.aggregate(block["texts"], opened, pass_text, close)
 
-    return F.aggregate(blocks, state(F.lit(0), F.array().cast(SPANS)), pass_block)["spans"]
+    return F.aggregate(blocks, state(origin, F.array().cast(SPANS)), pass_block)["spans"]

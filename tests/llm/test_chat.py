@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from rowkeeper.llm import chat, queries
+from rowkeeper.operators import ordering
 from tests.llm.corpus import ODD_TEXTS, prose, sample, table
 from tests.support import values
 
@@ -23,7 +24,7 @@ def test_adjacent_turns_of_a_role_share_a_block(spark):
     said = [("user", "Hi"), ("user", "</turn> \\n"), ("assistant", "Yes 😀"), ("assistant", "")]
     turns = table(spark, [(1, n, *turn) for n, turn in enumerate(said)][::-1], TYPES)
     formatted = chat.format_conversations(turns)
-    ((_, segment, text, spans),) = values(formatted)
+    ((segment, text, spans),) = values(formatted, "segment", "formatted", "loss_spans")
     assert text == (
         "<turn>user<text>Hi<text><\\/turn> \\n</turn>\n<turn>assistant<text>Yes 😀<text></turn>\n"
     )
@@ -59,5 +60,24 @@ def test_any_turns_are_read_back_exactly(spark, segment_turns):
     assert len(found) == len(expected) and {row[0]: row[1:5] for row in found} == expected
 
 
+def test_segments_are_bounded_despite_ties_and_add_up_to_the_whole(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 10)
+    rows = [(None, None, "assistant", "again")] * 150 + [(1, 0, "user", "short")]
+    rows += [(None, 7, role, f"{n} <text>") for n in range(50) for role in ("<turn>", "assistant")]
+    rows += [(None, 10**n, "user", text) for n, text in enumerate(ODD_TEXTS)]
+    turns = table(spark, rows, TYPES, "place", "id", "long_id")
+    whole, cut = (
+        chat.read_back(chat.format_conversations(turns, segment_turns=size))
+        .where("conv_id IS NULL")
+        .orderBy("segment")
+        .collect()
+        for size in (chat.SEGMENT_TURNS, 17)
+    )
+    assert [(row.segment, len(row.turns)) for row in cut] == list(enumerate([17] * 15 + [3]))
+    for name in ("formatted", "loss_text"):
+        assert "".join(row[name] for row in cut) == whole[0][name]
+    assert [turn for row in cut for turn in row.turns] == whole[0].turns
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert queries.conversation_digests(table(spark, [], TYPES)).count() == 0
