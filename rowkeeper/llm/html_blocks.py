@@ -9,13 +9,18 @@ from typing import NamedTuple
 
 # HTML element names by how they bear on the text.
 INLINE = frozenset(
-    """a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd label mark nobr
-    picture q ruby s samp small source span strike strong sub sup time tt u var wbr""".split()
+    """a abbr acronym b bdi bdo big button cite code data del dfn em font i img input ins kbd label
+    mark nobr object output picture q rp rt ruby s samp small source span strike strong sub sup svg
+    time tt u var wbr""".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = HEADINGS | {"p"}
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = "script|style|title|textarea|noscript|template|iframe"
-FURNITURE = frozenset("aside button dialog footer form menu nav object select svg".split())
+FURNITURE = frozenset("aside button dialog footer menu nav object select svg".split())
 CLOSED_BY_SIBLING = frozenset("a dd dt li option p td th tr".split())
+# Fewer code points of prose than this do not show that an element wraps the article.
+MIN_WRAPPED_PROSE = 200
 
 # Words by which class, id and role attributes name page furniture.
 FURNITURE_NAME = re.compile(
@@ -27,7 +32,7 @@ FURNITURE_NAME = re.compile(
 )
 MARKUP = re.compile(
     rf"""<(?:
-        ({RAW_TEXT})(?=[\s/>]).*?(?:</\1\s*>|\Z)
+        ({RAW_TEXT})(?=[\s/>])(?!(?:[^>]*["'\s])?/>).*?(?:</\1\s*>|\Z)
       | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)
       | !--.*?(?:-->|\Z)
       | [!?/][^>]*+>?
@@ -54,7 +59,10 @@ class Block(NamedTuple):
 
 
 class _Element(NamedTuple):
-    """An open element, with what it passes on to the text inside."""
+    """An open element, with what it passes on to the text inside.
+
+    `suspect` is the nearest element that passes for furniture only as a form or by its names.
+    """
 
     name: str = ""
     block_name: str = ""
@@ -63,11 +71,32 @@ class _Element(NamedTuple):
     is_furniture: bool = False
     is_link: bool = False
     article: int | None = None
+    suspect: int | None = None
 
 
 def split_blocks(html: str) -> list[Block]:
-    """The page's blocks in order. Unclosed, stray and cut-off tags are tolerated."""
-    page, position, follows_break = _Page(), 0, False
+    """The page's blocks in order. Unclosed, stray and cut-off tags are tolerated.
+
+    Some sites wrap the whole page in a form, or in a layout that is named after its sidebar. Where
+    that leaves no article with a headline, forms and such elements around a headline are let in,
+    provided that they hold more prose than the rest of the page.
+    """
+    page = _read(html, wrappers=set())
+    kept = _prose(page.blocks)
+    headlines = (block for block in page.blocks if block.element == "h1")
+    has_article = any(h.article is not None or kept >= MIN_WRAPPED_PROSE for h in headlines)
+    if has_article or not page.possible_wrappers:
+        return page.blocks
+    unwrapped = _read(html, page.possible_wrappers).blocks
+    return unwrapped if _prose(unwrapped) - kept >= max(kept, MIN_WRAPPED_PROSE) else page.blocks
+
+
+def _prose(blocks: list[Block]) -> float:
+    return sum(len(block.text) * (1 - block.link_density) for block in blocks)
+
+
+def _read(html: str, wrappers: set[int]) -> _Page:
+    page, position, follows_break = _Page(wrappers), 0, False
     for tag in MARKUP.finditer(html):
         if text := html[position : tag.start()]:
             page.add_text(text)
@@ -78,22 +107,25 @@ def split_blocks(html: str) -> list[Block]:
         if (follows_break := name == "br") and not is_second_break:
             page.add_text(" ")
         elif name:
-            if name not in INLINE:
+            if not (is_inline := name in INLINE or page.continues_line(name)):
                 page.end_block()
             if is_end:
                 page.close(name)
-            elif name not in VOID and not attributes.endswith(("'/", '"/', " /")):
-                page.open(name, attributes, position)
+            elif name not in VOID and not f" {attributes}".endswith(("'/", '"/', " /")):
+                page.open(name, attributes, position, is_inline)
     page.add_text(html[position:])
     page.end_block()
-    return page.blocks
+    return page
 
 
 class _Page:
     """The blocks so far, the text of the next one, and the elements that are open."""
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: set[int]):
         self.blocks: list[Block] = []
+        self.possible_wrappers: set[int] = set()
+        self._wrappers = wrappers
+        self._outer_suspects: dict[int, int | None] = {}
         self._stack, self._open_names, self._shared_depth = [_Element()], Counter(), 0
         self._texts: list[str] = []
         self._link_texts: list[str] = []
@@ -113,11 +145,26 @@ class _Page:
             self._shared_depth = len(self._stack)
         self._texts, self._link_texts = [], []
 
-    def open(self, name: str, attributes: str, position: int) -> None:
+    def continues_line(self, name: str) -> bool:
+        """Whether a tag is part of a drawing, or a custom element within a paragraph."""
+        is_custom = "-" in name and self._stack[-1].block_name in PARAGRAPHS
+        return is_custom or bool(self._open_names.get("svg"))
+
+    def open(self, name: str, attributes: str, position: int, is_inline: bool) -> None:
         if name in CLOSED_BY_SIBLING and name in self._stack[-1][:2]:
             self.close(name)
-        self._stack.append(_child(self._stack[-1], name, attributes, position))
+        parent = self._stack[-1]
+        child = _child(parent, name, attributes, position, is_inline, position in self._wrappers)
+        self._stack.append(child)
         self._open_names[name] += 1
+        if child.suspect == position:
+            self._outer_suspects[position] = parent.suspect
+        if name == "form":
+            self.possible_wrappers.add(position)
+        around_headline = child.suspect if name == "h1" else None
+        while around_headline in self._outer_suspects:
+            self.possible_wrappers.add(around_headline)
+            around_headline = self._outer_suspects.pop(around_headline)
 
     def close(self, name: str) -> None:
         remaining = self._open_names[name] - 1
@@ -126,18 +173,32 @@ class _Page:
         self._shared_depth = min(self._shared_depth, len(self._stack))
 
 
-def _child(parent: _Element, name: str, attributes: str, position: int) -> _Element:
+def _child(
+    parent: _Element, name: str, attributes: str, position: int, is_inline: bool, is_wrapper: bool
+) -> _Element:
     is_furniture = name in FURNITURE or name == "header" and parent.article is None
-    is_main, is_link = name == "main", False
+    is_main, is_link, is_suspect = name == "main", False, name == "form"
     if attributes and name not in ("html", "body"):
         values = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes)}
-        names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
         is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-        is_furniture = is_furniture or is_hidden or bool(FURNITURE_NAME.search(names))
+        is_furniture = is_furniture or is_hidden or values.get("role") == "search"
+        is_suspect = is_suspect or _is_named_as_furniture(parent, name, values)
         is_main = is_main or values.get("role") == "main"
         is_link = name == "a" and "href" in values
-    # Some sites wrap the whole page in a form, or in a layout that is named after its sidebar.
-    is_furniture = not is_main and (is_furniture or parent.is_furniture)
-    article = position if is_main or name == "article" else parent.article
-    place = parent[1:4] if name in INLINE else (name, position, parent.block)
-    return _Element(name, *place, is_furniture, is_link or parent.is_link, article)
+    is_furniture = is_furniture or parent.is_furniture or is_suspect and not is_wrapper
+    return _Element(
+        name,
+        *(parent[1:4] if is_inline else (name, position, parent.block)),
+        is_furniture and not is_main,
+        is_link or parent.is_link,
+        position if is_main or name == "article" else parent.article,
+        position if is_suspect else parent.suspect,
+    )
+
+
+def _is_named_as_furniture(parent: _Element, name: str, values: dict[str, str]) -> bool:
+    """Classes within code only colour it, and the id of a heading only repeats its words."""
+    if parent.block_name == "pre" or parent.name == "code":
+        return False
+    keys = ("class", "role") if name in HEADINGS else ("class", "id", "role")
+    return bool(FURNITURE_NAME.search(" ".join(values.get(key, "") for key in keys)))

@@ -53,6 +53,29 @@ CASES = {
     ),
     "a teaser is no article": (f"<div><p>{LONG}</div>{LINKS}<article>A teaser</article>", [LONG]),
     "wrappers": ('<form><main class="has-sidebar">Kept<p hidden>Gone</p></main></form>', ["Kept"]),
+    "a form around the page": (f"<form>{LINKS}<p>{LONG}<footer>{LONG}!</footer></form>", [LONG]),
+    "a layout named after its sidebar": (
+        f'<div class="sidebar-left"><article class="comments-open"><h1>Title</h1>{LONG}</article>'
+        f'<div class="sidebar">{LONG}?</div></div><div class="comments">{LONG * 3}</div>',
+        ["Title", LONG],
+    ),
+    "furniture with a headline of its own": (
+        f'<div class="masthead"><h1>Site</h1>{LONG}</div><p>{LONG} {LONG}</p><form>Write to us',
+        [f"{LONG} {LONG}"],
+    ),
+    "a long form below a short article": (
+        f"<article><h1>Title</h1><p>Brief.<form><p>{LONG}</form></article>",
+        ["Title", "Brief."],
+    ),
+    "anchors and coloured code": (
+        '<article><h2 id="related-work">Related work</h2><pre>x = 1 <b class="comment"># one',
+        ["Related work", "x = 1 # one"],
+    ),
+    "icons and custom elements within a line": (
+        "<article><p>See <svg><g><title/></g></svg> it <button>Copy</button> <x-day>today</x-day>.",
+        ["See it today."],
+    ),
+    "self-closed tags": ('<article><iframe src="x"/><script src="y" /><svg/>Kept', ["Kept"]),
     "white space and references": (
         "<article>a<br>b<br> <br>c<b>d</b>&nbsp;\n &lt;p&gt; &#x1F600;",
         ["a b", "cd <p> 😀"],
