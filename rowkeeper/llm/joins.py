@@ -22,6 +22,11 @@ def store(rows: DataFrame, purpose: str) -> Written:
     return write_table(rows, work_folder(rows.sparkSession, purpose), COUNTED)
 
 
+def is_small(table: Written) -> bool:
+    """Whether a counted table of narrow rows may be broadcast."""
+    return table.metrics["rows"] <= BROADCAST_ROWS
+
+
 def look_up(rows: DataFrame, table: Written, key: str, spread_by: Column | str | None) -> DataFrame:
     """Left-join `rows` to a counted table of narrow rows, one per key.
 
@@ -29,7 +34,7 @@ def look_up(rows: DataFrame, table: Written, key: str, spread_by: Column | str |
     copied once for every salt that occurs with its key: a rare key once, a hot key to every task.
     Where the key identifies a row there is nothing to spread.
     """
-    if table.metrics["rows"] <= BROADCAST_ROWS:
+    if is_small(table):
         return rows.join(F.broadcast(table.rows), key, "left")
     if spread_by is None:
         return rows.join(table.rows, key, "left")

@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 from rowkeeper.functions.literals import literal_array
 from rowkeeper.llm.batches import derive, unused_name, with_fields
 from rowkeeper.llm.components import connected_components
-from rowkeeper.llm.joins import COUNTED, look_up, store
+from rowkeeper.llm.joins import COUNTED, is_small, look_up, store
 from rowkeeper.runtime import Scratch, Written
 
 BITS = 64
@@ -61,20 +61,26 @@ def drop_near_duplicates(
     It is the row with the smallest id. Ties go to the smaller hash of the text, and of rows that
     are equal in both, any one stays.
     """
-    key, stays = unused_name(), unused_name()
+    key, stays, copies = unused_name(), unused_name(), unused_name()
     exceptions = (
         _with_first_of_group(docs, shingle_words, max_distance)
         .groupBy(F.col("document").alias(key))
-        .agg(F.expr("bool_or(document = first)").alias(stays), F.count("*").alias("copies"))
-        .where(~F.col(stays) | (F.col("copies") > 1))
-        .drop("copies")
+        .agg(F.expr("bool_or(document = first)").alias(stays), F.count("*").alias(copies))
+        .where(~F.col(stays) | (F.col(copies) > 1))
     )
     exceptions = store(exceptions, "duplicates")
-    marked = look_up(docs.withColumn(key, _identity()), exceptions, key, spread_by=None)
-    kept = marked.where(F.col(stays).isNull())
-    if not exceptions.rows.where(stays).isEmpty():
-        kept = kept.union(marked.where(stays).dropDuplicates([key]))
-    return kept.drop(key, stays)
+    has_repeats = not exceptions.rows.where(F.col(copies) > 1).isEmpty()
+    # In its stored type, the key needs no cast in the join, and so no shuffle of its own.
+    keyed = docs.withColumn(key, _identity().cast(exceptions.rows.schema[key].dataType))
+    if has_repeats and not is_small(exceptions):
+        # No salt tells equal rows apart, so they are reduced ahead of the shuffle for the join.
+        keyed, has_repeats = keyed.dropDuplicates([key]), False
+    marked = look_up(keyed, exceptions, key, spread_by=None)
+    if has_repeats:
+        kept = marked.where(F.col(stays).isNull()).union(marked.where(stays).dropDuplicates([key]))
+    else:
+        kept = marked.where(f"{stays} IS NOT FALSE")
+    return kept.drop(key, stays, copies)
 
 
 def hamming_links(

@@ -13,7 +13,7 @@ from rowkeeper.llm import joins, queries, simhash
 from rowkeeper.llm.components import connected_components
 from rowkeeper.runtime import Scratch
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample, smallest_reachable, table
-from tests.support import sample_dir, values
+from tests.support import sample_dir, settings, values
 
 
 def fingerprint(text):
@@ -52,7 +52,9 @@ def test_odd_rows_match_brute_force_without_broadcasts(spark, monkeypatch):
     assert Counter((a, value % 2**64, b) for a, value, b in found) == expected_groups(rows)
 
 
-def test_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, -1])
+def test_one_row_of_each_group_stays(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     rows = [(2, "a b c"), (1, "A b c"), (1, "A b c"), (1, "other")]
     rows += [(None, "no id"), (4, None), (5, "")]
     kept = simhash.drop_near_duplicates(documents(spark, rows, "fingerprint", "first"))
@@ -61,6 +63,16 @@ def test_one_row_of_each_group_stays(spark):
     assert values(kept, "doc_id", "text") == expected
 
 
+def test_a_much_repeated_row_is_reduced_before_texts_are_shuffled(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+    documents(spark, [(1, "a b c"), *[(2, "A b c")] * 500]).write.parquet(f"{tmp_path}/docs")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = simhash.drop_near_duplicates(spark.read.parquet(f"{tmp_path}/docs"))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert values(kept) == [(1, "a b c")]
+    assert "partial_first(text" in plan and plan.count("Exchange") == 2
+
+
 @pytest.mark.parametrize("max_distance, max_bucket", [(0, 256), (2, 4), (3, 256), (4, 8)])
 def test_every_close_pair_is_found_even_in_crowded_buckets(spark, max_distance, max_bucket):
     chance = random.Random(max_distance)
