@@ -35,6 +35,8 @@ WINDOW_WORDS = 16
 # Wherever the allowed substitutions fall in a window, one of these masks fits between them.
 MASKS = ("11111", "111101", "1100111", "11101001")
 WORD_CHARACTERS = r"[\p{L}\p{M}\p{N}]"
+# Chinese and Japanese put nothing between words, so each of these characters counts as one.
+IDEOGRAPHS = r"\p{Unified_Ideograph}"
 INDEX_BLOCK_BYTES = 4 << 20
 HITS_AT_ONCE = 1 << 14
 
@@ -71,8 +73,9 @@ def with_contamination(
 
     A document leaks an item if 16 consecutive words of both differ in at most four places. A
     shorter item must occur whole, with fewer substitutions. Words are runs of letters and digits in
-    either case. The new columns, which replace their namesakes, are `contaminated`, `n_items`,
-    `leaked_words`, and `leaks`: the item and code-point span of each leaked passage.
+    either case, and single ideographs. The new columns, which replace their namesakes, are
+    `contaminated`, `n_items`, `leaked_words`, and `leaks`: the item and code-point span of each
+    leaked passage.
 
     Null and empty texts match nothing, nor do items of under five words, which any text may hold by
     chance. Items with one text count once, under their smallest id. Repeated documents are all
@@ -126,7 +129,10 @@ def _write_blocks(folder: str, block_bytes: int, batches: Iterator[pa.RecordBatc
 def _words(texts: pa.Array) -> Words:
     points, offsets = padded_code_points(texts)
     folded = folding_table(WORD_CHARACTERS).take(points)
-    starts, ends = (np.flatnonzero(np.diff(folded != 0)) + 1).reshape(-1, 2).T
+    is_in_word = folded != 0
+    can_join = is_in_word & (folding_table(IDEOGRAPHS).take(points) == 0)
+    is_cut = ~(can_join[:-1] & can_join[1:])
+    starts, ends = (np.flatnonzero(is_cut & side) + 1 for side in (is_in_word[1:], is_in_word[:-1]))
     sizes = ends - starts
     hashes = run_hashes(folded, starts)
     bounds = np.searchsorted(starts, offsets)

@@ -68,6 +68,14 @@ def test_spans_point_into_the_original_text_however_long(spark):
     assert values(found, "doc_id", "leaks") == [(None, [(4, 0, len(passage))]), at_end, at_end]
 
 
+def test_an_edited_passage_is_found_in_a_script_without_spaces(spark):
+    item = "下列哪一条河流是世界上最长的河流并且流经多个国家"
+    edited = item.replace("最长", "第二")
+    docs = documents(spark, [(1, f"请回答Q1{edited}谢谢"), (2, "这条河流经过我的家乡"), (3, "河")])
+    found = decontamination.with_contamination(docs, benchmark(spark, [(7, item)]))
+    assert values(found, "doc_id", "leaks") == [(1, [(7, 5, 5 + len(item))]), (2, []), (3, [])]
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     docs = documents(spark, enumerate(ODD_TEXTS), "contaminated")
     assert values(decontamination.drop_contaminated(docs, benchmark(spark, []))) == values(docs)
