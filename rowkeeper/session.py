@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     # Split the partitions of hot join keys even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The default of 1 MB of compressed JSON keeps one core parsing while the others idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # One load compiles more classes than the default 100, so each run would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With isolation, every streaming query would compile them for a class loader of its own.
