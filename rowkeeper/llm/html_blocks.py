@@ -22,14 +22,18 @@ CLOSED_BY_SIBLING = frozenset("a dd dt li option p td th tr".split())
 # Fewer code points of prose than this do not show that an element wraps the article.
 MIN_WRAPPED_PROSE = 200
 
-# Words by which class, id and role attributes name page furniture.
+# Words by which attributes such as class, id and role name page furniture.
 FURNITURE_NAME = re.compile(
     r"""(?:(?<![a-zA-Z])|(?<=[a-z])(?=[A-Z])) (?<!has-)(?<!with-)(?<!no-)(?<!tag-)(?<!category-)
-    (?i:ads?|advert[a-z]*|alert|banner|breadcrumbs?|comments?|complementary|consent|contentinfo
-      |cookies?|dialog|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination
-      |popup|promo|related|reply|replies|share|sidebar|social|sponsor[a-z]*|subscribe) (?![a-z])""",
+    (?i:ad(?:s|box|sbygoogle|slot|unit)?|advert[a-z]*|alert|banner|breadcrumbs?|comment(?:s|list)?
+      |complementary|consent|contentinfo|cookies?|dialog|disqus|footer|gdpr|masthead|menu|modal|nav
+      |navbar|navigation|newsletter|notice|pagination|popup|promo|related|reply|replies|share
+      |sidebar|social|sponsor[a-z]*|subscribe) (?![a-z])""",
     re.VERBOSE,
 )
+HIDING_STYLE = re.compile(r"display\s*:\s*none|(?<!-)visibility\s*:\s*hidden", re.IGNORECASE)
+OPENING_HEADING = re.compile(r"\s*+<h[1-6][^<>]*+>([^<]++)", re.IGNORECASE)
+WORD = re.compile(r"[^\W\d_]+")
 MARKUP = re.compile(
     rf"""<(?:
         ({RAW_TEXT})(?=[\s/>])(?!(?:[^>]*["'\s])?/>).*?(?:</\1\s*>|\Z)
@@ -112,12 +116,27 @@ def _read(html: str, wrappers: set[int]) -> _Page:
             if is_end:
                 page.close(name)
             elif name not in VOID and not f" {attributes}".endswith(("'/", '"/', " /")):
-                page.open(name, attributes, position, is_inline)
+                values = _attribute_values(attributes, html, position) if attributes else {}
+                page.open(name, values, position, is_inline)
     page.add_text(html[position:])
     page.end_block()
     return page
 
 
+def _attribute_values(attributes: str, html: str, position: int) -> dict[str, str]:
+    """The attributes of the tag that ends at `position`, without an id that is only an anchor.
+
+    An anchor such as "social-history" repeats the heading of its section, and does not say what
+    the element is for.
+    """
+    values = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes)}
+    if "id" in values and (heading := OPENING_HEADING.match(html, position)):
+        words = WORD.findall(values["id"].lower())
+        if words == WORD.findall(heading[1].lower()) and not all(map(FURNITURE_NAME.match, words)):
+            del values["id"]
+    return values
+
+
 class _Page:
     """The blocks so far, the text of the next one, and the elements that are open."""
 
@@ -150,11 +169,11 @@ class _Page:
         is_custom = "-" in name and self._stack[-1].block_name in PARAGRAPHS
         return is_custom or bool(self._open_names.get("svg"))
 
-    def open(self, name: str, attributes: str, position: int, is_inline: bool) -> None:
+    def open(self, name: str, values: dict[str, str], position: int, is_inline: bool) -> None:
         if name in CLOSED_BY_SIBLING and name in self._stack[-1][:2]:
             self.close(name)
         parent = self._stack[-1]
-        child = _child(parent, name, attributes, position, is_inline, position in self._wrappers)
+        child = _child(parent, name, values, position, is_inline, position in self._wrappers)
         self._stack.append(child)
         self._open_names[name] += 1
         if child.suspect == position:
@@ -174,17 +193,17 @@ class _Page:
 
 
 def _child(
-    parent: _Element, name: str, attributes: str, position: int, is_inline: bool, is_wrapper: bool
+    parent: _Element, name: str, values: dict, position: int, is_inline: bool, is_wrapper: bool
 ) -> _Element:
     is_furniture = name in FURNITURE or name == "header" and parent.article is None
     is_main, is_link, is_suspect = name == "main", False, name == "form"
-    if attributes and name not in ("html", "body"):
-        values = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes)}
-        is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    if values and name not in ("html", "body"):
+        is_hidden = "hidden" in values or bool(HIDING_STYLE.search(values.get("style", "")))
         is_furniture = is_furniture or is_hidden or values.get("role") == "search"
         is_suspect = is_suspect or _is_named_as_furniture(parent, name, values)
         is_main = is_main or values.get("role") == "main"
-        is_link = name == "a" and "href" in values
+        is_permalink = parent.block_name in HEADINGS and _leads_to_anchor(values.get("href", ""))
+        is_link = name == "a" and "href" in values and not is_permalink
     is_furniture = is_furniture or parent.is_furniture or is_suspect and not is_wrapper
     return _Element(
         name,
@@ -196,9 +215,15 @@ def _child(
     )
 
 
+def _leads_to_anchor(address: str) -> bool:
+    return address.startswith("#") and address != "#"
+
+
 def _is_named_as_furniture(parent: _Element, name: str, values: dict[str, str]) -> bool:
     """Classes within code only colour it, and the id of a heading only repeats its words."""
     if parent.block_name == "pre" or parent.name == "code":
         return False
-    keys = ("class", "role") if name in HEADINGS else ("class", "id", "role")
+    if name not in INLINE and FURNITURE_NAME.fullmatch(values.get("aria-label", "")):
+        return True
+    keys = ("class", "role") if name in HEADINGS else ("class", "id", "role", "itemprop")
     return bool(FURNITURE_NAME.search(" ".join(values.get(key, "") for key in keys)))

@@ -8,19 +8,20 @@ rules use that too.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Set
+from collections.abc import Iterable, Iterator, Set
 from dataclasses import dataclass
 from enum import Enum
 from functools import partial
-from itertools import accumulate, compress
+from itertools import accumulate, compress, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rowkeeper.llm.batches import derive, with_fields
-from rowkeeper.llm.html_blocks import Block, split_blocks
+from rowkeeper.llm.html_blocks import HEADINGS, Block, split_blocks
 
 # Frequent function words of English, German, French and Spanish, one language per line.
 STOP_WORDS = frozenset(
@@ -32,6 +33,17 @@ STOP_WORDS = frozenset(
     al como con del el las lo los no para pero por su una y
     """.split()
 )
+# Whole blocks, in the same languages, that label an advert, head reader comments or open one.
+ADVERT_LABEL = re.compile(
+    r"\W*(?:advertisement|sponsored(?: content| links?)?|anzeige|werbung|publicité|publicidad)\W*",
+    re.IGNORECASE,
+)
+DISCUSSION_HEADING = re.compile(
+    r"(?:\d+ |(?:reader|user)s?'? )?(?:comments|kommentare|commentaires|comentarios)(?: \(\d+\))?:?"
+    r"|(?:1|one) comment|\d+ (?:replies|responses)|(?:leave|add|post) a (?:comment|reply)",
+    re.IGNORECASE,
+)
+BYLINE = re.compile(r"\S+(?: \S+)? (?:says|wrote|sagt|schrieb|dit|a écrit|dice|escribió) ?:")
 
 
 class Label(Enum):
@@ -67,9 +79,13 @@ def with_main_text(pages: DataFrame, rules: Rules = Rules()) -> DataFrame:
 def main_text(html: str, rules: Rules = Rules()) -> str:
     """The good blocks in page order, one per line. Broken or cut-off markup is tolerated."""
     blocks, is_article = _scope(split_blocks(html), rules)
+    blocks = list(_without_inserts(blocks[: _discussion_start(blocks, rules)], rules))
     labels = [_judge_alone(block, is_article, rules) for block in blocks]
-    verdicts = _judge_by_neighbours(blocks, labels, is_article)
-    return "\n".join(block.text for block in compress(blocks, verdicts))
+    kept = list(compress(range(len(blocks)), _judge_by_neighbours(blocks, labels, is_article)))
+    # A last heading, such as "Read more", goes with the boilerplate that it heads.
+    while len(kept) > 1 and kept[-1] + 1 < len(blocks) and blocks[kept[-1]].element in HEADINGS:
+        kept.pop()
+    return "\n".join(blocks[place].text for place in kept)
 
 
 def _scope(blocks: list[Block], rules: Rules) -> tuple[list[Block], bool]:
@@ -111,9 +127,49 @@ def _around(blocks: list[Block], sizes: list[float], place: int, enough: float)
     return slice(start, end)
 
 
+def _discussion_start(blocks: list[Block], rules: Rules) -> int:
+    """The place of a heading such as "3 Comments" that ends the article, or the number of blocks.
+
+    It has to follow some prose. If another heading of its rank or above comes later, it only names
+    one section among others.
+    """
+    start, ranks_below = len(blocks), set()
+    prose = (place for place, block in enumerate(blocks) if _may_be_prose(block, rules))
+    for place in range(len(blocks) - 1, next(prose, len(blocks)), -1):
+        rank = blocks[place].element
+        if rank not in HEADINGS:
+            continue
+        if not DISCUSSION_HEADING.fullmatch(blocks[place].text):
+            ranks_below.add(rank)
+        elif all(rank < other for other in ranks_below):
+            start = place
+    return start
+
+
+def _without_inserts(blocks: list[Block], rules: Rules) -> Iterator[Block]:
+    """Skip labels of adverts and, below some prose, elements that open like "Ann wrote:"."""
+    shared = [*(block.shared_depth for block in blocks), 0]
+    comment_depth, follows_prose = math.inf, False
+    for block, (above, below) in zip(blocks, pairwise(shared)):
+        if above >= comment_depth:
+            continue
+        comment_depth, is_short = math.inf, len(block.text) < rules.short_length
+        if is_short and follows_prose and below > above and BYLINE.fullmatch(block.text):
+            comment_depth = below
+        elif not is_short or block.element in HEADINGS or not ADVERT_LABEL.fullmatch(block.text):
+            follows_prose = follows_prose or _may_be_prose(block, rules)
+            yield block
+
+
+def _may_be_prose(block: Block, rules: Rules) -> bool:
+    return len(block.text) >= rules.short_length and block.element not in HEADINGS
+
+
 def _judge_alone(block: Block, is_article: bool, rules: Rules) -> Label:
     if block.link_density > rules.max_link_density and block.element != "h1":
         return Label.BAD
+    if not is_article and block.text.startswith("©"):
+        return Label.BAD
     if len(block.text) < rules.short_length:
         return Label.UNSURE
     words = block.text.lower().replace(",", " ").replace(".", " ").split()
@@ -142,7 +198,7 @@ def _judge_by_neighbours(blocks: list[Block], labels: list[Label], is_article: b
         if len(good) != 1 or is_article:
             verdicts.append(bool(good))
             continue
-        is_heading = re.fullmatch("h[1-6]", block.element) is not None and good[0] > place
+        is_heading = block.element in HEADINGS and good[0] > place
         is_next_to = labels[place] is Label.LIKELY and abs(good[0] - place) == 1
         is_alike = block.element == blocks[good[0]].element
         verdicts.append(

@@ -86,6 +86,52 @@ CASES = {
     ),
     "absurd references": (f"<article>&#{'9' * 5000}; &#xD800;", ["\ufffd \ufffd"]),
     "only menus": (LINKS, []),
+    "comments that only their heading shows": (
+        f"<article><h1>Title</h1><p>{LONG}<h3>2 Comments</h3><h4>Ann</h4><p>{LONG}!<h4>Bo</h4>"
+        f"<p>{LONG}?<h3>Leave a reply</h3>",
+        ["Title", LONG],
+    ),
+    "a section about comments": (
+        f"<article><p>{LONG}</p><h2>Comments</h2><p>{LONG}!</p><h2>Strings</h2><p>{LONG}?",
+        [LONG, "Comments", f"{LONG}!", "Strings", f"{LONG}?"],
+    ),
+    "a count of comments above the text": (
+        f"<article><h1>Title</h1><h4>2 Comments</h4><p>{LONG}",
+        ["Title", "2 Comments", LONG],
+    ),
+    "comments that only their bylines show": (
+        f"<div><h1>Title</h1><p>{LONG}</div>" + f"<div><b>Ann wrote:</b><p>{LONG}!</div>" * 8,
+        ["Title", LONG],
+    ),
+    "a quotation is no comment": (
+        f"<article><p>{LONG}<p>Ann wrote:</p><blockquote><p>{LONG}!</blockquote>",
+        [LONG, "Ann wrote:", f"{LONG}!"],
+    ),
+    "more names of furniture": (
+        f'<article><p>{LONG}</p><div class="adslot">Buy</div><div aria-label="Advertisement">Buy'
+        '</div><ol class="commentlist"><li>First!</ol><div itemprop="comment">Second!</div>',
+        [LONG],
+    ),
+    "labels of adverts": (
+        f"<article><h1>Advertisement</h1><p>{LONG}<p>- ADVERTISEMENT -<p>Short.<p>Anzeige",
+        ["Advertisement", LONG, "Short."],
+    ),
+    "hidden by style": (
+        '<article><p style="backface-visibility:hidden">Kept<p style="DISPLAY: None">Gone'
+        '<p style="visibility:hidden">Gone',
+        ["Kept"],
+    ),
+    "a copyright line below the text": (f"<p>{LONG}<p>&copy; 2020 The Mill", [LONG]),
+    "a heading above nothing but links": (f"<article><p>{LONG}</p><h3>More</h3>{LINKS}", [LONG]),
+    "a heading that links to itself": (
+        f'<article><p>{LONG}</p><h2><a href="#two">Part two</a></h2><p>{LONG}',
+        [LONG, "Part two", LONG],
+    ),
+    "a section named after its heading": (
+        f'<article><section id="social-history"><h2>Social history</h2><p>{LONG}</section>'
+        f'<section id="newsletter"><h2>Newsletter</h2><p>{LONG}!</section>',
+        ["Social history", LONG],
+    ),
 }
 
 
