@@ -16,13 +16,15 @@ from itertools import groupby
 from typing import NamedTuple
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowkeeper.errors import VerificationFailed
-from rowkeeper.llm.batches import map_batches, text_or_empty
-from rowkeeper.llm.joins import COUNTED, look_up, shuffle_partitions
+from rowkeeper.llm.batches import even_ranges, map_batches, text_or_empty
+from rowkeeper.llm.joins import COUNTED, look_up, shuffle_partitions, store
 from rowkeeper.llm.storage import TaskFile, open_file
 from rowkeeper.runtime import Scratch
 from rowkeeper.sources.filesystem import FileSystem
@@ -59,6 +61,7 @@ RECORDS = pa.schema(
         "payload": pa.binary(),
     }
 )
+PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.binary()})
 RECORDS_PER_FILE = 100_000
 
 
@@ -117,8 +120,8 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 def read_records(selected: DataFrame, folder: str) -> DataFrame:
     """The record for each of the `selected` index rows, as parsed from the archive's bytes.
 
-    A revisit has `refers_to` and a null `payload`; its `digest` selects the response from the
-    index. URLs come back percent-encoded. A damaged record fails the read.
+    A revisit has `refers_to` and a null `payload`, which `read_pages` would fill in. URLs come back
+    percent-encoded. A damaged record fails the read.
     """
     folder = FileSystem(selected.sparkSession, folder).qualified(folder)
     ranges = (
@@ -129,6 +132,42 @@ def read_records(selected: DataFrame, folder: str) -> DataFrame:
     return map_batches(ranges, partial(_read_ranges, folder), RECORDS)
 
 
+def read_pages(selected: DataFrame, folder: str) -> DataFrame:
+    """`page_id`, `url` and `html` for each of the `selected` index rows, as they were archived.
+
+    A revisit gets the payload of its response, which need not be selected. Only byte ranges are
+    shuffled, and the revisits of one response are spread over all tasks. A null html comes back
+    empty, repeated rows come back repeated, and other columns are ignored.
+    """
+    spark = selected.sparkSession
+    folder = FileSystem(spark, folder).qualified(folder)
+    extent = F.struct("file", "offset", "length")
+    wanted = selected.select(
+        "page_id",
+        "url",
+        extent.alias("own"),
+        F.expr("if(record_type = 'revisit', digest, NULL) AS digest"),
+    )
+    responses = (
+        read_index(spark, folder)
+        .where("record_type = 'response'")
+        .groupBy("digest")
+        .agg(F.min(extent).alias("response"))
+        .join(wanted.select("digest").distinct(), "digest", "left_semi")
+    )
+    spread = F.expr(f"if(digest IS NULL, offset DIV {STRETCH_BYTES}, page_id)")
+    ranges = (
+        look_up(wanted, store(responses, "responses"), "digest", spread_by="own")
+        .withColumn("extent", F.coalesce("response", "own"))
+        .select("extent.*", "page_id", "url", "digest")
+        .repartition(shuffle_partitions(selected), "file", spread)
+        .drop("digest")
+        .sortWithinPartitions("file", "offset")
+    )
+    pages = map_batches(ranges, partial(_read_pages, folder), PAGES)
+    return pages.withColumn("html", F.col("html").cast("string"))
+
+
 def coalesce_ranges(
     ranges: Iterable[tuple[int, int]], max_gap: int = MAX_GAP_BYTES, max_read: int = MAX_READ_BYTES
 ) -> Iterator[list[tuple[int, int]]]:
@@ -219,3 +258,19 @@ def _read_ranges(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Ite
                 data = file.read_at(sum(group[-1]) - start, start)
                 members = (data[at - start : at - start + length] for at, length in group)
                 yield zip(*map(_parse_record, members))
+
+
+def _read_pages(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """Read each record of a batch once, and hand out its copies a few megabytes at a time."""
+    for batch in batches:
+        extents = batch.select(["file", "offset", "length"])
+        copies = np.array([len(list(run)) for _, run in groupby(_tuples([extents]))])
+        distinct, row = extents.take(np.cumsum(copies) - copies), 0
+        for *_, payloads in _read_ranges(folder, [distinct]):
+            payloads = pa.array(payloads, pa.binary())
+            counts, copies = np.split(copies, [len(payloads)])
+            owners = np.repeat(np.arange(len(payloads)), counts)
+            for part in even_ranges(pc.binary_length(payloads).to_numpy()[owners], MAX_READ_BYTES):
+                pages = batch[row + part.start : row + part.stop]
+                yield [pages["page_id"], pages["url"], payloads.take(owners[part])]
+            row += len(owners)

@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import html
 import re
+from collections import Counter
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -216,3 +217,23 @@ def test_an_empty_table_gives_an_empty_archive_and_no_text(spark, tmp_path):
     table(spark, [], TYPES).write.parquet(f"{tmp_path}/pages.parquet")
     assert queries.archive_round_trip(spark, str(tmp_path)).count() == 0
     assert queries.page_texts(spark, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0])
+def test_pages_come_back_with_the_payloads_of_unselected_responses(
+    spark, tmp_path, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    # The copies of the first payload add up to many times what a task hands out at once.
+    payloads = [prose(20_000, 1), prose(50, 2), None, "<p>é😀", prose(50, 3)]
+    rows = [(n, f"https://example.org/ü/{n}", payloads[n % 5]) for n in range(1500)]
+    rows += [(1500, None, prose(50, 4)), rows[5], (None, None, payloads[1])]
+    warc.write_archive(table(spark, rows, TYPES), str(tmp_path))
+    index = warc.read_index(spark, str(tmp_path)).selectExpr("*", "1 AS own", "1 AS response")
+    pages = warc.read_pages(index.where("page_id >= 2 OR page_id IS NULL"), str(tmp_path))
+    found = pages.selectExpr("page_id", "url", "md5(html)").collect()
+    assert Counter(map(tuple, found)) == Counter(
+        (page_id, url, hashlib.md5((page or "").encode()).hexdigest())
+        for page_id, url, page in rows[2:]
+    )
+    assert warc.read_pages(index.where("false"), str(tmp_path)).isEmpty()
