@@ -3,6 +3,9 @@
 The filters are bit-sliced: a slot holds one bit for each language. ANDing an n-gram's slots thus
 gives, in one step, the mask of all languages that contain it. A text's masks are counted per
 language, each count is corrected for that filter's false positives, and the greatest wins.
+
+A filter holds far fewer of a text's n-grams where the alphabet is large and most of them are rare.
+Whether a text is in a language at all is therefore judged against that language's own documents.
 """
 
 from __future__ import annotations
@@ -31,7 +34,10 @@ TRAINING_DOCUMENTS = 3000
 MIN_SHARE = 4e-6
 # ... unless another uses them this many times as often, as happens with quotes and wrong labels.
 MAX_RATIO = 8
+# A text is in a language if it has this share of the language's usual score ...
 MIN_SCORE = 0.5
+# ... which is the lower quartile, so that neither near copies nor a few wrong labels set it.
+USUAL_QUANTILE = 0.25
 GRAMS_AT_ONCE = 1 << 19
 SLOT_BITS = 19
 # Odd multipliers, one for each hash function of the filters.
@@ -40,14 +46,20 @@ BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).as
 
 GRAM_COUNTS = pa.schema({"language": pa.int32(), "gram": pa.int64(), "count": pa.int64()})
 PREDICTIONS = pa.schema({"lang_pred": pa.string(), "score": pa.float64()})
+OWN_SCORES = pa.schema({"language": pa.int32(), "digest": pa.int64(), "score": pa.float64()})
+VERDICTS = pa.schema({"is_identified": pa.bool_()})
 
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """`slices[n // 8, slot]` holds the bit of the n-th language, highest bit first."""
+    """`slices[n // 8, slot]` holds the bit of the n-th language, highest bit first.
+
+    `usual_scores` has, per language, the score that most of its unseen documents reach.
+    """
 
     languages: tuple[str, ...]
     slices: np.ndarray
+    usual_scores: np.ndarray | float = 1.0
 
     @cached_property
     def false_positive_rates(self) -> np.ndarray:
@@ -58,6 +70,17 @@ class LanguageFilters:
         """Each text's language, and the corrected share of its n-grams that this one contains."""
         if not self.languages:
             return np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        shares, has_letter = self.shares(texts), _has_letter(texts)
+        best = np.array(self.languages, object)[shares.argmax(axis=1)]
+        return np.where(has_letter, best, UNDETERMINED), shares.max(axis=1).clip(0, 1) * has_letter
+
+    def identifies(self, texts: pa.Array, min_score: float) -> np.ndarray:
+        """Whether each text reaches `min_score` times the usual score in some language."""
+        is_reached = self.shares(texts).clip(0, 1) >= min_score * self.usual_scores
+        return is_reached.any(axis=1) & _has_letter(texts)
+
+    def shares(self, texts: pa.Array) -> np.ndarray:
+        """Per text and language: the corrected share of the text's n-grams that it contains."""
         masks = np.zeros((len(self.slices), len(texts) + 1, 256))
         for owners, grams in _grams(texts):
             first, second = _slots(grams)
@@ -66,10 +89,7 @@ class LanguageFilters:
                 counts += np.bincount(cells, minlength=counts.size).reshape(counts.shape)
         hits = np.hstack(masks[:, :-1] @ BITS_OF_BYTE)[:, : len(self.languages)]
         shares = hits / np.maximum(masks[0, :-1].sum(axis=1, keepdims=True), 1)
-        shares = (shares - self.false_positive_rates) / (1 - self.false_positive_rates)
-        has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        best = np.array(self.languages, object)[shares.argmax(axis=1)]
-        return np.where(has_letter, best, UNDETERMINED), shares.max(axis=1).clip(0, 1) * has_letter
+        return (shares - self.false_positive_rates) / (1 - self.false_positive_rates)
 
 
 def train_filters(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageFilters:
@@ -93,15 +113,20 @@ def train_filters(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> L
         totals = {str(n): f"sum(if(language = {n}, count, 0))" for n in range(len(names))}
         counts = scratch.save(counts.agg(F.sum("count").alias("count")), totals)
         totals = [counts.metrics[name] or 0 for name in totals]
-        share = F.col("count") / literal_array(totals, "bigint")[F.col("language")]
+        in_language = literal_array(totals, "bigint")[F.col("language")]
+        share = F.col("count") / in_language
         contained = (
             counts.rows.where(share >= MIN_SHARE)
             .withColumn("greatest", F.max(share).over(Window.partitionBy("gram")))
             .where(share * MAX_RATIO >= F.col("greatest"))
-            .select("language", "gram")
         )
+        # Leaving one occurrence out of each count scores a document as if it had been held out.
+        held_out = contained.where((F.col("count") - 1) / in_language >= MIN_SHARE)
         learned = [number for number, total in enumerate(totals) if total]
-        return LanguageFilters(tuple(names[n] for n in learned), _slices(contained, learned))
+        languages = tuple(names[n] for n in learned)
+        trial = LanguageFilters(languages, _slices(held_out, learned))
+        usual_scores = _usual_scores(sample, trial, learned)
+        return LanguageFilters(languages, _slices(contained, learned), usual_scores)
 
 
 def with_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -117,13 +142,19 @@ def with_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 def drop_unidentified(
     docs: DataFrame, filters: LanguageFilters, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows whose text scores `min_score` in some language, with their columns as they are.
+    """The rows whose text has `min_score` times the usual score of some language, in that language.
 
-    If no language was learned there is nothing to judge by, and only texts without a letter go.
+    Their columns stay as they are, and texts without a letter always go. If no language was learned
+    there is nothing to judge by, and all others stay.
     """
     if not filters.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(derive(docs, "text", filters.predict, PREDICTIONS)["score"] >= min_score)
+    verdicts = derive(docs, "text", lambda texts: [filters.identifies(texts, min_score)], VERDICTS)
+    return docs.where(verdicts["is_identified"])
+
+
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
 
 
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -166,6 +197,24 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
                     yield [pa.repeat(language, len(counts)), distinct, counts]
 
 
+def _usual_scores(sample: DataFrame, filters: LanguageFilters, learned: list[int]) -> np.ndarray:
+    """Per language, a quantile of the positive scores of its distinct texts, or 1 without any."""
+
+    def own_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            for part in text_ranges(batch["text"]):
+                texts, languages = batch["text"][part], batch["language"][part]
+                own = np.searchsorted(learned, languages.to_numpy())
+                scores = filters.shares(texts)[np.arange(len(texts)), own] * _has_letter(texts)
+                yield [languages, batch["digest"][part], scores]
+
+    sample = sample.where(F.col("language").isin(learned)).withColumn("digest", F.xxhash64("text"))
+    scores = map_batches(sample, own_scores, OWN_SCORES).where("score > 0")
+    distinct = scores.dropDuplicates(["language", "digest"])
+    usual = dict(distinct.groupBy("language").agg(F.percentile("score", USUAL_QUANTILE)).collect())
+    return np.array([usual.get(number, 1.0) for number in learned])
+
+
 def _slices(contained: DataFrame, learned: list[int]) -> np.ndarray:
     """Set the bits on the executors. At most one row per slot and 64 languages is gathered."""
 
@@ -176,6 +225,7 @@ def _slices(contained: DataFrame, learned: list[int]) -> np.ndarray:
                 yield [slots, word, np.int64(1) << 63 - bit]
 
     schema = pa.schema(dict.fromkeys(["slot", "word", "bits"], pa.int64()))
+    contained = contained.select("language", "gram")
     cells = map_batches(contained, bits, schema).groupBy("slot", "word").agg(F.bit_or("bits"))
     slots, words, values = (column.to_numpy() for column in cells.toArrow().columns)
     table = np.zeros((1 << SLOT_BITS, len(learned) // 64 + 1), ">i8")

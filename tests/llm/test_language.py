@@ -16,6 +16,13 @@ def labelled(spark, rows):
     return table(spark, [(number, *row) for number, row in enumerate(rows)], types)
 
 
+def ideographic_texts(count):
+    # Made up for the test: 3,500 ideographs drawn by Zipf's law, with nothing between words.
+    weights = 1 / np.arange(1, 3501)
+    drawn = np.random.default_rng(0).choice(3500, (count, 700), p=weights / weights.sum())
+    return ["".join(map(chr, 0x4E00 + row)) for row in drawn]
+
+
 def test_held_out_documents_get_their_language(spark):
     truth = {row["doc_id"]: row["lang"] for row in sample("documents")}
     found = queries.language_predictions(spark, sample_dir("sf0.01")).collect()
@@ -26,6 +33,19 @@ def test_held_out_documents_get_their_language(spark):
     assert all(language.MIN_SCORE <= row.score <= 1 for row in found)
 
 
+@pytest.mark.parametrize("count, copies", [(50, 0), (400, 0), (400, 1500)])
+def test_documents_in_a_large_alphabet_all_stay(spark, count, copies):
+    texts = ideographic_texts(count + 20)
+    clean = [("zh", text) for text in texts[:count] + texts[:1] * copies]
+    clean += [(None, text) for text in texts[count:]]
+    clean += [("en", f"the river runs past the old mill {number}") for number in range(20)]
+    # Made-up junk, and texts in scripts that no label teaches.
+    unknown = ["tnh rsl dpv mlt hrs uoa", "это совсем другой язык", "다른 언어로 쓴 글", "12", None]
+    docs = labelled(spark, [*clean, *((None, text) for text in unknown)])
+    kept = language.drop_unidentified(docs, language.train_filters(docs))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(len(clean)))
+
+
 def test_more_languages_than_a_machine_word_has_bits(spark):
     # Made-up languages, each with three letters of its own.
     texts = {f"l{n:02}": "".join(chr(0x4E00 + 3 * n + k) for k in (0, 1, 2, 1)) for n in range(70)}
