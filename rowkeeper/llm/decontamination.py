@@ -72,9 +72,10 @@ def with_contamination(
     """Add what each `text` shares with `benchmark`, which has `item_id` and `text`.
 
     A document leaks an item if 16 consecutive words of both differ in at most four places. A
-    shorter item must occur whole, with fewer substitutions. Words are runs of letters and digits in
-    either case, and single ideographs. The new columns, which replace their namesakes, are
-    `contaminated`, `n_items`, `leaked_words`, and `leaks`: the item and code-point span of each
+    shorter item is compared whole, with fewer substitutions. Places beyond either end of a document
+    count as substitutions, so a passage is found wherever it stands. Words are runs of letters and
+    digits in either case, and single ideographs. The new columns, which replace their namesakes,
+    are `contaminated`, `n_items`, `leaked_words`, and `leaks`: the item and code-point span of each
     leaked passage.
 
     Null and empty texts match nothing, nor do items of under five words, which any text may hold by
@@ -185,11 +186,12 @@ class SeedBlock:
         around = np.arange(1 - WINDOW_WORDS, WINDOW_WORDS)
         here, there = in_text[:, None] + around, in_item[:, None] + around
         is_equal = words.hashes.take(here, mode="clip") == self._hashes.take(there, mode="clip")
+        is_equal &= (here >= words.bounds[text - 1]) & (here < words.bounds[text])
         width = np.minimum(self._bounds[item] - self._bounds[item - 1], WINDOW_WORDS)
+        # A window may overhang the text. One that overhangs the item has no more matches than the
+        # nearest one inside it.
         opens_window = (
-            (here >= words.bounds[text - 1])
-            & (here + width <= words.bounds[text])
-            & (there >= self._bounds[item - 1])
+            (there >= self._bounds[item - 1])
             & (there + width <= self._bounds[item])
             & (_window_sums(is_equal, width) >= width - allowed_substitutions(width))
         )

@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
 
 import pyarrow as pa
 
@@ -21,6 +21,7 @@ def benchmark(spark, rows):
 def leaked_places(text, item):
     text, item = (re.findall(r"\w+", (value or "").lower()) for value in (text, item))
     width, places = min(len(item), WINDOW_WORDS), set()
+    text = [*[None] * WINDOW_WORDS, *text, *[None] * WINDOW_WORDS]
     for here in range(len(text) - width + 1) if width >= SEED_WORDS else ():
         for there in range(len(item) - width + 1):
             equal = [here + n for n in range(width) if text[here + n] == item[there + n]]
@@ -58,6 +59,28 @@ def test_edited_passages_match_brute_force_across_index_blocks(spark):
     assert 40 < sum(any(leaks) for _, leaks in expected) < 120
 
 
+def test_twelve_words_of_an_item_are_found_wherever_they_stand(spark):
+    item, other = words(30, 1), prose(20, 2)
+    texts, expected = [], []
+    for count in range(11, 16):
+        for start in (0, 7, len(item) - count):
+            passage = " ".join(item[start : start + count])
+            for before, after in product(("", f"{other} "), ("", f" {other}")):
+                texts.append(before + passage + after)
+                expected.append([(7, len(before), len(before + passage))] if count >= 12 else [])
+    docs, tests = documents(spark, enumerate(texts)), benchmark(spark, [(7, " ".join(item))])
+    found = decontamination.with_contamination(docs, tests)
+    assert values(found, "doc_id", "leaks") == list(enumerate(expected))
+    assert decontamination.drop_contaminated(docs, tests).count() == expected.count([])
+
+
+def test_a_passage_does_not_run_on_into_the_next_document(spark):
+    item = words(16, 1)
+    docs = documents(spark, enumerate([" ".join(item[:8]), " ".join(item[8:])] * 20))
+    found = decontamination.with_contamination(docs, benchmark(spark, [(7, " ".join(item))]))
+    assert found.where("contaminated").count() == 0
+
+
 def test_spans_point_into_the_original_text_however_long(spark):
     item = "¿Cuál es la capital de España, y por qué?"
     passage = "CUÁL es — la capital\nde ESPAÑA y por qué"
