@@ -60,7 +60,7 @@ def _decontaminate(spark: SparkSession, args: Namespace) -> None:
 def _redact(spark: SparkSession, args: Namespace) -> None:
     """Blank out the secrets in every document."""
     docs = spark.read.parquet(args.documents)
-    credentials.redact_secrets(docs, args.reach).write.parquet(args.output)
+    credentials.redact_secrets(docs).write.parquet(args.output)
 
 
 def _tokenize(spark: SparkSession, args: Namespace) -> None:
@@ -120,7 +120,7 @@ def _parser() -> ArgumentParser:
     command(_dedup, "documents", shingle_words=3, max_distance=2)
     command(_group_vectors, "embeddings", min_cosine=0.9, min_recall=0.98)
     command(_decontaminate, "documents benchmark")
-    command(_redact, "documents", reach=credentials.REACH)
+    command(_redact, "documents")
     command(_tokenize, "documents", vocabulary)
     command(_pack, "documents", vocabulary, capacity=1024)
     command(_format_chats, "conversations", loss_role="assistant")

@@ -1,7 +1,7 @@
 """Secrets in text, including the parts of a credential that look harmless on their own.
 
 *Strong* parts are reported wherever they stand. A user name, an address or a random-looking word is
-a *weak* candidate: it is reported only if a complementary part lies within reach in the same scope.
+a *weak* candidate: it is reported only if a complementary part lies anywhere in the same scope.
 A secret complements an identifier or an endpoint, and either of those complements a secret. Scopes
 never cross documents, so the interval join between parts runs inside the scan, without a shuffle.
 """
@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from rowkeeper.llm.batches import derive, with_fields
 
-REACH = 200
 REDACTION = "[REDACTED]"
 SCAN_BYTES = 16 << 20
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
@@ -97,26 +96,26 @@ PART = pa.struct(
 )
 
 
-def with_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
+def with_secrets(docs: DataFrame) -> DataFrame:
     """Add `secrets`: what `find_secrets` reports for each whole `text`.
 
     A null or empty text has none. Every row is kept, repeated or not, with its other columns; one
     that is named `secrets` is replaced.
     """
-    scan = partial(_scan, partial(find_secrets, reach=reach), ())
+    scan = partial(_scan, find_secrets, ())
     found = derive(docs, "text", scan, pa.schema({"secrets": pa.list_(PART)}), SCAN_BYTES)
     return with_fields(docs, found)
 
 
-def redact_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
+def redact_secrets(docs: DataFrame) -> DataFrame:
     """Replace every reported span of `text` by a marker. Other texts and nulls are unchanged."""
-    scan = partial(_scan, partial(_redacted, reach=reach), None)
+    scan = partial(_scan, _redacted, None)
     changed = derive(docs, "text", scan, pa.schema({"text": pa.string()}), SCAN_BYTES)
     return docs.withColumn("text", F.coalesce(changed["text"], "text"))
 
 
-def find_secrets(text: str, reach: int = REACH) -> list[Part]:
-    """All strong parts, and the weak ones with a complement at most `reach` code points away.
+def find_secrets(text: str) -> list[Part]:
+    """All strong parts, and the weak ones with a complement in their scope, however far away.
 
     Spans are in code points with an exclusive end, ordered by start and then by rule. That of an
     assignment is its value. `linked` tells whether a part has a complement.
@@ -127,19 +126,16 @@ def find_secrets(text: str, reach: int = REACH) -> list[Part]:
     paths = [Part("path", ENDPOINT, *match.span(1)) for match in URL_PATH.finditer(text)]
     for rule in WEAK_RULES:
         if candidates := list(_matches(rule, text)):
-            is_taken = _near_any(parts + paths, reach=-1)
+            is_taken = _overlaps_any(parts + paths)
             parts += [part for part in candidates if not is_taken(part)]
     parts.sort(key=lambda part: part.start)
     breaks = [match.start() for match in SCOPE_BREAK.finditer(text)] if parts else []
     found, always = [], set(strong)
     for _, group in groupby(parts, lambda part: bisect_right(breaks, part.start)):
         scope = list(group)
-        has_secret = _near_any([part for part in scope if part.role == SECRET], reach)
-        has_context = _near_any([part for part in scope if part.role != SECRET], reach)
-        for part in scope:
-            linked = has_context(part) if part.role == SECRET else has_secret(part)
-            if linked or part in always:
-                found.append(part._replace(linked=linked))
+        roles = {part.role for part in scope}
+        linked = SECRET in roles and len(roles) > 1
+        found += [part._replace(linked=linked) for part in scope if linked or part in always]
     return found
 
 
@@ -149,17 +145,17 @@ def _matches(rule: Rule, text: str) -> Iterator[Part]:
             yield Part(rule.kind, rule.role, *match.span(1))
 
 
-def _near_any(others: list[Part], reach: int) -> Callable[[Part], bool]:
-    """An interval semi-join by binary search. A reach of -1 asks for an overlap."""
+def _overlaps_any(others: list[Part]) -> Callable[[Part], bool]:
+    """An interval semi-join by binary search."""
     others = sorted(others, key=lambda part: part.start)
     starts = [part.start for part in others]
     furthest_ends = list(accumulate((part.end for part in others), max, initial=-math.inf))
-    return lambda part: furthest_ends[bisect_right(starts, part.end + reach)] >= part.start - reach
+    return lambda part: furthest_ends[bisect_right(starts, part.end - 1)] > part.start
 
 
-def _redacted(text: str, reach: int) -> str | None:
+def _redacted(text: str) -> str | None:
     pieces, end = [], 0
-    for part in find_secrets(text, reach):
+    for part in find_secrets(text):
         if part.start >= end:
             pieces += text[end : part.start], REDACTION
         end = max(end, part.end)

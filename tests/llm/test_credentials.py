@@ -56,7 +56,7 @@ def base_spans(text):
         (f"{ACCESS}\n\n{OPAQUE}", [("access", ACCESS)]),
         (f"{ACCESS}\n[other]\n{OPAQUE}", [("access", ACCESS)]),
         (f"{ACCESS}{' ' * 200}{OPAQUE}", [("access", ACCESS), ("opaque", OPAQUE)]),
-        (f"{ACCESS}{' ' * 201}{OPAQUE}", [("access", ACCESS)]),
+        (f"{ACCESS}{' ' * 201}{OPAQUE}", [("access", ACCESS), ("opaque", OPAQUE)]),
         (
             "Server=db.example.com;Uid=ada;Pwd=hunter2;",
             [("endpoint", "db.example.com"), ("login", "ada"), ("password", "hunter2")],
@@ -73,6 +73,21 @@ def test_weak_parts_need_a_complement_in_their_scope(text, expected):
     assert [(part.kind, text[part.start : part.end]) for part in found] == expected
 
 
+def test_parts_at_both_ends_of_a_long_section_are_redacted(spark):
+    # Made-up configuration files.
+    settings = "retries = 3\n" * 500
+    pairs = [
+        ("aws_access_key_id", ACCESS, "aws_secret_access_key", OPAQUE),
+        ("user", "ada", "pwd", "hunter2"),
+        ("pwd", "hunter2", "host", "db.example.com"),
+    ]
+    texts = [f"{first}={one}\n{settings}{last}={other}" for first, one, last, other in pairs]
+    blanked = [f"{first}=[REDACTED]\n{settings}{last}=[REDACTED]" for first, _, last, _ in pairs]
+    apart = f"user=ada\n{settings}[other]\npwd=hunter2"
+    found = credentials.redact_secrets(documents(spark, enumerate([*texts, apart])))
+    assert values(found) == list(enumerate([*blanked, apart]))
+
+
 def test_the_quick_filter_passes_every_text_with_a_finding():
     texts = jumbled_texts(20_000)
     (found,) = credentials._scan(credentials.find_secrets, [], pa.array(texts))
