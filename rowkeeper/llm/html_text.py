@@ -2,8 +2,8 @@
 
 The first pass judges each block alone, by its length, its share of stop words and its share of link
 text (after Pomikálek, 2011). The second gives blocks that were too short or too plain to judge the
-label of their nearest decided neighbours. Where a page marks up its article or its furniture, the
-rules use that too.
+label of their nearest decided neighbours. A page's mark on its article is a prior: it takes stronger
+evidence to reject a block inside it, or to accept one outside.
 """
 
 from __future__ import annotations
@@ -15,13 +15,13 @@ from collections.abc import Iterable, Iterator, Set
 from dataclasses import dataclass
 from enum import Enum
 from functools import partial
-from itertools import accumulate, compress, pairwise
+from itertools import accumulate, compress, groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rowkeeper.llm.batches import derive, with_fields
-from rowkeeper.llm.html_blocks import HEADINGS, Block, split_blocks
+from rowkeeper.llm.html_blocks import HEADINGS, WORD, Block, split_blocks
 
 # Frequent function words of English, German, French and Spanish, one language per line.
 STOP_WORDS = frozenset(
@@ -44,6 +44,8 @@ DISCUSSION_HEADING = re.compile(
     re.IGNORECASE,
 )
 BYLINE = re.compile(r"\S+(?: \S+)? (?:says|wrote|sagt|schrieb|dit|a écrit|dice|escribió) ?:")
+# Headings, code, table cells and quotations can lack the stop words of the prose around them.
+NOT_PROSE = HEADINGS | {"pre", "td", "th", "blockquote"}
 
 
 class Label(Enum):
@@ -61,6 +63,7 @@ class Rules:
     long_length: int = 200
     low_stop_density: float = 0.08
     high_stop_density: float = 0.15
+    keyword_list_words: int = 40
     max_link_density: float = 0.5
     article_share: float = 0.25
     stop_words: Set[str] = STOP_WORDS
@@ -82,6 +85,10 @@ def main_text(html: str, rules: Rules = Rules()) -> str:
     blocks = list(_without_inserts(blocks[: _discussion_start(blocks, rules)], rules))
     labels = [_judge_alone(block, is_article, rules) for block in blocks]
     kept = list(compress(range(len(blocks)), _judge_by_neighbours(blocks, labels, is_article)))
+    # An article that is mostly plain is itself a list, or in a language with other stop words.
+    plain = {place for place in kept if labels[place] is Label.UNSURE}
+    if sum(len(blocks[n].text) * (-1 if n in plain else 1) for n in kept) > 0:
+        kept = [n for n in kept if n not in plain or not _is_keyword_list(blocks[n], rules)]
     # A last heading, such as "Read more", goes with the boilerplate that it heads.
     while len(kept) > 1 and kept[-1] + 1 < len(blocks) and blocks[kept[-1]].element in HEADINGS:
         kept.pop()
@@ -105,7 +112,7 @@ def _scope(blocks: list[Block], rules: Rules) -> tuple[list[Block], bool]:
     in_titled, in_marked = (sum(map(weights.get, articles)) for articles in (titled, marked))
     if titled or marked and in_marked >= enough:
         chosen = titled if titled and in_titled >= rules.article_share * in_marked else marked
-        return [block for block in blocks if block.article in chosen], True
+        return _with_prose_outside(blocks, chosen, sum(map(weights.get, chosen)), rules), True
     is_links = [*(block.link_density > rules.max_link_density for block in blocks), True]
     # A headline right above a menu is the name of the site.
     headlines = [place for place in headlines if not is_links[place + 1]]
@@ -115,6 +122,30 @@ def _scope(blocks: list[Block], rules: Rules) -> tuple[list[Block], bool]:
     return blocks[inside], len(blocks[inside]) < len(blocks) and not any(is_links[inside])
 
 
+def _with_prose_outside(
+    blocks: list[Block], articles: Set[int], weight: float, rules: Rules
+) -> list[Block]:
+    """The blocks of `articles`, and the good ones around them if those have more than `weight`.
+
+    Blocks outside are judged as on a page without marks. Each other article is weighed alone, so
+    that many teasers or replies do not add up, and reader comments weigh nothing.
+    """
+    body = set(_without_inserts(blocks[: _discussion_start(blocks, rules)], rules))
+    blocks = [block for block in blocks if block.article in articles or block in body]
+    is_kept, weights = [], Counter()
+    for is_inside, group in groupby(blocks, lambda block: block.article in articles):
+        run = list(group)
+        if is_inside:
+            is_kept += [True] * len(run)
+            continue
+        labels = [_judge_alone(block, False, rules) for block in run]
+        is_kept += _judge_by_neighbours(run, labels, False)
+        for block, label in zip(run, labels):
+            weights[block.article] += len(block.text) * (label is Label.GOOD)
+    accepted = articles | {article for article, size in weights.items() if size > weight}
+    return [block for block in compress(blocks, is_kept) if block.article in accepted]
+
+
 def _around(blocks: list[Block], sizes: list[float], place: int, enough: float) -> slice:
     """The smallest element around one block in which the other blocks have `enough` text."""
     shared = [*(block.shared_depth for block in blocks), 0]
@@ -182,6 +213,14 @@ def _judge_alone(block: Block, is_article: bool, rules: Rules) -> Label:
     return Label.BAD if is_long and not is_article else Label.UNSURE
 
 
+def _is_keyword_list(block: Block, rules: Rules) -> bool:
+    """Whether a block has too many words for prose to lack stop words by chance."""
+    if len(block.text) < rules.long_length or block.element in NOT_PROSE:
+        return False
+    words = WORD.findall(block.text.lower())
+    return len(words) >= rules.keyword_list_words and rules.stop_words.isdisjoint(words)
+
+
 def _judge_by_neighbours(blocks: list[Block], labels: list[Label], is_article: bool) -> list[bool]:
     """Whether each block is good. The edge of an article counts as good, that of a page as bad.
 

@@ -30,6 +30,32 @@ CASES = {
         [LONG],
     ),
     "no stop words": (f"<div><p>{LONG}</div><p>{'cheap pills casino bonus ' * 12}", [LONG]),
+    "a keyword list in the article": (
+        f"<article><h1>Title</h1><p>{LONG}<div>{'cheap pills casino bonus ' * 12}</div>"
+        f"<p>{LONG}!<p>End",
+        ["Title", LONG, f"{LONG}!", "End"],
+    ),
+    "an article that is mostly a list": (
+        f"<article><p>{LONG}<p>{'oak, ash, elm, yew;' * 30}",
+        [LONG, "oak, ash, elm, yew;" * 30],
+    ),
+    "code needs no stop words": (
+        f"<article><p>{LONG}</p><pre>{'total += price;' * 30}",
+        [LONG, "total += price;" * 30],
+    ),
+    "an article in a language with other stop words": (
+        f"<article><p>{'Река поднялась ночью.' * 20}",
+        ["Река поднялась ночью." * 20],
+    ),
+    "the body lies outside the article": (
+        f"{LINKS}<article><h1>Title</h1><p>Lead.</article><div><p>{LONG}<p>Short.<p>{LONG}!</div>"
+        f"{LINKS}<p>{'cheap pills casino bonus ' * 12}",
+        ["Title", "Lead.", LONG, "Short.", f"{LONG}!"],
+    ),
+    "comments do not outweigh the article": (
+        f"<article><h1>Title</h1><p>{LONG}</article><h3>3 Comments</h3>" + f"<p>{LONG}!" * 3,
+        ["Title", LONG],
+    ),
     "named comments": (f'<p>{LONG}</p><div id="userComments"><article>{LONG}!</div>', [LONG]),
     "prose outside the article": (
         f"<p>{LONG}!</p><article><header><h1>Title</h1></header>{LONG}</article>",
