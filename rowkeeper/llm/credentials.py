@@ -46,6 +46,7 @@ class Part(NamedTuple):
     start: int
     end: int
     linked: bool = False
+    prefix_length: int = 0
 
 
 def _looks_random(value: str) -> bool:
@@ -92,6 +93,7 @@ PART = pa.struct(
         "start": pa.int64(),
         "end": pa.int64(),
         "linked": pa.bool_(),
+        "prefix_length": pa.int64(),
     }
 )
 
@@ -118,7 +120,8 @@ def find_secrets(text: str) -> list[Part]:
     """All strong parts, and the weak ones with a complement in their scope, however far away.
 
     Spans are in code points with an exclusive end, ordered by start and then by rule. That of an
-    assignment is its value. `linked` tells whether a part has a complement.
+    assignment is its value. The whole match, with the name, begins `prefix_length` code points
+    earlier. `linked` tells whether a part has a complement.
     """
     strong = [part for rule in STRONG_RULES for part in _matches(rule, text)]
     parts = list(strong)
@@ -142,7 +145,8 @@ def find_secrets(text: str) -> list[Part]:
 def _matches(rule: Rule, text: str) -> Iterator[Part]:
     for match in re.finditer(rule.pattern, text, re.ASCII):
         if len(match[1]) >= rule.min_length and rule.accepts(match[1]):
-            yield Part(rule.kind, rule.role, *match.span(1))
+            start, end = match.span(1)
+            yield Part(rule.kind, rule.role, start, end, prefix_length=start - match.start())
 
 
 def _overlaps_any(others: list[Part]) -> Callable[[Part], bool]:

@@ -37,7 +37,7 @@ def base_spans(text):
         ("hex", "([0-9a-f]+)", 32),
     ]
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, pattern, least in patterns
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[1]) >= least
@@ -106,6 +106,25 @@ def test_the_report_matches_plain_patterns(spark, tmp_path):
         assert set(base) <= set(spans.split(","))
 
 
+def test_an_assignment_is_reported_from_its_name_and_redacted_from_its_value(spark, tmp_path):
+    # Made-up credentials, each with its spans and its redacted text.
+    cases = [
+        ("é😀 PassWord: 12345678", "assign:3:21", "é😀 PassWord: [REDACTED]"),
+        (f'token = "{HEX}"', "assign:0:41,hex:9:41", 'token = "[REDACTED]"'),
+        (f'"my_apikey":"{ACCESS}"', "assign:4:33,access:13:33", '"my_apikey":"[REDACTED]"'),
+        ("user=token:12345678", "assign:5:19,login:5:10", "user=[REDACTED]:[REDACTED]"),
+        ("password=1234567", "", "password=1234567"),
+    ]
+    texts, spans, redacted = zip(*cases)
+    docs = documents(spark, enumerate(texts))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    report = queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for row, listed in zip(report, spans, strict=True):
+        base = listed.partition(",login")[0]
+        assert (row.spans, row.base_sha256) == (listed, hashlib.sha256(base.encode()).hexdigest())
+    assert values(credentials.redact_secrets(docs)) == list(enumerate(redacted))
+
+
 def test_redaction_covers_overlapping_spans_once(spark):
     rows = [(1, f'é token = "{HEX}" end'), (2, None), (3, "ok"), (4, "user=ada token=[REDACTED]")]
     assert values(credentials.redact_secrets(documents(spark, rows))) == [
